@@ -9,6 +9,11 @@ MINUTE_US = 60_000_000
 HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
+RFC_3339 = (
+    r"\A((?!0000)\d{4}-\d\d-\d\d[Tt ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?)"
+    r"(?:[Zz]|[+-](?:[01]\d|2[0-3]):[0-5]\d)\z"
+)
+
 
 def time_slot(instant: Column | str, width_us: Column | int) -> Column:
     """The number of the fixed-width slot, counted from the epoch, that holds the instant."""
@@ -32,34 +37,55 @@ def utc_day(instant: Column | str) -> Column:
 
 
 def month_start(instant: Column | str, zone: str = "UTC") -> Column:
-    """The first day of the calendar month in ``zone``, an offset or a region name."""
-    local = instant if zone == "UTC" else F.from_utc_timestamp(instant, zone)
-    return F.trunc(utc_day(local), "month")
+    """The first day of the calendar month in ``zone``, a ``±hh:mm`` offset or a region name."""
+    if zone[0] in "+-":
+        instant = F.timestamp_micros(F.unix_micros(instant) + _offset_us(F.lit(zone)))
+    elif zone != "UTC":
+        instant = F.from_utc_timestamp(instant, zone)
+    return F.trunc(utc_day(instant), "month")
+
+
+def month_label(month: Column | str) -> Column:
+    """A date's month as ``YYYY-MM``."""
+    return F.substring(month, 1, 7)
+
+
+def parse_instant(text: Column) -> Column:
+    """The instant of an RFC 3339 text; null for any other text.
 
+    Spark's own parser takes much that isn't RFC 3339, yet refuses lower case and offsets beyond
+    18 hours. For those, the wall-clock time is read as UTC and then shifted.
+    """
+    wall_clock = F.concat(F.upper(F.regexp_extract(text, RFC_3339, 1)), F.lit("Z"))
+    shifted = F.unix_micros(wall_clock.try_cast("timestamp")) - _offset_us(written_zone(text))
+    parsed = F.coalesce(text.try_cast("timestamp"), F.timestamp_micros(shifted))
+    return F.when(text.rlike(RFC_3339), parsed)
 
-def month_label(instant: Column | str, zone: str = "UTC") -> Column:
-    """The calendar month in ``zone`` as ``YYYY-MM``."""
-    return F.substring(month_start(instant, zone).cast("string"), 1, 7)
 
+def written_zone(text: Column) -> Column:
+    """The zone at the end of an RFC 3339 text: ``Z`` or ``±hh:mm``."""
+    return F.when(F.substring(text, -3, 1) == ":", F.substring(text, -6, 6)).otherwise("Z")
 
-def format_instant(instant: Column, offset_minutes: Column) -> Column:
-    """RFC 3339 text in the given offset: ``Z`` for zero, six fraction digits unless all zero."""
-    local_us = F.unix_micros(instant) + offset_minutes.cast("bigint") * MINUTE_US
+
+def offset_minutes(zone: Column) -> Column:
+    """How many minutes a ``written_zone`` is ahead of UTC."""
+    hours, minutes = (F.substring(zone, start, 2).try_cast("int") for start in (2, 5))
+    sign = F.when(zone.startswith("-"), -1).otherwise(1)
+    return F.when(zone == "Z", 0).otherwise(sign * (hours * 60 + minutes))
+
+
+def format_instant(instant: Column, zone: Column) -> Column:
+    """RFC 3339 text in a ``written_zone``: ``Z`` for no offset, six fraction digits or none."""
+    local_us = F.unix_micros(instant) + _offset_us(zone)
     wall_clock = F.timestamp_add("MICROSECOND", local_us, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    fraction = F.pmod(local_us, F.lit(1_000_000))
-    magnitude = F.abs(offset_minutes)
-    signed_offset = F.concat(
-        F.when(offset_minutes < 0, "-").otherwise("+"),
-        _digits(F.floor(magnitude / 60), 2),
-        F.lit(":"),
-        _digits(magnitude % 60, 2),
-    )
+    fraction = F.pmod(F.unix_micros(instant), F.lit(1_000_000))
+    digits = F.concat(F.lit("."), F.lpad(fraction.cast("string"), 6, "0"))
     return F.concat(
         F.replace(F.substring(wall_clock.cast("string"), 1, 19), F.lit(" "), F.lit("T")),
-        F.when(fraction > 0, F.concat(F.lit("."), _digits(fraction, 6))).otherwise(""),
-        F.when(offset_minutes == 0, "Z").otherwise(signed_offset),
+        F.when(fraction > 0, digits).otherwise(""),
+        F.when(zone.endswith("00:00"), "Z").otherwise(zone),
     )
 
 
-def _digits(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("string"), width, "0")
+def _offset_us(zone: Column) -> Column:
+    return offset_minutes(zone).cast("bigint") * MINUTE_US

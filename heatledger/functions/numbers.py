@@ -5,6 +5,7 @@ shows as 2.003. The store rounds the number as written and compares afterwards,
 """
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -60,12 +61,25 @@ def add_parts(sums: Column) -> Column:
 
 def to_stored(value: Column) -> Column:
     """Round a double as written to the store's decimals, ties away from zero; null if too large."""
-    return value.try_cast(STORED_NUMBER)
+    thousandths = _thousandths_as_written(value).cast("bigint").cast("decimal(7,0)")
+    return F.when(fits_store(value), (thousandths * Decimal("0.001")).cast(STORED_NUMBER))
 
 
-def round_as_written(value: Column | str) -> Column:
+def fits_store(value: Column) -> Column:
+    """Whether a double stays below 10000 in magnitude once it is rounded as written."""
+    return F.abs(value) < 9999.9995
+
+
+def round_as_written(value: Column) -> Column:
     """Round like ``to_stored`` but stay a double, so that any magnitude survives."""
-    return F.round(value, 3)
+    return F.when(F.abs(value) < 1e12, _thousandths_as_written(value) / 1000).otherwise(value)
+
+
+def _thousandths_as_written(value: Column) -> Column:
+    """A double is written as a half exactly when it equals the double nearest to that half, which
+    a division finds without the cost of printing the number."""
+    below = F.rint(F.abs(value) * 1000 - 0.5)
+    return F.signum(value) * (below + (F.abs(value) >= (below + 0.5) / 1000).cast("int"))
 
 
 def stored_sum(value: Column | str) -> Column:

@@ -1,23 +1,18 @@
 """Applying deliveries of the sensor feed. Neither their order nor their repetition matters."""
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.instants import month_start
 from heatledger.functions.limits import is_alert, verdict
 from heatledger.operators import feed, fleet
-from heatledger.operators.skew import fresh_id
+from heatledger.operators.skew import fresh_id, join_totals
 from heatledger.schemas import MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
 from heatledger.session import concurrently, stash
 from heatledger.sources.store import Store
-from heatledger.sources.table_set import Partitioning, Table, TableSet, by_month
-
-Notes = Mapping[str, Any] | None
+from heatledger.sources.table_set import Notes, Partitioning, Table, TableSet, by_month
 
-BY_CYCLE_MONTH = Partitioning("month", lambda: F.expr("left(string(mes), 7)"))
+BY_CYCLE_MONTH = Partitioning("month", lambda: F.col("mes"))
 LIVE_LAYOUTS = {
     "corrections": Table(
         f"ciclo_id bigint, fecha_hora timestamp, temperatura {STORED_NUMBER}, "
@@ -30,24 +25,25 @@ LIVE_LAYOUTS = {
 }
 
 
-def merge_delivery(store: Store, messages: DataFrame, notes: Notes = None) -> None:
+def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None) -> None:
     """Merge a delivery into the store's readings, rewriting only the months that it changes.
 
     Refused messages go to the table ``refused_messages`` with their reason.
     """
-    judged, last_ids = concurrently(
+    cycles = store.read("ciclo_esterilizacion")
+    newest, refused, last_ids = concurrently(
         store.spark,
-        lambda: stash(feed.judge_messages(messages, store.read("ciclo_esterilizacion"))),
+        lambda: stash(feed.newest_values(feed.accepted_messages(messages, cycles))),
+        lambda: stash(feed.refused_messages(messages, cycles)),
         store.last_ids,
     )
-    current = store.read("lectura", store.partitions_of("lectura", feed.accepted(judged)))
     new_id = fresh_id(last_ids["lectura_id"], *STORED_READING_KEY)
     changes = stash(
-        feed.winning_messages(judged, current)
+        feed.reading_changes(newest, store.matching("lectura", newest))
         .withColumn("lectura_id", F.coalesce("previous.lectura_id", new_id))
         .drop("previous")
     )
-    store.merge({"lectura": changes, "refused_messages": feed.refused(judged)}, notes=notes)
+    store.merge({"lectura": changes, "refused_messages": refused}, notes=notes)
 
 
 class LiveTotals(TableSet):
@@ -64,33 +60,23 @@ class LiveTotals(TableSet):
             totals = stash(fleet.cycle_metrics(stored).withColumn("fed", F.lit(False)))
             self.commit(replace=self._derived(totals))
 
-    def apply(self, messages: DataFrame, notes: Notes = None) -> None:
+    def apply(self, messages: DataFrame, notes: Notes | None = None) -> None:
         """Apply a delivery, recomputing only the machines and months whose readings change."""
-        judged = stash(feed.judge_messages(messages, self._stored.cycles))
-        winners = feed.winning_messages(judged, self._current_readings(feed.accepted(judged)))
-        changes = stash(
-            winners.join(self._stored.cycles, "ciclo_id").withColumn("mes", month_start("inicio"))
-        )
-        affected = self.read("cycle_verdicts", self.partitions_of("cycle_verdicts", changes)).join(
-            changes.select("autoclave_id", "mes").distinct().hint("rebalance"),
-            ["autoclave_id", "mes"],
-            "left_semi",
-        )
+        cycles = self._stored.cycles.withColumn("mes", month_start("inicio"))
+        newest = stash(feed.newest_values(feed.accepted_messages(messages, cycles)))
+        changes = feed.reading_changes(newest, self._current_readings(newest))
+        changes = stash(changes.join(cycles, "ciclo_id"))
+        affected = self.matching("cycle_verdicts", changes, ["autoclave_id", "mes"])
         totals = stash(_add_changes(affected, changes))
         self.commit(upsert={"corrections": changes, **self._derived(totals)}, notes=notes)
 
-    def _current_readings(self, messages: DataFrame) -> DataFrame:
-        """The readings as they stand, from the time span of the messages."""
-        span = F.col("fecha_hora").between(
-            messages.agg(F.min("fecha_hora")).scalar(), messages.agg(F.max("fecha_hora")).scalar()
-        )
-        corrected = self.read("corrections", self.partitions_of("corrections", messages))
-        untouched = self._stored.readings.filter(span).join(
-            corrected, list(STORED_READING_KEY), "left_anti"
-        )
-        return corrected.unionByName(
-            untouched.select(*STORED_READING_KEY, *MEASURES), allowMissingColumns=True
-        )
+    def _current_readings(self, keys: DataFrame) -> DataFrame:
+        """The readings with the given keys as they stand: corrected, or else as stored."""
+        key = list(STORED_READING_KEY)
+        corrected = self.matching("corrections", keys)
+        stored = self._stored.readings.select(*key, *MEASURES).join(keys, key, "left_semi")
+        untouched = stored.join(corrected, key, "left_anti")
+        return corrected.unionByName(untouched, allowMissingColumns=True)
 
     def _derived(self, totals: DataFrame) -> dict[str, DataFrame]:
         return {

@@ -1,8 +1,6 @@
 """Changing the store outside loads: closing cycles, purging lots, retention and restoring."""
 
-from collections.abc import Mapping
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +10,11 @@ from heatledger.operators.closing import CLOSED, apply_closings, judge_close_req
 from heatledger.schemas import StoreTables
 from heatledger.session import stash
 from heatledger.sources.store import Store
+from heatledger.sources.table_set import Notes
 
 
 def close_cycles(
-    store: Store, requests: DataFrame, notes: Mapping[str, Any] | None = None
+    store: Store, requests: DataFrame, notes: Notes | None = None
 ) -> DataFrame:
     """Apply close requests and return them with their outcome.
 

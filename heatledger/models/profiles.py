@@ -1,5 +1,6 @@
 """The shapes of temperature curves: similar ones, typical ones and unusual ones."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,11 +14,14 @@ from heatledger.functions.limits import ALERTS_TO_REJECT, inside_cycle, midpoint
 from heatledger.functions.numbers import stored_sum
 from heatledger.operators.cycles import with_cycle
 from heatledger.operators.neighbors import nearest_neighbors
+from heatledger.operators.skew import fixed_layout
 from heatledger.session import checkpoint
 
 PHASES = [f"phase_{number}" for number in range(5)]
 # The 99.9% quantile of the chi-squared distribution with five degrees of freedom.
 UNUSUAL_SCORE = 20.515
+# Clustering stops once no center moves further than this.
+SETTLED_DEGREES = 0.002
 
 
 @dataclass(frozen=True)
@@ -60,17 +64,13 @@ def similar_cycles(profiles: DataFrame, count: int = 5) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 5, seed: int = 1) -> Clustering:
-    """Group the profiles by k-means. A fixed layout of the rows makes the seeding repeatable."""
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    features = array_to_vector(F.array(*PHASES))
-    shapes = checkpoint(
-        profiles.groupBy(*PHASES).count().repartition(tasks, *PHASES).sortWithinPartitions(*PHASES)
-    )
-    few = shapes.select(PHASES).head(clusters + 1)
-    centers = np.array(sorted(few))
-    if len(few) > clusters:
-        kmeans = KMeans(k=clusters, seed=seed, weightCol="count", initSteps=5, maxIter=300, tol=2e-3)
-        centers = np.array(kmeans.fit(shapes.withColumn("features", features)).clusterCenters())
+    """Group the profiles by k-means, into fewer clusters only if fewer profiles differ."""
+    centers = sorted(profiles.select(PHASES).distinct().head(clusters + 1))
+    if len(centers) > clusters:
+        points = fixed_layout(profiles, "ciclo_id")
+        features = array_to_vector(F.array(*PHASES)).alias("features")
+        kmeans = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=300, tol=SETTLED_DEGREES)
+        centers = kmeans.fit(points.select(features)).clusterCenters()
     distances = F.array(*(_squared_distance(center) for center in centers)).cast("array<double>")
     labeled = profiles.withColumn(
         "cluster", (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
@@ -107,5 +107,5 @@ def unusual_cycles(profiles: DataFrame) -> DataFrame:
     return scored.withColumn("unusual", F.col("score") > UNUSUAL_SCORE)
 
 
-def _squared_distance(center) -> Column:
+def _squared_distance(center: Sequence[float | Column]) -> Column:
     return sum((F.col(name) - value) ** 2 for name, value in zip(PHASES, center))

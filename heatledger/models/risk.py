@@ -11,6 +11,7 @@ from heatledger.functions.instants import DAY_US, MINUTE_US, micros_between
 from heatledger.functions.limits import ALERTS_TO_REJECT, midpoint
 from heatledger.functions.numbers import stored_sum
 from heatledger.operators.cycles import closed, cycle_totals, per_cycle
+from heatledger.operators.skew import fixed_layout
 from heatledger.schemas import MEASURES, StoreTables
 from heatledger.session import checkpoint
 
@@ -62,15 +63,9 @@ def early_features(readings: DataFrame, cycles: DataFrame, early_us: int = EARLY
 
 
 def train_risk_model(examples: DataFrame, seed: int = 1) -> RandomForestRegressionModel:
-    """Fit a random forest to ``early_features``; its leaves hold shares of rejected cycles.
-
-    The trees' samples follow the layout of the rows, which is fixed here so that reruns agree.
-    """
-    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    training = (
-        examples.repartition(tasks, "ciclo_id")
-        .sortWithinPartitions("ciclo_id")
-        .select(array_to_vector("features").alias("features"), F.expr("double(rejected) AS label"))
+    """Fit a random forest to ``early_features``; its leaves hold shares of rejected cycles."""
+    training = fixed_layout(examples, "ciclo_id").select(
+        array_to_vector("features").alias("features"), F.expr("double(rejected) AS label")
     )
     forest = RandomForestRegressor(numTrees=24, maxDepth=7, minInstancesPerNode=5, seed=seed)
     return forest.fit(training)

@@ -7,7 +7,7 @@ from heatledger.functions.limits import excludes
 from heatledger.functions.rules import first_broken
 from heatledger.operators.cycles import cycle_totals
 from heatledger.operators.skew import join_totals
-from heatledger.session import checkpoint
+from heatledger.session import checkpoint, stash
 
 CLOSED = "closed"
 
@@ -18,11 +18,12 @@ def judge_close_requests(requests: DataFrame, cycles: DataFrame, readings: DataF
     A refused request changes nothing, so whether a request could close its cycle doesn't depend
     on the others. The lowest such request wins, and all after it find the cycle closed.
     """
-    asked = cycles.join(requests.select("ciclo_id").distinct(), "ciclo_id", "left_semi")
+    asked = stash(cycles.join(requests.select("ciclo_id").distinct(), "ciclo_id", "left_semi"))
     totals = cycle_totals(readings, asked.filter("fin IS NULL")).select(
         "ciclo_id", "readings", "alerts", "estado", "first_reading", "last_reading"
     )
-    state = asked.selectExpr("ciclo_id", "inicio", "fin AS stored_fin").join(totals, "ciclo_id", "left")
+    intervals = asked.selectExpr("ciclo_id", "inicio", "fin AS stored_fin")
+    state = intervals.join(totals, "ciclo_id", "left")
     rules = {
         "unknown_cycle": F.isnull("inicio"),
         "already_closed": F.isnotnull("stored_fin"),

@@ -68,12 +68,10 @@ def reading_spans(readings: DataFrame) -> DataFrame:
 
 def lot_holdings(store: StoreTables) -> DataFrame:
     """Per stored lot code (``lote``): its ids and the span of its readings, where it has them."""
-    return (
-        store.named_lots.select("lote_id", "lote")
-        .join(store.cycles.select("lote_id", "ciclo_id"), "lote_id", "left")
-        .withColumnRenamed("lote_id", "stored_id")
-        .join(reading_spans(store.readings).hint("rebalance"), "ciclo_id", "left")
-    )
+    cycles = store.cycles.select("lote_id", "ciclo_id")
+    held = cycles.join(reading_spans(store.readings), "ciclo_id", "left")
+    lots = store.named_lots.select("lote_id", "lote").join(held, "lote_id", "left")
+    return lots.withColumnRenamed("lote_id", "stored_id")
 
 
 def coded_cycles(store: StoreTables) -> DataFrame:

@@ -1,52 +1,62 @@
 """Single readings sent for stored cycles. Per cycle and instant, the highest message id wins."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from heatledger.functions.limits import is_alert, reading_class
 from heatledger.functions.rules import any_of, first_broken
 from heatledger.schemas import MEASURES, STORED_READING_KEY
 
-MESSAGE_VALUES = (*STORED_READING_KEY, *MEASURES)
 
+def is_incomplete() -> Column:
+    """Whether a message lacks its cycle, its instant or a value."""
+    return any_of(map(F.isnull, (*STORED_READING_KEY, *MEASURES)))
+
+
+def accepted_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
+    """The messages that the store takes, with their cycle; redelivered copies are included."""
+    return messages.join(cycles, "ciclo_id").filter(_refusal().isNull())
 
-def judge_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
-    """Each message, batch or streaming, with its cycle and the ``reason`` to refuse it, if any."""
-    rules = {
-        "incomplete": any_of(map(F.isnull, MESSAGE_VALUES)),
-        "unknown_cycle": F.isnull("inicio"),
-        "before_start": F.expr("fecha_hora < inicio"),
-        "after_end": F.expr("fecha_hora > fin"),
-        "negative_pressure": F.expr("presion < 0"),
-    }
-    return messages.join(cycles, "ciclo_id", "left").withColumn("reason", first_broken(rules))
 
+def refused_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Each message that the store refuses, once, with the ``reason``."""
+    judged = messages.join(cycles, "ciclo_id", "left").withColumn("reason", _refusal())
+    return judged.filter("reason IS NOT NULL").select(*messages.columns, "reason").distinct()
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The messages that the store takes, redelivered copies included."""
-    return judged.filter("reason IS NULL")
 
+def alert_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Each accepted message with a value out of range, once, with its machine and its class."""
+    alerts = accepted_messages(messages, cycles).filter(is_alert())
+    columns = ["message_id", "ciclo_id", "autoclave_id", "fecha_hora", *MEASURES]
+    return alerts.select(*columns, reading_class().alias("clasificacion")).distinct()
 
-def refused(judged: DataFrame) -> DataFrame:
-    """Each refused message once, with its reason."""
-    columns = ["message_id", *MESSAGE_VALUES, "sent_at", "reason"]
-    return judged.filter("reason IS NOT NULL").select(columns).distinct()
+
+def newest_values(accepted: DataFrame) -> DataFrame:
+    """Per cycle and instant, the values and the id of the highest accepted message."""
+    return accepted.groupBy(*STORED_READING_KEY).agg(
+        *(F.max_by(name, "message_id").alias(name) for name in MEASURES),
+        F.max("message_id").alias("message_id"),
+    )
 
 
-def winning_messages(judged: DataFrame, current: DataFrame) -> DataFrame:
-    """The accepted messages that set a reading, with the row they displace in ``previous``.
+def reading_changes(newest: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``newest_values`` that set a reading, with the row they displace in ``previous``.
 
     ``current`` holds readings with the ``message_id`` that set them, if any. A message that was
     applied or overtaken before sets nothing, so neither order nor repetition matters.
     """
-    newest = (
-        accepted(judged)
-        .groupBy(*STORED_READING_KEY)
-        .agg(
-            *(F.max_by(name, "message_id").alias(name) for name in MEASURES),
-            F.max("message_id").alias("message_id"),
-        )
-    )
     previous = current.select(*STORED_READING_KEY, F.struct("*").alias("previous"))
     return newest.join(previous, list(STORED_READING_KEY), "left").filter(
         "previous.message_id IS NULL OR message_id > previous.message_id"
     )
+
+
+def _refusal() -> Column:
+    rules = {
+        "incomplete": is_incomplete(),
+        "unknown_cycle": F.isnull("inicio"),
+        "before_start": F.expr("fecha_hora < inicio"),
+        "after_end": F.expr("fecha_hora > fin"),
+        "negative_pressure": F.expr("presion < 0"),
+    }
+    return first_broken(rules)

@@ -167,7 +167,7 @@ def verdict_rollup(store: StoreTables) -> DataFrame:
     cube = (
         cycle_totals(store.readings, store.cycles)
         .join(store.lots, "lote_id")
-        .select("producto", month_label("inicio").alias("mes"), "estado")
+        .select("producto", month_label(month_start("inicio")).alias("mes"), "estado")
         .cube("producto", "mes")
         .agg(*verdict_counts(), F.grouping_id().alias("summed"))
     )

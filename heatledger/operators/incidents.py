@@ -1,4 +1,4 @@
-"""Patterns in the sensor feed: bursts of alerts, and readings that follow a cycle's requested end."""
+"""Patterns in the sensor feed: bursts of alerts, and readings after a cycle's requested end."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,15 +9,27 @@ from heatledger.operators.skew import join_totals
 INCIDENT_GAP_US = 10 * MINUTE_US
 GRACE_US = HOUR_US
 
+# An incident is kept as one piece per cycle, so that its cycles can still be counted after a merge.
+PIECE_SCHEMA = (
+    "autoclave_id bigint, first_alert timestamp, last_alert timestamp, "
+    "ciclo_id bigint, alerts bigint"
+)
 
-def merge_incidents(pieces: DataFrame, gap_us: int = INCIDENT_GAP_US) -> DataFrame:
-    """Join a machine's pieces of incidents wherever no more than the gap lies between them.
 
-    Rows in and out have ``autoclave_id``, ``first_alert``, ``last_alert``, ``ciclo_id`` and
-    ``alerts``: one per incident and cycle. Pieces that start within one slot as wide as the gap
-    always belong together, so a machine's window sees one row per slot, however busy it is.
+def add_alerts(pieces: DataFrame, alerts: DataFrame, gap_us: int = INCIDENT_GAP_US) -> DataFrame:
+    """Add alerts to a machine's incidents, joining all that are at most the gap apart.
+
+    Pieces that start within one slot as wide as the gap always belong together, so a machine's
+    window sees one row per slot, however busy the machine is.
     """
-    slotted = pieces.withColumn("slot", time_slot("first_alert", gap_us))
+    points = alerts.selectExpr(
+        "autoclave_id",
+        "fecha_hora AS first_alert",
+        "fecha_hora AS last_alert",
+        "ciclo_id",
+        "1 AS alerts",
+    )
+    slotted = pieces.unionByName(points).withColumn("slot", time_slot("first_alert", gap_us))
     in_order = Window.partitionBy("autoclave_id").orderBy("slot")
     reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     incident = Window.partitionBy("autoclave_id", "incident")
@@ -41,6 +53,13 @@ def merge_incidents(pieces: DataFrame, gap_us: int = INCIDENT_GAP_US) -> DataFra
     )
 
 
+def incident_totals(pieces: DataFrame) -> DataFrame:
+    """One row per incident, with its number of alerts and of cycles."""
+    return pieces.groupBy("autoclave_id", "first_alert", "last_alert").agg(
+        F.sum("alerts").alias("alerts"), F.count("*").alias("cycles")
+    )
+
+
 def closing_events(requests: DataFrame, messages: DataFrame) -> DataFrame:
     """Requests and messages, batch or streaming, sorted into slots as wide as the grace period.
 
@@ -72,7 +91,8 @@ def readings_after_close(events: DataFrame) -> DataFrame:
     up_to = slot.orderBy("phase")
     own = F.expr("IF(kind = 'message' AND carried = 0, instant, NULL)")
     carried = F.expr("IF(carried = 1, instant, NULL)")
-    matches = events.select(
+    asked = events.filter("kind = 'request'").select("ciclo_id", "slot").distinct()
+    matches = join_totals(events, asked, asked.columns, "left_semi").select(
         "kind",
         F.col("id").alias("request_id"),
         "ciclo_id",

@@ -8,7 +8,7 @@ from heatledger.functions.numbers import is_finite, round_as_written
 from heatledger.functions.rules import all_of, first_broken
 from heatledger.functions.text import filled_text, strip_text
 from heatledger.operators.cycles import coded_cycles, lot_holdings, per_cycle
-from heatledger.operators.skew import latest, sorted_blocks, with_preceding
+from heatledger.operators.skew import join_totals, latest, sorted_blocks, with_preceding
 from heatledger.operators.staging import as_stored
 from heatledger.schemas import (
     INTERVAL,
@@ -70,7 +70,8 @@ def interval_conflicts(lots: DataFrame, store: StoreTables) -> DataFrame:
     )
     # At equal instants a start sorts before the reading, and an end after it.
     bounds = conflicts.selectExpr("*", "stack(2, inicio, -1, fin, 1) AS (fecha_hora, side)")
-    readings = store.readings.join(conflicts.select("ciclo_id").distinct().hint("rebalance"), "ciclo_id")
+    cycles = conflicts.select("ciclo_id").distinct()
+    readings = join_totals(store.readings, cycles, "ciclo_id", "left_semi")
     timeline = bounds.filter("fecha_hora IS NOT NULL").unionByName(
         readings.selectExpr(*STORED_READING_KEY, "0 AS side"), allowMissingColumns=True
     )
@@ -96,7 +97,7 @@ def report_store_disagreements(valid: Batches) -> DataFrame:
     rounded = {name: F.col(f"rounded_{name}") for name in (*MEASURES, *LIMITS)}
 
     def with_rounded(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
-        return rows.withColumns({f"rounded_{name}": round_as_written(name) for name in names})
+        return rows.withColumns({f"rounded_{name}": round_as_written(F.col(name)) for name in names})
 
     counts = (
         with_rounded(valid.readings, MEASURES)
@@ -119,7 +120,7 @@ def rejudge(lots: DataFrame, store: StoreTables) -> DataFrame:
     proposals = lots.filter(all_of(is_finite(F.col(name)) for name in LIMITS)).select(
         *LOT_KEY,
         strip_text("lote_id").alias("lote"),
-        F.struct(*(round_as_written(name).alias(name) for name in LIMITS)).alias("proposed"),
+        F.struct(*(round_as_written(F.col(name)).alias(name) for name in LIMITS)).alias("proposed"),
     )
     cycles = (
         latest(proposals, ["lote"], LOT_KEY, ["batch_id", "proposed"])

@@ -11,6 +11,8 @@ from heatledger.session import checkpoint
 BLOCK = "_block"
 OFFSET = "_offset"
 ID_LANES = 2**16
+MOST_PARTITIONS = 2**24
+ROWS_PER_PARTITION = 250_000
 
 Aggregate = Callable[[Column | str], Column]
 
@@ -19,9 +21,10 @@ def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: st
     """Join rows to an aggregate that has one row per key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle. An aggregate on
-    the join key needs none, which would leave all rows of a hot key in one task.
+    the join key needs none, which would leave all rows of a hot key in one task. Coalescing it to
+    more partitions than it has moves no data, but makes Spark forget how it is partitioned.
     """
-    return rows.join(totals.hint("rebalance"), on, how)
+    return rows.join(totals.coalesce(MOST_PARTITIONS), on, how)
 
 
 def latest(
@@ -47,6 +50,12 @@ def fresh_id(last_id: int, *key: str) -> Column:
     return turn * ID_LANES + lane + (last_id + 1)
 
 
+def fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
+    """Arrange materialized rows by their unique key alone, so that seeded sampling repeats."""
+    partitions = max(8, rows.count() // ROWS_PER_PARTITION)
+    return rows.repartition(partitions, *key).sortWithinPartitions(*key)
+
+
 def sorted_blocks(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows into blocks of similar size, adding each row's ``BLOCK`` and ``OFFSET`` in it.
 

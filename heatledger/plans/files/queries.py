@@ -4,8 +4,9 @@ The jobs that take a folder of files get one here: the archived bodies are writt
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from heatledger.functions.instants import utc_day
+from heatledger.functions.instants import offset_minutes, utc_day
 from heatledger.jobs.loading import load_batches
 from heatledger.jobs.reporting import report_folder
 from heatledger.operators import file_faults, fleet, intake, lot_reports
@@ -77,7 +78,8 @@ def flatten_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
         left_out=file_faults.rejected_files(files.filter(~intake.has_status(intake.DOMAIN_ERROR))),
     )
     joined = tables.read("readings").join(tables.read("lots"), list(LOT_KEY))
-    return joined.select(*READING_KEY, *LOT_FIELDS, "fecha_hora", "offset_minutes", *MEASURES)
+    offset = offset_minutes(F.col("zone")).alias("offset_minutes")
+    return joined.select(*READING_KEY, *LOT_FIELDS, "fecha_hora", offset, *MEASURES)
 
 
 def alert_details(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.instants import month_label
+from heatledger.functions.instants import month_label, month_start
 from heatledger.jobs.feed import LiveTotals, merge_delivery
 from heatledger.jobs.loading import load_staged
 from heatledger.operators import feed, fleet, upserts
@@ -65,7 +65,7 @@ def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
 def refused_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages that the store must refuse, above all those outside their cycle."""
     data = Dataset(spark, data_dir)
-    refused = feed.refused(feed.judge_messages(data.table("reading_feed"), data.cycles))
+    refused = feed.refused_messages(data.table("reading_feed"), data.cycles)
     return refused.select("message_id", "ciclo_id", "fecha_hora", "reason")
 
 
@@ -79,7 +79,7 @@ def merge_late_readings_by_month(
     for delivery in deliveries(data.table("reading_feed"), "message_id", parts):
         merge_delivery(store, delivery)
 
-    merged = store.read("lectura").withColumn("mes", month_label("fecha_hora", PLANT_ZONE))
+    merged = store.read("lectura").withColumn("mes", month_start("fecha_hora", PLANT_ZONE))
     original = data.readings.select("lectura_id", F.struct(*MEASURES).alias("original"))
     effects = (
         merged.filter("message_id IS NOT NULL")
@@ -91,7 +91,7 @@ def merge_late_readings_by_month(
         )
     )
     months = merged.groupBy("mes").agg(*fleet.reading_sums()).join(effects, "mes", "left").fillna(0)
-    return months.select(
+    return months.withColumn("mes", month_label("mes")).select(
         "mes", "cantidad_lecturas", "inserted", "changed", "suma_temperatura", "suma_presion"
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.instants import month_label
+from heatledger.functions.instants import month_label, month_start
 from heatledger.jobs import maintenance
 from heatledger.operators import fleet, integrity
 from heatledger.sources.database import Database
@@ -59,6 +59,7 @@ def partition_readings_by_month(
             F.max("fecha_hora").alias("last_reading"),
             *sums,
         )
+        .withColumn("mes", month_label("mes"))
     )
 
 
@@ -75,6 +76,7 @@ def archive_old_months(
         .union(_monthly_readings(archive).withColumn("tier", F.lit("archive")))
         .groupBy("mes", "ciclo_id", "tier")
         .agg(*fleet.reading_sums())
+        .withColumn("mes", month_label("mes"))
     )
 
 
@@ -86,4 +88,4 @@ def database_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monthly_readings(store: Store) -> DataFrame:
-    return store.read("lectura").withColumn("mes", month_label("fecha_hora", PLANT_ZONE))
+    return store.read("lectura").withColumn("mes", month_start("fecha_hora", PLANT_ZONE))

@@ -85,7 +85,7 @@ def stream_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """One classified alert for each out-of-range reading in the live feed."""
     data, output = Dataset(spark, data_dir), monitors.monitor_tables(spark, output_dir)
     replay(data, ["reading_feed"], monitors.raise_alerts, output, cycles=data.cycles)
-    return monitors.read_alerts(output)
+    return output.read("alerts")
 
 
 def stream_autoclave_windows(
@@ -94,7 +94,10 @@ def stream_autoclave_windows(
     """Each machine's readings, alerts and temperatures over sliding hours, for a dashboard."""
     data, output = Dataset(spark, data_dir), monitors.monitor_tables(spark, output_dir)
     replay(data, ["reading_feed"], monitors.machine_windows, output, cycles=data.cycles)
-    return output.read("windows")
+    temperatures = (f"{statistic}_temperature" for statistic in ("mean", "min", "max"))
+    return output.read("windows").select(
+        "autoclave_id", "window_start", "readings", "alerts", *temperatures, "max_pressure"
+    )
 
 
 def stream_alert_sessions(

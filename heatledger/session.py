@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,15 +20,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Input files may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streams accept rows however late they are, so their state belongs on disk.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_temporary: ContextVar[list[str]] = ContextVar("temporary_stashes")
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("heatledger").config(
         map={
@@ -85,11 +86,28 @@ def stash(frame: DataFrame) -> DataFrame:
     """
     path = scratch_folder(frame.sparkSession, "stash")
     frame.write.parquet(path)
+    _temporary.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def temporary_stashes(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stash`` creates inside the block, so a stream leaves none behind."""
+    token = _temporary.set([])
+    try:
+        yield
+    finally:
+        context = spark.sparkContext
+        for created in map(context._jvm.org.apache.hadoop.fs.Path, _temporary.get()):
+            created.getFileSystem(context._jsc.hadoopConfiguration()).delete(created, True)
+        _temporary.reset(token)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

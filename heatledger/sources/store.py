@@ -1,15 +1,13 @@
 """The writable store: machines, lots, cycles and readings, with the records of what came in."""
 
-from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.schemas import SCHEMAS, STORE_TABLES, STORED_READING_KEY, StoreTables
-from heatledger.sources.table_set import Frames, Table, TableSet, by_id_range, by_month
+from heatledger.sources.table_set import Frames, Notes, Table, TableSet, by_id_range, by_month
 
 # Readings are filed under the calendar month of the plant's clock.
 PLANT_ZONE = "-05:00"
@@ -72,7 +70,7 @@ class Store(TableSet):
         return self.notes["last_ids"]
 
     def merge(
-        self, upsert: Frames, append: Frames | None = None, notes: Mapping[str, Any] | None = None
+        self, upsert: Frames, append: Frames | None = None, notes: Notes | None = None
     ) -> None:
         """Commit materialized rows that may carry new ids, and record that those are taken."""
         used = _highest_ids({name: upsert[name] for name in STORE_TABLES if name in upsert})

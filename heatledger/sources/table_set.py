@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heatledger.functions.instants import month_label
+from heatledger.functions.instants import month_start
+from heatledger.operators.skew import join_totals
 from heatledger.session import concurrently, configure, scratch_folder
 from heatledger.sources.folders import Folder
 
@@ -26,6 +27,7 @@ VERSIONS = "_versions"
 WHOLE_TABLE = ""
 
 Frames = Mapping[str, DataFrame]
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -47,13 +49,13 @@ class Table:
 
 
 def by_month(instant: str, zone: str = "UTC") -> Partitioning:
-    """One folder per calendar month of a timestamp column."""
-    return Partitioning("month", lambda: month_label(instant, zone))
+    """One folder per calendar month of a timestamp column, named after the month's first day."""
+    return Partitioning("month", lambda: month_start(instant, zone))
 
 
 def by_id_range(id_column: str) -> Partitioning:
     """One folder per 2^28 ids, so that new rows, whose ids are highest, touch few folders."""
-    return Partitioning("id_range", lambda: F.shiftright(id_column, 28).cast("string"))
+    return Partitioning("id_range", lambda: F.shiftright(id_column, 28))
 
 
 class TableSet:
@@ -123,8 +125,21 @@ class TableSet:
         """The partitions of a table in which ``rows`` belong."""
         partitioning = self._layout(name).partitioning
         if partitioning is None:
-            return [] if rows.isEmpty() else [WHOLE_TABLE]
-        return [row[0] for row in rows.select(partitioning.value()).distinct().collect()]
+            return [WHOLE_TABLE]
+        return [str(row[0]) for row in rows.select(partitioning.value()).distinct().collect()]
+
+    def matching(self, name: str, rows: DataFrame, on: list[str] | None = None) -> DataFrame:
+        """A table's rows that agree with one of ``rows`` in the key, or in the columns ``on``.
+
+        Only the partitions in which ``rows`` belong are searched. A table that doesn't exist yet
+        gives no rows, with the columns of ``rows`` unless it has a declared schema.
+        """
+        if not self.has(name) and name not in self._seed:
+            return self._conform(name, rows).limit(0)
+        candidates = self.read(name, self.partitions_of(name, rows))
+        if on is None:
+            return candidates.join(rows, list(self._layout(name).key), "left_semi")
+        return join_totals(candidates, rows.select(on).distinct(), on, "left_semi")
 
     def commit(
         self,
@@ -134,7 +149,7 @@ class TableSet:
         delete: Frames | None = None,
         append: Frames | None = None,
         detach: Mapping[str, Collection[str]] | None = None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
     ) -> None:
         """Write the changes side by side, then publish them as one new version.
 
@@ -167,10 +182,10 @@ class TableSet:
         unused = []
         for name in self._state["tables"]:
             used = {folder for folders in self.partitions(name).values() for folder in folders}
-            for write in (f"{name}/{entry}" for entry in self.folder.names(name)):
-                folders = set(self._folders_of(name, write).values())
-                unused += sorted(folders - used) if folders & used else [write]
-        return [f"{self.folder.path}/{folder}" for folder in unused]
+            for write in {f"{name}/{entry}" for entry in self.folder.names(name)} - used:
+                folders = set(self._partition_folders(write).values())
+                unused += folders - used if folders & used else [write]
+        return sorted(f"{self.folder.path}/{folder}" for folder in unused)
 
     def _layout(self, name: str) -> Table:
         return self._layouts.get(name, Table())
@@ -233,11 +248,9 @@ class TableSet:
                 .write.partitionBy(column)
             )
         writer.format(layout.format).save(f"{self.folder.path}/{target}")
-        return self._folders_of(name, target)
+        return self._partition_folders(target) if layout.partitioning else {WHOLE_TABLE: target}
 
-    def _folders_of(self, name: str, write: str) -> dict[str, str]:
-        if self._layout(name).partitioning is None:
-            return {WHOLE_TABLE: write}
+    def _partition_folders(self, write: str) -> dict[str, str]:
         entries = [entry for entry in self.folder.names(write) if "=" in entry]
         return {entry.partition("=")[2]: f"{write}/{entry}" for entry in entries}
 

@@ -1,158 +1,120 @@
 """Streams that watch the sensor feed.
 
-Messages may come weeks late and none may be dropped, so there are no watermarks. State is keyed by
-message or by machine and time, never by machine or cycle alone, and lives in RocksDB.
+Messages may come weeks late and none may be dropped, so no watermark could ever free Spark's state
+store. Its operators also turn off adaptive execution, which leaves a hot cycle or a flood of copies
+in one task. The monitors therefore keep their state in partitioned tables. A micro-batch is reduced
+first, looks up only the partitions it touches, and commits state and output together.
 """
 
-from collections.abc import Mapping
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from heatledger.functions.instants import HOUR_US, micros_between, utc_day
-from heatledger.functions.limits import is_alert, reading_class
-from heatledger.functions.numbers import stored_sum
-from heatledger.functions.rules import any_of
-from heatledger.operators import feed, incidents
-from heatledger.operators.skew import join_totals
-from heatledger.schemas import MEASURES
+from heatledger.operators import feed, incidents, traffic
 from heatledger.session import stash
-from heatledger.sources.table_set import Table, TableSet, by_month
-from heatledger.streaming.runner import CHECKPOINTS, commit_each_batch, keep_table_current
-
-LATE_AFTER_US = HOUR_US
+from heatledger.sources.table_set import Notes, Table, TableSet, by_id_range, by_month
+from heatledger.streaming.runner import commit_each_batch
 
+_BY_MESSAGE = Table(key=("message_id",), partitioning=by_id_range("message_id"))
 LAYOUTS = {
+    "alerts": _BY_MESSAGE,
+    "bundled_alerts": _BY_MESSAGE,
+    "windowed_messages": _BY_MESSAGE,
+    "timed_messages": _BY_MESSAGE,
     "windows": Table(key=("autoclave_id", "window_start"), partitioning=by_month("window_start")),
     "feed_days": Table(key=("day",)),
     "incidents": Table(partitioning=by_month("last_alert")),
-    "incident_cycles": Table(
-        "autoclave_id bigint, first_alert timestamp, last_alert timestamp, "
-        "ciclo_id bigint, alerts bigint",
-        partitioning=by_month("last_alert"),
-    ),
-    "closing_events": Table(
-        "kind string, id bigint, ciclo_id bigint, instant timestamp, carried int, "
-        "slot timestamp, phase bigint",
-        ("ciclo_id", "slot", "kind", "id"),
-        by_month("slot"),
-    ),
+    "incident_cycles": Table(incidents.PIECE_SCHEMA, partitioning=by_month("last_alert")),
+    "closing_events": Table(key=("ciclo_id", "slot", "kind", "id"), partitioning=by_month("slot")),
     "warnings": Table(key=("request_id",), partitioning=by_month("slot")),
 }
 
 
 def monitor_tables(spark: SparkSession, root: str | None) -> TableSet:
-    """The tables that a monitor keeps under ``root``. Each monitor needs a root of its own."""
+    """The tables that monitors keep. Monitors that run at the same time need a root each."""
     return TableSet(spark, root, LAYOUTS)
 
 
 def raise_alerts(messages: DataFrame, tables: TableSet, cycles: DataFrame) -> DataStreamWriter:
-    """Append one classified row per out-of-range message to the Parquet table ``alerts``."""
-    alerts = _alerts(messages, cycles).select(
-        "message_id",
-        "ciclo_id",
-        "autoclave_id",
-        "fecha_hora",
-        *MEASURES,
-        reading_class().alias("clasificacion"),
-    )
-    root = tables.folder.path
-    return alerts.writeStream.format("parquet").options(
-        path=f"{root}/alerts", checkpointLocation=f"{root}/{CHECKPOINTS}/alerts"
-    )
-
-
-def read_alerts(tables: TableSet) -> DataFrame:
-    """The alerts raised so far. Spark's file sink keeps its own log of which files count."""
-    return tables.spark.read.parquet(f"{tables.folder.path}/alerts")
+    """Append one classified row per out-of-range message to ``alerts``."""
+
+    def append(batch: DataFrame, notes: Notes) -> None:
+        alerts = _unseen(tables, "alerts", feed.alert_messages(batch, cycles))
+        tables.commit(append={"alerts": alerts}, notes=notes)
+
+    return commit_each_batch(messages, tables, "alerts", append)
 
 
 def machine_windows(messages: DataFrame, tables: TableSet, cycles: DataFrame) -> DataStreamWriter:
     """Keep ``windows``: each machine's messages over one hour, sliding by half an hour."""
-    windows = (
-        feed.accepted(feed.judge_messages(messages, cycles))
-        .select("message_id", "autoclave_id", "fecha_hora", *MEASURES, is_alert().alias("alert"))
-        .dropDuplicates(["message_id"])
-        .groupBy("autoclave_id", F.window("fecha_hora", "1 hour", "30 minutes"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if("alert").alias("alerts"),
-            (stored_sum("temperatura").cast("double") / F.count("*")).alias("mean_temperature"),
-            F.min("temperatura").alias("min_temperature"),
-            F.max("temperatura").alias("max_temperature"),
-            F.max("presion").alias("max_pressure"),
-        )
-        .withColumn("window", F.col("window.start"))
-        .withColumnRenamed("window", "window_start")
-    )
-    return keep_table_current(windows, tables, "windows")
+
+    def count(batch: DataFrame, notes: Notes) -> None:
+        news = _unseen(tables, "windowed_messages", traffic.machine_messages(batch, cycles))
+        added = stash(traffic.sliding_windows(news))
+        windows = stash(traffic.add_windows(added, tables.matching("windows", added)))
+        seen = {"windowed_messages": news.select("message_id")}
+        tables.commit(append=seen, upsert={"windows": windows}, notes=notes)
+
+    return commit_each_batch(messages, tables, "windows", count)
 
 
 def feed_delay(messages: DataFrame, tables: TableSet) -> DataStreamWriter:
     """Keep ``feed_days``: per day of sending, the repeated, incomplete, early and late messages."""
-    rows = messages.select(
-        "message_id",
-        utc_day("sent_at").alias("day"),
-        any_of(map(F.isnull, feed.MESSAGE_VALUES)).alias("has_null"),
-        micros_between("fecha_hora", "sent_at").alias("delay"),
-    )
-    # Every delivered row counts once, bare, and every message once more with its details.
-    counted = rows.dropDuplicates(["message_id"]).unionByName(rows.select("day"), True)
-    days = counted.groupBy("day").agg(
-        F.count("message_id").alias("messages"),
-        F.expr("count_if(message_id IS NULL) - count(message_id) AS redeliveries"),
-        F.count_if("has_null").alias("incomplete"),
-        F.count_if(F.col("delay") < 0).alias("ahead"),
-        F.count_if(F.col("delay") > LATE_AFTER_US).alias("late"),
-        F.max("delay").alias("max_delay_us"),
-    )
-    return keep_table_current(days, tables, "feed_days")
+
+    def count(batch: DataFrame, notes: Notes) -> None:
+        arrived = stash(traffic.message_delays(batch))
+        known = tables.matching("timed_messages", arrived)
+        added = traffic.daily_delays(arrived, known)
+        days = stash(traffic.add_days(added, tables.matching("feed_days", added)))
+        news = arrived.select("message_id").join(known, "message_id", "left_anti")
+        tables.commit(append={"timed_messages": news}, upsert={"feed_days": days}, notes=notes)
+
+    return commit_each_batch(messages, tables, "feed_days", count)
 
 
 def bundle_incidents(messages: DataFrame, tables: TableSet, cycles: DataFrame) -> DataStreamWriter:
     """Keep ``incidents``: each machine's alerts, bundled until a pause of over ten minutes.
 
-    A late alert can join two incidents, which Spark's session windows only allow by emitting all
-    of them every time. Here only the months from the earliest new alert onward are rebuilt.
+    A late alert can join two incidents, so the months from the earliest new alert on are rebuilt.
     """
 
-    def bundle(batch: DataFrame, notes: Mapping[str, Any]) -> None:
-        alerts = stash(batch)
+    def bundle(batch: DataFrame, notes: Notes) -> None:
+        alerts = _unseen(tables, "bundled_alerts", feed.alert_messages(batch, cycles))
         reach = F.timestamp_micros(F.unix_micros("fecha_hora") - incidents.INCIDENT_GAP_US)
         reached = tables.partitions_of("incidents", alerts.select(reach.alias("last_alert")))
         months = [m for m in tables.partitions("incidents") if reached and m >= min(reached)]
-        points = alerts.selectExpr("autoclave_id", "fecha_hora", "fecha_hora", "ciclo_id", "1")
-        merged = stash(incidents.merge_incidents(tables.read("incident_cycles", months).union(points)))
-        totals = merged.groupBy("autoclave_id", "first_alert", "last_alert").agg(
-            F.sum("alerts").alias("alerts"), F.count("*").alias("cycles")
+        pieces = stash(incidents.add_alerts(tables.read("incident_cycles", months), alerts))
+        rebuilt = {"incident_cycles": pieces, "incidents": incidents.incident_totals(pieces)}
+        tables.commit(
+            detach=dict.fromkeys(rebuilt, months),
+            append=rebuilt | {"bundled_alerts": alerts},
+            notes=notes,
         )
-        rebuilt = {"incident_cycles": merged, "incidents": totals}
-        tables.commit(detach=dict.fromkeys(rebuilt, months), append=rebuilt, notes=notes)
 
-    alerts = _alerts(messages, cycles).select("autoclave_id", "ciclo_id", "fecha_hora")
-    return commit_each_batch(alerts, tables, "incidents", bundle)
+    return commit_each_batch(messages, tables, "incidents", bundle)
 
 
-def warn_after_close(requests: DataFrame, messages: DataFrame, tables: TableSet) -> DataStreamWriter:
+def warn_after_close(
+    requests: DataFrame, messages: DataFrame, tables: TableSet
+) -> DataStreamWriter:
     """Keep ``warnings``: close requests whose cycle sent readings in the hour after the end.
 
     Either side may come first, so both are kept, and each slot with news is evaluated again.
     """
 
-    def warn(batch: DataFrame, notes: Mapping[str, Any]) -> None:
-        news = stash(batch)
-        known = tables.read("closing_events", tables.partitions_of("closing_events", news))
-        slots = news.select("ciclo_id", "slot").distinct()
-        events = news.unionByName(join_totals(known, slots, slots.columns, "left_semi"))
-        warnings = stash(incidents.readings_after_close(events))
+    def warn(batch: DataFrame, notes: Notes) -> None:
+        news = _unseen(tables, "closing_events", batch.distinct())
+        known = tables.matching("closing_events", news, ["ciclo_id", "slot"])
+        warnings = stash(incidents.readings_after_close(news.unionByName(known)))
         tables.commit(append={"closing_events": news}, upsert={"warnings": warnings}, notes=notes)
 
-    events = incidents.closing_events(requests, messages.dropDuplicates(["message_id"]))
-    return commit_each_batch(events, tables, "warnings", warn)
+    return commit_each_batch(incidents.closing_events(requests, messages), tables, "warnings", warn)
 
 
-def _alerts(messages: DataFrame, cycles: DataFrame) -> DataFrame:
-    accepted = feed.accepted(feed.judge_messages(messages, cycles))
-    return accepted.filter(is_alert()).dropDuplicates(["message_id"])
+def _unseen(tables: TableSet, name: str, distinct: DataFrame) -> DataFrame:
+    """The rows whose key the table doesn't hold yet, materialized."""
+    rows = stash(distinct)
+    if not tables.has(name):
+        return rows
+    unseen = rows.join(tables.matching(name, rows), list(LAYOUTS[name].key), "left_anti")
+    return stash(unseen.select(rows.columns))

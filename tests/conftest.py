@@ -14,6 +14,8 @@ def spark():
     """A session whose time zone is far from UTC, since no result may depend on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # The tests run many tiny jobs, on which the optimizing compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
     }

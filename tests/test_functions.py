@@ -6,6 +6,7 @@ import random
 import sys
 from datetime import UTC, date, datetime, timedelta, timezone
 from decimal import Decimal
+from functools import partial
 
 import pyarrow as pa
 import pytest
@@ -40,6 +41,13 @@ def test_stored_numbers_round_as_written(spark):
     expected = [*map(Decimal, ["2.004", "-2.004", "122.5", "0", "9999.999"]), None, None, None]
     assert apply(spark, numbers.to_stored, values) == expected
 
+    chance = random.Random(4)
+    written = [n / 10_000 for n in [*range(-99, 99), *chance.sample(range(0, 99_990_000, 5), 9000)]]
+    values = [math.nextafter(value, side) for value in written for side in (-1e9, value, 1e9)]
+    expected = list(map(plain.stored, values))
+    assert apply(spark, numbers.to_stored, values) == expected
+    assert apply(spark, numbers.round_as_written, values) == list(map(float, expected))
+
 
 def test_sums_round_once_in_any_order(spark):
     chance = random.Random(5)
@@ -73,21 +81,25 @@ def test_verdicts(spark):
 def test_months_follow_the_given_zone(spark):
     edge = datetime(2026, 8, 1, 5, tzinfo=UTC)
     moments = [edge - timedelta(microseconds=1), edge, datetime(1969, 12, 31, 23, tzinfo=UTC)]
-    labels = apply(spark, lambda moment: instants.month_label(moment, "-05:00"), moments)
-    assert labels == ["2026-07", "2026-08", "1969-12"]
+    for zone in ("-05:00", "America/Lima"):
+        months = apply(spark, partial(instants.month_start, zone=zone), moments)
+        assert months == [date(2026, 7, 1), date(2026, 8, 1), date(1969, 12, 1)]
     assert apply(spark, instants.utc_day, moments) == [date(2026, 8, 1)] * 2 + [date(1969, 12, 31)]
 
 
-@pytest.mark.parametrize("offset", [0, -300, 345, -30, 1439])
-def test_instants_are_shown_in_their_own_offset(spark, offset):
+@pytest.mark.parametrize(
+    ("written", "offset"), [("Z", 0), ("-05:00", -300), ("-00:30", -30), ("+23:59", 1439)]
+)
+def test_instants_are_shown_in_their_own_offset(spark, written, offset):
     """The first moment is a wall-clock time that the session's zone skips."""
     zone = timezone(timedelta(minutes=offset))
     moments = [datetime(2026, 9, 27, 2, 30, tzinfo=zone), datetime(1960, 1, 1, 0, 0, 0, 250, zone)]
     in_utc = [moment.astimezone(UTC) for moment in moments]
-    texts = apply(spark, lambda moment: instants.format_instant(moment, F.lit(offset)), in_utc)
+    texts = apply(spark, lambda moment: instants.format_instant(moment, F.lit(written)), in_utc)
     assert texts == list(map(plain.shown, moments))
     parsed = parse(spark, json_values.as_instant, list(map(json.dumps, texts)))
-    assert parsed == [{"instant": moment, "offset_minutes": offset} for moment in in_utc]
+    assert parsed == [{"instant": moment, "zone": written} for moment in in_utc]
+    assert apply(spark, instants.offset_minutes, [written]) == [offset]
 
 
 def test_instant_spellings(spark):

@@ -157,8 +157,8 @@ def test_archiving_survives_a_stop_between_its_two_steps(spark, data, store, mon
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
         stop_before_publishing(patch, store)
         maintenance.archive_months(store, archive, "2026-02")
-    assert maintenance.archive_months(store, archive, "2026-02") == ["2026-01"]
-    assert store.partitions("lectura") == {m: f for m, f in before.items() if m != "2026-01"}
+    assert maintenance.archive_months(store, archive, "2026-02") == ["2026-01-01"]
+    assert store.partitions("lectura") == {m: f for m, f in before.items() if m != "2026-01-01"}
     both = store.read("lectura").union(archive.read("lectura"))
     assert_same_rows(both.select(data.readings.columns), rows_of(data.readings))
 
@@ -173,13 +173,13 @@ def test_a_time_range_reads_only_its_months(data, store):
 
 def test_deliveries_may_come_in_any_order_and_twice(data, store):
     store.create("lectura")
-    quiet_month = store.partitions("lectura")["2026-05"]
+    quiet_month = store.partitions("lectura")["2026-05-01"]
     early, late = deliveries(data.table("reading_feed"), "message_id", 2)
     merge_delivery(store, late)
     merge_delivery(store, early)
     settled = store.partitions("lectura")
     merge_delivery(store, early)
-    assert store.partitions("lectura") == settled and settled["2026-05"] == quiet_month
+    assert store.partitions("lectura") == settled and settled["2026-05-01"] == quiet_month
 
     readings = store.read("lectura")
     expected = run_sql(data.folder, statement("stream_upsert_readings"))
