@@ -74,7 +74,7 @@ def restore_store(exported: StoreTables, store: Store) -> DataFrame:
     """
     restoration = integrity.restore(exported)
     quarantine = {f"quarantined_{n}": rows for n, rows in restoration.quarantined.by_name().items()}
-    store.commit(replace=restoration.kept.by_name() | quarantine, notes={"last_ids": None})
+    store.fill(restoration.kept.by_name() | quarantine)
 
     def tally(name: str, rows_in: DataFrame) -> DataFrame:
         parts = {

@@ -14,7 +14,7 @@ from heatledger.session import checkpoint
 
 # A band counts as tight below this share of the product's usual width.
 TIGHT_SHARE = 0.85
-# A machine counts as off when its other cycles of the month average this many degrees from mid-band.
+# A machine is off when its other cycles of the month average this many degrees from mid-band.
 NOTABLE_OFFSET = 0.5
 
 
@@ -26,6 +26,8 @@ def diagnose_rejections(store: StoreTables) -> DataFrame:
     rejected = _rejected_in_context(store)
     signs = _signs()
     signs["unexplained"] = ~any_of(signs.values())
+    # Control is unstable if at least a quarter of the temperature alerts lie on either side.
+    swings = F.expr("IF(4 * least(cold, hot) >= cold + hot, cold + hot, 0)")
     evidence = (
         with_cycle(store.readings, rejected)
         .filter("tiene_alerta")
@@ -36,7 +38,7 @@ def diagnose_rejections(store: StoreTables) -> DataFrame:
             F.expr("count_if(temperatura > temperatura_maxima) AS hot"),
             *(F.count_if(sign).alias(cause) for cause, sign in signs.items()),
         )
-        .withColumn("unstable_control", F.expr("IF(4 * least(cold, hot) >= cold + hot, cold + hot, 0)"))
+        .withColumn("unstable_control", swings)
     )
     causes = (
         F.struct((-F.col(cause)).alias("shortfall"), F.lit(cause).alias("cause"))
@@ -75,10 +77,12 @@ def _rejected_in_context(store: StoreTables) -> DataFrame:
     months = cycles.groupBy("autoclave_id", "mes").agg(
         F.sum("offset").alias("offsets"), F.count("*").alias("cycles")
     )
-    rejected = join_totals(cycles.filter(F.col("estado") == REJECTED), products, "producto", "inner")
+    rejected = cycles.filter(F.col("estado") == REJECTED)
+    with_bands = join_totals(rejected, products, "producto", "inner")
+    of_other_cycles = F.expr("zeroifnull(try_divide(offsets - offset, cycles - 1))")
     return (
-        join_totals(rejected, months, ["autoclave_id", "mes"], "inner")
-        .withColumn("machine_offset", F.expr("zeroifnull(try_divide(offsets - offset, cycles - 1))"))
+        join_totals(with_bands, months, ["autoclave_id", "mes"], "inner")
+        .withColumn("machine_offset", of_other_cycles)
         .join(store.named_autoclaves, "autoclave_id", "left")
     )
 
@@ -88,7 +92,8 @@ def _signs() -> Rules:
     offset = {name: (F.col(name) - midpoint(name)).cast("double") for name in MEASURES}
     band = {name: F.expr(f"{name}_maxima - {name}_minima") for name in MEASURES}
     usual = {name: F.col(f"usual_{name}_band") for name in MEASURES}
-    cold, hot = F.expr("temperatura < temperatura_minima"), F.expr("temperatura > temperatura_maxima")
+    cold = F.expr("temperatura < temperatura_minima")
+    hot = F.expr("temperatura > temperatura_maxima")
     early = micros_between("inicio", "fecha_hora") <= EARLY_US
     machine = F.col("machine_offset")
 
@@ -96,11 +101,10 @@ def _signs() -> Rules:
     steam_share = F.try_divide(offset["presion"], STEAM_BAR_PER_DEGREE * offset["temperatura"])
     real = (steam_share >= 0.25).eqNullSafe(True)
     dead_gauge = (F.col("presion") == 0) & out_of_range("presion")
+    tight = (out_of_range(m) & (band[m] < TIGHT_SHARE * usual[m]) for m in MEASURES)
+    usually_fine = (2 * F.abs(offset[m]) <= F.greatest(usual[m], band[m]) for m in MEASURES)
     return {
-        "limits_too_tight": any_of(
-            out_of_range(name) & (band[name] < TIGHT_SHARE * usual[name]) for name in MEASURES
-        )
-        & all_of(2 * F.abs(offset[name]) <= F.greatest(usual[name], band[name]) for name in MEASURES),
+        "limits_too_tight": any_of(tight) & all_of(usually_fine),
         "machine_wear": (cold | hot)
         & (F.abs(machine) >= NOTABLE_OFFSET)
         & (2 * F.abs(offset["temperatura"] - machine) <= band["temperatura"]),

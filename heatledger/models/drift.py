@@ -30,7 +30,8 @@ Sums = tuple[int | None, int, int]
 def cycle_offsets(readings: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each closed cycle's mean distance from mid-band, ``offset_c``, to three places."""
     offset = exact_ratio(total_offset(), F.col("readings"), 3).alias("offset_c")
-    return cycle_totals(readings, closed(cycles)).select("autoclave_id", "inicio", "ciclo_id", offset)
+    totals = cycle_totals(readings, closed(cycles))
+    return totals.select("autoclave_id", "inicio", "ciclo_id", offset)
 
 
 def drift_alarms(

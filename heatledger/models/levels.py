@@ -25,7 +25,9 @@ def cycle_means(store: StoreTables) -> DataFrame:
     )
 
 
-def trimmed_control_limits(means: DataFrame, sigmas: float = 3.0, min_cycles: int = 10) -> DataFrame:
+def trimmed_control_limits(
+    means: DataFrame, sigmas: float = 3.0, min_cycles: int = 10
+) -> DataFrame:
     """Each product's natural limits, discarding outlying cycles until none is left.
 
     Every pass is one aggregate over the values still kept, of the products still unsettled.

@@ -45,7 +45,9 @@ def temperature_profile(store: StoreTables) -> DataFrame:
     )
 
 
-def measurement_quantiles(store: StoreTables, pcts: Sequence[int] = (1, 5, 50, 95, 99)) -> DataFrame:
+def measurement_quantiles(
+    store: StoreTables, pcts: Sequence[int] = (1, 5, 50, 95, 99)
+) -> DataFrame:
     """Estimated percentiles of each product's temperatures and pressures."""
     shares = [pct / 100 for pct in pcts]
     estimates = (
@@ -116,7 +118,8 @@ def process_capability(store: StoreTables, min_readings: int = 30) -> DataFrame:
             F.expr(spread).alias("stddev_temperature"),
         )
         .filter(F.col("readings") >= min_readings)
-        .select(*band, "readings", mean_temperature().alias("mean_temperature"), "stddev_temperature")
+        .withColumn("mean_temperature", mean_temperature())
+        .select(*band, "readings", "mean_temperature", "stddev_temperature")
         .withColumn("cpk", F.expr(f"try_divide({margin}, 3 * stddev_temperature)"))
     )
 

@@ -8,16 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions.instants import month_label, month_start, utc_day
-from heatledger.functions.limits import (
-    is_alert,
-    temperature_deviation,
-    verdict,
-    verdict_counts,
-)
+from heatledger.functions.limits import is_alert, temperature_deviation, verdict, verdict_counts
 from heatledger.functions.numbers import exact_ratio, percentage, stored_sum
 from heatledger.operators.cycles import closed, cycle_totals, per_cycle, with_cycle
 from heatledger.operators.skew import join_totals, number_rows, sorted_blocks, with_preceding
 from heatledger.schemas import INTERVAL, LIMITS, MEASURES, STORED_NUMBER, StoreTables
+from heatledger.session import stash
 
 MARGINS = tuple(Decimal(text) for text in ("-1.0", "-0.5", "0.0", "0.5", "1.0"))
 
@@ -39,9 +35,10 @@ def enrich_readings(store: StoreTables) -> DataFrame:
 def readings_in_range(store: StoreTables, code: str, start: datetime, end: datetime) -> DataFrame:
     """One machine's readings from ``start`` up to, not including, ``end``, ranked by time."""
     machine = store.autoclaves.filter(F.col("codigo") == code)
+    cycles = stash(store.cycles.join(machine, "autoclave_id", "left_semi").select("ciclo_id"))
     readings = (
         store.readings.filter((F.col("fecha_hora") >= start) & (F.col("fecha_hora") < end))
-        .join(store.cycles.join(machine, "autoclave_id", "left_semi"), "ciclo_id", "left_semi")
+        .join(cycles, "ciclo_id", "left_semi")
         .select("lectura_id", "ciclo_id", "fecha_hora", *MEASURES)
     )
     numbered = number_rows(readings, "row_pos", "fecha_hora", "lectura_id")
@@ -152,24 +149,25 @@ def control_totals(store: StoreTables) -> DataFrame:
     """Every cycle with its codes and the sums of its readings, to reconcile a load or a copy."""
     last = F.max("fecha_hora").alias("last_reading")
     totals = store.readings.groupBy("ciclo_id").agg(*reading_sums(), last)
+    header = ["ciclo_id", "lote", "producto", "autoclave", *INTERVAL, *LIMITS]
     return (
         store.cycles.join(totals, "ciclo_id", "left")
         .join(store.named_lots, "lote_id", "left")
         .join(store.named_autoclaves, "autoclave_id", "left")
-        .select("ciclo_id", "lote", "producto", "autoclave", *INTERVAL, *LIMITS, *totals.columns[1:])
+        .select(*header, *totals.drop("ciclo_id").columns)
         .fillna(0)
     )
 
 
 def verdict_rollup(store: StoreTables) -> DataFrame:
     """Lots by verdict for each product and month, with subtotals; ``*`` stands for all."""
-    level = F.get(F.lit(["product_month", "product", "month", "total"]), F.col("summed").cast("int"))
+    level = F.get(F.lit(["product_month", "product", "month", "total"]), "summed")
     cube = (
         cycle_totals(store.readings, store.cycles)
         .join(store.lots, "lote_id")
         .select("producto", month_label(month_start("inicio")).alias("mes"), "estado")
         .cube("producto", "mes")
-        .agg(*verdict_counts(), F.grouping_id().alias("summed"))
+        .agg(*verdict_counts(), F.grouping_id().cast("int").alias("summed"))
     )
     return cube.fillna("*").select(level.alias("level"), "*").drop("summed")
 
@@ -250,7 +248,8 @@ def audit_sample(store: StoreTables, per_stratum: int = 20, seed: str = "audit")
     drawn = cycles.withColumn("draw", F.row_number().over(lottery)).filter(f"draw <= {per_stratum}")
     sizes = cycles.groupBy(*stratum).agg(F.count("*").alias("stratum_size"))
     weight = F.col("stratum_size") / F.least("stratum_size", F.lit(per_stratum))
-    return drawn.join(sizes, stratum).select(*cycles.columns, "stratum_size", weight.alias("weight"))
+    sample = drawn.join(sizes, stratum).select(*cycles.columns, "stratum_size")
+    return sample.withColumn("weight", weight)
 
 
 def _with_codes(rows: DataFrame, store: StoreTables) -> DataFrame:

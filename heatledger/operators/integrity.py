@@ -35,20 +35,25 @@ class Restoration:
     quarantined: StoreTables
 
 
-def duplicate_keys(store: StoreTables) -> DataFrame:
-    """One row per value of a unique key that several rows share, with the key as JSON."""
-    duplicates = (
-        rows.groupBy(*UNIQUE_KEYS[name])
-        .agg(F.count("*").alias("occurrences"))
-        .filter("occurrences > 1")
-        .select(
-            F.lit(name).alias("table_name"),
-            F.to_json(F.struct(*UNIQUE_KEYS[name]), {"timeZone": "UTC"}).alias("key"),
-            "occurrences",
+def check_unique_keys(store: StoreTables) -> DataFrame:
+    """Per table: its rows, how many values of its unique key repeat, and one of them as JSON."""
+
+    def check(name: str, rows: DataFrame) -> DataFrame:
+        key, repeated = UNIQUE_KEYS[name], F.col("count") > 1
+        value = F.to_json(F.struct(*key), {"timeZone": "UTC"})
+        return (
+            rows.groupBy(*key)
+            .count()
+            .agg(
+                F.lit(name).alias("table_name"),
+                F.lit(", ".join(key)).alias("unique_key"),
+                F.zeroifnull(F.sum("count")).alias("total_rows"),
+                F.count_if(repeated).alias("repeated_keys"),
+                F.min(F.when(repeated, value)).alias("example"),
+            )
         )
-        for name, rows in store.by_name().items()
-    )
-    return reduce(DataFrame.union, duplicates)
+
+    return reduce(DataFrame.union, (check(*table) for table in store.by_name().items()))
 
 
 def broken_links(store: StoreTables) -> DataFrame:
@@ -142,9 +147,8 @@ def lots_to_purge(requests: DataFrame, store: StoreTables) -> DataFrame:
     return (
         asked.join(store.named_lots, "lote")
         .join(sizes, "lote_id", "left")
-        .selectExpr(
-            "lote", "request_id", "lote_id", "ciclo_id", "zeroifnull(held_readings) AS readings_removed"
-        )
+        .withColumn("readings_removed", F.zeroifnull("held_readings"))
+        .select("lote", "request_id", "lote_id", "ciclo_id", "readings_removed")
     )
 
 

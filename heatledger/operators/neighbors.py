@@ -36,7 +36,8 @@ def nearest_neighbors(
     axes, wanted = list(axes), count + 1
     # Of equal points only the lowest ids can be anybody's neighbors; equal queries search once.
     copy = F.row_number().over(Window.partitionBy(*axes).orderBy("id"))
-    candidates = checkpoint(points.select("id", *axes, copy.alias("copy")).filter(f"copy <= {wanted}"))
+    copies = points.select("id", *axes, copy.alias("copy"))
+    candidates = checkpoint(copies.filter(F.col("copy") <= wanted))
     cells = _cells_for(candidates, axes)
 
     @F.pandas_udf("bigint")
@@ -66,12 +67,13 @@ def nearest_neighbors(
             {"cell": home(F.struct(*axes)), "radius": F.lit(0.0)}
         )
     )
+    position = ", ".join(f"{axis} double" for axis in axes)
     found = (
         placed.groupBy("cell")
         .applyInPandas(route, placed.schema)
         .union(placed.filter("NOT is_query"))
         .groupBy("cell")
-        .applyInPandas(search, f"{' double, '.join(axes)} double, neighbor_id bigint, distance double")
+        .applyInPandas(search, f"{position}, neighbor_id bigint, distance double")
     )
     pairs = join_totals(queries.select("id", *axes), _closest(found, axes, wanted), axes, "inner")
     others = _closest(pairs.filter("neighbor_id != id"), ["id"], count)

@@ -42,17 +42,21 @@ def load_preview(valid: Batches, store: StoreTables) -> DataFrame:
 
     def count_kinds(rows: DataFrame, prefix: str) -> DataFrame:
         counts = (F.count_if(F.col("kind") == k).alias(f"{prefix}_{k}") for k in CHANGE_KINDS)
-        return rows.withColumn("kind", kind).groupBy("batch_id").agg(*counts)
+        return rows.groupBy("batch_id").agg(*counts)
 
     incoming = as_stored(valid)
-    lots = incoming.lots.select(*LOT_KEY, F.col("lote_id").alias("lote"), header.alias("sent")).join(
-        coded_cycles(store).select("lote", "ciclo_id", header.alias("held")), "lote", "left"
+    sent = incoming.lots.select(*LOT_KEY, F.col("lote_id").alias("lote"), header.alias("sent"))
+    stored = coded_cycles(store).select("lote", "ciclo_id", header.alias("held"))
+    lots = stash(sent.join(stored, "lote", "left").select(*LOT_KEY, "ciclo_id", kind.alias("kind")))
+    reloaded = lots.select("ciclo_id").distinct()
+    held = join_totals(store.readings, reloaded, "ciclo_id", "left_semi").select(
+        *STORED_READING_KEY, values.alias("held")
     )
-    held = store.readings.select(*STORED_READING_KEY, values.alias("held"))
     readings = (
         incoming.readings.withColumn("sent", values)
         .join(lots.select(*LOT_KEY, "ciclo_id"), list(LOT_KEY))
         .join(held, list(STORED_READING_KEY), "left")
+        .withColumn("kind", kind)
     )
     return count_kinds(lots, "lots").join(count_kinds(readings, "readings"), "batch_id")
 
@@ -97,7 +101,7 @@ def report_store_disagreements(valid: Batches) -> DataFrame:
     rounded = {name: F.col(f"rounded_{name}") for name in (*MEASURES, *LIMITS)}
 
     def with_rounded(rows: DataFrame, names: tuple[str, ...]) -> DataFrame:
-        return rows.withColumns({f"rounded_{name}": round_as_written(F.col(name)) for name in names})
+        return rows.withColumns({f"rounded_{n}": round_as_written(F.col(n)) for n in names})
 
     counts = (
         with_rounded(valid.readings, MEASURES)
@@ -108,7 +112,10 @@ def report_store_disagreements(valid: Batches) -> DataFrame:
             F.max_by(is_alert(rounded, rounded), "reading_pos").alias("stays_alert"),
         )
         .groupBy(*LOT_KEY, "lote_id")
-        .agg(F.sum("alerts").alias("report_alerts"), F.count_if("stays_alert").alias("store_alerts"))
+        .agg(
+            F.sum("alerts").alias("report_alerts"),
+            F.count_if("stays_alert").alias("store_alerts"),
+        )
     )
     return counts.filter("report_alerts != store_alerts").withColumns(
         {f"{side}_estado": verdict(F.col(f"{side}_alerts")) for side in ("report", "store")}

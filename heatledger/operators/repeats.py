@@ -40,7 +40,8 @@ def repeated_keys(batches: Batches) -> DataFrame:
 def header_history(lots: DataFrame) -> DataFrame:
     """One row per run of equal headers of a code: the versions that upserts would overwrite."""
     header = F.struct("producto", "autoclave", *INTERVAL, *LIMITS).alias("header")
-    blocks = sorted_blocks(_coded(stripped(lots)).select("lote", *LOT_KEY, header), "lote", *LOT_KEY)
+    headers = _coded(stripped(lots)).select("lote", *LOT_KEY, header)
+    blocks = sorted_blocks(headers, "lote", *LOT_KEY)
     marked = checkpoint(
         with_preceding(blocks, ["lote"], previous=(F.last, "header"))
         .withColumn("is_new", F.expr("int(header IS DISTINCT FROM previous)"))

@@ -12,7 +12,7 @@ from heatledger.functions.instants import DAY_US, HOUR_US, micros_between, time_
 from heatledger.functions.limits import inside_cycle
 from heatledger.functions.numbers import floor_divide
 from heatledger.operators.skew import join_totals, sorted_blocks, with_preceding
-from heatledger.session import checkpoint
+from heatledger.session import checkpoint, stash
 
 CELL = ["autoclave_id", "width", "cell"]
 
@@ -59,20 +59,20 @@ def reassign_strays(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     points = _cells_at(strays.drop("ciclo_id"), "fecha_hora", timed)
     up_to_here = Window.partitionBy(*CELL).orderBy("fecha_hora")
     from_here = Window.partitionBy(*CELL).orderBy(F.desc("fecha_hora"))
+    holding = F.count("starting").over(up_to_here) + F.count("running").over(from_here)
+    best = F.greatest(F.max("starting").over(up_to_here), F.max("running").over(from_here))
     found = (
         edges.unionByName(points, allowMissingColumns=True)
-        .select(
-            "message_id",
-            (F.count("starting").over(up_to_here) + F.count("running").over(from_here)).alias("n"),
-            F.greatest(F.max("starting").over(up_to_here), F.max("running").over(from_here)).alias("best"),
-        )
+        .select("message_id", holding.alias("holding"), best.alias("best"))
         .filter("message_id IS NOT NULL")
         .groupBy("message_id")
-        .agg(F.sum("n").alias("n"), F.max("best").alias("best"))
-    )
-    return strays.join(found, "message_id", "left").selectExpr(
-        "message_id", "ciclo_id", "zeroifnull(n) AS candidates", "best.ciclo_id AS proposed_ciclo_id"
+        .agg(
+            F.sum("holding").alias("candidates"),
+            F.max("best")["ciclo_id"].alias("proposed_ciclo_id"),
+        )
     )
+    proposals = strays.select("message_id", "ciclo_id").join(found, "message_id", "left")
+    return proposals.fillna(0, "candidates")
 
 
 def daily_use(cycles: DataFrame) -> DataFrame:
@@ -95,7 +95,9 @@ def daily_use(cycles: DataFrame) -> DataFrame:
     )
 
 
-def stale_open_cycles(cycles: DataFrame, readings: DataFrame, silence_us: int = DAY_US) -> DataFrame:
+def stale_open_cycles(
+    cycles: DataFrame, readings: DataFrame, silence_us: int = DAY_US
+) -> DataFrame:
     """Open cycles that fell silent before the newest reading, or that a later cycle overtook."""
     starts = cycles.select("autoclave_id", "inicio").distinct()
     successors = with_preceding(
@@ -103,7 +105,7 @@ def stale_open_cycles(cycles: DataFrame, readings: DataFrame, silence_us: int =
         ["autoclave_id"],
         next_inicio=(F.min, "inicio"),
     )
-    still_open = checkpoint(
+    still_open = stash(
         cycles.filter("fin IS NULL")
         .join(successors, ["autoclave_id", "inicio"])
         .select("ciclo_id", "inicio", "next_inicio")
@@ -111,7 +113,10 @@ def stale_open_cycles(cycles: DataFrame, readings: DataFrame, silence_us: int =
     activity = (
         readings.join(still_open, "ciclo_id")
         .groupBy("ciclo_id")
-        .agg(F.max("fecha_hora").alias("last"), F.expr("count_if(fecha_hora >= next_inicio) AS since"))
+        .agg(
+            F.max("fecha_hora").alias("last"),
+            F.expr("count_if(fecha_hora >= next_inicio) AS since"),
+        )
     )
     now = readings.agg(F.max("fecha_hora")).scalar()
     last_activity = F.coalesce("last", "inicio")

@@ -37,7 +37,9 @@ def cycle_lethality(readings: DataFrame, cycles: DataFrame, slice_us: int = SLIC
     return doses.filter("readings >= 2").select("ciclo_id", "readings", "f0_minutes")
 
 
-def time_out_of_range(readings: DataFrame, cycles: DataFrame, slice_us: int = SLICE_US) -> DataFrame:
+def time_out_of_range(
+    readings: DataFrame, cycles: DataFrame, slice_us: int = SLICE_US
+) -> DataFrame:
     """How long each cycle was cold, hot or off pressure, if a reading holds until the next."""
     states = {
         "covered": F.lit(True),
@@ -113,6 +115,7 @@ def sensor_health(
     by_slice = "OVER (PARTITION BY ciclo_id ORDER BY slice)"
     # ``unbroken_since`` is the number of readings before the run that is going on at a slice's end.
     unbroken_since = "IF(continues AND last_run = readings, NULL, passed + readings - last_run)"
+    joined_run = f"passed + first_run - lag(unbroken_since) {by_slice}"
     stitched = (
         slices.selectExpr(
             "*",
@@ -121,9 +124,7 @@ def sensor_health(
             f"sum(readings) {by_slice} - readings AS passed",
         )
         .selectExpr("*", f"max({unbroken_since}) {by_slice} AS unbroken_since")
-        .selectExpr(
-            "*", f"IF(continues, passed + first_run - lag(unbroken_since) {by_slice}, 0) AS joined_run"
-        )
+        .selectExpr("*", f"IF(continues, {joined_run}, 0) AS joined_run")
     )
     return (
         stitched.groupBy("ciclo_id")

@@ -91,7 +91,7 @@ def with_preceding(
     earlier = (Window.unboundedPreceding, -1)
     carried = (
         blocks.groupBy(*key, BLOCK)
-        .agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+        .agg(*(_over_block(*total).alias(name) for name, total in totals.items()))
         .select(
             *key,
             BLOCK,
@@ -113,6 +113,10 @@ def with_preceding(
     return joined.withColumns(combined).select(*blocks.columns, *totals)
 
 
+def _over_block(total: Aggregate, value: Column | str) -> Column:
+    return F.max_by(value, OFFSET) if total is F.last else total(value)
+
+
 def _combine(total: Aggregate, carried: Column, local: Column) -> Column:
     if total is F.sum:
         return F.zeroifnull(carried) + F.zeroifnull(local)

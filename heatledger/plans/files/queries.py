@@ -82,6 +82,12 @@ def flatten_files(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return joined.select(*READING_KEY, *LOT_FIELDS, "fecha_hora", offset, *MEASURES)
 
 
+def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid file's whole report as JSON text, for readers who want a table and no files."""
+    documents = lot_reports.report_documents(_inspected(spark, data_dir), "file_path")
+    return documents.selectExpr("batch_id", "file_path", "body AS report")
+
+
 def alert_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid files' alerts as reports show them: in file order, rounded, in the sent offset."""
     return lot_reports.alert_details(_inspected(spark, data_dir))

@@ -14,6 +14,18 @@ def alerted_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.rank_alerted_lots(fleet.alerted_lots(Dataset(spark, data_dir).store))
 
 
+def cycle_metrics(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
+    """The additive totals of each cycle with readings, from which any period can be rolled up."""
+    return fleet.cycle_metrics(Dataset(spark, data_dir).store, zone).selectExpr(
+        "ciclo_id",
+        "autoclave_id",
+        "mes",
+        "temperatura_sum AS suma_temperatura",
+        "readings AS cantidad_lecturas",
+        "alerts AS cantidad_fuera_rango",
+    )
+
+
 def monthly_autoclave_metrics(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Per machine and month: lots processed, mean temperature, alerts and share approved."""
     store = Dataset(spark, data_dir).store

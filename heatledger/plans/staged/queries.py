@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.jobs.reporting import report_staged
-from heatledger.operators import previews, repeats, staging
+from heatledger.operators import lot_reports, previews, repeats, staging
 from heatledger.operators.skew import join_totals
 from heatledger.session import stash
 from heatledger.sources.dataset import Dataset
@@ -17,6 +17,12 @@ def report_staged_batches(
     return report_staged(Dataset(spark, data_dir).staged, output_dir)
 
 
+def global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lots of each valid staged batch are approved, observed and rejected."""
+    checked = staging.check_batches(Dataset(spark, data_dir).staged)
+    return lot_reports.batch_summaries(lot_reports.staged_lot_summaries(checked.valid))
+
+
 def quarantine_staged_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,7 +87,7 @@ def load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_store_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lots that the store judges unlike the report, as it rounds and keeps one reading an instant."""
+    """Lots whose alerts change in the store, which rounds and keeps one reading per instant."""
     checked = staging.check_batches(Dataset(spark, data_dir).staged)
     return previews.report_store_disagreements(checked.valid)
 

@@ -16,6 +16,11 @@ def audit_store_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.broken_links(Dataset(spark, data_dir).store)
 
 
+def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's business key is unique; files can't enforce that as a database does."""
+    return integrity.check_unique_keys(Dataset(spark, data_dir).store)
+
+
 def restricted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which requested deletions and id changes are blocked by rows that refer to the target."""
     data = Dataset(spark, data_dir)
@@ -47,7 +52,7 @@ def partition_readings_by_month(
 ) -> DataFrame:
     """Lay the readings out by the plant's calendar month, and summarize each written month."""
     store = Store(spark, output_dir)
-    store.commit(replace={"lectura": Dataset(spark, data_dir).readings})
+    store.fill({"lectura": Dataset(spark, data_dir).readings})
     count, *sums = fleet.reading_sums()
     return (
         _monthly_readings(store)

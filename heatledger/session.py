@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -90,6 +91,11 @@ def stash(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def stash_all(*frames: DataFrame) -> list[DataFrame]:
+    """``stash`` several frames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(stash, frame) for frame in frames))
+
+
 @contextmanager
 def temporary_stashes(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that ``stash`` creates inside the block, so a stream leaves none behind."""

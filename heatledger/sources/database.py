@@ -6,6 +6,7 @@ from functools import partial
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from heatledger.schemas import SCHEMAS, STORE_TABLES, StoreTables
 from heatledger.session import concurrently, is_local, scratch_folder
@@ -14,7 +15,8 @@ from heatledger.sources.store import ID_COLUMNS
 URL_SETTING = "spark.heatledger.jdbc.url"
 URL_VARIABLE = "HEATLEDGER_JDBC_URL"
 CREDENTIAL_VARIABLES = {"user": "HEATLEDGER_JDBC_USER", "password": "HEATLEDGER_JDBC_PASSWORD"}
-ROWS_PER_CALL = "10000"
+ROWS_PER_CALL = 10_000
+FILL_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -50,13 +52,23 @@ class Database:
         """Create the four tables where needed and replace their content, orphans included."""
         for name, rows in tables.by_name().items():
             self._write(name, rows.limit(0), "overwrite")
-        fills = (partial(self._write, *named, "append") for named in tables.by_name().items())
+        fills = (partial(self._fill, name, rows) for name, rows in tables.by_name().items())
         concurrently(tables.readings.sparkSession, *fills)
 
     def import_tables(self, spark: SparkSession) -> StoreTables:
         """The four tables, each read in parallel by ranges of its id."""
         return StoreTables(*(self._read(spark, *table) for table in zip(STORE_TABLES, ID_COLUMNS)))
 
+    def _fill(self, name: str, rows: DataFrame) -> None:
+        """A task that is lost just after its commit inserts its rows twice, so they are counted."""
+        expected = rows.count()
+        for attempt in range(FILL_ATTEMPTS):
+            self._write(name, rows, "overwrite" if attempt else "append")
+            counted = self._load(rows.sparkSession, query=f"SELECT COUNT(*) AS n FROM {name}")
+            if counted.first()[0] == expected:
+                return
+        raise RuntimeError(f"the table {name} does not hold the {expected} exported rows")
+
     def _write(self, name: str, rows: DataFrame, mode: str) -> None:
         rows.write.format("jdbc").mode(mode).options(
             url=self.url,
@@ -68,12 +80,10 @@ class Database:
         ).save()
 
     def _read(self, spark: SparkSession, name: str, id_column: str) -> DataFrame:
-        def load(**options: object) -> DataFrame:
-            return spark.read.format("jdbc").load(url=self.url, **self.credentials, **options)
-
         bounds = f'SELECT MIN("{id_column}") AS lowest, MAX("{id_column}") AS highest FROM {name}'
-        lowest, highest = load(query=bounds).first()
-        rows = load(
+        lowest, highest = self._load(spark, query=bounds).first()
+        rows = self._load(
+            spark,
             dbtable=name,
             fetchsize=ROWS_PER_CALL,
             partitionColumn=id_column,
@@ -81,4 +91,7 @@ class Database:
             upperBound=(highest or 0) + self.connections,
             numPartitions=self.connections,
         )
-        return rows.to(rows.schema.fromDDL(SCHEMAS[name]))
+        return rows.to(StructType.fromDDL(SCHEMAS[name]))
+
+    def _load(self, spark: SparkSession, **options: object) -> DataFrame:
+        return spark.read.format("jdbc").load(url=self.url, **self.credentials, **options)

@@ -52,6 +52,10 @@ class Store(TableSet):
         if absent:
             self.commit(replace=absent)
 
+    def fill(self, tables: Frames) -> None:
+        """Replace whole tables by rows that bring their own ids."""
+        self.commit(replace=tables, notes={"last_ids": None})
+
     def readings_between(self, start: datetime, end: datetime) -> DataFrame:
         """Readings from ``start`` up to, not including, ``end``, read from those months only."""
         bounds = self.spark.range(1).select(F.explode(F.lit([start, end])).alias("fecha_hora"))

@@ -226,7 +226,7 @@ class TableSet:
 
     def _rewrite(self, name: str, rows: DataFrame | None, dropped: Collection[str]) -> dict:
         """The table's entry once ``rows`` are added and the ``dropped`` partitions are left out."""
-        partitions = {p: folders for p, folders in self.partitions(name).items() if p not in dropped}
+        partitions = {p: kept for p, kept in self.partitions(name).items() if p not in dropped}
         if rows is None:
             return {"schema": self._schema(name).jsonValue(), "partitions": partitions}
         rows = self._conform(name, rows)

@@ -100,9 +100,10 @@ def _messages(chance: random.Random, store: dict[str, list]) -> dict[str, list]:
         (chance.choice(entities), chance.choice(["delete", "rekey", "drop"]), chance.choice(codes))
         for _ in range(200)
     ]
+    closings = [(n, *sometimes_null(cycle_and_instant()), minute(n)) for n in range(400)]
     return {
         "reading_feed": feed,
-        "close_requests": [(n, *sometimes_null(cycle_and_instant()), minute(n)) for n in range(400)],
+        "close_requests": closings,
         "change_requests": [(n, *sometimes_null(change)) for n, change in enumerate(changes)],
     }
 

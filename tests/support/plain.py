@@ -93,13 +93,12 @@ def _typed(value, shape, path: list, faults: list):
     if isinstance(shape, list):
         items = [_typed(item, shape[0], [*path, n], faults) for n, item in enumerate(value)]
         return items or fail("empty_list")
-    typed = {
-        key: _typed(value[key], inner, [*path, key], faults) if key in value else fail("missing", key)
-        for key, inner in shape.items()
-    }
-    for key in value:
-        if key not in shape:
-            fail("unknown_field", key)
+    typed = {}
+    for key in shape | value:
+        if key in shape and key in value:
+            typed[key] = _typed(value[key], shape[key], [*path, key], faults)
+        else:
+            fail("missing" if key in shape else "unknown_field", key)
     return typed
 
 
@@ -148,7 +147,7 @@ def _domain_faults(lots: list[dict]):
         for number, reading in enumerate(lot["lecturas"], start=1):
             kept[number, "negative_pressure"] = reading["presion"] >= 0
             kept[number, "outside_cycle"] = _covers(lot, reading["fecha_hora"])
-        yield from ((position, lot["lote_id"], *check) for check, holds in kept.items() if not holds)
+        yield from ((position, lot["lote_id"], *check) for check in kept if not kept[check])
 
 
 def _covers(lot: dict, instant: datetime) -> bool:
@@ -165,8 +164,8 @@ def alerts_of(lot: dict) -> list[dict]:
         out = [m for m in MEASURES if not lot[f"{m}_minima"] <= reading[m] <= lot[f"{m}_maxima"]]
         if out:
             values = {measure: round(reading[measure], 3) for measure in MEASURES}
-            kind = CLASSES[tuple(out)]
-            alerts.append({"fecha_hora": shown(reading["fecha_hora"]), **values, "clasificacion": kind})
+            instant, kind = shown(reading["fecha_hora"]), CLASSES[tuple(out)]
+            alerts.append({"fecha_hora": instant, **values, "clasificacion": kind})
     return alerts
 
 
@@ -176,7 +175,11 @@ def verdict_of(lot: dict) -> str:
 
 def summary_of(lot: dict) -> dict:
     size, alerts = len(lot["lecturas"]), len(alerts_of(lot))
-    summary = {"total_lecturas": size, "lecturas_normales": size - alerts, "lecturas_con_alerta": alerts}
+    summary = {
+        "total_lecturas": size,
+        "lecturas_normales": size - alerts,
+        "lecturas_con_alerta": alerts,
+    }
     for measure in MEASURES:
         values = [reading[measure] for reading in lot["lecturas"]]
         mean = float(sum(map(Fraction, values))) / size
@@ -187,7 +190,8 @@ def summary_of(lot: dict) -> dict:
 
 def counts_of(lots: list[dict]) -> dict:
     verdicts = Counter(map(verdict_of, lots))
-    return {"total_lotes": len(lots)} | {f"lotes_{v.lower()}s": verdicts[v] for v in VERDICT_BY_ALERTS}
+    counts = {f"lotes_{label.lower()}s": verdicts[label] for label in VERDICT_BY_ALERTS}
+    return {"total_lotes": len(lots), **counts}
 
 
 def report_rows(batch: Batch) -> list[dict]:
@@ -218,10 +222,10 @@ class PlainStore:
             readings.setdefault(row["ciclo_id"], {})[row["fecha_hora"]] = row
         for lot in read_rows(data_dir, "lote"):
             cycle = cycles.get(lot["lote_id"])
-            self.lots[lot["codigo"]] = {
-                "header": cycle and lot | cycle | {"autoclave": machines.get(cycle["autoclave_id"])},
-                "readings": readings.get(cycle and cycle["ciclo_id"], {}),
-            }
+            held = self.lots[lot["codigo"]] = {"header": None, "readings": {}}
+            if cycle:
+                held["header"] = lot | cycle | {"autoclave": machines.get(cycle["autoclave_id"])}
+                held["readings"] = readings.get(cycle["ciclo_id"], {})
 
     def load(self, batch: Batch) -> dict:
         outcome, draft = self._try(batch) if batch.status == "ok" else ("invalid", {})
@@ -238,14 +242,14 @@ class PlainStore:
     def _try(self, batch: Batch) -> tuple[str, dict]:
         if not all(map(self._fits, batch.lots)):
             return "does_not_fit", {}
-        draft = {}
+        draft, origin = {}, {"batch_id": batch.batch_id}
         for lot in batch.lots:
             code = lot["lote_id"]
             held = (draft.get(code) or self.lots.get(code) or {"readings": {}})["readings"]
             if not all(_covers(lot, instant) for instant in held):
                 return "interval_conflict", {}
             sent = {
-                row["fecha_hora"]: {m: stored(row[m]) for m in MEASURES} | {"batch_id": batch.batch_id}
+                row["fecha_hora"]: {m: stored(row[m]) for m in MEASURES} | origin
                 for row in lot["lecturas"]
             }
             header = lot | {name: stored(lot[name]) for name in LIMITS}

@@ -61,7 +61,8 @@ def test_sums_round_once_in_any_order(spark):
 
 
 def test_exact_ratio_rounds_ties_away_from_zero_and_survives_zero(spark):
-    ratios = apply(spark, lambda n: numbers.exact_ratio(F.lit(Decimal("0.001")), n, 3), [2, -2, 3, 0])
+    thousandth = F.lit(Decimal("0.001"))
+    ratios = apply(spark, lambda n: numbers.exact_ratio(thousandth, n, 3), [2, -2, 3, 0])
     assert ratios == [Decimal("0.001"), Decimal("-0.001"), Decimal(0), None]
 
 

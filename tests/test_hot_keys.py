@@ -12,6 +12,7 @@ from heatledger.operators.components import connected_components
 from heatledger.operators.cycles import cycle_totals
 from heatledger.operators.staging import check_batches
 from heatledger.plans.statements import statement
+from heatledger.schemas import LIMITS
 from heatledger.sources.dataset import Dataset
 from tests.support import plain
 from tests.support.tables import assert_same_rows, minute, rows_of, run_sql, write_tables
@@ -49,8 +50,8 @@ def test_a_hot_cycle_is_joined_in_several_tasks(spark, lopsided, large_joins, ca
         "cast(id / 500 AS decimal(7,3)) AS temperatura",
         "1.5 AS presion",
     )
-    limits = {"temperatura_minima": 0, "temperatura_maxima": 9, "presion_minima": 1, "presion_maxima": 2}
-    cycles = spark.range(60_000).selectExpr("id AS ciclo_id", *(f"{v} {n}" for n, v in limits.items()))
+    limits = dict(zip(LIMITS, map(F.lit, [0, 9, 1, 2])))
+    cycles = spark.range(60_000).toDF("ciclo_id").withColumns(limits)
     assert "skew=true" in final_plan(cycle_totals(readings, cycles).filter("readings > 1"), capsys)
 
 
@@ -89,8 +90,8 @@ def test_rows_are_numbered_across_blocks(spark, many_partitions):
 
 
 def test_fresh_ids_are_distinct_and_independent_of_layout(spark):
-    keys = spark.range(100_000)
-    ids = [dict(rows.withColumn("n", skew.fresh_id(70, "id")).collect()) for rows in (keys, keys.repartition(3))]
+    layouts = [spark.range(100_000), spark.range(100_000).repartition(3)]
+    ids = [dict(rows.withColumn("n", skew.fresh_id(70, "id")).collect()) for rows in layouts]
     assert ids[0] == ids[1]
     assert len(set(ids[0].values())) == 100_000 and min(ids[0].values()) > 70
 
@@ -123,7 +124,7 @@ def refused_batches(spark, data_dir, **options):
 
 
 @pytest.mark.parametrize("replay_limit", [0, 60])
-def test_parallel_passes_admit_what_a_replay_would(spark, awkward_dir, many_partitions, replay_limit):
+def test_parallel_passes_agree_with_a_replay(spark, awkward_dir, many_partitions, replay_limit):
     store = plain.PlainStore(awkward_dir)
     outcomes = [store.load(batch) for batch in plain.judged_staged(awkward_dir)]
     expected = {o["batch_id"]: o["outcome"] for o in outcomes if o["outcome"] in admission.REASONS}

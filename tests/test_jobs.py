@@ -12,6 +12,7 @@ from heatledger.jobs.loading import load_staged
 from heatledger.operators import integrity, lot_reports
 from heatledger.plans.staged.queries import quarantine_staged_batches, report_staged_batches
 from heatledger.plans.statements import statement
+from heatledger.plans.store.queries import check_unique_keys
 from heatledger.schemas import STORE_TABLES, Batches
 from heatledger.sources.database import URL_VARIABLE, Database
 from heatledger.sources.dataset import Dataset
@@ -50,7 +51,7 @@ def test_a_load_keeps_ids_unique_and_adopts_no_orphan(spark, data, store):
     tables = Store(spark, store.folder.path).tables
     for rows, id_column in zip(tables.by_name().values(), ID_COLUMNS):
         assert rows.count() == rows.select(id_column).dropna().distinct().count()
-    assert integrity.duplicate_keys(tables).isEmpty()
+    assert integrity.check_unique_keys(tables).filter("repeated_keys > 0").isEmpty()
     orphans = "rule IN ('cycle_without_lot', 'reading_without_cycle')"
     before = rows_of(integrity.broken_links(data.store).filter(orphans))
     assert_same_rows(integrity.broken_links(tables).filter(orphans), before)
@@ -62,7 +63,7 @@ def test_a_load_keeps_ids_unique_and_adopts_no_orphan(spark, data, store):
     assert store.version == version
 
 
-def test_a_resent_batch_changes_nothing_and_a_stopped_load_nothing_either(spark, tmp_path, monkeypatch):
+def test_a_stopped_load_and_a_resent_batch_change_nothing(spark, tmp_path, monkeypatch):
     readings = [(batch, 0, n, minute(n), 120, 1.5) for batch in (1, 2) for n in (0, 60)]
     lots = [(batch, 0, *HEADER) for batch in (1, 2)]
     staged = Dataset(spark, write_tables(tmp_path, batch_lots=lots, batch_readings=readings)).staged
@@ -101,7 +102,8 @@ def test_the_alerts_of_a_very_long_lot_are_written_in_pages(spark, tmp_path):
     pages = sorted(lines("lot_reports"), key=lambda line: line["page"])
     assert [(page["page"], page["continued"]) for page in pages] == [(1, False), (2, True)]
     shown = [alert["temperatura"] for page in pages for alert in page["alertas"]]
-    assert shown == [t for t in temperatures if t > 122] and len(shown) == report["lecturas_con_alerta"]
+    assert shown == [t for t in temperatures if t > 122]
+    assert len(shown) == report["lecturas_con_alerta"]
     assert [line["lotes_rechazados"] for line in lines("batch_summaries")] == [1]
 
 
@@ -120,7 +122,8 @@ def test_closing_changes_only_the_ends_and_only_once(data, store):
     requests = data.table("close_requests")
     maintenance.close_cycles(store, requests)
     ends = {row["ciclo_id"]: row["fin"] for row in rows_of(store.read("closings"))}
-    expected = [row | {"fin": ends.get(row["ciclo_id"], row["fin"])} for row in rows_of(data.cycles)]
+    before = rows_of(data.cycles)
+    expected = [row | {"fin": ends.get(row["ciclo_id"], row["fin"])} for row in before]
     assert ends
     assert_same_rows(store.tables.cycles, expected)
     assert maintenance.close_cycles(store, requests).filter("outcome = 'closed'").isEmpty()
@@ -132,7 +135,8 @@ def test_a_purge_leaves_no_new_orphan_and_acts_once(data, store):
         gone = {row[id_column] for row in purged}
         expected = [row for row in rows_of(data.table(name)) if row[id_column] not in gone]
         assert_same_rows(store.read(name).select(data.table(name).columns), expected)
-    assert integrity.broken_links(store.tables).subtract(integrity.broken_links(data.store)).isEmpty()
+    broken_before = integrity.broken_links(data.store)
+    assert integrity.broken_links(store.tables).subtract(broken_before).isEmpty()
     assert maintenance.purge_lots(store, data.table("change_requests")).isEmpty()
 
 
@@ -146,8 +150,15 @@ def test_a_restored_store_keeps_every_constraint(spark, data):
 
 def test_duplicate_keys_are_found(data):
     doubled = replace(data.store, lots=data.store.lots.union(data.store.lots.filter("lote_id = 5")))
-    expected = [{"table_name": "lote", "key": '{"codigo":"L5"}', "occurrences": 2}]
-    assert_same_rows(integrity.duplicate_keys(doubled), expected)
+    repeated = integrity.check_unique_keys(doubled).filter("repeated_keys > 0")
+    expected = ("lote", "codigo", doubled.lots.count(), 1, '{"codigo":"L5"}')
+    assert list(map(tuple, repeated.collect())) == [expected]
+
+
+def test_the_given_tables_have_unique_keys(spark, data_dir):
+    checked = check_unique_keys(spark, data_dir).select("table_name", "total_rows", "repeated_keys")
+    expected = [(name, len(read_rows(data_dir, name)), 0) for name in STORE_TABLES]
+    assert sorted(map(tuple, checked.collect())) == sorted(expected)
 
 
 def test_archiving_survives_a_stop_between_its_two_steps(spark, data, store, monkeypatch):
@@ -165,9 +176,10 @@ def test_archiving_survives_a_stop_between_its_two_steps(spark, data, store, mon
 
 def test_a_time_range_reads_only_its_months(data, store):
     store.create("lectura")
-    found = store.readings_between(minute(500), minute(900))
+    start, end = minute(500), minute(900)
+    found = store.readings_between(start, end)
     assert all("month=2026-07" in file for file in found.inputFiles())
-    expected = [row for row in rows_of(data.readings) if minute(500) <= row["fecha_hora"] < minute(900)]
+    expected = [row for row in rows_of(data.readings) if start <= row["fecha_hora"] < end]
     assert_same_rows(found.select(data.readings.columns), expected)
 
 

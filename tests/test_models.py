@@ -19,6 +19,8 @@ from heatledger.sources.table_set import TableSet
 from tests.support.tables import assert_same_rows, minute, rows_of, run_sql, write_tables
 
 CUTOFF = datetime(2026, 7, 1, tzinfo=UTC)
+READINGS = f"({statement('judged_readings')})"
+CYCLES = f"({statement('judged_cycles')})"
 
 
 def frame_of(data_dir, sql):
@@ -29,7 +31,7 @@ def closed_cycles(data_dir):
     """Closed cycles in machine order, with their exact mean temperature and offset."""
     cycles = frame_of(
         data_dir,
-        f"""FROM ({statement("judged_cycles")}) LEFT JOIN lote USING (lote_id)
+        f"""FROM {CYCLES} LEFT JOIN lote USING (lote_id)
             WHERE fin IS NOT NULL ORDER BY autoclave_id, inicio, ciclo_id""",
     )
     cycles["value"] = [Fraction(heat, 1000 * n) for heat, n in zip(cycles.heat, cycles.readings)]
@@ -40,9 +42,10 @@ def closed_cycles(data_dir):
 def plain_profiles(data_dir):
     phases = frame_of(
         data_dir,
-        f"""SELECT ciclo_id, avg(temperatura - (temperatura_minima + temperatura_maxima) / 2) AS gap,
+        f"""SELECT ciclo_id,
+                   avg(temperatura - (temperatura_minima + temperatura_maxima) / 2) AS gap,
                    least(4, 5 * epoch_us(fecha_hora - inicio) // epoch_us(fin - inicio)) AS phase
-            FROM ({statement("judged_readings")}) WHERE inside AND fin > inicio GROUP BY ALL""",
+            FROM {READINGS} WHERE inside AND fin > inicio GROUP BY ALL""",
     )
     return phases.pivot(index="ciclo_id", columns="phase", values="gap").dropna()
 
@@ -54,7 +57,7 @@ def profile_frame(spark, points):
 
 
 def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
-    readings = frame_of(data_dir, f"FROM ({statement('judged_readings')}) JOIN lote USING (lote_id)")
+    readings = frame_of(data_dir, f"FROM {READINGS} JOIN lote USING (lote_id)")
     products = dict(list(readings.groupby("producto")))
     estimates = rows_of(queries.approx_measurement_quantiles(spark, data_dir))
     assert len(estimates) == 10 * len(products)
@@ -67,13 +70,14 @@ def test_quantiles_are_within_half_a_point_of_rank(spark, data_dir):
 
 
 def test_alerted_lot_counts_are_close(spark, data_dir):
-    alerts = frame_of(data_dir, f"FROM ({statement('judged_readings')}) WHERE alert")
+    alerts = frame_of(data_dir, f"FROM {READINGS} WHERE alert")
     days = pd.to_datetime(alerts.fecha_hora, utc=True).dt.date
     estimates = rows_of(queries.approx_alerted_lot_counts(spark, data_dir))
     assert {row["day"]: row["alerts"] for row in estimates} == days.value_counts().to_dict()
     for row in estimates:
         for column, back in (("lots_day", 0), ("lots_30d", 29)):
-            exact = alerts.ciclo_id[days.between(row["day"] - timedelta(back), row["day"])].nunique()
+            in_span = days.between(row["day"] - timedelta(back), row["day"])
+            exact = alerts.ciclo_id[in_span].nunique()
             assert abs(row[column] - exact) <= max(2, 0.05 * exact)
 
 
@@ -100,9 +104,10 @@ def test_trimmed_control_limits(spark, data_dir):
     for product, cycles in closed_cycles(data_dir).groupby("producto"):
         history = [list(cycles.value)]
         while len(history) == 1 or history[-1] != history[-2]:
-            center = sum(history[-1]) / len(history[-1])
-            variance = sum((value - center) ** 2 for value in history[-1]) / len(history[-1])
-            history.append([value for value in history[-1] if (value - center) ** 2 <= 9 * variance])
+            kept = history[-1]
+            center = sum(kept) / len(kept)
+            variance = sum((value - center) ** 2 for value in kept) / len(kept)
+            history.append([value for value in kept if (value - center) ** 2 <= 9 * variance])
         reach = 3 * variance**0.5
         if len(cycles) >= 10:
             expected.append(
@@ -120,13 +125,15 @@ def test_trimming_keeps_values_on_a_limit_and_goes_on_as_long_as_needed(spark):
         "staircase": [0.0] * 30 + [3.0**power for power in range(8)],
     }
     rows = [(product, value) for product in values for value in values[product]]
-    limits = levels.trimmed_control_limits(spark.createDataFrame(rows, "producto string, value double"))
+    means = spark.createDataFrame(rows, "producto string, value double")
+    limits = levels.trimmed_control_limits(means)
     outcome = {row["producto"]: (row["kept"], row["rounds"]) for row in rows_of(limits)}
     assert outcome == {"on the limit": (10, 0), "constant": (13, 0), "staircase": (30, 8)}
 
 
 def test_autoclave_bias(spark, data_dir):
-    cycles = closed_cycles(data_dir).dropna(subset="producto").astype({"value": float}).assign(bias=0)
+    cycles = closed_cycles(data_dir).dropna(subset="producto").astype({"value": float})
+    cycles["bias"] = 0.0
     for _ in range(10):
         level = (cycles.value - cycles.bias).groupby(cycles.producto).transform("mean")
         cycles["bias"] = (cycles.value - level).groupby(cycles.autoclave_id).transform("mean")
@@ -243,7 +250,8 @@ def test_too_few_distinct_profiles(spark):
     few = profile_frame(spark, [[0.1] * 5, [0.7] * 5, [1, 2, 3, 4, 5]] * 4)
     assignments = rows_of(profiles.cluster_profiles(few).assignments)
     assert {row["cluster"] for row in assignments} == {0, 1, 2}
-    assert all(row["score"] is row["unusual"] is None for row in rows_of(profiles.unusual_cycles(few)))
+    scores = {(row.score, row.unusual) for row in profiles.unusual_cycles(few).collect()}
+    assert scores == {(None, None)}
     assert profiles.similar_cycles(few.filter("ciclo_id < 3")).count() == 3 * 2
 
 
@@ -252,14 +260,15 @@ def test_risk_separates_later_rejections_and_is_repeatable(spark, sample_dir):
     expected = run_sql(
         sample_dir,
         f"""SELECT ciclo_id, count(*) FILTER (alert) >= 3 AS rejected
-            FROM ({statement("judged_readings")})
+            FROM {READINGS}
             WHERE fin IS NOT NULL AND inicio >= TIMESTAMPTZ '{CUTOFF}' GROUP BY ciclo_id
             HAVING bool_or(fecha_hora <= inicio + INTERVAL 20 MINUTE)""",
     )
     scored = pd.DataFrame(rows)
     assert_same_rows(scored.drop(columns="risk").to_dict("records"), expected)
     assert scored.risk.between(0, 1).all()
-    margins = np.subtract.outer(*(scored.risk[scored.rejected == r].to_numpy() for r in (True, False)))
+    risks = scored.risk.to_numpy()
+    margins = np.subtract.outer(risks[scored.rejected], risks[~scored.rejected])
     assert (np.sign(margins).mean() + 1) / 2 >= 0.85
     assert_same_rows(queries.predict_lot_rejection(spark, sample_dir), rows)
 
@@ -273,14 +282,13 @@ def test_features_ignore_later_readings(spark, awkward_dir):
 
 
 def test_forecast_beats_the_fleet_rate(spark, sample_dir):
-    cycles = frame_of(
-        sample_dir, f"FROM ({statement('judged_cycles')}) JOIN autoclave USING (autoclave_id)"
-    )
+    cycles = frame_of(sample_dir, f"FROM {CYCLES} JOIN autoclave USING (autoclave_id)")
     history, later = cycles[cycles.inicio < CUTOFF], cycles[cycles.inicio >= CUTOFF]
     found = pd.DataFrame(rows_of(queries.forecast_approval_rates(spark, sample_dir)))
     found = found.set_index("codigo")
     assert len(found) == len(run_sql(sample_dir, "FROM autoclave"))
-    parts = {"history_lots": history, "later_lots": later, "later_approved": later[later.alerts == 0]}
+    approved = later[later.alerts == 0]
+    parts = {"history_lots": history, "later_lots": later, "later_approved": approved}
     for column, part in parts.items():
         assert found[column].equals(part.codigo.value_counts().reindex(found.index, fill_value=0))
 
@@ -312,4 +320,5 @@ def test_diagnosis_names_planted_causes(spark, tmp_path):
         readings += [(n * 10 + k, n, minute(6 * k), *values) for k, values in enumerate(curve)]
     folder = write_tables(tmp_path, lote=lots, ciclo_esterilizacion=cycles, lectura=readings)
     best = rows_of(queries.diagnose_rejection_causes(spark, folder).filter("place = 1"))
-    assert {row["lote"]: row["cause"] for row in best} == {cause: cause for cause in list(curves)[:-1]}
+    planted = list(curves)[:-1]
+    assert {row["lote"]: row["cause"] for row in best} == dict(zip(planted, planted))

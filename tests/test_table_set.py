@@ -61,8 +61,9 @@ def test_a_partition_is_read_without_the_others(tables):
 
 def test_a_failed_commit_leaves_every_table_as_it_was(spark, tables):
     failing = spark.range(3).select(F.raise_error(F.lit("made-up failure")).cast("int").alias("n"))
+    changes = {"items": items(spark, [1], "new"), "other": failing}
     with pytest.raises(Exception, match="made-up failure"):
-        tables.commit(replace={"items": items(spark, [1], "new"), "other": failing}, notes={"step": 2})
+        tables.commit(replace=changes, notes={"step": 2})
     assert labels(tables) == dict.fromkeys(range(30), "old")
     assert reopened(tables).notes == tables.notes == {"step": 1}
 
