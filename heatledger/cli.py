@@ -12,6 +12,7 @@ from heatledger.jobs.reporting import EXIT_BAD_INPUT, EXIT_NOT_STORED, EXIT_OK,
 from heatledger.plans.catalog import named_queries
 from heatledger.session import build_session
 from heatledger.sources.store import Store
+from heatledger.sources.table_set import TableSet
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -25,13 +26,17 @@ def main(arguments: Sequence[str] | None = None) -> int:
     report.add_argument("--store", help="load the valid files into the store in this folder first")
     report.set_defaults(run=_report)
 
-    query = commands.add_parser("query", help="run a named query on a folder of Parquet tables")
+    query = commands.add_parser("query", help="run a named query on a store or Parquet tables")
     query.add_argument("name", choices=named_queries(), metavar="name")
     query.add_argument("data_dir")
     query.add_argument("options", nargs="*", metavar="key=value", help="the query's parameters")
     query.add_argument("--save", help="write the rows to this new Parquet folder")
     query.set_defaults(run=_query)
 
+    unused = commands.add_parser("unused", help="list the superseded folders of a store or output")
+    unused.add_argument("folder")
+    unused.set_defaults(run=_unused)
+
     commands.add_parser("list", help="describe the named queries").set_defaults(run=_list)
     chosen = parser.parse_args(arguments)
     return chosen.run(chosen)
@@ -75,6 +80,12 @@ def _query(chosen: argparse.Namespace) -> int:
     return EXIT_OK
 
 
+def _unused(chosen: argparse.Namespace) -> int:
+    for folder in TableSet(build_session(), chosen.folder).unused_folders():
+        print(folder)
+    return EXIT_OK
+
+
 def _list(_: argparse.Namespace) -> int:
     for name, query in named_queries().items():
         options = " ".join(f"[{key}={value or ''}]" for key, value in _parameters(query).items())

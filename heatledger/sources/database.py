@@ -23,12 +23,14 @@ FILL_ATTEMPTS = 3
 class Database:
     """A database's address and credentials, which are kept out of its printed form.
 
-    ``connections`` is how many tasks may use each table at once.
+    ``connections`` is how many tasks may use each table at once. The tables' names there start
+    with ``prefix``, so that an export can't replace another application's tables by accident.
     """
 
     url: str = field(repr=False)
     credentials: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    prefix: str = "heatledger_"
 
     @classmethod
     def configured(cls, spark: SparkSession) -> "Database":
@@ -50,9 +52,10 @@ class Database:
 
     def export_tables(self, tables: StoreTables) -> None:
         """Create the four tables where needed and replace their content, orphans included."""
-        for name, rows in tables.by_name().items():
+        targets = {self.prefix + name: rows for name, rows in tables.by_name().items()}
+        for name, rows in targets.items():
             self._write(name, rows.limit(0), "overwrite")
-        fills = (partial(self._fill, name, rows) for name, rows in tables.by_name().items())
+        fills = (partial(self._fill, name, rows) for name, rows in targets.items())
         concurrently(tables.readings.sparkSession, *fills)
 
     def import_tables(self, spark: SparkSession) -> StoreTables:
@@ -80,11 +83,12 @@ class Database:
         ).save()
 
     def _read(self, spark: SparkSession, name: str, id_column: str) -> DataFrame:
-        bounds = f'SELECT MIN("{id_column}") AS lowest, MAX("{id_column}") AS highest FROM {name}'
+        table = self.prefix + name
+        bounds = f'SELECT MIN("{id_column}") AS lowest, MAX("{id_column}") AS highest FROM {table}'
         lowest, highest = self._load(spark, query=bounds).first()
         rows = self._load(
             spark,
-            dbtable=name,
+            dbtable=table,
             fetchsize=ROWS_PER_CALL,
             partitionColumn=id_column,
             lowerBound=lowest or 0,

@@ -1,9 +1,11 @@
-"""A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""Input tables: a store, or a folder with a Parquet file or folder ``<table>.parquet`` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from heatledger.schemas import SCHEMAS, STORE_TABLES, Batches, StoreTables
 from heatledger.session import configure
+from heatledger.sources.table_set import TableSet
 
 
 class Dataset:
@@ -12,9 +14,12 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self._published = TableSet(spark, folder)
 
     def table(self, name: str) -> DataFrame:
         """One table by name."""
+        if self._published.has(name):
+            return self._published.read(name).to(StructType.fromDDL(SCHEMAS[name]))
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     @property

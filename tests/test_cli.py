@@ -48,7 +48,7 @@ def test_one_file_gives_one_report_and_a_rerun_overwrites_it(tmp_path):
     ]
 
 
-def test_bad_files_stop_no_other_and_decide_the_exit_code(spark, tmp_path):
+def test_bad_files_stop_no_other_and_decide_the_exit_code(spark, tmp_path, capsys):
     # The damaged files are made up for this test.
     files = {
         "a/good.json": document().encode(),
@@ -71,6 +71,9 @@ def test_bad_files_stop_no_other_and_decide_the_exit_code(spark, tmp_path):
     assert [path.name for path in (tmp_path / "out/reports").rglob("*.json")] == ["good.json"]
     stored = Store(spark, str(tmp_path / "store")).tables.readings
     assert sorted(str(row.presion) for row in stored.collect()) == ["1.250", "2.004"]
+    capsys.readouterr()
+    assert main(["query", "alerted_lots", str(tmp_path / "store")]) == 0
+    assert "CAB-0412" in capsys.readouterr().out
 
 
 def test_missing_input_and_unwritable_output(tmp_path):
