@@ -44,9 +44,11 @@ def summable_parts(value: Column) -> list[Column]:
     """Cut a double into parts that can each be summed, in any order, without rounding.
 
     That holds for up to 2^27 values between 2^-27 and 2^52 in magnitude; beyond those bounds the
-    sums are still far more precise than a double.
+    sums are still far more precise than a double. Adding and subtracting a number whose last bit
+    is worth one unit rounds the value to whole units.
     """
-    heads = [F.rint(value / unit) * unit for unit in SUM_UNITS]
+    shifts = [1.5 * 2**52 * unit for unit in SUM_UNITS]
+    heads = [(value + shift) - shift for shift in shifts]
     return [heads[0], *(fine - coarse for coarse, fine in zip(heads, [*heads[1:], value]))]
 
 

@@ -7,7 +7,7 @@ from heatledger.functions.instants import month_start
 from heatledger.functions.limits import is_alert, verdict
 from heatledger.operators import feed, fleet
 from heatledger.operators.skew import fresh_id
-from heatledger.schemas import MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
+from heatledger.schemas import LIMITS, MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
 from heatledger.session import concurrently, stash
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import Notes, Partitioning, Table, TableSet, by_month
@@ -46,11 +46,11 @@ def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None
     store.merge({"lectura": changes, "refused_messages": refused}, notes=notes)
 
 
-class LiveTotals(TableSet):
-    """Verdicts per cycle and metrics per machine and month that follow the feed.
+class LiveVerdicts(TableSet):
+    """The table ``cycle_verdicts``, which follows the feed.
 
-    The stored readings are added up once and never rewritten. Readings set by the feed are kept in
-    ``corrections``, and each changes its cycle's totals by its difference from what it displaces.
+    The stored readings are added up once and never rewritten. Each message that sets a reading is
+    appended to ``corrections`` and changes its cycle's totals by its difference from the old value.
     """
 
     def __init__(self, spark: SparkSession, root: str | None, stored: StoreTables):
@@ -63,26 +63,35 @@ class LiveTotals(TableSet):
     def apply(self, messages: DataFrame, notes: Notes | None = None) -> None:
         """Apply a delivery, recomputing only the machines and months whose readings change."""
         cycles = self._stored.cycles.withColumn("mes", month_start("inicio"))
-        newest = stash(feed.newest_values(feed.accepted_messages(messages, cycles)))
-        changes = feed.reading_changes(newest, self._current_readings(newest))
-        changes = stash(changes.join(cycles, "ciclo_id"))
+        accepted = feed.accepted_messages(messages, cycles)
+        newest = stash(feed.newest_values(accepted, "autoclave_id", "mes", *LIMITS))
+        changes = stash(feed.reading_changes(newest, self._current_readings(newest)))
         affected = self.matching("cycle_verdicts", changes, ["autoclave_id", "mes"])
         totals = stash(_add_changes(affected, changes))
-        self.commit(upsert={"corrections": changes, **self._derived(totals)}, notes=notes)
+        self.commit(append={"corrections": changes}, upsert=self._derived(totals), notes=notes)
 
     def _current_readings(self, keys: DataFrame) -> DataFrame:
-        """The readings with the given keys as they stand: corrected, or else as stored."""
-        key = list(STORED_READING_KEY)
-        corrected = self.matching("corrections", keys)
-        stored = self._stored.readings.select(*key, *MEASURES).join(keys, key, "left_semi")
-        untouched = stored.join(corrected, key, "left_anti")
-        return corrected.unionByName(untouched, allowMissingColumns=True)
+        """The readings with the given keys as they stand: last corrected, or else as stored."""
+        span = keys.selectExpr("unix_micros(min(fecha_hora))", "unix_micros(max(fecha_hora))")
+        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span.first())
+        versions = (
+            self._stored.readings.select(*STORED_READING_KEY, *MEASURES)
+            .unionByName(self.read("corrections"), allowMissingColumns=True)
+            .filter(F.col("fecha_hora").between(first, last))
+            .join(keys, list(STORED_READING_KEY), "left_semi")
+        )
+        return feed.newest_values(versions)
+
+    def _derived(self, totals: DataFrame) -> dict[str, DataFrame]:
+        return {"cycle_verdicts": totals.withColumn("estado", verdict(F.col("alerts")))}
+
+
+class LiveMetrics(LiveVerdicts):
+    """Keeps ``monthly_metrics`` per machine and month as well."""
 
     def _derived(self, totals: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "cycle_verdicts": totals.withColumn("estado", verdict(F.col("alerts"))),
-            "monthly_metrics": fleet.monthly_metrics(totals, self._stored.autoclaves),
-        }
+        metrics = fleet.monthly_metrics(totals, self._stored.autoclaves)
+        return super()._derived(totals) | {"monthly_metrics": metrics}
 
 
 def _add_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.instants import DAY_US, MINUTE_US, micros_between
 from heatledger.functions.limits import ALERTS_TO_REJECT, midpoint
+from heatledger.functions.nested import named
 from heatledger.functions.numbers import stored_sum
 from heatledger.operators.cycles import closed, cycle_totals, per_cycle
 from heatledger.operators.skew import fixed_layout
@@ -97,11 +98,7 @@ def forecast_approval_rates(
         "weight": F.sum(weight),
         "approved_weight": F.sum(F.when(approved, weight)),
     }
-    history = (
-        cycle_totals(store.readings, store.cycles)
-        .groupBy("autoclave_id")
-        .agg(*(count.alias(name) for name, count in counts.items()))
-    )
+    history = cycle_totals(store.readings, store.cycles).groupBy("autoclave_id").agg(*named(counts))
     machines = checkpoint(store.autoclaves.join(history, "autoclave_id", "left").fillna(0))
     fleet = machines.selectExpr("double(try_divide(sum(approved_weight), sum(weight)))").first()[0]
     prior = prior_lots * (EVEN_ODDS if fleet is None else fleet)

@@ -31,10 +31,11 @@ def alert_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     return alerts.select(*columns, reading_class().alias("clasificacion")).distinct()
 
 
-def newest_values(accepted: DataFrame) -> DataFrame:
-    """Per cycle and instant, the values and the id of the highest accepted message."""
-    return accepted.groupBy(*STORED_READING_KEY).agg(
-        *(F.max_by(name, "message_id").alias(name) for name in MEASURES),
+def newest_values(accepted: DataFrame, *cycle_columns: str) -> DataFrame:
+    """Per cycle and instant, the values and id of the highest message; a null id ranks lowest."""
+    rank = F.coalesce("message_id", F.lit(-(2**63)))
+    return accepted.groupBy(*STORED_READING_KEY, *cycle_columns).agg(
+        *(F.max_by(name, rank).alias(name) for name in MEASURES),
         F.max("message_id").alias("message_id"),
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.instants import month_label, month_start
-from heatledger.jobs.feed import LiveTotals, merge_delivery
+from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
 from heatledger.operators import feed, fleet, upserts
 from heatledger.schemas import MEASURES, Batches, StoreTables
@@ -101,10 +101,10 @@ def refresh_monthly_metrics(
 ) -> DataFrame:
     """Write the monthly machine metrics and keep them current, delivery by delivery."""
     data = Dataset(spark, data_dir)
-    totals = LiveTotals(spark, output_dir, data.store)
+    metrics = LiveMetrics(spark, output_dir, data.store)
     for delivery in deliveries(data.table("reading_feed"), "message_id", parts):
-        totals.apply(delivery)
-    return totals.read("monthly_metrics")
+        metrics.apply(delivery)
+    return metrics.read("monthly_metrics")
 
 
 def _upsert(

@@ -6,7 +6,7 @@ Each query returns the job's output table once the stream has caught up.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.jobs.feed import LiveTotals
+from heatledger.jobs.feed import LiveVerdicts
 from heatledger.operators.cycles import coded_cycles
 from heatledger.operators.lot_reports import BATCH_COUNTS
 from heatledger.schemas import MEASURES, STORED_READING_KEY
@@ -69,7 +69,7 @@ def stream_running_verdicts(
 ) -> DataFrame:
     """The live verdict of each cycle in the feed, which corrections can improve or worsen."""
     data = Dataset(spark, data_dir)
-    totals = LiveTotals(spark, output_dir, data.store)
+    totals = LiveVerdicts(spark, output_dir, data.store)
     replay(data, ["reading_feed"], ingest.follow_totals, totals)
     fed = totals.read("cycle_verdicts").filter("fed")
     return fed.selectExpr(

@@ -1,6 +1,7 @@
 """Input tables: a store, or a folder with a Parquet file or folder ``<table>.parquet`` for each."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatledger.schemas import SCHEMAS, STORE_TABLES, Batches, StoreTables
@@ -17,10 +18,13 @@ class Dataset:
         self._published = TableSet(spark, folder)
 
     def table(self, name: str) -> DataFrame:
-        """One table by name."""
+        """One table by name. An absent table is an error only for queries that use its rows."""
         if self._published.has(name):
             return self._published.read(name).to(StructType.fromDDL(SCHEMAS[name]))
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if self._published.folder.exists(f"{name}.parquet"):
+            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        failure = F.raise_error(F.lit(f"there is no table {name} in {self.folder}"))
+        return self.spark.range(1).select(F.inline(failure.cast(f"array<struct<{SCHEMAS[name]}>>")))
 
     @property
     def files(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from heatledger.session import build_session
-from tests.support.awkward import write_awkward_tables
+from tests.support.awkward import MANY_PARTITIONS, write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,8 +41,7 @@ def settings(spark):
 
 @pytest.fixture
 def many_partitions(settings):
-    """Keep small data in several partitions, so that keys span blocks as they do at scale."""
-    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    settings(MANY_PARTITIONS)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,9 @@ from pathlib import Path
 from heatledger.schemas import INTERVAL, LIMITS, LOT_FIELDS, MEASURES, READING_FIELDS
 from tests.support.tables import minute, write_tables
 
+# Keeps small data in several partitions, so that keys span blocks as they do at scale.
+MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 MACHINES = ["RT-000001", "RT-2", "rt-2", "RT-Ñ", "M" * 30, "M" * 31, "  "]
 PRODUCTS = ["Atún", "Atu\N{COMBINING ACUTE ACCENT}n", "*", 'Caballa "NaN" \\ 🥫', "x" * 5000]
 TEMPERATURES = [119.0, 119.0, 119.0, 120.5, 118.0, 122.0, 117.9, 122.001, 123.5, 116.0]

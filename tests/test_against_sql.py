@@ -1,14 +1,38 @@
 """Every query that has a SQL statement beside it returns that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from heatledger.plans.catalog import named_queries
 from heatledger.plans.statements import has_statement, statement
-from tests.support.tables import assert_same_rows, run_sql
+from tests.support.awkward import MANY_PARTITIONS
+from tests.support.tables import assert_same_rows, rows_of, run_sql
+
+STATED = [name for name in named_queries() if has_statement(name)]
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """The selected cases' rows. Tiny jobs leave most cores idle, so several run at once."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    sessions = {"sample": spark, "awkward": spark.newSession()}
+    for key, value in MANY_PARTITIONS.items():
+        sessions["awkward"].conf.set(key, value)
+
+    def run(tables, name):
+        return rows_of(named_queries()[name](sessions[tables], folders[tables]))
+
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [(item.callspec.params["tables"], item.callspec.params["name"]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in named_queries() if has_statement(name)])
-def test_query_matches_its_statement(spark, data_dir, name):
-    expected = run_sql(data_dir, statement(name))
+@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_query_matches_its_statement(request, results, tables, name):
+    expected = run_sql(request.getfixturevalue(f"{tables}_dir"), statement(name))
     assert expected, "the data should exercise this query"
-    assert_same_rows(named_queries()[name](spark, data_dir), expected, tolerance=1e-9)
+    assert_same_rows(results[tables, name].result(), expected, tolerance=1e-9)

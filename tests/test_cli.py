@@ -1,6 +1,7 @@
 """The command line, on plain folders of files."""
 
 import json
+import shutil
 
 import pytest
 
@@ -83,6 +84,14 @@ def test_missing_input_and_unwritable_output(tmp_path):
     assert main(["report", str(source), "--output", str(source / "below a file")]) == 3
 
 
+def test_a_query_needs_only_the_tables_it_reads(awkward_dir, tmp_path):
+    for name in ("ciclo_esterilizacion", "lectura"):
+        shutil.copy(f"{awkward_dir}/{name}.parquet", tmp_path)
+    assert main(["query", "rolling_alert_rate", str(tmp_path)]) == 0
+    with pytest.raises(Exception, match="there is no table lote"):
+        main(["query", "verdict_rollup", str(tmp_path)])
+
+
 def test_a_named_query_takes_parameters(spark, awkward_dir, tmp_path, capsys):
     command = ["query", "worst_lots_per_autoclave", awkward_dir]
     assert main([*command, "places=2", "--save", str(tmp_path / "rows")]) == 0

@@ -53,6 +53,7 @@ def test_sums_round_once_in_any_order(spark):
     chance = random.Random(5)
     groups = [[round(chance.uniform(0, 130), 4) for _ in range(size)] for size in range(1, 150)]
     groups += [[1e15, 0.001, -1e15], [0.1] * 20_000, [1e16, 1.0, 1.0], [-3.5, 32767.0, 1e-4]]
+    groups += [[1.7e308, 120.5], [5e-324], [-(2.0**25) - 0.3, 0.7]]
     rows = [{"group": n, "value": value} for n, group in enumerate(groups) for value in group]
     parts = F.array(*map(F.sum, numbers.summable_parts(F.col("value"))))
     frame = spark.createDataFrame(pa.Table.from_pylist(rows)).repartition(5)

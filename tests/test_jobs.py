@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatledger.jobs import maintenance
-from heatledger.jobs.feed import LiveTotals, merge_delivery
+from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
 from heatledger.operators import integrity, lot_reports
 from heatledger.plans.staged.queries import quarantine_staged_batches, report_staged_batches
@@ -202,7 +202,7 @@ def test_deliveries_may_come_in_any_order_and_twice(data, store):
 
 
 def test_live_totals_ignore_order_and_repetition(spark, data):
-    totals = LiveTotals(spark, None, data.store)
+    totals = LiveMetrics(spark, None, data.store)
     early, late = deliveries(data.table("reading_feed"), "message_id", 2)
     for delivery in (late, early, early):
         totals.apply(delivery)

@@ -273,6 +273,14 @@ def test_risk_separates_later_rejections_and_is_repeatable(spark, sample_dir):
     assert_same_rows(queries.predict_lot_rejection(spark, sample_dir), rows)
 
 
+def test_risks_and_forecasts_are_probabilities_on_awkward_data(spark, awkward_dir):
+    risks = [row.risk for row in queries.predict_lot_rejection(spark, awkward_dir).collect()]
+    rates = [row.forecast for row in queries.forecast_approval_rates(spark, awkward_dir).collect()]
+    assert risks and rates and all(0 <= value <= 1 for value in risks + rates)
+    untrained = queries.predict_lot_rejection(spark, awkward_dir, cutoff="2020-01-01T00:00:00Z")
+    assert {row.risk for row in untrained.collect()} == {risk.EVEN_ODDS}
+
+
 def test_features_ignore_later_readings(spark, awkward_dir):
     data = Dataset(spark, awkward_dir)
     late = F.expr("fecha_hora > inicio + INTERVAL 20 MINUTES")
