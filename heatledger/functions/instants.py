@@ -71,7 +71,7 @@ def offset_minutes(zone: Column) -> Column:
     """How many minutes a ``written_zone`` is ahead of UTC."""
     hours, minutes = (F.substring(zone, start, 2).try_cast("int") for start in (2, 5))
     sign = F.when(zone.startswith("-"), -1).otherwise(1)
-    return F.when(zone == "Z", 0).otherwise(sign * (hours * 60 + minutes))
+    return F.when(zone.startswith("Z"), 0).otherwise(sign * (hours * 60 + minutes))
 
 
 def format_instant(instant: Column, zone: Column) -> Column:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.operators.skew import join_totals
-from heatledger.session import checkpoint
+from heatledger.session import stash
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges ``(high, low)``, where ``high >= low``, into one edge from each node to the lowest
     node of its component. That lowest node gets no edge of its own."""
-    edges = checkpoint(edges.filter("high > low").distinct())
+    edges = stash(edges.filter("high > low").distinct())
     while not _are_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = stash(_small_star(_large_star(edges)))
     return edges
 
 

@@ -23,6 +23,8 @@ POINTS_PER_LEAF = 192
 MOST_CELLS = 2**14
 SAMPLE_PER_CELL = 32
 QUERIES_AT_ONCE = 20_000
+# Widens every search by more than floating-point error, so that no neighbor is missed.
+SLACK = 1e-9
 
 # Tasks receive the helpers below with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,12 +83,16 @@ def nearest_neighbors(
 
 
 class Cells:
-    """Space halved repeatedly at the median of its widest axis; node n has children 2n and 2n+1."""
+    """Space halved repeatedly at the median of its widest axis; node n has children 2n and 2n+1.
+
+    The axes are turned at random first, so that points which share a coordinate still split evenly.
+    """
 
     def __init__(self, points: np.ndarray, at_least: float):
         self.depth = math.ceil(math.log2(max(at_least, 1)))
         self.axis, self.cut = np.zeros(2**self.depth, int), np.zeros(2**self.depth)
-        groups = {1: points}
+        self.turn, _ = np.linalg.qr(np.random.default_rng(0).normal(size=[points.shape[1]] * 2))
+        groups = {1: points @ self.turn}
         for node in range(1, 2**self.depth):
             group = groups.pop(node)
             if len(group):
@@ -97,20 +103,20 @@ class Cells:
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """Each point's cell."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), int)
+        points, rows, nodes = points @ self.turn, np.arange(len(points)), np.ones(len(points), int)
         for _ in range(self.depth):
             nodes = 2 * nodes + (points[rows, self.axis[nodes]] > self.cut[nodes])
         return nodes
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's row and a cell that comes within that point's radius."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), int)
+        points, rows, nodes = points @ self.turn, np.arange(len(points)), np.ones(len(points), int)
         gaps = np.zeros_like(points)
         for _ in range(self.depth):
             beyond = points[rows, self.axis[nodes]] - self.cut[nodes]
             near, far_gaps = 2 * nodes + (beyond > 0), gaps.copy()
             far_gaps[np.arange(len(rows)), self.axis[nodes]] = beyond
-            crosses = np.linalg.norm(far_gaps, axis=1) <= radius[rows]
+            crosses = np.linalg.norm(far_gaps, axis=1) <= radius[rows] + SLACK
             rows = np.concatenate([rows, rows[crosses]])
             nodes = np.concatenate([near, near[crosses] ^ 1])
             gaps = np.concatenate([gaps, far_gaps[crosses]])
@@ -152,7 +158,7 @@ def _radius_bound(sources: np.ndarray, targets: np.ndarray, count: int) -> np.nd
         if len(residents) >= count:
             enough = np.partition(distance, count - 1, axis=1)[:, count - 1]
             bound[visitors] = np.minimum(bound[visitors], enough)
-    return bound * (1 + 1e-12)
+    return bound + SLACK
 
 
 def _search(

@@ -83,7 +83,8 @@ def stash(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch Parquet table.
 
     Unlike a checkpoint, the table lets later steps read only the columns they need, and tells
-    Spark its true size when it chooses between a broadcast and a shuffle.
+    Spark its true size when it chooses between a broadcast and a shuffle. A loop of self-joins
+    needs that as well: a checkpoint keeps the size estimate, which would square on every pass.
     """
     path = scratch_folder(frame.sparkSession, "stash")
     frame.write.parquet(path)

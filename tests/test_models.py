@@ -95,8 +95,8 @@ def test_audit_sample_is_even_and_repeatable(spark, data_dir, settings):
 
     settings({"spark.sql.shuffle.partitions": "3"})
     assert_same_rows(audit_sample(spark, data_dir), rows)
-    redrawn = rows_of(audit_sample(spark, data_dir, seed="another"))
-    assert {row["ciclo_id"] for row in redrawn} != {row["ciclo_id"] for row in rows}
+    draws = [audit_sample(spark, data_dir, per_stratum=3, seed=seed).collect() for seed in "ab"]
+    assert sorted(draws[0]) != sorted(draws[1])
 
 
 def test_trimmed_control_limits(spark, data_dir):
