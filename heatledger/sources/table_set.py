@@ -25,6 +25,8 @@ from heatledger.sources.folders import Folder
 
 VERSIONS = "_versions"
 WHOLE_TABLE = ""
+# An append rewrites a partition as one folder once earlier appends have left it this many.
+MOST_FOLDERS = 100
 
 Frames = Mapping[str, DataFrame]
 Notes = Mapping[str, Any]
@@ -54,8 +56,8 @@ def by_month(instant: str, zone: str = "UTC") -> Partitioning:
 
 
 def by_id_range(id_column: str) -> Partitioning:
-    """One folder per 2^28 ids, so that new rows, whose ids are highest, touch few folders."""
-    return Partitioning("id_range", lambda: F.shiftright(id_column, 28))
+    """Ranges of 2^28 ids, dealt in turn into at most 256 folders; new rows touch few of them."""
+    return Partitioning("id_range", lambda: F.shiftright(id_column, 28).bitwiseAND(255))
 
 
 class TableSet:
@@ -204,7 +206,12 @@ class TableSet:
     def _append(self, name: str, rows: DataFrame | None, detached: Collection[str]) -> dict:
         if name in self._seed and not self.has(name):
             raise ValueError(f"write the table {name!r} before appending to it or detaching")
-        return self._rewrite(name, rows, detached)
+        folders = self.partitions(name)
+        crowded = [p for p in folders if len(folders[p]) >= MOST_FOLDERS and p not in detached]
+        if rows is None or not crowded:
+            return self._rewrite(name, rows, detached)
+        gathered = self._conform(name, rows).unionByName(self.read(name, crowded))
+        return self._rewrite(name, gathered, [*detached, *crowded])
 
     def _upsert(self, name: str, rows: DataFrame) -> dict:
         if not self.has(name) and name not in self._seed:
@@ -240,10 +247,10 @@ class TableSet:
         writer = rows.write
         if layout.partitioning:
             column = layout.partitioning.name
-            # Rebalancing spreads a large partition over many tasks and keeps small ones whole.
+            # Ranges spread a large partition over many tasks, and give each file its own keys.
             writer = (
                 rows.withColumn(column, layout.partitioning.value())
-                .hint("rebalance", column)
+                .repartitionByRange(column, *layout.key)
                 .sortWithinPartitions(column, *layout.key)
                 .write.partitionBy(column)
             )

@@ -15,6 +15,7 @@ from heatledger.session import stash
 from heatledger.sources.table_set import Notes, Table, TableSet, by_id_range, by_month
 from heatledger.streaming.runner import commit_each_batch
 
+_INCIDENT = ("autoclave_id", "first_alert")
 _BY_MESSAGE = Table(key=("message_id",), partitioning=by_id_range("message_id"))
 LAYOUTS = {
     "alerts": _BY_MESSAGE,
@@ -23,8 +24,10 @@ LAYOUTS = {
     "timed_messages": _BY_MESSAGE,
     "windows": Table(key=("autoclave_id", "window_start"), partitioning=by_month("window_start")),
     "feed_days": Table(key=("day",)),
-    "incidents": Table(partitioning=by_month("last_alert")),
-    "incident_cycles": Table(incidents.PIECE_SCHEMA, partitioning=by_month("last_alert")),
+    "incidents": Table(key=_INCIDENT, partitioning=by_month("last_alert")),
+    "incident_cycles": Table(
+        incidents.PIECE_SCHEMA, (*_INCIDENT, "ciclo_id"), by_month("last_alert")
+    ),
     "closing_events": Table(key=("ciclo_id", "slot", "kind", "id"), partitioning=by_month("slot")),
     "warnings": Table(key=("request_id",), partitioning=by_month("slot")),
 }

@@ -54,6 +54,14 @@ def test_a_delete_may_empty_a_partition(spark, tables):
     assert tables.partitions("items")["2"] == before["2"]
 
 
+def test_many_appends_do_not_pile_up_folders(spark, tables, monkeypatch):
+    monkeypatch.setattr("heatledger.sources.table_set.MOST_FOLDERS", 2)
+    for number in range(40, 45):
+        tables.commit(append={"items": items(spark, [number], "new")})
+        assert len(tables.partitions("items")["4"]) <= 2
+    assert sorted(row.id for row in tables.read("items").collect()) == [*range(30), *range(40, 45)]
+
+
 def test_a_partition_is_read_without_the_others(tables):
     files = tables.read("items", ["1"]).inputFiles()
     assert files and all(Path(file).parent.name == "tens=1" for file in files)
