@@ -71,7 +71,7 @@ def _query(chosen: argparse.Namespace) -> int:
         if key not in defaults:
             print(f"{chosen.name} has no parameter {key!r}", file=sys.stderr)
             return EXIT_BAD_INPUT
-        options[key] = int(text) if isinstance(defaults[key], int) else text
+        options[key] = text if defaults[key] is None else type(defaults[key])(text)
     rows = query(build_session(), chosen.data_dir, **options)
     if chosen.save:
         rows.write.parquet(chosen.save)

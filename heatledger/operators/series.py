@@ -15,6 +15,8 @@ from heatledger.functions.limits import inside_cycle, out_of_range, temperature_
 from heatledger.operators.cycles import with_cycle
 
 SLICE_US = HOUR_US
+LONG_GAP_US = 15 * MINUTE_US
+STUCK_READINGS = 6
 
 # F0 counts minutes at 121.1 degrees Celsius; ten degrees more kill ten times as fast.
 F0_TEMPERATURE = 121.1
@@ -86,8 +88,8 @@ def alert_episodes(readings: DataFrame, cycles: DataFrame, slice_us: int = SLICE
 
 def sensor_health(
     readings: DataFrame,
-    long_gap_us: int = 15 * MINUTE_US,
-    stuck_readings: int = 6,
+    long_gap_us: int = LONG_GAP_US,
+    stuck_readings: int = STUCK_READINGS,
     slice_us: int = SLICE_US,
 ) -> DataFrame:
     """Cycles with a long gap between readings, or a run of readings of exactly one temperature."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from heatledger.operators import schedule, series
+from heatledger.operators import release, schedule, series
 from heatledger.sources.dataset import Dataset
 
 
@@ -49,3 +49,10 @@ def cycle_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles whose record is doubtful because the logger dropped out or the probe stuck."""
     return series.sensor_health(Dataset(spark, data_dir).readings)
+
+
+def release_holds(
+    spark: SparkSession, data_dir: str, minimum_f0: float = release.MINIMUM_F0
+) -> DataFrame:
+    """Approved lots to hold back anyway, for too little proven heat or a doubtful record."""
+    return release.release_holds(Dataset(spark, data_dir).store, minimum_f0)

@@ -36,6 +36,9 @@ def build_session(
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "UTC",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # A load generates more classes than the default cache holds, and streams repeat it.
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            # Recording the call site of every column operation makes large expressions slow.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }
