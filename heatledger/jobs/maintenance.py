@@ -1,5 +1,6 @@
 """Changing the store outside loads: closing cycles, purging lots, retention and restoring."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -58,8 +59,9 @@ def archive_months(live: Store, archive: Store, cutoff_month: str) -> list[str]:
     A month leaves the live table only once the archive holds it. The archive merges by key, so a
     rerun after a stop repeats nothing, and late readings join a month that was archived before.
     """
+    cutoff = date.fromisoformat(f"{cutoff_month}-01").isoformat()
     live.create("lectura")
-    months = [month for month in live.partitions("lectura") if month < cutoff_month]
+    months = [month for month in live.partitions("lectura") if month < cutoff]
     if months:
         live.last_ids()
         archive.commit(upsert={"lectura": live.read("lectura", months)})

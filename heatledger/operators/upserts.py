@@ -1,7 +1,8 @@
 """Merging staged rows into one table at a time, by business code.
 
 Unlike a load, these merges judge every row alone: an unusable row is set aside and the rest of
-its batch goes on. They suit senders who want whatever can be saved.
+its batch goes on. They suit senders who want whatever can be saved. Each takes its table in the
+shape of ``by_code`` and returns it in that shape, ready for the next merge.
 """
 
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.limits import excludes
 from heatledger.functions.rules import first_broken
-from heatledger.operators.cycles import coded_cycles, lot_holdings
+from heatledger.operators.cycles import coded_cycles
 from heatledger.operators.skew import latest
 from heatledger.operators.staging import as_stored, store_fault
 from heatledger.schemas import (
@@ -25,6 +26,8 @@ from heatledger.schemas import (
     StoreTables,
 )
 
+CYCLE_VALUES = ["autoclave", *INTERVAL, *LIMITS]
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -34,50 +37,50 @@ class Upsert:
     set_aside: DataFrame
 
 
-def upsert_autoclaves(staged: Batches, store: StoreTables) -> Upsert:
+def by_code(store: StoreTables) -> StoreTables:
+    """The store's tables keyed by business codes. Rows that belong to no lot have no such key."""
+    cycles = store.cycles.join(store.named_lots, "lote_id")
+    return StoreTables(
+        store.autoclaves.selectExpr("codigo", "autoclave_id AS stored_id"),
+        store.lots.selectExpr("codigo", "producto", "lote_id AS stored_id"),
+        coded_cycles(store).select("lote", *CYCLE_VALUES),
+        store.readings.join(cycles, "ciclo_id").select("lote", *READING_FIELDS),
+    )
+
+
+def upsert_autoclaves(staged: Batches, stored: DataFrame) -> Upsert:
     """Add unseen machine codes."""
     usable, set_aside = _split(as_stored(staged).lots, store_fault(["autoclave"]))
-    merged = (
-        usable.select(F.col("autoclave").alias("codigo"))
-        .unionByName(store.autoclaves, allowMissingColumns=True)
-        .groupBy("codigo")
-        .agg(F.max("autoclave_id").alias("stored_id"))
-        .withColumn("action", F.expr("IF(stored_id IS NULL, 'inserted', 'kept')"))
+    unseen = usable.selectExpr("autoclave AS codigo").distinct().join(stored, "codigo", "left_anti")
+    merged = stored.withColumn("action", F.lit("kept")).unionByName(
+        unseen.withColumn("action", F.lit("inserted")), allowMissingColumns=True
     )
     return Upsert(merged, set_aside)
 
 
-def upsert_lots(staged: Batches, store: StoreTables) -> Upsert:
+def upsert_lots(staged: Batches, stored: DataFrame) -> Upsert:
     """Add unseen lot codes; the latest product wins."""
     usable, set_aside = _split(as_stored(staged).lots, store_fault(["lote_id", "producto"]))
-    merged = _merge(
-        store.lots.withColumnRenamed("lote_id", "stored_id"),
-        usable.withColumnRenamed("lote_id", "codigo"),
-        ["codigo"],
-        LOT_KEY,
-        ["producto"],
-    )
-    return Upsert(merged.select("codigo", "producto", "stored_id", "action"), set_aside)
+    sent = latest(usable.withColumnRenamed("lote_id", "codigo"), ["codigo"], LOT_KEY, ["producto"])
+    return Upsert(_merge(stored, sent, ["codigo"]), set_aside)
 
 
-def upsert_cycles(staged: Batches, store: StoreTables) -> Upsert:
-    """Give each lot the latest machine, interval and limits that cover its stored readings."""
-    values = ["autoclave", *INTERVAL, *LIMITS]
+def upsert_cycles(staged: Batches, stored: DataFrame, holdings: DataFrame) -> Upsert:
+    """Give each lot the latest machine, interval and limits that cover its ``lot_holdings``."""
     lots = as_stored(staged).lots.withColumn("lote", F.col("lote_id"))
     interval_rules = {
         "required (fin)": F.isnull("fin"),
         "interval_conflict": excludes(F.col("held_first"), F.col("held_last")),
     }
     usable, set_aside = _split(
-        lots.join(lot_holdings(store).select("lote", "held_first", "held_last"), "lote", "left"),
-        F.coalesce(store_fault(["lote_id", *values]), first_broken(interval_rules)),
+        lots.join(holdings.select("lote", "held_first", "held_last"), "lote", "left"),
+        F.coalesce(store_fault(["lote_id", *CYCLE_VALUES]), first_broken(interval_rules)),
     )
-    merged = _merge(coded_cycles(store).select("lote", *values), usable, ["lote"], LOT_KEY, values)
-    action = F.expr("IF(action != 'inserted' AND was_sent, 'replaced', action) AS action")
-    return Upsert(merged.select("lote", *values, action), set_aside)
+    sent = latest(usable, ["lote"], LOT_KEY, CYCLE_VALUES)
+    return Upsert(_merge(stored, sent, ["lote"], compare=False), set_aside)
 
 
-def upsert_readings(staged: Batches, store: StoreTables) -> Upsert:
+def upsert_readings(staged: Batches, stored: DataFrame) -> Upsert:
     """Merge readings by lot code and instant; the latest values win and none is removed."""
     key = ["lote", "fecha_hora"]
     incoming = as_stored(staged)
@@ -88,15 +91,8 @@ def upsert_readings(staged: Batches, store: StoreTables) -> Upsert:
         ),
         F.coalesce(store_fault(["lote_id", *READING_FIELDS]), F.when(outside, "outside_cycle")),
     )
-    stored = store.readings.join(store.cycles.join(store.named_lots, "lote_id"), "ciclo_id")
-    merged = _merge(
-        stored.select(*key, *MEASURES),
-        usable.withColumnRenamed("lote_id", "lote"),
-        key,
-        READING_KEY,
-        list(MEASURES),
-    )
-    return Upsert(merged.select(*key, *MEASURES, "action"), set_aside)
+    sent = latest(usable.withColumnRenamed("lote_id", "lote"), key, READING_KEY, MEASURES)
+    return Upsert(_merge(stored, sent, key), set_aside)
 
 
 def _split(rows: DataFrame, fault: Column) -> tuple[DataFrame, DataFrame]:
@@ -104,16 +100,18 @@ def _split(rows: DataFrame, fault: Column) -> tuple[DataFrame, DataFrame]:
     return judged.filter("reason IS NULL"), judged.filter("reason IS NOT NULL")
 
 
-def _merge(
-    stored: DataFrame, usable: DataFrame, key: list[str], order: tuple[str, ...], values: list[str]
-) -> DataFrame:
-    """All keys of both sides with their final values, ``action`` and whether a row ``was_sent``."""
-    sent = latest(usable, key, order, values).select(*key, F.struct(*values).alias("sent"))
-    held = stored.withColumn("held", F.struct(*values)).drop(*values)
-    rules = {"inserted": F.isnull("held"), "updated": F.col("sent") != F.col("held")}
-    outcome = {
-        "final": F.coalesce("sent", "held"),
-        "action": first_broken(rules, "kept"),
-        "was_sent": F.isnotnull("sent"),
-    }
-    return held.join(sent, key, "full").withColumns(outcome).select("*", "final.*")
+def _merge(stored: DataFrame, sent: DataFrame, key: list[str], compare: bool = True) -> DataFrame:
+    """All keys of both sides with their final values and their ``action``.
+
+    Without ``compare``, a stored row that is sent again counts as replaced, even by equal values.
+    """
+    names = [name for name in sent.columns if name not in key]
+    held = stored.withColumn("held", F.struct(*names)).drop(*names)
+    differs = F.col("sent") != F.col("held")
+    resent = {"updated": differs} if compare else {"replaced": F.isnotnull("sent")}
+    action = first_broken({"inserted": F.isnull("held"), **resent}, "kept")
+    return (
+        held.join(sent.select(*key, F.struct(*names).alias("sent")), key, "full")
+        .withColumns({name: F.coalesce("sent", "held")[name] for name in names})
+        .select(*stored.columns, action.alias("action"))
+    )

@@ -1,7 +1,5 @@
 """Queries that merge staged batches and feed deliveries into a working copy of the store."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +7,8 @@ from heatledger.functions.instants import month_label, month_start
 from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
 from heatledger.operators import feed, fleet, upserts
-from heatledger.schemas import MEASURES, Batches, StoreTables
+from heatledger.operators.cycles import lot_holdings
+from heatledger.schemas import MEASURES
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.deliveries import cut_points, deliveries
 from heatledger.sources.store import PLANT_ZONE, Store
@@ -44,22 +43,30 @@ def upsert_autoclaves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the staged machine codes to the catalog."""
-    return _upsert(upserts.upsert_autoclaves, Dataset(spark, data_dir), output_dir)
+    data = Dataset(spark, data_dir)
+    stored = upserts.by_code(data.store).autoclaves
+    return _written(upserts.upsert_autoclaves(data.staged, stored), output_dir)
 
 
 def upsert_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge staged lots by code; the latest product wins."""
-    return _upsert(upserts.upsert_lots, Dataset(spark, data_dir), output_dir)
+    data = Dataset(spark, data_dir)
+    stored = upserts.by_code(data.store).lots
+    return _written(upserts.upsert_lots(data.staged, stored), output_dir)
 
 
 def upsert_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each lot the latest staged machine, interval and limits that cover its readings."""
-    return _upsert(upserts.upsert_cycles, Dataset(spark, data_dir), output_dir)
+    data = Dataset(spark, data_dir)
+    stored, holdings = upserts.by_code(data.store).cycles, lot_holdings(data.store)
+    return _written(upserts.upsert_cycles(data.staged, stored, holdings), output_dir)
 
 
 def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge staged readings by lot and instant; the latest values win and history stays."""
-    return _upsert(upserts.upsert_readings, Dataset(spark, data_dir), output_dir)
+    data = Dataset(spark, data_dir)
+    stored = upserts.by_code(data.store).readings
+    return _written(upserts.upsert_readings(data.staged, stored), output_dir)
 
 
 def refused_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +114,7 @@ def refresh_monthly_metrics(
     return metrics.read("monthly_metrics")
 
 
-def _upsert(
-    merge: Callable[[Batches, StoreTables], upserts.Upsert], data: Dataset, output_dir: str | None
-) -> DataFrame:
-    result = merge(data.staged, data.store)
-    tables = publish(data.spark, output_dir, merged=result.merged, set_aside=result.set_aside)
+def _written(upsert: upserts.Upsert, output_dir: str | None) -> DataFrame:
+    spark = upsert.merged.sparkSession
+    tables = publish(spark, output_dir, merged=upsert.merged, set_aside=upsert.set_aside)
     return tables.read("merged")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from heatledger.jobs import maintenance
 from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
-from heatledger.operators import integrity, lot_reports
+from heatledger.operators import integrity, lot_reports, upserts
+from heatledger.operators.cycles import lot_holdings
 from heatledger.plans.staged.queries import quarantine_staged_batches, report_staged_batches
 from heatledger.plans.statements import statement
 from heatledger.plans.store.queries import check_unique_keys
@@ -18,6 +19,7 @@ from heatledger.sources.database import URL_VARIABLE, Database
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.deliveries import deliveries
 from heatledger.sources.folders import Folder
+from heatledger.sources.json_files import write_bodies
 from heatledger.sources.store import ID_COLUMNS, Store
 from heatledger.sources.table_set import TableSet
 from tests.support.tables import assert_same_rows, minute, read_rows, rows_of, run_sql, write_tables
@@ -88,6 +90,25 @@ def test_a_stopped_load_and_a_resent_batch_change_nothing(spark, tmp_path, monke
     assert content() == first
 
 
+@pytest.mark.parametrize("table", ["autoclaves", "lots", "cycles", "readings"])
+def test_merging_the_same_rows_again_changes_nothing(data, table):
+    merge = getattr(upserts, f"upsert_{table}")
+    holdings = [lot_holdings(data.store)] if table == "cycles" else []
+    first = merge(data.staged, getattr(upserts.by_code(data.store), table), *holdings)
+    once = first.merged.drop("action").checkpoint()
+    twice = merge(data.staged, once, *holdings).merged.checkpoint()
+    assert_same_rows(twice.drop("action"), rows_of(once))
+    assert twice.filter("action IN ('inserted', 'updated')").isEmpty()
+    assert first.set_aside.first().reason
+
+
+def test_no_file_is_written_outside_its_folder(spark, tmp_path):
+    files = spark.range(1).selectExpr("'../escaped.json' AS name", "'{}' AS body")
+    with pytest.raises(Exception, match="leads out of"):
+        write_bodies(files, str(tmp_path / "reports")).collect()
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_alerts_of_a_very_long_lot_are_written_in_pages(spark, tmp_path):
     size = 2 * lot_reports.READINGS_PER_ALERT_PAGE + 5
     temperatures = [120 if n < size / 2 else 200 + n for n in range(size)]
