@@ -7,7 +7,7 @@ from heatledger.functions.instants import month_start
 from heatledger.functions.limits import is_alert, verdict
 from heatledger.operators import feed, fleet
 from heatledger.operators.skew import fresh_id
-from heatledger.schemas import LIMITS, MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
+from heatledger.schemas import INTERVAL, MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
 from heatledger.session import concurrently, stash
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import Notes, Partitioning, Table, TableSet, by_month
@@ -33,7 +33,7 @@ def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None
     cycles = store.read("ciclo_esterilizacion")
     newest, refused, last_ids = concurrently(
         store.spark,
-        lambda: stash(feed.newest_values(feed.accepted_messages(messages, cycles))),
+        lambda: stash(feed.winning_messages(messages, cycles.select("ciclo_id", *INTERVAL))),
         lambda: stash(feed.refused_messages(messages, cycles)),
         store.last_ids,
     )
@@ -41,7 +41,7 @@ def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None
     changes = stash(
         feed.reading_changes(newest, store.matching("lectura", newest))
         .withColumn("lectura_id", F.coalesce("previous.lectura_id", new_id))
-        .drop("previous")
+        .drop("previous", *INTERVAL)
     )
     store.merge({"lectura": changes, "refused_messages": refused}, notes=notes)
 
@@ -63,8 +63,7 @@ class LiveVerdicts(TableSet):
     def apply(self, messages: DataFrame, notes: Notes | None = None) -> None:
         """Apply a delivery, recomputing only the machines and months whose readings change."""
         cycles = self._stored.cycles.withColumn("mes", month_start("inicio"))
-        accepted = feed.accepted_messages(messages, cycles)
-        newest = stash(feed.newest_values(accepted, "autoclave_id", "mes", *LIMITS))
+        newest = stash(feed.winning_messages(messages, cycles))
         changes = stash(feed.reading_changes(newest, self._current_readings(newest)))
         affected = self.matching("cycle_verdicts", changes, ["autoclave_id", "mes"])
         totals = stash(_add_changes(affected, changes))

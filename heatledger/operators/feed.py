@@ -31,17 +31,27 @@ def alert_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     return alerts.select(*columns, reading_class().alias("clasificacion")).distinct()
 
 
-def newest_values(accepted: DataFrame, *cycle_columns: str) -> DataFrame:
+def winning_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
+    """Per cycle and instant, the highest accepted message, with its cycle.
+
+    Sound messages for one reading are accepted or refused together, so they are reduced to one
+    before they meet the cycles.
+    """
+    sound = messages.filter(~is_incomplete() & (F.col("presion") >= 0))
+    return accepted_messages(newest_values(sound), cycles)
+
+
+def newest_values(versions: DataFrame) -> DataFrame:
     """Per cycle and instant, the values and id of the highest message; a null id ranks lowest."""
     rank = F.coalesce("message_id", F.lit(-(2**63)))
-    return accepted.groupBy(*STORED_READING_KEY, *cycle_columns).agg(
+    return versions.groupBy(*STORED_READING_KEY).agg(
         *(F.max_by(name, rank).alias(name) for name in MEASURES),
         F.max("message_id").alias("message_id"),
     )
 
 
 def reading_changes(newest: DataFrame, current: DataFrame) -> DataFrame:
-    """The ``newest_values`` that set a reading, with the row they displace in ``previous``.
+    """The ``winning_messages`` that set a reading, with the row they displace in ``previous``.
 
     ``current`` holds readings with the ``message_id`` that set them, if any. A message that was
     applied or overtaken before sets nothing, so neither order nor repetition matters.

@@ -61,44 +61,47 @@ def incident_totals(pieces: DataFrame) -> DataFrame:
 
 
 def closing_events(requests: DataFrame, messages: DataFrame) -> DataFrame:
-    """Requests and messages, batch or streaming, sorted into slots as wide as the grace period.
+    """Requests and messages, batch or streaming, each in a ``slot`` as wide as the grace period."""
+    asked = requests.selectExpr("'request'", "request_id", "ciclo_id", "fin")
+    sent = messages.selectExpr("'message'", "message_id", "ciclo_id", "fecha_hora")
+    events = asked.union(sent).toDF("kind", "id", "ciclo_id", "instant").dropna()
+    return events.withColumn("slot", F.timestamp_micros(time_slot("instant", GRACE_US) * GRACE_US))
 
-    A message is filed under its own slot and, ``carried`` back, under the one before. Each slot
-    then holds everything that its requests can match. ``phase`` is the time within the slot.
-    """
-    asked = requests.selectExpr(
-        "'request' AS kind", "request_id AS id", "ciclo_id", "fin AS instant", "0 AS carried"
-    )
-    sent = messages.selectExpr(
-        "'message'", "message_id", "ciclo_id", "fecha_hora", "explode(array(0, 1))"
-    )
-    slot_start = (time_slot("instant", GRACE_US) - F.col("carried")) * GRACE_US
-    placement = {
-        "slot": F.timestamp_micros(slot_start),
-        "phase": F.pmod(F.unix_micros("instant"), F.lit(GRACE_US)),
-    }
-    return asked.union(sent).dropna().withColumns(placement)
+
+def shifted_slots(events: DataFrame, *shifts: int) -> DataFrame:
+    """Each event once for every ``shift``, moved by that many slots."""
+    moved = F.timestamp_micros(F.unix_micros("slot") + F.col("shift") * GRACE_US)
+    return events.withColumn("shift", F.explode(F.lit(list(shifts)))).withColumn("slot", moved)
 
 
-def readings_after_close(events: DataFrame) -> DataFrame:
-    """From distinct ``closing_events``: each request with messages in the grace period after it.
+def requests_affected(events: DataFrame, news: DataFrame) -> DataFrame:
+    """The requests among ``closing_events`` whose matches may have changed with the news."""
+    slots = shifted_slots(news, 0, -1).select("ciclo_id", "slot").distinct()
+    return join_totals(events.filter("kind = 'request'"), slots, slots.columns, "left_semi")
 
-    Those are the slot's own messages after the request's phase and the carried ones up to it, so
-    two running aggregates replace a join of every request with every message.
+
+def readings_after_close(requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Each request that has messages, among distinct events, in the grace period after it.
+
+    Those are its own slot's messages after its ``phase``, the time within the slot, and the next
+    slot's up to that phase. Two running aggregates thus replace pairing requests with messages.
     """
+    asked = requests.select("ciclo_id", "slot").distinct()
+    messages = shifted_slots(events.filter("kind = 'message'"), 0, -1)
     slot = Window.partitionBy("ciclo_id", "slot")
     later = slot.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
     up_to = slot.orderBy("phase")
-    own = F.expr("IF(kind = 'message' AND carried = 0, instant, NULL)")
-    carried = F.expr("IF(carried = 1, instant, NULL)")
-    asked = events.filter("kind = 'request'").select("ciclo_id", "slot").distinct()
-    matches = join_totals(events, asked, asked.columns, "left_semi").select(
-        "kind",
-        F.col("id").alias("request_id"),
-        "ciclo_id",
-        "slot",
-        (F.count(own).over(later) + F.count(carried).over(up_to)).alias("messages"),
-        F.least(F.min(own).over(later), F.min(carried).over(up_to)).alias("first_reading"),
-        F.greatest(F.max(own).over(later), F.max(carried).over(up_to)).alias("last_reading"),
+    own, following = (F.when(F.col("shift") == shift, F.col("instant")) for shift in (0, -1))
+    matches = {
+        "messages": F.count(own).over(later) + F.count(following).over(up_to),
+        "first_reading": F.least(F.min(own).over(later), F.min(following).over(up_to)),
+        "last_reading": F.greatest(F.max(own).over(later), F.max(following).over(up_to)),
+    }
+    return (
+        join_totals(messages, asked, asked.columns, "left_semi")
+        .unionByName(requests, allowMissingColumns=True)
+        .withColumn("phase", F.pmod(F.unix_micros("instant"), F.lit(GRACE_US)))
+        .withColumns(matches)
+        .filter("kind = 'request' AND messages > 0")
+        .select(F.col("id").alias("request_id"), "ciclo_id", "slot", *matches)
     )
-    return matches.filter("kind = 'request' AND messages > 0").drop("kind")

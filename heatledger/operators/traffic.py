@@ -17,7 +17,7 @@ LATE_AFTER_US = HOUR_US
 def machine_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each accepted message once, with its machine and whether it is an ``alert``."""
     columns = ["message_id", "autoclave_id", "fecha_hora", *MEASURES, is_alert().alias("alert")]
-    return accepted_messages(messages, cycles).select(columns).distinct()
+    return accepted_messages(messages.drop("sent_at").distinct(), cycles).select(columns)
 
 
 def sliding_windows(messages: DataFrame) -> DataFrame:

@@ -102,13 +102,17 @@ def warn_after_close(
 ) -> DataStreamWriter:
     """Keep ``warnings``: close requests whose cycle sent readings in the hour after the end.
 
-    Either side may come first, so both are kept, and each slot with news is evaluated again.
+    Either side may come first, so both are kept, and each request near news is judged again.
     """
 
     def warn(batch: DataFrame, notes: Notes) -> None:
         news = _unseen(tables, "closing_events", batch.distinct())
-        known = tables.matching("closing_events", news, ["ciclo_id", "slot"])
-        warnings = stash(incidents.readings_after_close(news.unionByName(known)))
+        events = news
+        if tables.has("closing_events"):
+            months = tables.partitions_of("closing_events", incidents.shifted_slots(news, -1, 1))
+            events = news.unionByName(tables.read("closing_events", months))
+        affected = stash(incidents.requests_affected(events, news))
+        warnings = stash(incidents.readings_after_close(affected, events))
         tables.commit(append={"closing_events": news}, upsert={"warnings": warnings}, notes=notes)
 
     return commit_each_batch(incidents.closing_events(requests, messages), tables, "warnings", warn)
