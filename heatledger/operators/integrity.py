@@ -24,6 +24,7 @@ UNIQUE_KEYS = {
     "ciclo_esterilizacion": ("lote_id",),
     "lectura": STORED_READING_KEY,
 }
+KEY_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 OPERATIONS = ("delete", "rekey")
 
 
@@ -40,7 +41,7 @@ def check_unique_keys(store: StoreTables) -> DataFrame:
 
     def check(name: str, rows: DataFrame) -> DataFrame:
         key, repeated = UNIQUE_KEYS[name], F.col("count") > 1
-        value = F.to_json(F.struct(*key), {"timeZone": "UTC"})
+        value = F.to_json(F.struct(*key), KEY_FORMAT)
         return (
             rows.groupBy(*key)
             .count()

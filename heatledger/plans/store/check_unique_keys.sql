@@ -1,0 +1,21 @@
+WITH counted (table_name, key_value, n) AS (
+    SELECT 'autoclave', json_object('codigo', codigo), count(*) FROM autoclave GROUP BY codigo
+    UNION ALL
+    SELECT 'lote', json_object('codigo', codigo), count(*) FROM lote GROUP BY codigo
+    UNION ALL
+    SELECT 'ciclo_esterilizacion', json_object('lote_id', lote_id), count(*)
+    FROM ciclo_esterilizacion GROUP BY lote_id
+    UNION ALL
+    SELECT 'lectura',
+           json_object('ciclo_id', ciclo_id, 'fecha_hora',
+                       strftime(fecha_hora AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%fZ')),
+           count(*)
+    FROM lectura GROUP BY ciclo_id, fecha_hora
+), declared (table_name, unique_key) AS (
+    VALUES ('autoclave', 'codigo'), ('lote', 'codigo'), ('ciclo_esterilizacion', 'lote_id'),
+           ('lectura', 'ciclo_id, fecha_hora')
+)
+SELECT table_name, unique_key, coalesce(sum(n), 0)::BIGINT AS total_rows,
+       count(*) FILTER (n > 1) AS repeated_keys, min(key_value::VARCHAR) FILTER (n > 1) AS example
+FROM declared LEFT JOIN counted USING (table_name)
+GROUP BY ALL
