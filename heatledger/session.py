@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import partial
+from functools import partial, wraps
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -76,6 +76,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """A scratch folder that ``temporary_stashes`` and ``frees_scratch`` remove again."""
+    path = scratch_folder(spark, purpose)
+    _temporary.get([]).append(path)
+    return path
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a reliable checkpoint, keeping its partitions and row order."""
     shared_folder(frame.sparkSession)
@@ -89,9 +96,8 @@ def stash(frame: DataFrame) -> DataFrame:
     Spark its true size when it chooses between a broadcast and a shuffle. A loop of self-joins
     needs that as well: a checkpoint keeps the size estimate, which would square on every pass.
     """
-    path = scratch_folder(frame.sparkSession, "stash")
+    path = working_folder(frame.sparkSession, "stash")
     frame.write.parquet(path)
-    _temporary.get([]).append(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -101,16 +107,41 @@ def stash_all(*frames: DataFrame) -> list[DataFrame]:
 
 
 @contextmanager
-def temporary_stashes(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stash`` creates inside the block, so a stream leaves none behind."""
-    token = _temporary.set([])
+def temporary_stashes() -> Iterator[list[str]]:
+    """Remove the working folders made inside the block, unless taken off the yielded list."""
+    made: list[str] = []
+    token = _temporary.set(made)
     try:
-        yield
+        yield made
     finally:
-        context = spark.sparkContext
-        for created in map(context._jvm.org.apache.hadoop.fs.Path, _temporary.get()):
-            created.getFileSystem(context._jsc.hadoopConfiguration()).delete(created, True)
         _temporary.reset(token)
+        for path in made:
+            context = SparkSession.active().sparkContext
+            folder = context._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
+    """Let a job remove those of its working folders that the frames it returns don't read."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> R:
+        inherited = _temporary.get([])
+        with temporary_stashes() as made:
+            result = job(*args, **kwargs)
+            read = _folder_names(result) if made else set()
+            for path in [path for path in made if path.rpartition("/")[2] in read]:
+                made.remove(path)
+                inherited.append(path)
+        return result
+
+    return run
+
+
+def _folder_names(result: Any) -> set[str]:
+    if isinstance(result, DataFrame):
+        return {path.split("/")[-2] for path in result.inputFiles()}
+    return set().union(*map(_folder_names, result)) if isinstance(result, tuple) else set()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -27,6 +27,10 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._files.isFile(self._root)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the path."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names directly inside a subfolder; none if it is absent."""
         if not self.exists(subfolder):
@@ -42,12 +46,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; an existing one is an error."""
         draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._files.rename(draft, self._child(name)):

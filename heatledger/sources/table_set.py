@@ -176,7 +176,7 @@ class TableSet:
             "tables": self._state["tables"] | written,
             "notes": self.notes | dict(notes or {}),
         }
-        self.folder.publish_text(f"{VERSIONS}/{state['version']:010d}.json", json.dumps(state))
+        self.folder.publish(f"{VERSIONS}/{state['version']:010d}.json", json.dumps(state).encode())
         self._state = state
 
     def unused_folders(self) -> list[str]:

@@ -38,14 +38,14 @@ def store(spark, data, tmp_path):
 
 
 def stop_before_publishing(monkeypatch, tables):
-    publish = Folder.publish_text
+    publish = Folder.publish
 
     def stopping(folder, name, text):
         if folder.path == tables.folder.path:
             raise OSError("made-up stop")
         publish(folder, name, text)
 
-    monkeypatch.setattr(Folder, "publish_text", stopping)
+    monkeypatch.setattr(Folder, "publish", stopping)
 
 
 def test_a_load_keeps_ids_unique_and_adopts_no_orphan(spark, data, store):

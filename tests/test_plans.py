@@ -58,7 +58,7 @@ def test_only_temporary_stashes_are_removed(spark):
     scratch = Folder(spark, shared_folder(spark))
     kept = stash(spark.range(3))
     before = scratch.names()
-    with temporary_stashes(spark):
+    with temporary_stashes():
         concurrently(spark, lambda: stash(kept))
         (added,) = set(scratch.names()) - set(before)
     assert not scratch.exists(added) and kept.count() == 3
