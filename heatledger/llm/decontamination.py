@@ -176,12 +176,13 @@ def _span_words(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The words of each span, as far as it lies inside its document."""
     listed = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(item, start, length)) spans"))
     suspects = texts.join(small_side(listed, 32 * F.size("spans")), "doc_id")
-    return suspects.select("doc_id", "spans", _words()).selectExpr(
+    worded = suspects.select("doc_id", "spans", _words()).selectExpr(
         "doc_id",
         """inline(transform(spans, s -> struct(
             s.item, s.start, slice(words, greatest(s.start, 0) + 1, s.length + least(s.start, 0))
         ))) AS (item, start, words)""",
     )
+    return worded.dropDuplicates(["doc_id", "item", "start"])
 
 
 def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:

@@ -83,16 +83,15 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     known = labels.filter("toxic IS NOT NULL").groupBy("doc_id")
     labelled = known.agg(F.max(F.col("toxic").cast("boolean")).cast("int").alias("label"))
     present = labelled.join(texts, "doc_id", "left_semi")
-    chosen = stash(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     hashes = F.expr("transform(split(text, ' '), word -> xxhash64(word))")
     signature = F.slice(F.sort_array(F.array_distinct(hashes)), 1, 4)
-    firsts = (
+    return (
         texts.join(F.broadcast(chosen), "doc_id")
         .groupBy(signature, "label")
-        .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", "label", F.pmod(F.hash("doc_id"), F.lit(FOLDS)).alias("fold"))
+        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        .select("first.*", "label", F.pmod(F.hash("first.doc_id"), F.lit(FOLDS)).alias("fold"))
     )
-    return texts.join(F.broadcast(stash(firsts)), "doc_id")
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
@@ -147,5 +146,5 @@ def _examples(sample: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
         return rows["doc_id"], rows["label"], rows["fold"], features.tolist()
 
     schema = "doc_id bigint, label int, fold int, features array<double>"
-    table = map_slices(sample, describe, schema).distinct().toArrow().sort_by("doc_id")
+    table = map_slices(sample, describe, schema).toArrow().sort_by("doc_id")
     return np.stack(table["features"].to_numpy()), table["label"].to_numpy(), table["fold"].to_numpy()
