@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 from heatledger.session import shared_folder
 from heatledger.sources.folders import Folder
 
-SLICE_SIZE = 2 * 2**20
-HELD_COUNTS = 1_000_000
+SLICE_SIZE = 2**20
+HELD_COUNT_BYTES = 16 * 2**20
+# Spark's own limit of 64 MiB is held several times over, outside the heap, by every task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 ARCHIVE = "heatledger-tasks.zip"
 
 Columns = Sequence[Sequence | np.ndarray | pa.Array]
@@ -28,11 +30,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for work that yields plain columns, in the order of ``schema``."""
     ship_package(rows.sparkSession)
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(batches):
             yield pa.record_batch(list(columns), schema=fields)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
@@ -61,9 +66,9 @@ def count_slices(
         held: list[pa.RecordBatch] = []
         for part in slices(batches):
             held.append(pa.record_batch(list(count(part)), schema=fields))
-            if sum(map(len, held)) > HELD_COUNTS:
+            if sum(batch.nbytes for batch in held) > HELD_COUNT_BYTES:
                 held = total(held)
-                if sum(map(len, held)) > HELD_COUNTS // 2:
+                if sum(batch.nbytes for batch in held) > HELD_COUNT_BYTES // 2:
                     yield from (batch.columns for batch in held)
                     held = []
         yield from (batch.columns for batch in total(held))
