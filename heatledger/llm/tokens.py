@@ -1,12 +1,14 @@
 """Tokenizing documents and cutting them into pieces that fit a training sequence."""
 
+import json
 import os
-import re
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -14,11 +16,10 @@ from heatledger.llm.batches import Columns, map_slices
 from heatledger.llm.corpus import doc_texts
 
 ID = np.dtype("<u4")
-KNOWN_WORDS = 800_000
-WORDS_PER_CALL = 256
-# The characters with the Unicode property White_Space.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(f"[{SPACE}]*+[^{SPACE}]+|[{SPACE}]+")
+# How a byte-level tokenizer splits a text before it merges bytes.
+BYTE_LEVEL_SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s"
+# Runs so long that the fast merger may take quadratic time or run out of stack.
+LONG_RUN = r"\S{500}|[\s\v\x85\pZ]{500}"
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -39,10 +40,9 @@ def token_pieces(
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(rows: pa.RecordBatch) -> Columns:
-        encoded = _encoder(definition.value).encode(rows["text"].to_pylist())
-        ending, pieces = np.array(end_id, ID).tobytes(), []
+        encoded, pieces = _encoder(definition.value).encode(rows["text"]), []
         for doc_id, body in zip(rows["doc_id"].to_pylist(), encoded):
-            ids = np.frombuffer(body + ending, ID)
+            ids = np.append(body, ID.type(end_id))
             cuts = [0, *range(len(ids) % capacity or capacity, len(ids) + 1, capacity)]
             for piece, (start, end) in enumerate(pairwise(cuts)):
                 pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
@@ -53,45 +53,49 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer that remembers the ids of the words it has seen.
-
-    No byte-level token reaches from a word into the white space after it, so the ids of a text are
-    those of its words in turn. Other kinds of tokenizer are given whole texts.
-    """
+    """A ``tokenizers`` definition. Plain byte-level BPE gets the same ids faster by ``tiktoken``."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        splitter = self._tokenizer.pre_tokenizer
-        self._by_word = (
-            self._tokenizer.normalizer is None
-            and isinstance(splitter, pre_tokenizers.ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-        )
-        self._known: dict[str, bytes] = {}
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._merger = self._rank_merger(json.loads(self._tokenizer.to_str())["model"])
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without special tokens around them."""
-        if not self._by_word:
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(encoding.ids, ID).tobytes() for encoding in encodings]
-        if len(self._known) > KNOWN_WORDS:
-            self._known.clear()
-        split = [WORD.findall(text) for text in texts]
-        for words in batched(set().union(*split).difference(self._known), WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID.itemsize
-        self._known.update(zip(words, (ids[start:end] for start, end in pairwise(cuts.tolist()))))
+        long_runs = pc.match_substring_regex(texts, LONG_RUN).to_pylist()
+        return list(map(self._ids, texts.to_pylist(), long_runs))
+
+    def _ids(self, text: str, has_long_run: bool) -> np.ndarray:
+        if self._merger is None or has_long_run or any(token in text for token in self._added):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID)
+        return np.array(self._merger.encode_ordinary(text), ID)
+
+    def _rank_merger(self, model: dict) -> tiktoken.Encoding | None:
+        """The fast form of a tokenizer that splits by bytes and numbers tokens in merging order."""
+        splitter = self._tokenizer.pre_tokenizer
+        if self._tokenizer.normalizer or not isinstance(splitter, pre_tokenizers.ByteLevel):
+            return None
+        if model["type"] != "BPE" or splitter.add_prefix_space or not splitter.use_regex:
+            return None
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        if merged != sorted(set(merged)):
+            return None
+        # Printable bytes are spelled as themselves, and the others as the code points from 256 on.
+        printable = {ord(sign) for sign in splitter.alphabet()}
+        spelling = dict(enumerate(sorted(set(range(256)) - printable), start=256))
+        ranks = {
+            token.translate(spelling).encode("latin-1"): rank
+            for token, rank in model["vocab"].items()
+            if token not in self._added
+        }
+        return tiktoken.Encoding(
+            "byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        )
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that later tasks find its words."""
+    """One encoder per Python worker, since loading it takes longer than a small task."""
     return Encoder(definition)
