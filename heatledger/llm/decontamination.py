@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, in built-in functions only.
 
-1. At every word of a document, SimHash fingerprints are taken of windows as long as the items.
-   Item lengths are rounded down to ``WINDOW_SIZES``, and an item is indexed by all its windows of
-   that size, so that a few sizes serve any benchmark.
+1. SimHash fingerprints are taken of item-sized windows that slide over each document. Item lengths
+   are rounded down to ``WINDOW_SIZES``, and an item is indexed by all its windows of that size. It
+   has at least ``STRIDE`` of them, so a document's windows can advance by that many words and one
+   of them still lies wholly inside any occurrence.
 2. Fingerprints are cut into ``BLOCKS`` blocks. Two within ``radius`` bits have a block that differs
    by at most ``radius // BLOCKS`` bits, and the index lists all such variants, so none is missed.
    See Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
@@ -22,7 +23,9 @@ from heatledger.operators.skew import join_totals
 from heatledger.session import frees_scratch, stash
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
-WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32, 40, 48, 56, 64, 96, 128)
+WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 11, 16, 24, 32, 40, 48, 56, 64, 96, 128)
+# Windows of at least this many words advance by the stride, and shorter ones word by word.
+STRIDING_SIZE, STRIDE = 11, 4
 WORDS_PER_STEP = 8
 BLOCKS = 4
 BLOCK_BITS = 16
@@ -83,14 +86,20 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
 
 
+def _stride(size: Column) -> Column:
+    return F.when(size >= STRIDING_SIZE, STRIDE).otherwise(1)
+
+
 def _candidate_spans(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
     """``(doc_id, item, start, length)`` wherever a window is within ``radius`` of an item's."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size <= F.col("length"))
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + _stride(n) - 1 <= F.col("length"))
     items = items.select("item", "length", "words", F.array_max(fitting).alias("size"))
     sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [1]
     index = stash(_multi_index(items, sizes, radius))
-    windows = window_fingerprints(texts.select("doc_id", _words()), sizes)
-    probes = windows.select("doc_id", "place", "fingerprint", _block_keys())
+    stride = STRIDE if sizes[0] >= STRIDING_SIZE else 1
+    windows = window_fingerprints(texts.select("doc_id", _words()), sizes, stride)
+    due = windows.filter(F.col("place") % _stride(F.col("size")) == 0)
+    probes = due.select("doc_id", "place", "fingerprint", _block_keys())
     parts = max(1, math.ceil(index.count() / index_rows))
     part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
     hits = (probes.join(F.broadcast(index.filter(part == n)), "key") for n in range(parts))
@@ -122,8 +131,8 @@ def _block_keys() -> Column:
     return F.explode(F.array(*map(F.expr, keys))).alias("key")
 
 
-def window_fingerprints(rows: DataFrame, sizes: list[int]) -> DataFrame:
-    """Replace ``words`` by ``(place, size, fingerprint)`` for every window of the given sizes.
+def window_fingerprints(rows: DataFrame, sizes: list[int], stride: int = 1) -> DataFrame:
+    """Replace ``words`` by ``(place, size, fingerprint)`` for the windows of the given sizes.
 
     A fingerprint has the bits that are set in over half of the window's word hashes. All 64 counts
     advance at once, as bit planes: the column ``plane_k`` holds binary digit k of each. A longer
@@ -131,7 +140,8 @@ def window_fingerprints(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """
     carried = [name for name in rows.columns if name != "words"]
     hashed = rows.select(*carried, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    counted = hashed.selectExpr("*", "explode(sequence(0, greatest(size(hashes) - 1, 0))) AS place")
+    places = f"sequence(0, greatest(size(hashes) - {min(sizes)}, 0), {stride})"
+    counted = hashed.selectExpr("*", f"explode({places}) AS place")
     planes: list[str] = []
     for first, end in pairwise(sorted({*range(0, max(sizes), WORDS_PER_STEP), *sizes})):
         counted, planes = _count_words(counted, planes, range(first, end))
