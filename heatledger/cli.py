@@ -8,7 +8,13 @@ from collections.abc import Callable, Sequence
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 
-from heatledger.jobs.reporting import EXIT_BAD_INPUT, EXIT_NOT_STORED, EXIT_OK, report_folder
+from heatledger.jobs.reporting import (
+    EXIT_BAD_INPUT,
+    EXIT_NOT_STORED,
+    EXIT_OK,
+    FileReports,
+    report_folder,
+)
 from heatledger.plans.catalog import named_queries
 from heatledger.session import build_session
 from heatledger.sources.store import Store
@@ -54,6 +60,7 @@ def _report(chosen: argparse.Namespace) -> int:
     except (OSError, Py4JJavaError, PythonException) as error:
         print(f"the results could not be written: {error}", file=sys.stderr)
         return EXIT_NOT_STORED
+    print(f"reports: {run.folder}")
     tally = sorted(run.outcomes().groupBy("exit_code", "outcome").count().collect())
     for _, outcome, files in tally:
         print(f"{outcome}: {files}")
@@ -81,7 +88,8 @@ def _query(chosen: argparse.Namespace) -> int:
 
 
 def _unused(chosen: argparse.Namespace) -> int:
-    for folder in TableSet(build_session(), chosen.folder).unused_folders():
+    tables = TableSet(build_session(), chosen.folder)
+    for folder in tables.unused_folders() + FileReports(tables).superseded_folders():
         print(folder)
     return EXIT_OK
 

@@ -32,8 +32,8 @@ class CheckedBatches:
     """The valid batches, and ``batch_id``, ``outcome`` and ``reason`` of each other batch.
 
     The valid lots have stripped texts and carry their readings' ``first_reading``,
-    ``last_reading`` and largest magnitude, ``peak_value``. The readings are not filtered, since
-    every use of them joins them to these lots.
+    ``last_reading``, ``first_pos``, ``last_pos`` and largest magnitude, ``peak_value``. The
+    readings are not filtered, since every use of them joins them to these lots.
     """
 
     valid: Batches
@@ -55,6 +55,8 @@ def check_batches(batches: Batches) -> CheckedBatches:
         F.bool_and(usable.eqNullSafe(True)).alias("usable"),
         F.min("fecha_hora").alias("first_reading"),
         F.max("fecha_hora").alias("last_reading"),
+        F.min("reading_pos").alias("first_pos"),
+        F.max("reading_pos").alias("last_pos"),
         F.min("presion").alias("lowest_pressure"),
         F.max(F.greatest(*map(F.abs, MEASURES))).alias("peak_value"),
     )

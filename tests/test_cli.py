@@ -2,10 +2,12 @@
 
 import json
 import shutil
+from pathlib import Path
 
 import pytest
 
 from heatledger.cli import main
+from heatledger.jobs.reporting import FileReports
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import TableSet
 
@@ -31,14 +33,38 @@ def document(**changes) -> str:
     return json.dumps({"lotes": [lot | changes]})
 
 
-def test_one_file_gives_one_report_and_a_rerun_overwrites_it(tmp_path):
+def published(spark, output) -> Path:
+    return Path(FileReports(TableSet(spark, str(output))).folder.removeprefix("file:"))
+
+
+def test_every_file_gets_an_outcome_and_no_report_outlives_its_file(spark, tmp_path, capsys):
+    names = {"a.json", "_b.json", "C.JSON", "_sub/.d.json"}
+    (tmp_path / "in/_sub").mkdir(parents=True)
+    for name in names:
+        (tmp_path / "in" / name).write_text(document())
+
+    def reports(exit_code):
+        assert main(["report", str(tmp_path / "in"), "--output", str(tmp_path / "out")]) == exit_code
+        folder = published(spark, tmp_path / "out")
+        return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
+
+    assert reports(exit_code=0) == names
+    first_run = published(spark, tmp_path / "out")
+    (tmp_path / "in/a.json").write_text("{")
+    assert reports(exit_code=2) == names - {"a.json"}
+    capsys.readouterr()
+    main(["unused", str(tmp_path / "out")])
+    assert str(first_run) in capsys.readouterr().out
+
+
+def test_one_file_gives_one_report_and_a_rerun_replaces_it(spark, tmp_path):
     source, output = tmp_path / "envío 100%.json", tmp_path / "salida nueva" / "año"
     source.write_text(document(producto="first version"))
     assert main(["report", str(source), "--output", str(output)]) == 0
     source.write_text(document())
     assert main(["report", str(source), "--output", str(output)]) == 0
 
-    (written,) = (output / "reports").iterdir()
+    (written,) = published(spark, output).iterdir()
     assert written.name == source.name and "añeja" in written.read_text()
     (lot,) = json.loads(written.read_text())["lotes"]
     assert (lot["lote_id"], lot["estado"]) == ("CAB-0412", "OBSERVADO")
