@@ -10,7 +10,7 @@ from heatledger.operators import integrity
 from heatledger.operators.closing import CLOSED, apply_closings, judge_close_requests
 from heatledger.schemas import StoreTables
 from heatledger.session import stash
-from heatledger.sources.store import Store
+from heatledger.sources.store import SPANS, Store
 from heatledger.sources.table_set import Notes
 
 
@@ -39,17 +39,13 @@ def close_cycles(
 def purge_lots(store: Store, requests: DataFrame) -> DataFrame:
     """Remove the lots that are to be deleted, and return what went with each.
 
-    Readings, cycles and lots leave in that order within one commit, so no reader meets an orphan.
+    Readings, cycles and lots leave together, in one commit, so no reader meets an orphan.
     Only the partitions that hold such rows are rewritten.
     """
     purged = stash(integrity.lots_to_purge(requests, store.tables))
-    store.commit(
-        delete={
-            "lectura": purged.select("ciclo_id"),
-            "ciclo_esterilizacion": purged.select("ciclo_id"),
-            "lote": purged.select("lote_id"),
-        }
-    )
+    by_cycle = ["lectura", "ciclo_esterilizacion", *filter(store.has, [SPANS])]
+    cycles = dict.fromkeys(by_cycle, purged.select("ciclo_id"))
+    store.commit(delete=cycles | {"lote": purged.select("lote_id")})
     return purged
 
 
@@ -63,9 +59,8 @@ def archive_months(live: Store, archive: Store, cutoff_month: str) -> list[str]:
     live.create("lectura")
     months = [month for month in live.partitions("lectura") if month < cutoff]
     if months:
-        live.last_ids()
         archive.commit(upsert={"lectura": live.read("lectura", months)})
-        live.commit(detach={"lectura": months})
+        live.detach_months(months)
     return sorted(months)
 
 

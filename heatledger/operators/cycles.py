@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.limits import is_alert, midpoint, temperature_deviation, verdict
 from heatledger.functions.numbers import stored_sum
+from heatledger.operators.skew import join_totals
 from heatledger.schemas import MEASURES, StoreTables
 
 
@@ -57,21 +58,25 @@ def total_offset() -> Column:
     return F.col("temperatura_sum") - F.col("readings") * midpoint("temperatura")
 
 
-def reading_spans(readings: DataFrame) -> DataFrame:
-    """Per ``ciclo_id``, how many readings it holds and their earliest and latest instant."""
-    return readings.groupBy("ciclo_id").agg(
+def reading_spans(readings: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
+    """Per ``ciclo_id``, or for some ``cycles`` only: its readings' count, first and last instant."""
+    own = readings if cycles is None else readings.join(cycles, "ciclo_id", "left_semi")
+    return own.groupBy("ciclo_id").agg(
         F.count("*").alias("held_readings"),
         F.min("fecha_hora").alias("held_first"),
         F.max("fecha_hora").alias("held_last"),
     )
 
 
-def lot_holdings(store: StoreTables) -> DataFrame:
-    """Per stored lot code (``lote``): its ids and the span of its readings, where it has them."""
-    cycles = store.cycles.select("lote_id", "ciclo_id")
-    held = cycles.join(reading_spans(store.readings), "ciclo_id", "left")
-    lots = store.named_lots.select("lote_id", "lote").join(held, "lote_id", "left")
-    return lots.withColumnRenamed("lote_id", "stored_id")
+def lot_holdings(store: StoreTables, lots: DataFrame, spans: DataFrame | None = None) -> DataFrame:
+    """Per code (``lote``) of ``lots`` that is stored: its ids and the span of its readings.
+
+    With the ``spans`` that a store keeps, no reading is touched.
+    """
+    known = join_totals(store.named_lots, lots.select("lote").distinct(), "lote", "left_semi")
+    cycles = known.join(store.cycles, "lote_id", "left").select("lote_id", "lote", "ciclo_id")
+    spans = reading_spans(store.readings, cycles) if spans is None else spans
+    return cycles.join(spans, "ciclo_id", "left").withColumnRenamed("lote_id", "stored_id")
 
 
 def coded_cycles(store: StoreTables) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatledger.functions.limits import inside_cycle, lot_rules, reading_rules
+from heatledger.functions.nested import named
 from heatledger.functions.rules import Rules, all_broken, first_broken
 from heatledger.operators.cycles import reading_spans
 from heatledger.schemas import (
@@ -24,7 +25,6 @@ UNIQUE_KEYS = {
     "ciclo_esterilizacion": ("lote_id",),
     "lectura": STORED_READING_KEY,
 }
-KEY_FORMAT = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 OPERATIONS = ("delete", "rekey")
 
 
@@ -37,24 +37,29 @@ class Restoration:
 
 
 def check_unique_keys(store: StoreTables) -> DataFrame:
-    """Per table: its rows, how many values of its unique key repeat, and one of them as JSON."""
-
-    def check(name: str, rows: DataFrame) -> DataFrame:
-        key, repeated = UNIQUE_KEYS[name], F.col("count") > 1
-        value = F.to_json(F.struct(*key), KEY_FORMAT)
-        return (
-            rows.groupBy(*key)
-            .count()
-            .agg(
-                F.lit(name).alias("table_name"),
-                F.lit(", ".join(key)).alias("unique_key"),
-                F.zeroifnull(F.sum("count")).alias("total_rows"),
-                F.count_if(repeated).alias("repeated_keys"),
-                F.min(F.when(repeated, value)).alias("example"),
-            )
-        )
-
-    return reduce(DataFrame.union, (check(*table) for table in store.by_name().items()))
+    """One row per primary or unique key value that several rows hold, with their extreme ids.
+
+    A value with a null part never repeats. Its parts are joined by a slash, and an instant is
+    given in Unix microseconds.
+    """
+
+    def repeated(name: str, rows: DataFrame, kind: str, key: tuple[str, ...]) -> DataFrame:
+        parts = (F.unix_micros(part) if part == "fecha_hora" else part for part in key)
+        totals = {
+            "occurrences": F.count("*"),
+            "lowest_id": F.min(rows.columns[0]),
+            "highest_id": F.max(rows.columns[0]),
+        }
+        labels = {"table_name": F.lit(name), "key_kind": F.lit(kind)}
+        counted = rows.dropna(subset=key).groupBy(*key).agg(*named(totals)).filter("occurrences > 1")
+        return counted.select(*named(labels), F.concat_ws("/", *parts).alias("key_value"), *totals)
+
+    checks = (
+        repeated(name, rows, kind, key)
+        for name, rows in store.by_name().items()
+        for kind, key in (("primary", (rows.columns[0],)), ("unique", UNIQUE_KEYS[name]))
+    )
+    return reduce(DataFrame.union, checks)
 
 
 def broken_links(store: StoreTables) -> DataFrame:
@@ -144,10 +149,9 @@ def lots_to_purge(requests: DataFrame, store: StoreTables) -> DataFrame:
         .groupBy(F.col("codigo").alias("lote"))
         .agg(F.min("request_id").alias("request_id"))
     )
-    sizes = store.cycles.join(reading_spans(store.readings), "ciclo_id", "left")
+    doomed = asked.join(store.named_lots, "lote").join(store.cycles, "lote_id", "left")
     return (
-        asked.join(store.named_lots, "lote")
-        .join(sizes, "lote_id", "left")
+        doomed.join(reading_spans(store.readings, doomed), "ciclo_id", "left")
         .withColumn("readings_removed", F.zeroifnull("held_readings"))
         .select("lote", "request_id", "lote_id", "ciclo_id", "readings_removed")
     )

@@ -67,11 +67,9 @@ def interval_conflicts(lots: DataFrame, store: StoreTables) -> DataFrame:
     A much resent lot may meet a very long cycle, so lots are not paired with readings. Both are
     sorted onto one timeline per cycle, where each bound reads off a running count.
     """
-    conflicts = stash(
-        lots.select(*LOT_KEY, strip_text("lote_id").alias("lote"), *INTERVAL)
-        .join(lot_holdings(store), "lote")
-        .filter(excludes(F.col("held_first"), F.col("held_last")))
-    )
+    coded = lots.select(*LOT_KEY, strip_text("lote_id").alias("lote"), *INTERVAL)
+    held = coded.join(lot_holdings(store, coded), "lote")
+    conflicts = stash(held.filter(excludes(F.col("held_first"), F.col("held_last"))))
     # At equal instants a start sorts before the reading, and an end after it.
     bounds = conflicts.selectExpr("*", "stack(2, inicio, -1, fin, 1) AS (fecha_hora, side)")
     cycles = conflicts.select("ciclo_id").distinct()
@@ -136,11 +134,11 @@ def rejudge(lots: DataFrame, store: StoreTables) -> DataFrame:
     )
     counts = per_cycle(
         store.readings.select(*STORED_READING_KEY, *MEASURES),
-        cycles,
+        cycles.drop("lote", "producto"),
         F.count_if("tiene_alerta").alias("alerts_before"),
         F.count_if(is_alert(lot=F.col("proposed"))).alias("alerts_after"),
     )
-    return counts.select(
+    return counts.join(store.named_lots, "lote_id").select(
         "lote",
         "batch_id",
         "alerts_before",

@@ -50,6 +50,15 @@ def fresh_id(last_id: int, *key: str) -> Column:
     return turn * ID_LANES + lane + (last_id + 1)
 
 
+def with_ids(
+    rows: DataFrame, stored: DataFrame, key: list[str], name: str, last_id: int
+) -> DataFrame:
+    """Give each row the id ``name`` of its stored row. Only rows without one are numbered."""
+    matched = rows.join(stored.select(*key, name), key, "left")
+    new = matched.filter(F.isnull(name)).withColumn(name, fresh_id(last_id, *key))
+    return matched.filter(F.isnotnull(name)).union(new)
+
+
 def fixed_layout(rows: DataFrame, *key: str) -> DataFrame:
     """Arrange materialized rows by their unique key alone, so that seeded sampling repeats."""
     partitions = max(8, rows.count() // ROWS_PER_PARTITION)

@@ -2,9 +2,11 @@
 
 Unlike a load, these merges judge every row alone: an unusable row is set aside and the rest of
 its batch goes on. They suit senders who want whatever can be saved. Each takes its table in the
-shape of ``by_code`` and returns it in that shape, ready for the next merge.
+shape of ``by_code`` and returns it in that shape, ready for the next merge. To merge into the
+store itself, with ids, see ``jobs/upserting.py``.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +14,8 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.limits import excludes
 from heatledger.functions.rules import first_broken
-from heatledger.operators.cycles import coded_cycles
-from heatledger.operators.skew import latest
+from heatledger.operators.cycles import coded_cycles, lot_holdings
+from heatledger.operators.skew import join_totals, latest
 from heatledger.operators.staging import as_stored, store_fault
 from heatledger.schemas import (
     INTERVAL,
@@ -27,6 +29,7 @@ from heatledger.schemas import (
 )
 
 CYCLE_VALUES = ["autoclave", *INTERVAL, *LIMITS]
+HELD_SPAN = ("held_first", "held_last")
 
 
 @dataclass(frozen=True)
@@ -65,17 +68,20 @@ def upsert_lots(staged: Batches, stored: DataFrame) -> Upsert:
     return Upsert(_merge(stored, sent, ["codigo"]), set_aside)
 
 
-def upsert_cycles(staged: Batches, stored: DataFrame, holdings: DataFrame) -> Upsert:
-    """Give each lot the latest machine, interval and limits that cover its ``lot_holdings``."""
-    lots = as_stored(staged).lots.withColumn("lote", F.col("lote_id"))
+def header_fault(fields: Sequence[str]) -> Column:
+    """Why a staged lot, next to its ``HELD_SPAN``, cannot become the header of its cycle."""
     interval_rules = {
         "required (fin)": F.isnull("fin"),
-        "interval_conflict": excludes(F.col("held_first"), F.col("held_last")),
+        "interval_conflict": excludes(*map(F.col, HELD_SPAN)),
     }
-    usable, set_aside = _split(
-        lots.join(holdings.select("lote", "held_first", "held_last"), "lote", "left"),
-        F.coalesce(store_fault(["lote_id", *CYCLE_VALUES]), first_broken(interval_rules)),
-    )
+    return F.coalesce(store_fault(fields), first_broken(interval_rules))
+
+
+def upsert_cycles(staged: Batches, stored: DataFrame, store: StoreTables) -> Upsert:
+    """Give each lot the latest machine, interval and limits that cover its readings in ``store``."""
+    lots = as_stored(staged).lots.withColumn("lote", F.col("lote_id"))
+    held = lots.join(lot_holdings(store, lots).select("lote", *HELD_SPAN), "lote", "left")
+    usable, set_aside = _split(held, header_fault(["lote_id", *CYCLE_VALUES]))
     sent = latest(usable, ["lote"], LOT_KEY, CYCLE_VALUES)
     return Upsert(_merge(stored, sent, ["lote"], compare=False), set_aside)
 
@@ -92,7 +98,10 @@ def upsert_readings(staged: Batches, stored: DataFrame) -> Upsert:
         F.coalesce(store_fault(["lote_id", *READING_FIELDS]), F.when(outside, "outside_cycle")),
     )
     sent = latest(usable.withColumnRenamed("lote_id", "lote"), key, READING_KEY, MEASURES)
-    return Upsert(_merge(stored, sent, key), set_aside)
+    codes = incoming.lots.selectExpr("lote_id AS lote").distinct()
+    touched, others = (join_totals(stored, codes, "lote", how) for how in ("left_semi", "left_anti"))
+    merged = _merge(touched, sent, key).unionByName(others.withColumn("action", F.lit("kept")))
+    return Upsert(merged, set_aside)
 
 
 def _split(rows: DataFrame, fault: Column) -> tuple[DataFrame, DataFrame]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.operators import fleet
 from heatledger.operators.skew import number_rows
+from heatledger.session import frees_scratch
 from heatledger.sources.dataset import Dataset
 
 
@@ -33,6 +34,7 @@ def monthly_autoclave_metrics(spark: SparkSession, data_dir: str, zone: str = "U
     return number_rows(months, "row_pos", "codigo", "mes")
 
 
+@frees_scratch
 def autoclave_readings_in_range(
     spark: SparkSession,
     data_dir: str,
@@ -42,7 +44,8 @@ def autoclave_readings_in_range(
 ) -> DataFrame:
     """One machine's readings from the start up to, not including, the end, ranked by time."""
     bounds = datetime.fromisoformat(start), datetime.fromisoformat(end)
-    return fleet.readings_in_range(Dataset(spark, data_dir).store, autoclave, *bounds)
+    store = Dataset(spark, data_dir).store_between(*bounds)
+    return fleet.readings_in_range(store, autoclave, *bounds)
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:

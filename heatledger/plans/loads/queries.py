@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from heatledger.functions.instants import month_label, month_start
 from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
+from heatledger.jobs.upserting import upsert_all
 from heatledger.operators import feed, fleet, upserts
-from heatledger.operators.cycles import lot_holdings
-from heatledger.schemas import MEASURES
+from heatledger.operators.cycles import coded_cycles
+from heatledger.schemas import INTERVAL, MEASURES, READING_FIELDS
+from heatledger.session import frees_scratch
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.deliveries import cut_points, deliveries
-from heatledger.sources.store import PLANT_ZONE, Store
+from heatledger.sources.store import ID_COLUMNS, PLANT_ZONE, Store
 from heatledger.sources.table_set import publish
 
 FEED_DELIVERIES = 3
@@ -58,8 +60,8 @@ def upsert_lots(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 def upsert_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each lot the latest staged machine, interval and limits that cover its readings."""
     data = Dataset(spark, data_dir)
-    stored, holdings = upserts.by_code(data.store).cycles, lot_holdings(data.store)
-    return _written(upserts.upsert_cycles(data.staged, stored, holdings), output_dir)
+    stored = upserts.by_code(data.store).cycles
+    return _written(upserts.upsert_cycles(data.staged, stored, data.store), output_dir)
 
 
 def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,6 +71,18 @@ def upsert_readings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _written(upserts.upsert_readings(data.staged, stored), output_dir)
 
 
+def upsert_into_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge all usable staged rows into the store's tables; return its readings with their ids."""
+    data = Dataset(spark, data_dir)
+    store = Store(spark, output_dir, data.store)
+    upsert_all(store, data.staged)
+    return store.tables.readings.join(coded_cycles(store.tables), "ciclo_id").select(
+        "lote", *READING_FIELDS, "producto", "autoclave", *INTERVAL, *reversed(ID_COLUMNS)
+    )
+
+
 def refused_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed messages that the store must refuse, above all those outside their cycle."""
     data = Dataset(spark, data_dir)
@@ -103,6 +117,7 @@ def merge_late_readings_by_month(
     )
 
 
+@frees_scratch
 def refresh_monthly_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, parts: int = FEED_DELIVERIES
 ) -> DataFrame:

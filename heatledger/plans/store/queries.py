@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from heatledger.functions.instants import month_label, month_start
 from heatledger.jobs import maintenance
 from heatledger.operators import fleet, integrity
+from heatledger.session import frees_scratch
 from heatledger.sources.database import Database
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.store import PLANT_ZONE, Store
@@ -17,7 +18,7 @@ def audit_store_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each table's business key is unique; files can't enforce that as a database does."""
+    """Every primary or business key that repeats; files can't prevent that as a database does."""
     return integrity.check_unique_keys(Dataset(spark, data_dir).store)
 
 
@@ -27,6 +28,7 @@ def restricted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.judge_changes(data.table("change_requests"), data.store)
 
 
+@frees_scratch
 def close_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Close open cycles on request, once each and never so that a reading falls outside."""
     data = Dataset(spark, data_dir)
@@ -35,6 +37,7 @@ def close_cycles(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return judged.select("request_id", "ciclo_id", "outcome", "inicio", "final_fin")
 
 
+@frees_scratch
 def purge_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the requested lots with their cycle and readings, leaving no orphan behind."""
     data = Dataset(spark, data_dir)
@@ -42,6 +45,7 @@ def purge_lots(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return maintenance.purge_lots(store, data.table("change_requests")).drop("lote_id")
 
 
+@frees_scratch
 def restore_store(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild a store that keeps every constraint; count the rows kept and quarantined."""
     return maintenance.restore_store(Dataset(spark, data_dir).store, Store(spark, output_dir))

@@ -1,12 +1,15 @@
 """Input tables: a store, or a folder with a Parquet file or folder ``<table>.parquet`` for each."""
 
+from dataclasses import replace
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from heatledger.schemas import SCHEMAS, STORE_TABLES, Batches, StoreTables
 from heatledger.session import configure
-from heatledger.sources.table_set import TableSet
+from heatledger.sources.store import Store
 
 
 class Dataset:
@@ -15,7 +18,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
-        self._published = TableSet(spark, folder)
+        self._published = Store(spark, folder)
 
     def table(self, name: str) -> DataFrame:
         """One table by name. An absent table is an error only for queries that use its rows."""
@@ -41,6 +44,12 @@ class Dataset:
         """The four exported store tables."""
         return StoreTables(*(self.table(name) for name in STORE_TABLES))
 
+    def store_between(self, start: datetime, end: datetime) -> StoreTables:
+        """The store tables for a question about a time range; a store's other months are pruned."""
+        if not self._published.has("lectura"):
+            return self.store
+        return replace(self.store, readings=self._published.readings_between(start, end))
+
     @property
     def cycles(self) -> DataFrame:
         """The stored cycles."""

@@ -1,16 +1,20 @@
 """The writable store: machines, lots, cycles and readings, with the records of what came in."""
 
-from datetime import datetime
-from functools import reduce
+from datetime import datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.functions.instants import month_start
+from heatledger.operators.cycles import reading_spans
 from heatledger.schemas import SCHEMAS, STORE_TABLES, STORED_READING_KEY, StoreTables
+from heatledger.session import concurrently, stash
 from heatledger.sources.table_set import Frames, Notes, Table, TableSet, by_id_range, by_month
 
 # Readings are filed under the calendar month of the plant's clock.
 PLANT_ZONE = "-05:00"
+SPANS = "reading_spans"
 
 LAYOUTS = {
     "autoclave": Table(SCHEMAS["autoclave"], ("autoclave_id",)),
@@ -24,10 +28,17 @@ LAYOUTS = {
         STORED_READING_KEY,
         by_month("fecha_hora", PLANT_ZONE),
     ),
+    # Each cycle's first and last reading, archived ones included.
+    SPANS: Table(
+        "ciclo_id bigint, held_first timestamp, held_last timestamp",
+        ("ciclo_id",),
+        by_id_range("ciclo_id"),
+    ),
     "load_log": Table(
         "source string, batch_id bigint, outcome string, reason string, "
         "new_lots bigint, new_readings bigint"
     ),
+    "upserted_lots": Table("batch_id bigint, lot_pos bigint"),
     "refused_messages": Table(
         f"{SCHEMAS['reading_feed']}, reason string", ("message_id",), by_month("sent_at")
     ),
@@ -46,6 +57,11 @@ class Store(TableSet):
         """The four tables as they stand; later commits don't affect these frames."""
         return StoreTables(*(self.read(name) for name in STORE_TABLES))
 
+    @property
+    def spans(self) -> DataFrame | None:
+        """The spans of the cycles' readings, which are kept from the first change of readings on."""
+        return self.read(SPANS) if self.has(SPANS) else None
+
     def create(self, *names: str) -> None:
         """Write the named tables, by default all four, unless they are written already."""
         absent = {name: self.read(name) for name in names or STORE_TABLES if not self.has(name)}
@@ -54,14 +70,19 @@ class Store(TableSet):
 
     def fill(self, tables: Frames) -> None:
         """Replace whole tables by rows that bring their own ids."""
-        self.commit(replace=tables, notes={"last_ids": None})
+        spans = {SPANS: reading_spans(tables["lectura"])} if "lectura" in tables else {}
+        self.commit(replace={**tables, **spans}, notes={"last_ids": None})
+
+    def detach_months(self, months: list[str]) -> None:
+        """Take months of readings out. Their ids stay taken, and intervals must still cover them."""
+        self.last_ids()
+        spans = {} if self.has(SPANS) else {SPANS: reading_spans(self.read("lectura"))}
+        self.commit(detach={"lectura": months}, replace=spans)
 
     def readings_between(self, start: datetime, end: datetime) -> DataFrame:
         """Readings from ``start`` up to, not including, ``end``, read from those months only."""
-        bounds = self.spark.range(1).select(F.explode(F.lit([start, end])).alias("fecha_hora"))
-        edges = self.partitions_of("lectura", bounds)
-        months = [m for m in self.partitions("lectura") if min(edges) <= m <= max(edges)]
-        readings = self.read("lectura", months if self.has("lectura") else None)
+        edges = (month_start(F.lit(edge), PLANT_ZONE) for edge in (start, end - timedelta.resolution))
+        readings = self.scan("lectura").filter(F.col("month").between(*edges)).drop("month")
         return readings.filter((F.col("fecha_hora") >= start) & (F.col("fecha_hora") < end))
 
     def last_ids(self) -> dict[str, int]:
@@ -74,12 +95,44 @@ class Store(TableSet):
         return self.notes["last_ids"]
 
     def merge(
-        self, upsert: Frames, append: Frames | None = None, notes: Notes | None = None
+        self,
+        upsert: Frames,
+        append: Frames | None = None,
+        replace: Frames | None = None,
+        notes: Notes | None = None,
     ) -> None:
-        """Commit materialized rows that may carry new ids, and record that those are taken."""
-        used = _highest_ids({name: upsert[name] for name in STORE_TABLES if name in upsert})
-        last_ids = {column: max(last, used[column]) for column, last in self.last_ids().items()}
-        self.commit(upsert=upsert, append=append, notes={**(notes or {}), "last_ids": last_ids})
+        """Commit materialized rows that may carry new ids, with the spans that they widen.
+
+        Only partitions in which a stored row changes are rewritten; the others are appended to.
+        """
+        upsert, append, last_ids = dict(upsert), dict(append or {}), self.last_ids()
+        growing = [name for name in STORE_TABLES if name in upsert and self.has(name)]
+        used, spans, *changed = concurrently(
+            self.spark,
+            lambda: _highest_ids({name: upsert[name] for name in STORE_TABLES if name in upsert}),
+            lambda: {SPANS: self._widened_spans(upsert["lectura"])} if "lectura" in upsert else {},
+            *(partial(self._changed_partitions, name, upsert[name]) for name in growing),
+        )
+        detach = dict(zip(growing, changed))
+        for name, partitions in detach.items():
+            stored, rows = self.read(name, partitions), upsert.pop(name)
+            kept = stored.join(rows, list(LAYOUTS[name].key), "left_anti")
+            append[name] = kept.unionByName(rows, allowMissingColumns=True)
+        notes = {**(notes or {}), "last_ids": {c: max(last, used[c]) for c, last in last_ids.items()}}
+        self.commit(upsert=upsert | spans, append=append, detach=detach, replace=replace, notes=notes)
+
+    def _changed_partitions(self, name: str, rows: DataFrame) -> list[str]:
+        id_column = ID_COLUMNS[STORE_TABLES.index(name)]
+        return self.partitions_of(name, rows.filter(F.col(id_column) <= self.last_ids()[id_column]))
+
+    def _widened_spans(self, readings: DataFrame) -> DataFrame:
+        """The spans of the readings' cycles or, if none are kept yet, of all cycles."""
+        keys = readings.select(*STORED_READING_KEY)
+        if not self.has(SPANS):
+            return reading_spans(keys.union(self.read("lectura").select(*STORED_READING_KEY)))
+        held = self.matching(SPANS, keys, ["ciclo_id"])
+        ends = held.select("ciclo_id", F.explode(F.array("held_first", "held_last")))
+        return stash(reading_spans(keys.union(ends)))
 
 
 def _highest_ids(tables: Frames) -> dict[str, int]:

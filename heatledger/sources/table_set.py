@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from heatledger.functions.instants import month_start
+from heatledger.functions.instants import month_start, utc_day
 from heatledger.operators.skew import join_totals
 from heatledger.session import concurrently, configure, scratch_folder
 from heatledger.sources.folders import Folder
@@ -55,6 +55,11 @@ def by_month(instant: str, zone: str = "UTC") -> Partitioning:
     return Partitioning("month", lambda: month_start(instant, zone))
 
 
+def by_day(instant: str) -> Partitioning:
+    """One folder per UTC day of a timestamp column."""
+    return Partitioning("day", lambda: utc_day(instant))
+
+
 def by_id_range(id_column: str) -> Partitioning:
     """Ranges of 2^28 ids, dealt in turn into at most 256 folders; new rows touch few of them."""
     return Partitioning("id_range", lambda: F.shiftright(id_column, 28).bitwiseAND(255))
@@ -123,6 +128,17 @@ class TableSet:
             return self.spark.range(1).select(nulls).limit(0)
         return self.spark.read.schema(schema).format(layout.format).load(paths)
 
+    def scan(self, name: str) -> DataFrame:
+        """A table with its partition column, by which Spark prunes a filtered scan."""
+        folders = [folder for own in self.partitions(name).values() for folder in own]
+        if not folders:
+            partitioning = self._layout(name).partitioning
+            return self.read(name).withColumn(partitioning.name, partitioning.value())
+        # Between a table and its partitions lies a folder for each write.
+        options = {"basePath": f"{self.folder.path}/{name}", "ignoreInvalidPartitionPaths": True}
+        reader = self.spark.read.schema(self._schema(name)).options(**options)
+        return reader.parquet(*(f"{self.folder.path}/{folder}" for folder in folders))
+
     def partitions_of(self, name: str, rows: DataFrame) -> list[str]:
         """The partitions of a table in which ``rows`` belong."""
         partitioning = self._layout(name).partitioning

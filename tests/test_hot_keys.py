@@ -116,23 +116,23 @@ def test_components_of_a_long_chain_and_a_hub(spark, many_partitions):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-def refused_batches(spark, data_dir, replay_limit):
+def refused_batches(spark, data_dir, turns):
     data = Dataset(spark, data_dir)
     located = admission.locate(check_batches(data.staged).valid.lots, data.store).checkpoint()
-    refused = rows_of(admission.refusals(located, replay_limit))
+    refused = rows_of(admission.refusals(located, turns))
     return {row["batch_id"]: row["outcome"] for row in refused}
 
 
-@pytest.mark.parametrize("replay_limit", [0, 60])
-def test_parallel_passes_agree_with_a_replay(spark, awkward_dir, many_partitions, replay_limit):
+@pytest.mark.parametrize("turns", [0, 60])
+def test_parallel_passes_agree_with_a_replay(spark, awkward_dir, many_partitions, turns):
     store = plain.PlainStore(awkward_dir)
     outcomes = [store.load(batch) for batch in plain.judged_staged(awkward_dir)]
     expected = {o["batch_id"]: o["outcome"] for o in outcomes if o["outcome"] in admission.REASONS}
-    assert refused_batches(spark, awkward_dir, replay_limit) == expected
+    assert refused_batches(spark, awkward_dir, turns) == expected
 
 
-@pytest.mark.parametrize("replay_limit", [300, admission.REPLAY_LIMIT])
-def test_a_long_chain_of_verdicts(spark, tmp_path, replay_limit):
+@pytest.mark.parametrize("turns", [300, admission.TURNS_PER_PASS])
+def test_a_long_chain_of_verdicts(spark, tmp_path, turns):
     """Every batch excludes a reading of the one before, so they fail and load in turn."""
     lots, readings = [], []
     for batch, start in enumerate(accumulate([100] * 400)):
@@ -141,4 +141,4 @@ def test_a_long_chain_of_verdicts(spark, tmp_path, replay_limit):
             lots.append((batch, position, *header, 118, 122, 1, 2))
             readings.append((batch, position, 0, minute(start), 120, 1.5))
     folder = write_tables(tmp_path, batch_lots=lots, batch_readings=readings)
-    assert sorted(refused_batches(spark, folder, replay_limit)) == list(range(1, 400, 2))
+    assert sorted(refused_batches(spark, folder, turns)) == list(range(1, 400, 2))

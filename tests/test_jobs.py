@@ -1,6 +1,7 @@
 """What the jobs leave behind, and what happens when they stop or run again."""
 
 import json
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,8 +10,10 @@ from pyspark.sql import functions as F
 from heatledger.jobs import maintenance
 from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
-from heatledger.operators import integrity, lot_reports, upserts
-from heatledger.operators.cycles import lot_holdings
+from heatledger.jobs.upserting import TableUpserts
+from heatledger.operators import fleet, integrity, lot_reports, upserts
+from heatledger.plans.fleet.queries import autoclave_readings_in_range
+from heatledger.plans.loads.queries import upsert_into_store
 from heatledger.plans.staged.queries import quarantine_staged_batches, report_staged_batches
 from heatledger.plans.statements import statement
 from heatledger.plans.store.queries import check_unique_keys
@@ -25,6 +28,7 @@ from heatledger.sources.table_set import TableSet
 from tests.support.tables import assert_same_rows, minute, read_rows, rows_of, run_sql, write_tables
 
 HEADER = ("L1", "Atún", "RT-1", minute(0), minute(60), 118, 122, 1, 2)
+ORPHANS = "rule IN ('cycle_without_lot', 'reading_without_cycle')"
 
 
 @pytest.fixture
@@ -53,10 +57,9 @@ def test_a_load_keeps_ids_unique_and_adopts_no_orphan(spark, data, store):
     tables = Store(spark, store.folder.path).tables
     for rows, id_column in zip(tables.by_name().values(), ID_COLUMNS):
         assert rows.count() == rows.select(id_column).dropna().distinct().count()
-    assert integrity.check_unique_keys(tables).filter("repeated_keys > 0").isEmpty()
-    orphans = "rule IN ('cycle_without_lot', 'reading_without_cycle')"
-    before = rows_of(integrity.broken_links(data.store).filter(orphans))
-    assert_same_rows(integrity.broken_links(tables).filter(orphans), before)
+    assert integrity.check_unique_keys(tables).isEmpty()
+    before = rows_of(integrity.broken_links(data.store).filter(ORPHANS))
+    assert_same_rows(integrity.broken_links(tables).filter(ORPHANS), before)
     identity = ["lectura_id", "ciclo_id", "fecha_hora"]
     assert data.readings.join(tables.readings, identity, "left_anti").isEmpty()
 
@@ -93,7 +96,7 @@ def test_a_stopped_load_and_a_resent_batch_change_nothing(spark, tmp_path, monke
 @pytest.mark.parametrize("table", ["autoclaves", "lots", "cycles", "readings"])
 def test_merging_the_same_rows_again_changes_nothing(data, table):
     merge = getattr(upserts, f"upsert_{table}")
-    holdings = [lot_holdings(data.store)] if table == "cycles" else []
+    holdings = [data.store] if table == "cycles" else []
     first = merge(data.staged, getattr(upserts.by_code(data.store), table), *holdings)
     once = first.merged.drop("action").checkpoint()
     twice = merge(data.staged, once, *holdings).merged.checkpoint()
@@ -109,23 +112,81 @@ def test_no_file_is_written_outside_its_folder(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_the_alerts_of_a_very_long_lot_are_written_in_pages(spark, tmp_path):
-    size = 2 * lot_reports.READINGS_PER_ALERT_PAGE + 5
-    temperatures = [120 if n < size / 2 else 200 + n for n in range(size)]
-    readings = [(1, 0, n, minute(60 - n / 1000), t, 1.5) for n, t in enumerate(temperatures)]
-    folder = write_tables(tmp_path, batch_lots=[(1, 0, *HEADER)], batch_readings=readings[::-1])
-    (report,) = rows_of(report_staged_batches(spark, folder, str(tmp_path / "out")))
+def test_a_lot_of_any_length_has_one_report_with_all_its_alerts(spark, tmp_path):
+    positions = [*range(lot_reports.READINGS_PER_RUN + 5), 10**12]
+    temperatures = {0: {n: 200 + n % 7 if n % 5 == 0 else 120 for n in positions}, 1: {0: 120}}
+    readings = [(1, lot, n, minute(9), t, 1.5) for lot in (0, 1) for n, t in temperatures[lot].items()]
+    lots = [(1, lot, *HEADER) for lot in temperatures]
+    folder = write_tables(tmp_path, batch_lots=lots, batch_readings=readings[::-1])
+    assert len(rows_of(report_staged_batches(spark, folder, str(tmp_path / "out")))) == 2
 
-    def lines(table):
-        files = tmp_path.glob(f"out/{table}/*/*.json")
-        return [json.loads(line) for file in files for line in file.read_text().splitlines()]
+    def documents(table):
+        for file in tmp_path.glob(f"out/{table}/*/part-*"):
+            text = file.read_text()
+            while text := text.lstrip():
+                document, end = json.JSONDecoder().raw_decode(text)
+                text = text[end:]
+                yield document
 
-    pages = sorted(lines("lot_reports"), key=lambda line: line["page"])
-    assert [(page["page"], page["continued"]) for page in pages] == [(1, False), (2, True)]
-    shown = [alert["temperatura"] for page in pages for alert in page["alertas"]]
-    assert shown == [t for t in temperatures if t > 122]
-    assert len(shown) == report["lecturas_con_alerta"]
-    assert [line["lotes_rechazados"] for line in lines("batch_summaries")] == [1]
+    reports = sorted(documents("lot_reports"), key=lambda report: report["lot_pos"])
+    for report, sent in zip(reports, temperatures.values(), strict=True):
+        shown = [alert["temperatura"] for alert in report["alertas"]]
+        assert shown == [t for t in sent.values() if t > 122]
+        assert len(shown) == report["resumen"]["lecturas_con_alerta"]
+    assert [line["lotes_rechazados"] for line in documents("batch_summaries")] == [1]
+
+
+@pytest.fixture
+def load_lot(spark, tmp_path):
+    """Load one lot with readings on the given days, into a store that starts empty."""
+    store, day = Store(spark, str(tmp_path / "store")), 24 * 60
+
+    def load(code, first_day, days):
+        batch = store.version
+        lot = (batch, 0, code, "Atún", "RT-1", minute(first_day * day), minute(99 * day), *HEADER[5:])
+        readings = [(batch, 0, n, minute(at * day), 120 + batch, 1.5) for n, at in enumerate(days)]
+        folder = write_tables(tmp_path / str(batch), batch_lots=[lot], batch_readings=readings)
+        return max(load_staged(store, Dataset(spark, folder).staged).collect()).outcome
+
+    load.store = store
+    return load
+
+
+def test_a_load_touches_only_the_months_it_must(load_lot, tmp_path):
+    load_lot("L1", 0, [5, 40, 70])
+    before = load_lot.store.partitions("lectura")
+    # Made-up damage, on which any read of these two months would fail.
+    for file in tmp_path.glob("store/lectura/*/month=2026-0[79]-01/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert load_lot("L2", 0, [5]) == load_lot("L1", 0, [40]) == "loaded"
+    after = load_lot.store.partitions("lectura")
+    assert after["2026-07-01"][:-1] == before["2026-07-01"]
+    assert after["2026-09-01"] == before["2026-09-01"]
+    assert [row.temperatura for row in load_lot.store.read("lectura", ["2026-08-01"]).collect()] == [122]
+
+
+def test_an_interval_must_cover_archived_readings(spark, load_lot):
+    load_lot("L1", 0, [5, 40])
+    assert maintenance.archive_months(load_lot.store, Store(spark, None), "2026-08")
+    assert load_lot("L1", 30, [40]) == "interval_conflict"
+
+
+def test_upserts_land_in_the_store_and_keep_its_ids(spark, data, tmp_path):
+    merged = upsert_into_store(spark, data.folder, str(tmp_path))
+    assert_same_rows(merged.drop(*ID_COLUMNS), run_sql(data.folder, statement("upserted_store")))
+    assert check_unique_keys(spark, str(tmp_path)).isEmpty()
+    tables = Dataset(spark, str(tmp_path)).store
+    before = rows_of(integrity.broken_links(data.store).filter(ORPHANS))
+    assert_same_rows(integrity.broken_links(tables).filter(ORPHANS), before)
+    assert data.readings.join(tables.readings, data.readings.columns[:3], "left_anti").isEmpty()
+    assert_same_rows(upsert_into_store(spark, data.folder, str(tmp_path)), rows_of(merged))
+
+
+def test_an_upsert_without_its_parents_sets_its_rows_aside(spark, data):
+    empty = Store(spark, None)
+    TableUpserts(empty, data.staged).cycles()
+    assert empty.tables.cycles.isEmpty()
+    assert empty.read("set_aside_ciclo_esterilizacion").count() == data.staged.lots.count()
 
 
 def test_every_staged_row_is_quarantined_or_clean(spark, awkward_dir, tmp_path):
@@ -169,17 +230,19 @@ def test_a_restored_store_keeps_every_constraint(spark, data):
     assert [row["rows_quarantined"] for row in again] == [0] * 4
 
 
-def test_duplicate_keys_are_found(data):
-    doubled = replace(data.store, lots=data.store.lots.union(data.store.lots.filter("lote_id = 5")))
-    repeated = integrity.check_unique_keys(doubled).filter("repeated_keys > 0")
-    expected = ("lote", "codigo", doubled.lots.count(), 1, '{"codigo":"L5"}')
-    assert list(map(tuple, repeated.collect())) == [expected]
+def test_every_repeated_key_is_listed(spark, awkward_dir, tmp_path):
+    def doubled(name):
+        rows = [tuple(row.values()) for row in read_rows(awkward_dir, name)]
+        return [*rows, *rows[:3], (-1, *rows[0][1:]), *[(None, None, *rows[0][2:])] * 2]
+
+    folder = write_tables(tmp_path, **{name: doubled(name) for name in STORE_TABLES})
+    expected = run_sql(folder, statement("repeated_store_keys"))
+    assert len(expected) == 24
+    assert_same_rows(check_unique_keys(spark, folder), expected)
 
 
 def test_the_given_tables_have_unique_keys(spark, data_dir):
-    checked = check_unique_keys(spark, data_dir).select("table_name", "total_rows", "repeated_keys")
-    expected = [(name, len(read_rows(data_dir, name)), 0) for name in STORE_TABLES]
-    assert sorted(map(tuple, checked.collect())) == sorted(expected)
+    assert check_unique_keys(spark, data_dir).isEmpty()
 
 
 def test_archiving_survives_a_stop_between_its_two_steps(spark, data, store, monkeypatch):
@@ -195,14 +258,22 @@ def test_archiving_survives_a_stop_between_its_two_steps(spark, data, store, mon
     assert_same_rows(both.select(data.readings.columns), rows_of(data.readings))
 
 
-def test_a_time_range_reads_only_its_months(data, store):
-    store.create("lectura")
+def test_a_time_range_reads_only_its_months(spark, data, store, tmp_path, capsys):
+    store.create()
     start, end = minute(500), minute(900)
+    # Made-up damage, on which any read of the other months would fail.
+    for file in tmp_path.glob("store/lectura/*/month=????-?[!7]-01/*.parquet"):
+        file.write_bytes(b"unreadable")
     found = store.readings_between(start, end)
-    assert all("month=2026-07" in file for file in found.inputFiles())
+    found.explain("formatted")
+    assert re.search(r"PartitionFilters: .*month#\d+ >= 2026-07-01", capsys.readouterr().out)
     expected = [row for row in rows_of(data.readings) if start <= row["fecha_hora"] < end]
     assert_same_rows(found.select(data.readings.columns), expected)
 
+    code = data.store.autoclaves.first().codigo
+    asked = autoclave_readings_in_range(spark, store.folder.path, code, str(start), str(end))
+    assert_same_rows(asked, rows_of(fleet.readings_in_range(data.store, code, start, end)))
+
 
 def test_deliveries_may_come_in_any_order_and_twice(data, store):
     store.create("lectura")
