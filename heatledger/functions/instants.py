@@ -20,6 +20,17 @@ def time_slot(instant: Column | str, width_us: Column | int) -> Column:
     return floor_divide(F.unix_micros(instant), width_us)
 
 
+def in_slots(instant: str, slots: list[int], width_us: int) -> Column:
+    """Whether the instant lies in one of the ascending slots, as ranges that a scan can skip by."""
+    if not slots:
+        return F.lit(False)
+    if slots[-1] - slots[0] >= len(slots):
+        half = len(slots) // 2
+        return in_slots(instant, slots[:half], width_us) | in_slots(instant, slots[half:], width_us)
+    start, end = (F.timestamp_micros(F.lit(slot * width_us)) for slot in (slots[0], slots[-1] + 1))
+    return (F.col(instant) >= start) & (F.col(instant) < end)
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     """Elapsed microseconds; negative if ``end`` comes first."""
     return F.unix_micros(end) - F.unix_micros(start)

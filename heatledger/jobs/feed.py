@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatledger.functions.instants import month_start
+from heatledger.functions.instants import DAY_US, in_slots, month_start, time_slot
 from heatledger.functions.limits import is_alert, verdict
 from heatledger.operators import feed, fleet
 from heatledger.operators.skew import fresh_id
 from heatledger.schemas import INTERVAL, MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
-from heatledger.session import concurrently, stash
+from heatledger.session import concurrently, frees_scratch, stash
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import Notes, Partitioning, Table, TableSet, by_month
 
@@ -25,6 +25,7 @@ LIVE_LAYOUTS = {
 }
 
 
+@frees_scratch
 def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None) -> None:
     """Merge a delivery into the store's readings, rewriting only the months that it changes.
 
@@ -60,6 +61,7 @@ class LiveVerdicts(TableSet):
             totals = stash(fleet.cycle_metrics(stored).withColumn("fed", F.lit(False)))
             self.commit(replace=self._derived(totals))
 
+    @frees_scratch
     def apply(self, messages: DataFrame, notes: Notes | None = None) -> None:
         """Apply a delivery, recomputing only the machines and months whose readings change."""
         cycles = self._stored.cycles.withColumn("mes", month_start("inicio"))
@@ -71,12 +73,12 @@ class LiveVerdicts(TableSet):
 
     def _current_readings(self, keys: DataFrame) -> DataFrame:
         """The readings with the given keys as they stand: last corrected, or else as stored."""
-        span = keys.selectExpr("unix_micros(min(fecha_hora))", "unix_micros(max(fecha_hora))")
-        first, last = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span.first())
+        days = [day for (day,) in keys.select(time_slot("fecha_hora", DAY_US)).distinct().collect()]
+        corrections = self.read("corrections", self.partitions_of("corrections", keys))
         versions = (
             self._stored.readings.select(*STORED_READING_KEY, *MEASURES)
-            .unionByName(self.read("corrections"), allowMissingColumns=True)
-            .filter(F.col("fecha_hora").between(first, last))
+            .unionByName(corrections, allowMissingColumns=True)
+            .filter(in_slots("fecha_hora", sorted(days), DAY_US))
             .join(keys, list(STORED_READING_KEY), "left_semi")
         )
         return feed.newest_values(versions)

@@ -20,15 +20,15 @@ def accepted_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
 
 def refused_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each message that the store refuses, once, with the ``reason``."""
-    judged = messages.join(cycles, "ciclo_id", "left").withColumn("reason", _refusal())
-    return judged.filter("reason IS NOT NULL").select(*messages.columns, "reason").distinct()
+    judged = messages.distinct().join(cycles, "ciclo_id", "left").withColumn("reason", _refusal())
+    return judged.filter("reason IS NOT NULL").select(*messages.columns, "reason")
 
 
 def alert_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     """Each accepted message with a value out of range, once, with its machine and its class."""
-    alerts = accepted_messages(messages, cycles).filter(is_alert())
+    alerts = accepted_messages(messages.drop("sent_at").distinct(), cycles).filter(is_alert())
     columns = ["message_id", "ciclo_id", "autoclave_id", "fecha_hora", *MEASURES]
-    return alerts.select(*columns, reading_class().alias("clasificacion")).distinct()
+    return alerts.select(*columns, reading_class().alias("clasificacion"))
 
 
 def winning_messages(messages: DataFrame, cycles: DataFrame) -> DataFrame:

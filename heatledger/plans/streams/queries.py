@@ -10,6 +10,7 @@ from heatledger.jobs.feed import LiveVerdicts
 from heatledger.operators.cycles import coded_cycles
 from heatledger.operators.lot_reports import BATCH_COUNTS
 from heatledger.schemas import MEASURES, STORED_READING_KEY
+from heatledger.session import frees_scratch
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import TableSet
@@ -64,6 +65,7 @@ def stream_close_cycles(
     )
 
 
+@frees_scratch
 def stream_running_verdicts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,17 +2,19 @@
 
 Messages may come weeks late and none may be dropped, so no watermark could ever free Spark's state
 store. Its operators also turn off adaptive execution, which leaves a hot cycle or a flood of copies
-in one task. The monitors therefore keep their state in partitioned tables. A micro-batch is reduced
-first, looks up only the partitions it touches, and commits state and output together.
+in one task. The monitors therefore keep their state in tables partitioned by day or id. A
+micro-batch is reduced first, looks up only the partitions it touches, and commits state and output
+together.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from heatledger.functions.instants import micros_between, utc_day
 from heatledger.operators import feed, incidents, traffic
 from heatledger.session import stash
-from heatledger.sources.table_set import Notes, Table, TableSet, by_id_range, by_month
+from heatledger.sources.table_set import Notes, Table, TableSet, by_day, by_id_range
 from heatledger.streaming.runner import commit_each_batch
 
 _INCIDENT = ("autoclave_id", "first_alert")
@@ -22,14 +24,14 @@ LAYOUTS = {
     "bundled_alerts": _BY_MESSAGE,
     "windowed_messages": _BY_MESSAGE,
     "timed_messages": _BY_MESSAGE,
-    "windows": Table(key=("autoclave_id", "window_start"), partitioning=by_month("window_start")),
+    "windows": Table(key=("autoclave_id", "window_start"), partitioning=by_day("window_start")),
     "feed_days": Table(key=("day",)),
-    "incidents": Table(key=_INCIDENT, partitioning=by_month("last_alert")),
+    "incidents": Table(key=_INCIDENT, partitioning=by_day("last_alert")),
     "incident_cycles": Table(
-        incidents.PIECE_SCHEMA, (*_INCIDENT, "ciclo_id"), by_month("last_alert")
+        incidents.PIECE_SCHEMA, (*_INCIDENT, "ciclo_id"), by_day("last_alert")
     ),
-    "closing_events": Table(key=("ciclo_id", "slot", "kind", "id"), partitioning=by_month("slot")),
-    "warnings": Table(key=("request_id",), partitioning=by_month("slot")),
+    "closing_events": Table(key=("ciclo_id", "slot", "kind", "id"), partitioning=by_day("slot")),
+    "warnings": Table(key=("request_id",), partitioning=by_day("slot")),
 }
 
 
@@ -78,20 +80,26 @@ def feed_delay(messages: DataFrame, tables: TableSet) -> DataStreamWriter:
 def bundle_incidents(messages: DataFrame, tables: TableSet, cycles: DataFrame) -> DataStreamWriter:
     """Keep ``incidents``: each machine's alerts, bundled until a pause of over ten minutes.
 
-    A late alert can join two incidents, so the months from the earliest new alert on are rebuilt.
+    A late alert can join two incidents. They are filed by their last alert, so the days rebuilt
+    reach from one pause before each new alert to one pause and the longest incident after it.
     """
 
     def bundle(batch: DataFrame, notes: Notes) -> None:
         alerts = _unseen(tables, "bundled_alerts", feed.alert_messages(batch, cycles))
-        reach = F.timestamp_micros(F.unix_micros("fecha_hora") - incidents.INCIDENT_GAP_US)
-        reached = tables.partitions_of("incidents", alerts.select(reach.alias("last_alert")))
-        months = [m for m in tables.partitions("incidents") if reached and m >= min(reached)]
-        pieces = stash(incidents.add_alerts(tables.read("incident_cycles", months), alerts))
+        longest = tables.notes.get("longest_incident_us", 0)
+        first, last = (
+            utc_day(F.timestamp_micros(F.unix_micros("fecha_hora") + reach))
+            for reach in (-incidents.INCIDENT_GAP_US, incidents.INCIDENT_GAP_US + longest)
+        )
+        reached = alerts.select(F.explode(F.sequence(first, last))).distinct()
+        days = [str(day) for (day,) in reached.collect()]
+        pieces = stash(incidents.add_alerts(tables.read("incident_cycles", days), alerts))
+        lasting = pieces.agg(F.max(micros_between("first_alert", "last_alert"))).first()[0] or 0
         rebuilt = {"incident_cycles": pieces, "incidents": incidents.incident_totals(pieces)}
         tables.commit(
-            detach=dict.fromkeys(rebuilt, months),
+            detach=dict.fromkeys(rebuilt, days),
             append=rebuilt | {"bundled_alerts": alerts},
-            notes=notes,
+            notes={**notes, "longest_incident_us": max(longest, lasting)},
         )
 
     return commit_each_batch(messages, tables, "incidents", bundle)
@@ -109,8 +117,8 @@ def warn_after_close(
         news = _unseen(tables, "closing_events", batch.distinct())
         events = news
         if tables.has("closing_events"):
-            months = tables.partitions_of("closing_events", incidents.shifted_slots(news, -1, 1))
-            events = news.unionByName(tables.read("closing_events", months))
+            days = tables.partitions_of("closing_events", incidents.shifted_slots(news, -1, 1))
+            events = news.unionByName(tables.read("closing_events", days))
         affected = stash(incidents.requests_affected(events, news))
         warnings = stash(incidents.readings_after_close(affected, events))
         tables.commit(append={"closing_events": news}, upsert={"warnings": warnings}, notes=notes)
