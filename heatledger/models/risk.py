@@ -1,6 +1,6 @@
 """Looking ahead: a running cycle's risk of rejection, and each machine's coming approval rate."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -14,11 +14,15 @@ from heatledger.functions.numbers import stored_sum
 from heatledger.operators.cycles import closed, cycle_totals, per_cycle
 from heatledger.operators.skew import fixed_layout
 from heatledger.schemas import MEASURES, StoreTables
-from heatledger.session import checkpoint
+from heatledger.session import stash
 
 EARLY_US = 20 * MINUTE_US
 # Near sterilizing temperatures, saturated steam gains about this many bar per degree.
 STEAM_BAR_PER_DEGREE = 0.06
+# A forecast's settings are chosen among these, by forecasting the end of its own history.
+HALF_LIVES_DAYS = [15.0, 30.0, 60.0, 120.0, 240.0, 480.0]
+PRIOR_LOTS = [1.0, 2.0, 4.0, 8.0, 16.0, 32.0, 64.0]
+BACKTEST = timedelta(days=60)
 # The estimate when there is no history at all.
 EVEN_ODDS = 0.5
 
@@ -80,29 +84,48 @@ def score_risk(examples: DataFrame, model: RandomForestRegressionModel | None) -
     return scored.selectExpr("ciclo_id", "rejected", "prediction AS risk")
 
 
-def forecast_approval_rates(
-    store: StoreTables, cutoff: datetime, half_life_days: float = 180.0, prior_lots: float = 6.0
-) -> DataFrame:
+def forecast_approval_rates(store: StoreTables, cutoff: datetime) -> DataFrame:
     """Each machine's chance of an approved lot after ``cutoff``, next to what then happened.
 
-    Recent lots weigh more, and every machine starts with ``prior_lots`` lots at the fleet's rate,
-    so a short history says little. Weights are decimals, which add up the same in any order.
+    Recent lots weigh more, and every machine starts with some lots at the fleet's rate, so a short
+    history says little. How much more, and how many, is settled by a backtest within the history.
     """
+    judged = cycle_totals(store.readings, store.cycles).withColumn("approved", F.expr("alerts = 0"))
+    lots = store.autoclaves.join(judged, "autoclave_id", "left")
+    lots = stash(lots.select("codigo", "inicio", "approved"))
+    trials = _forecasts(lots.filter(F.col("inicio") < cutoff), cutoff - BACKTEST)
+    error = "later_approved * pow(1 - forecast, 2) + (later_lots - later_approved) * pow(forecast, 2)"
+    errors = trials.groupBy("half_life", "prior_lots").agg(F.expr(f"round(sum({error}), 6) AS error"))
+    best = errors.orderBy("error", F.desc("half_life"), "prior_lots").first()
+    half_life, prior_lots = best[:2] if best else (HALF_LIVES_DAYS[-1], PRIOR_LOTS[0])
+    return _forecasts(lots, cutoff, [half_life], [prior_lots]).select(
+        "codigo", "history_lots", "later_lots", "later_approved", "forecast"
+    )
+
+
+def _forecasts(
+    lots: DataFrame,
+    cutoff: datetime,
+    half_lives: list[float] = HALF_LIVES_DAYS,
+    prior_lots: list[float] = PRIOR_LOTS,
+) -> DataFrame:
+    """A row per machine and setting. Weights are decimals, which add up the same in any order."""
     age_days = micros_between("inicio", F.lit(cutoff)) / DAY_US
-    past, approved = age_days > 0, F.col("alerts") == 0
-    weight = F.when(past, F.pow(0.5, age_days / half_life_days).cast("decimal(10,9)"))
+    past, approved = age_days > 0, F.col("approved")
+    weight = F.when(past, F.pow(0.5, age_days / F.col("half_life")).cast("decimal(10,9)"))
     counts = {
         "history_lots": F.count_if(past),
         "later_lots": F.count_if(~past),
         "later_approved": F.count_if(~past & approved),
-        "weight": F.sum(weight),
-        "approved_weight": F.sum(F.when(approved, weight)),
+        "weight": F.zeroifnull(F.sum(weight)),
+        "approved_weight": F.zeroifnull(F.sum(F.when(approved, weight))),
     }
-    history = cycle_totals(store.readings, store.cycles).groupBy("autoclave_id").agg(*named(counts))
-    machines = checkpoint(store.autoclaves.join(history, "autoclave_id", "left").fillna(0))
-    fleet = machines.selectExpr("double(try_divide(sum(approved_weight), sum(weight)))").first()[0]
-    prior = prior_lots * (EVEN_ODDS if fleet is None else fleet)
-    forecast = (F.col("approved_weight") + prior) / (F.col("weight") + prior_lots)
-    return machines.select(
-        "codigo", "history_lots", "later_lots", "later_approved", forecast.alias("forecast")
+    aged = lots.withColumn("half_life", F.explode(F.lit(half_lives)))
+    machines = aged.groupBy("codigo", "half_life").agg(*named(counts))
+    share = F.expr("double(try_divide(sum(approved_weight), sum(weight)))")
+    fleet = dict(machines.groupBy("half_life").agg(share).dropna().collect())
+    rates = F.map_from_arrays(F.lit(half_lives), F.lit([fleet.get(h, EVEN_ODDS) for h in half_lives]))
+    prior = F.col("prior_lots") * rates[F.col("half_life")]
+    return machines.withColumn("prior_lots", F.explode(F.lit(prior_lots))).withColumn(
+        "forecast", (F.col("approved_weight") + prior) / F.expr("weight + prior_lots")
     )

@@ -1,5 +1,6 @@
 """Sketches and models, checked by brute force or by their accuracy on held-out cycles."""
 
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
@@ -289,6 +290,16 @@ def test_features_ignore_later_readings(spark, awkward_dir):
     assert_same_rows(features[0].drop("rejected"), rows_of(features[1].drop("rejected")))
 
 
+def test_a_forecast_ignores_later_cycles(spark, sample_dir):
+    store, cutoff = Dataset(spark, sample_dir).store, pd.Timestamp(CUTOFF).to_pydatetime()
+    history = replace(store, cycles=store.cycles.filter(F.col("inicio") < cutoff))
+    informed, blind = (
+        risk.forecast_approval_rates(tables, cutoff).select("codigo", "forecast")
+        for tables in (store, history)
+    )
+    assert_same_rows(informed, rows_of(blind))
+
+
 def test_forecast_beats_the_fleet_rate(spark, sample_dir):
     cycles = frame_of(sample_dir, f"FROM {CYCLES} JOIN autoclave USING (autoclave_id)")
     history, later = cycles[cycles.inicio < CUTOFF], cycles[cycles.inicio >= CUTOFF]
