@@ -3,32 +3,35 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.limits import APPROVED
+from heatledger.functions.limits import APPROVED, inside_cycle, verdict
 from heatledger.functions.rules import all_broken
 from heatledger.operators import series
-from heatledger.operators.cycles import closed, cycle_totals
+from heatledger.operators.cycles import closed, with_cycle
 from heatledger.schemas import StoreTables
 
 # The customary least heat dose for low-acid canned food, in minutes at 121.1 degrees Celsius.
 MINIMUM_F0 = 3.0
 
 
-def release_holds(store: StoreTables, minimum_f0: float = MINIMUM_F0) -> DataFrame:
+def release_holds(
+    store: StoreTables, minimum_f0: float = MINIMUM_F0, slice_us: int = series.SLICE_US
+) -> DataFrame:
     """One row per closed, approved lot and ``reason`` why its record doesn't prove it safe."""
-    cycles = closed(store.cycles)
-    doses = series.cycle_lethality(store.readings, cycles).drop("readings")
-    doubts = series.sensor_health(store.readings).drop("readings")
+
+    def measure(previous: series.Values, this: series.Values) -> series.Values:
+        return series.heat_dose(previous, this) | {"alerts": this["alert"].cast("int")}
+
+    values = {"rate": F.when(inside_cycle(), series.lethal_rate()), "alert": F.col("tiene_alerta")}
+    readings = with_cycle(store.readings, closed(store.cycles))
     reasons = {
         "low_heat_dose": F.col("f0_minutes") < minimum_f0,
         "logger_gap": F.col("long_gaps") > 0,
         "stuck_probe": F.col("longest_flat_run") >= series.STUCK_READINGS,
     }
     return (
-        cycle_totals(store.readings, cycles)
-        .filter(F.col("estado") == APPROVED)
-        .join(doses, "ciclo_id", "left")
-        .join(doubts, "ciclo_id", "left")
-        .fillna(0, "f0_minutes")
+        series.cycle_records(readings, values, measure, slice_us=slice_us)
+        .filter(verdict(F.col("alerts")) == APPROVED)
+        .join(store.cycles, "ciclo_id")
         .withColumn("reason", F.explode(all_broken(reasons)))
         .join(store.named_lots, "lote_id")
         .select("ciclo_id", "lote", "reason", "readings", "f0_minutes")

@@ -25,17 +25,21 @@ F0_Z_VALUE = 10.0
 Values = dict[str, Column]
 
 
-def cycle_lethality(readings: DataFrame, cycles: DataFrame, slice_us: int = SLICE_US) -> DataFrame:
-    """Each cycle's heat dose F0: the lethal rate integrated over time by the trapezoid rule."""
+def lethal_rate() -> Column:
+    """How many times as fast as at the standard temperature a reading's temperature kills."""
+    return F.pow(10.0, (F.col("temperatura").cast("double") - F0_TEMPERATURE) / F0_Z_VALUE)
+
 
-    def trapezoid(this: Values, following: Values) -> Values:
-        minutes = (following["at"] - this["at"]) / MINUTE_US
-        area = (this["rate"] / 2 + following["rate"] / 2) * minutes
-        return {"f0_minutes": F.when(minutes > 0, area)}
+def heat_dose(this: Values, following: Values) -> Values:
+    """The dose between two readings with a lethal ``rate``."""
+    minutes = (following["at"] - this["at"]) / MINUTE_US
+    return {"f0_minutes": F.when(minutes > 0, (this["rate"] / 2 + following["rate"] / 2) * minutes)}
 
-    rate = F.pow(10.0, (F.col("temperatura").cast("double") - F0_TEMPERATURE) / F0_Z_VALUE)
+
+def cycle_lethality(readings: DataFrame, cycles: DataFrame, slice_us: int = SLICE_US) -> DataFrame:
+    """Each cycle's heat dose F0: the lethal rate integrated over time by the trapezoid rule."""
     inside = readings.join(cycles, "ciclo_id").filter(inside_cycle())
-    doses = _sum_over_steps(inside, {"rate": rate}, trapezoid, slice_us)
+    doses = _sum_over_steps(inside, {"rate": lethal_rate()}, heat_dose, slice_us)
     return doses.filter("readings >= 2").select("ciclo_id", "readings", "f0_minutes")
 
 
@@ -93,9 +97,32 @@ def sensor_health(
     slice_us: int = SLICE_US,
 ) -> DataFrame:
     """Cycles with a long gap between readings, or a run of readings of exactly one temperature."""
+    records = cycle_records(readings, {}, lambda previous, this: {}, long_gap_us, slice_us)
+    return records.filter((F.col("long_gaps") > 0) | (F.col("longest_flat_run") >= stuck_readings))
+
+
+def cycle_records(
+    readings: DataFrame,
+    values: Values,
+    measure: Callable[[Values, Values], Values],
+    long_gap_us: int = LONG_GAP_US,
+    slice_us: int = SLICE_US,
+) -> DataFrame:
+    """Per cycle, in one pass: its gaps, its longest flat run, and the sum of each measure.
+
+    ``measure`` gets the ``values`` of each reading's predecessor, null for the first, and its own.
+    """
     in_slice = "OVER (PARTITION BY ciclo_id, slice ORDER BY at)"
+    by_slice = "OVER (PARTITION BY ciclo_id ORDER BY slice)"
+
+    def measured(previous: str, this: str) -> Values:
+        return measure(*({n: F.expr(s.format(n)) for n in ("at", *values)} for s in (previous, this)))
+
+    inner = measured(f"lag({{}}) {in_slice}", "{}")
+    bridges = measured(f"lag(last_{{}}) {by_slice}", "first_{}")
     slices = (
-        _sliced(readings, {"temperatura": F.col("temperatura")}, slice_us)
+        _sliced(readings, {"temperatura": F.col("temperatura"), **values}, slice_us)
+        .withColumns(inner)
         .selectExpr(
             "*",
             f"row_number() {in_slice} AS turn",
@@ -111,10 +138,11 @@ def sensor_health(
             F.max("run").alias("longest_run"),
             F.expr("count_if(run = turn) AS first_run"),
             F.max_by("run", "turn").alias("last_run"),
-            *_edges(["at", "temperatura"]),
+            *(F.expr(f"sum({name}) FILTER (WHERE turn > 1) AS {name}") for name in inner),
+            *_edges(["at", "temperatura", *values]),
         )
+        .withColumns({n: F.zeroifnull(n) + F.zeroifnull(bridge) for n, bridge in bridges.items()})
     )
-    by_slice = "OVER (PARTITION BY ciclo_id ORDER BY slice)"
     # ``unbroken_since`` is the number of readings before the run that is going on at a slice's end.
     unbroken_since = "IF(continues AND last_run = readings, NULL, passed + readings - last_run)"
     joined_run = f"passed + first_run - lag(unbroken_since) {by_slice}"
@@ -128,15 +156,12 @@ def sensor_health(
         .selectExpr("*", f"max({unbroken_since}) {by_slice} AS unbroken_since")
         .selectExpr("*", f"IF(continues, {joined_run}, 0) AS joined_run")
     )
-    return (
-        stitched.groupBy("ciclo_id")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.max(F.greatest("longest_gap", "gap")).alias("longest_gap_us"),
-            (F.sum("long_gaps") + F.count_if(F.col("gap") > long_gap_us)).alias("long_gaps"),
-            F.max(F.greatest("longest_run", "joined_run")).alias("longest_flat_run"),
-        )
-        .filter((F.col("long_gaps") > 0) | (F.col("longest_flat_run") >= stuck_readings))
+    return stitched.groupBy("ciclo_id").agg(
+        F.sum("readings").alias("readings"),
+        F.max(F.greatest("longest_gap", "gap")).alias("longest_gap_us"),
+        (F.sum("long_gaps") + F.count_if(F.col("gap") > long_gap_us)).alias("long_gaps"),
+        F.max(F.greatest("longest_run", "joined_run")).alias("longest_flat_run"),
+        *(F.sum(name).alias(name) for name in inner),
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.operators import release, schedule, series
+from heatledger.operators.series import SLICE_US
 from heatledger.sources.dataset import Dataset
 
 
@@ -28,31 +29,34 @@ def reassign_stray_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.reassign_strays(data.table("reading_feed"), data.cycles)
 
 
-def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_episodes(spark: SparkSession, data_dir: str, slice_us: int = SLICE_US) -> DataFrame:
     """Consecutive out-of-range readings as excursions, with their extent and recovery time."""
     data = Dataset(spark, data_dir)
-    return series.alert_episodes(data.readings, data.cycles)
+    return series.alert_episodes(data.readings, data.cycles, slice_us)
 
 
-def time_out_of_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_out_of_range(spark: SparkSession, data_dir: str, slice_us: int = SLICE_US) -> DataFrame:
     """Compliance by time: how long each cycle was too cold, too hot or off pressure."""
     data = Dataset(spark, data_dir)
-    return series.time_out_of_range(data.readings, data.cycles)
+    return series.time_out_of_range(data.readings, data.cycles, slice_us)
 
 
-def cycle_lethality(spark: SparkSession, data_dir: str) -> DataFrame:
+def cycle_lethality(spark: SparkSession, data_dir: str, slice_us: int = SLICE_US) -> DataFrame:
     """Each cycle's accumulated heat dose, F0, from its unevenly spaced readings."""
     data = Dataset(spark, data_dir)
-    return series.cycle_lethality(data.readings, data.cycles)
+    return series.cycle_lethality(data.readings, data.cycles, slice_us)
 
 
-def sensor_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_health(spark: SparkSession, data_dir: str, slice_us: int = SLICE_US) -> DataFrame:
     """Cycles whose record is doubtful because the logger dropped out or the probe stuck."""
-    return series.sensor_health(Dataset(spark, data_dir).readings)
+    return series.sensor_health(Dataset(spark, data_dir).readings, slice_us=slice_us)
 
 
 def release_holds(
-    spark: SparkSession, data_dir: str, minimum_f0: float = release.MINIMUM_F0
+    spark: SparkSession,
+    data_dir: str,
+    minimum_f0: float = release.MINIMUM_F0,
+    slice_us: int = SLICE_US,
 ) -> DataFrame:
     """Approved lots to hold back anyway, for too little proven heat or a doubtful record."""
-    return release.release_holds(Dataset(spark, data_dir).store, minimum_f0)
+    return release.release_holds(Dataset(spark, data_dir).store, minimum_f0, slice_us)

@@ -11,18 +11,20 @@ from heatledger.jobs.loading import load_batches
 from heatledger.jobs.reporting import report_folder
 from heatledger.operators import file_faults, fleet, intake, lot_reports
 from heatledger.schemas import LOT_FIELDS, LOT_KEY, MEASURES, READING_KEY
-from heatledger.session import scratch_folder, stash
+from heatledger.session import frees_scratch, stash, working_folder
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.json_files import export_folder, read_folder
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import publish
 
 
+@frees_scratch
 def report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON report for each valid file; return its lots' verdicts and summaries."""
     return report_folder(spark, _as_folder(spark, data_dir), output_dir).lots()
 
 
+@frees_scratch
 def report_and_persist_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -31,6 +33,7 @@ def report_and_persist_files(
     return report_folder(spark, _as_folder(spark, data_dir), output_dir, store).outcomes()
 
 
+@frees_scratch
 def bootstrap_store_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -43,6 +46,7 @@ def bootstrap_store_from_files(
     return fleet.alerted_lots(store.tables)
 
 
+@frees_scratch
 def triage_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort the files into JSON, missing and malformed, and write the list of unusable ones."""
     triaged = stash(intake.triage(read_folder(spark, _as_folder(spark, data_dir))))
@@ -66,6 +70,7 @@ def first_domain_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.select("batch_id", "domain_error.*")
 
 
+@frees_scratch
 def flatten_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write well-formed files as typed tables of lots and readings; return the two joined."""
     files = stash(_inspected(spark, data_dir))
@@ -103,6 +108,6 @@ def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_folder(spark, "files")
+    folder = working_folder(spark, "files")
     export_folder(Dataset(spark, data_dir).files, folder)
     return folder

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from heatledger.jobs.reporting import report_staged
 from heatledger.operators import lot_reports, previews, repeats, staging
 from heatledger.operators.skew import join_totals
-from heatledger.session import stash
+from heatledger.session import frees_scratch, stash
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.table_set import publish
 
@@ -23,6 +23,7 @@ def global_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return lot_reports.batch_summaries(lot_reports.staged_lot_summaries(checked.valid))
 
 
+@frees_scratch
 def quarantine_staged_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -63,6 +64,7 @@ def lot_header_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.header_history(Dataset(spark, data_dir).table("batch_lots"))
 
 
+@frees_scratch
 def linked_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of batches that share lots and so must be replayed or withdrawn together."""
     return repeats.linked_batches(Dataset(spark, data_dir).table("batch_lots"))
@@ -74,6 +76,7 @@ def cycles_for_lot_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return previews.cycles_for_codes(data.table("batch_lots"), data.store)
 
 
+@frees_scratch
 def interval_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged intervals that would leave stored readings outside their cycle."""
     data = Dataset(spark, data_dir)

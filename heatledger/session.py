@@ -140,7 +140,7 @@ def frees_scratch[**P, R](job: Callable[P, R]) -> Callable[P, R]:
 
 def _folder_names(result: Any) -> set[str]:
     if isinstance(result, DataFrame):
-        return {path.split("/")[-2] for path in result.inputFiles()}
+        return {name for path in result.inputFiles() for name in path.split("/")[:-1]}
     return set().union(*map(_folder_names, result)) if isinstance(result, tuple) else set()
 
 
