@@ -11,7 +11,11 @@ from heatledger.sources.folders import Folder
 
 BROADCAST_BYTES = 16 * 2**20
 BYTES_PER_CORE = 4 * 2**20
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Free each action's shuffle files when it ends, not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,11 +65,13 @@ def _sift(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def frugal_scratch(spark: SparkSession) -> Iterator[None]:
+    """Spare the disks while a job with many large intermediate results runs."""
+    before = {key: spark.conf.get(key) for key in FRUGAL_SETTINGS}
     try:
+        for key, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

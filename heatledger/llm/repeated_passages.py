@@ -25,13 +25,15 @@ from pyspark.sql import functions as F
 
 from heatledger.llm import repeat_windows as windows
 from heatledger.llm.batches import Columns, map_slices, utf8
-from heatledger.llm.corpus import among, doc_texts, short_lived_shuffles, small_side
+from heatledger.llm.corpus import among, doc_texts, frugal_scratch, small_side
 from heatledger.operators.skew import join_totals
 from heatledger.session import frees_scratch, stash
 
 SEGMENT = ("anchor", "start", "end", "fingerprint")
 SPAN = ("start", "end")
 SPANS = "doc_id bigint, start bigint, end bigint"
+SPAN_LIST = "array<struct<start bigint, end bigint>>"
+SEGMENT_LIST = "array<struct<anchor bigint, start bigint, end bigint, fingerprint bigint>>"
 
 
 @frees_scratch
@@ -47,13 +49,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, group_rows: int = 20_0
     if min_bytes < 12:
         raise ValueError("min_bytes must be at least 12")
     texts = doc_texts(docs)
-    with short_lived_shuffles(docs.sparkSession):
+    with frugal_scratch(docs.sparkSession):
         suspects = _suspect_documents(texts, min_bytes)
         proven = _coverage(suspects, min_bytes)
         edges = _edge_spans(suspects, proven, min_bytes, group_rows)
         spans = proven.selectExpr("doc_id", "inline(runs)").union(edges)
         cuts = small_side(_by_document(spans, "spans", SPAN), 8 * F.size("spans"))
-    schema = "doc_id bigint, n_bytes bigint, spans array<struct<start bigint, end bigint>>, kept binary"
+    schema = f"doc_id bigint, n_bytes bigint, spans {SPAN_LIST}, kept binary"
     return map_slices(texts.join(cuts, "doc_id", "left"), _cut_out, schema)
 
 
@@ -70,11 +72,11 @@ def _suspect_documents(texts: DataFrame, width: int) -> DataFrame:
 
 @frees_scratch
 def _coverage(suspects: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, runs, doubtful)``: proven repeats, and the fingerprints of uncovered segments."""
+    """``(doc_id, runs, doubtful)``: proven repeats, and the segments that they leave uncovered."""
     phrases = map_slices(suspects, partial(_cut_phrases, width=width), f"{SPANS}, phrase binary")
     repeats = reduce(DataFrame.union, double_prefixes(phrases, width))
     both = suspects.drop("text").join(_by_document(repeats, "spans", SPAN), "doc_id", "left")
-    schema = "doc_id bigint, runs array<struct<start bigint, end bigint>>, doubtful array<bigint>"
+    schema = f"doc_id bigint, runs {SPAN_LIST}, doubtful {SEGMENT_LIST}"
     return stash(map_slices(both, _check_coverage, schema, by="segments"))
 
 
@@ -107,17 +109,20 @@ def _reranked(prefixes: DataFrame, key: list[str]) -> DataFrame:
 @frees_scratch
 def _edge_spans(suspects: DataFrame, proven: DataFrame, width: int, group_rows: int) -> DataFrame:
     """The repeated windows among all segments that have a doubtful fingerprint."""
-    doubtful = proven.select(F.explode("doubtful").alias("fingerprint")).distinct()
-    all_segments = suspects.selectExpr("doc_id", "inline(segments)")
-    involved = join_totals(all_segments, doubtful, "fingerprint", "left_semi")
-    holders = suspects.drop("segments").join(_by_document(involved, "segments", SEGMENT), "doc_id")
-    schema = f"{SPANS}, lead bigint, fingerprint bigint, content binary"
-    segments = stash(map_slices(holders, _cut_segments, schema))
 
+    def with_contents(listed: DataFrame) -> DataFrame:
+        schema = f"{SPANS}, lead bigint, fingerprint bigint, content binary"
+        return map_slices(suspects.drop("segments").join(listed, "doc_id"), _cut_segments, schema)
+
+    doubtful = proven.selectExpr("doc_id", "doubtful AS segments")
+    wanted = doubtful.select(F.explode("segments.fingerprint").alias("fingerprint")).distinct()
+    all_segments = suspects.selectExpr("doc_id", "inline(segments)")
+    involved = join_totals(all_segments, wanted, "fingerprint", "left_semi")
+    by_content = with_contents(_by_document(involved, "segments", SEGMENT)).groupBy("content")
     # The place of a variant is only used if it has just one.
     places = (F.max(name).alias(name) for name in ("doc_id", "start", "lead", "fingerprint"))
-    variants = stash(segments.groupBy("content").agg(F.count("*").alias("copies"), *places))
-    copied = segments.join(variants.filter("copies > 1"), "content", "left_semi")
+    variants = stash(by_content.agg(F.count("*").alias("copies"), *places))
+    copied = with_contents(doubtful).join(variants.filter("copies > 1"), "content", "left_semi")
     groups = _comparison_groups(variants, width, group_rows).groupBy("group")
     matched = groups.applyInArrow(lambda group: _match_windows(group, width), SPANS)
     return stash(copied.select("doc_id", *SPAN).union(matched))
@@ -152,9 +157,10 @@ def _matrices(lists: pa.ListArray) -> list[np.ndarray]:
     return np.split(cells, np.cumsum(lists.value_lengths().fill_null(0))[:-1])
 
 
-def _span_lists(spans: list[np.ndarray]) -> pa.ListArray:
-    fields = pa.StructArray.from_arrays(list(np.concatenate(spans).T), SPAN)
-    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, spans)]), fields)
+def _struct_lists(matrices: list[np.ndarray], fields: tuple[str, ...] = SPAN) -> pa.ListArray:
+    """The inverse of ``_matrices``."""
+    structs = pa.StructArray.from_arrays(list(np.concatenate(matrices).T), fields)
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, matrices)]), structs)
 
 
 def _ids_for(rows: pa.RecordBatch, parts: list[np.ndarray]) -> np.ndarray:
@@ -180,10 +186,10 @@ def _cut_phrases(rows: pa.RecordBatch, width: int) -> Columns:
 def _check_coverage(rows: pa.RecordBatch) -> Columns:
     runs = [windows.merge_spans(spans) for spans in _matrices(rows["spans"])]
     doubtful = [
-        segments[~windows.are_covered(segments[:, 1:3], own), 3]
+        segments[~windows.are_covered(segments[:, 1:3], own)]
         for segments, own in zip(_matrices(rows["segments"]), runs)
     ]
-    return rows["doc_id"], _span_lists(runs), doubtful
+    return rows["doc_id"], _struct_lists(runs), _struct_lists(doubtful, SEGMENT)
 
 
 def _cut_segments(rows: pa.RecordBatch) -> Columns:
@@ -207,4 +213,4 @@ def _cut_out(rows: pa.RecordBatch) -> Columns:
     for text, own in zip(texts, runs):
         bounds = [0, *own.ravel().tolist(), len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2])))
-    return rows["doc_id"], [len(text) for text in texts], _span_lists(runs), kept
+    return rows["doc_id"], [len(text) for text in texts], _struct_lists(runs), kept
