@@ -103,7 +103,9 @@ def _candidate_spans(texts: DataFrame, items: DataFrame, radius: int, index_rows
     parts = max(1, math.ceil(index.count() / index_rows))
     part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
     hits = (probes.join(F.broadcast(index.filter(part == n)), "key") for n in range(parts))
-    close = reduce(DataFrame.union, hits).filter(F.expr("bit_count(fingerprint ^ sought)") <= radius)
+    close = reduce(DataFrame.union, hits).filter(
+        F.expr("bit_count(fingerprint ^ sought)") <= radius
+    )
     return close.selectExpr("doc_id", "item", "place - offset AS start", "length").distinct()
 
 
@@ -204,7 +206,9 @@ def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> Dat
     ).alias("shingle")
     held = items.select("item", "item_id", shingle)
     weights = stash(held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight")))
-    wholes = held.join(weights, "shingle").groupBy("item", "item_id").agg(F.sum("weight").alias("w"))
+    wholes = held.join(weights, "shingle").groupBy("item", "item_id").agg(
+        F.sum("weight").alias("w")
+    )
     weight = F.coalesce("weight", F.lit(1.0))
     compared = (
         spans.select("doc_id", "item", "start", shingle)

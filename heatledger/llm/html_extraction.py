@@ -81,7 +81,9 @@ def _merge_parts(partial: DataFrame, new_part: Column) -> DataFrame:
         return (list(zip(*some)) for some in batched(merged, WRAPPERS_PER_BATCH))
 
     dealt = partial.withColumn("new_part", new_part).repartition("host", "new_part")
-    return map_batches(dealt.sortWithinPartitions("host", "new_part", "part"), merge, PARTIAL_WRAPPERS)
+    return map_batches(
+        dealt.sortWithinPartitions("host", "new_part", "part"), merge, PARTIAL_WRAPPERS
+    )
 
 
 def _extract(rows: pa.RecordBatch) -> Columns:

@@ -18,7 +18,8 @@ _NO_ENDORSEMENT = (
 
 
 def _notices(name: str) -> tuple[str, ...]:
-    return f"Licensed under {name}.", f"Released under {name}.", f"This work is licensed under {name}."
+    openings = ("Licensed", "Released", "This work is licensed")
+    return tuple(f"{opening} under {name}." for opening in openings)
 
 
 def _gnu(name: str, version: str) -> tuple[str, ...]:

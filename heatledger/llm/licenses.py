@@ -36,7 +36,9 @@ def scan_licenses(
     and repeated rows are each returned.
     """
     steps = F.filter(F.split("path", "/"), lambda step: ~step.isin("", "."))
-    is_license_file = F.coalesce(F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
+    is_license_file = F.coalesce(
+        F.try_element_at(steps, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False)
+    )
     directory = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     texts = doc_texts(files, "path", directory.alias("directory"), is_license_file.alias("governs"))
 
@@ -60,7 +62,9 @@ def _passages(texts: DataFrame) -> DataFrame:
     def has_cue(text: Column) -> Column:
         return F.greatest(*(text.contains(cue) for cue in CUES))
 
-    wholes = F.array(F.regexp_extract("text", COMMENT_HEADER, 0), F.when(F.col("governs"), F.col("text")))
+    wholes = F.array(
+        F.regexp_extract("text", COMMENT_HEADER, 0), F.when(F.col("governs"), F.col("text"))
+    )
     parts = F.concat(F.split("text", "\n"), F.split("text", PARAGRAPH_BREAK), wholes)
     telling = F.when(has_cue(F.col("text")), F.array_distinct(F.filter(parts, has_cue)))
     lowered = texts.withColumn("text", F.lower("text"))
@@ -123,7 +127,9 @@ def _best_matches(
 
 def _inherited(judged: DataFrame) -> DataFrame:
     """``(directory, above)``: the deciding license file of each directory that has one."""
-    deciding = F.expr("min_by(struct(license, cosine, doc_id), struct(-zeroifnull(cosine), doc_id))")
+    deciding = F.expr(
+        "min_by(struct(license, cosine, doc_id), struct(-zeroifnull(cosine), doc_id))"
+    )
     governed = judged.filter("governs").groupBy(F.col("directory").alias("ancestor"))
     ancestors = judged.select("directory").dropna().distinct().selectExpr(
         "directory",

@@ -54,7 +54,8 @@ def unigram_scores(
     end token; unseen words share one extra entry of the vocabulary.
     """
     counts = count_keys(docs, training, _tokens, "string")
-    tokens, vocabulary = counts.selectExpr("zeroifnull(sum(trained))", "count_if(trained > 0)").first()
+    totals = counts.selectExpr("zeroifnull(sum(trained))", "count_if(trained > 0)")
+    tokens, vocabulary = totals.first()
     chance = F.log10((F.col("trained") + 1) / (tokens + vocabulary + 1))
     table = counts.select("key", "uses", F.signum("trained").alias("known"), chance.alias("chance"))
     return sum_values(docs, _tokens, table, broadcast_keys).selectExpr(
@@ -74,7 +75,9 @@ def _gram_costs(counts: DataFrame, depth: int) -> DataFrame:
         return context_tree.climb(deepest, SUBTREE_DEPTH)
 
     def summarize(grams: pa.Table) -> pa.Table:
-        return pa.table(list(subtree_levels(grams)[-1].for_parents()), ["node", "zeros", "ones", "log"])
+        return pa.table(
+            list(subtree_levels(grams)[-1].for_parents()), ["node", "zeros", "ones", "log"]
+        )
 
     n_groups = math.ceil((counts.count() + 1) / GRAMS_PER_GROUP)
     subtree = F.shiftright("key", 8) % 256**SUBTREE_DEPTH

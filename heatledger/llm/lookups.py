@@ -25,14 +25,16 @@ Splitter = Callable[[pa.Array], pa.ListArray]
 
 
 def count_keys(docs: DataFrame, training: Column, split: Splitter, key_type: str) -> DataFrame:
-    """``(key, uses, trained)``: how often each key occurs in all texts, and in the training ones."""
+    """``(key, uses, trained)``: how often each key occurs in all texts and in training texts."""
 
     def count(rows: pa.RecordBatch) -> Columns:
         lists = split(rows["text"])
         keys = lists.flatten().dictionary_encode()
         codes, size = keys.indices.to_numpy(), len(keys.dictionary)
         trains = np.repeat(rows["trains"], lists.value_lengths())
-        return keys.dictionary, np.bincount(codes, None, size), np.bincount(codes[trains], None, size)
+        return keys.dictionary, np.bincount(codes, None, size), np.bincount(
+            codes[trains], None, size
+        )
 
     texts = doc_texts(docs, F.coalesce(training, F.lit(False)).alias("trains"))
     return stash(count_slices(texts, count, f"key {key_type}", "uses bigint, trained bigint"))
@@ -63,10 +65,14 @@ def sum_values(
             yield rows["doc_id"], lists.value_lengths(), rare, *sums
 
     rare_type = f"array<{table.schema['key'].dataType.simpleString()}>"
-    fields = ["doc_id bigint", "n_keys bigint", f"rare {rare_type}", *(f"{n} double" for n in names)]
+    fields = [
+        "doc_id bigint", "n_keys bigint", f"rare {rare_type}", *(f"{n} double" for n in names)
+    ]
     partial = stash(map_batches(doc_texts(docs), look_up, ", ".join(fields)))
     rest = partial.select("doc_id", F.explode("rare").alias("key")).join(table, "key")
-    parts = partial.drop("rare").unionByName(rest.select("doc_id", *names), allowMissingColumns=True)
+    parts = partial.drop("rare").unionByName(
+        rest.select("doc_id", *names), allowMissingColumns=True
+    )
     totals = ((F.sum(name) / F.count("n_keys")).alias(name) for name in names)
     return parts.groupBy("doc_id").agg(F.max("n_keys").alias("n_keys"), *totals)
 

@@ -25,7 +25,8 @@ BLOCK_TAGS = (
     PROSE_TAGS
     | CONTAINER_TAGS
     | FURNITURE_TAGS
-    | set("address caption dd details dl dt fieldset figcaption figure h1 li ol summary th ul".split())
+    | set("address caption dd details dl dt fieldset figcaption figure".split())
+    | set("h1 li ol summary th ul".split())
 )
 VOID_TAGS = frozenset("area base col embed img input link meta source track wbr".split())
 # The open elements that a start tag ends, besides a paragraph.
@@ -146,7 +147,9 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.path[-1].children.append(Block(self._blocks, text, min(self._link_chars, len(text))))
+            self.path[-1].children.append(
+                Block(self._blocks, text, min(self._link_chars, len(text)))
+            )
             self._blocks += 1
         self._texts, self._link_chars = [], 0
 

@@ -58,7 +58,8 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
 
 def are_covered(spans: np.ndarray, runs: np.ndarray) -> np.ndarray:
     """Whether each span lies inside one of the merged runs."""
-    return np.append(0, runs[:, 1])[np.searchsorted(runs[:, 0], spans[:, 0], "right")] >= spans[:, 1]
+    runs_begun = np.searchsorted(runs[:, 0], spans[:, 0], "right")
+    return np.append(0, runs[:, 1])[runs_begun] >= spans[:, 1]
 
 
 def shared_windows(contents: list[bytes], leads: np.ndarray, width: int) -> np.ndarray:

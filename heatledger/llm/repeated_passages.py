@@ -131,7 +131,9 @@ def _edge_spans(suspects: DataFrame, proven: DataFrame, width: int, group_rows:
 def _comparison_groups(variants: DataFrame, width: int, group_rows: int) -> DataFrame:
     """Bring equal windows into one ``group``: by fingerprint or, if that is crowded, one by one."""
     n_windows = F.octet_length("content") - width + 1
-    sizes = variants.groupBy("fingerprint").agg(F.count("*").alias("n"), F.sum(n_windows).alias("w"))
+    sizes = variants.groupBy("fingerprint").agg(
+        F.count("*").alias("n"), F.sum(n_windows).alias("w")
+    )
     crowded = small_side(sizes.filter(F.col("n") > group_rows))
     singles = (
         variants.join(crowded, "fingerprint", "left_semi")

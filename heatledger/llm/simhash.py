@@ -66,7 +66,8 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     runs = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     lead = np.zeros(BITS, np.int64)
-    for hashes in batched(map(xxh64_intdigest, map(b" ".join, runs), repeat(SEED)), SHINGLES_AT_ONCE):
+    shingles = map(b" ".join, runs)
+    for hashes in batched(map(xxh64_intdigest, shingles, repeat(SEED)), SHINGLES_AT_ONCE):
         bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8), bitorder="little")
         lead += 2 * bits.reshape(-1, BITS).sum(axis=0, dtype=np.int32) - len(hashes)
     return int.from_bytes(np.packbits(lead > 0, bitorder="little"), "little", signed=True)

@@ -53,7 +53,7 @@ def token_pieces(
 
 
 class Encoder:
-    """A ``tokenizers`` definition. Plain byte-level BPE gets the same ids faster by ``tiktoken``."""
+    """A ``tokenizers`` definition. Byte-level BPE gets the same ids faster by ``tiktoken``."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)

@@ -147,4 +147,6 @@ def _examples(sample: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
 
     schema = "doc_id bigint, label int, fold int, features array<double>"
     table = map_slices(sample, describe, schema).toArrow().sort_by("doc_id")
-    return np.stack(table["features"].to_numpy()), table["label"].to_numpy(), table["fold"].to_numpy()
+    return np.stack(
+        table["features"].to_numpy()
+    ), table["label"].to_numpy(), table["fold"].to_numpy()

@@ -166,7 +166,9 @@ def to_json(wrapper: Term) -> str:
 def from_json(text: str) -> Term:
     """The inverse of ``to_json``."""
 
-    def build(label: list, body: list, repeated: bool, optional: bool, pages: int, seen: list) -> Term:
+    def build(
+        label: list, body: list, repeated: bool, optional: bool, pages: int, seen: list
+    ) -> Term:
         inner = [build(*fields) for fields in body]
         return Term(Label(*label), inner, repeated, optional, pages, Evidence(*seen))
 
@@ -213,7 +215,7 @@ def _with_repeats(terms: list[Term]) -> list[Term]:
 
 
 def _regrouped(terms: list[Term], others: list[Term]) -> list[Term]:
-    """A copy of ``terms`` in which single occurrences of the groups of ``others`` are groups too."""
+    """A copy of ``terms`` in which single occurrences of the groups of ``others`` are grouped."""
     terms = list(terms)
     for group in (other for other in others if other.label.tag == GROUP):
         for at in range(len(terms)):

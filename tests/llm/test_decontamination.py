@@ -40,10 +40,14 @@ def test_the_blocks_find_every_edited_item_within_the_radius(corpus, table):
     sought = plain_fingerprint(item[:56])
     close = [(plain_fingerprint(words[:56]) ^ sought).bit_count() <= 7 for words in edited]
     benchmark = table([(0, " ".join(item)), (1, " ".join(item[:5] + ["else"] * 9))], ITEMS)
-    rows = benchmark_matches(corpus(list(map(" ".join, edited))), benchmark, index_rows=300).collect()
+    rows = benchmark_matches(
+        corpus(list(map(" ".join, edited))), benchmark, index_rows=300
+    ).collect()
     assert sorted(row.doc_id for row in rows) == [n for n in range(60) if close[n]]
     whole = 54 + 1 / (1 + math.log(2))
-    assert [row.similarity for row in rows] == pytest.approx([(whole - 6) / (whole + 6)] * sum(close))
+    assert [row.similarity for row in rows] == pytest.approx(
+        [(whole - 6) / (whole + 6)] * sum(close)
+    )
     assert 30 < sum(close) < 60
 
 

@@ -21,7 +21,9 @@ def test_the_query_matches_its_statement(spark, sample_dir):
 def test_only_identical_texts_are_grouped_even_if_digests_collide(corpus, prose, digest):
     a, b, long = "a" * 600 + "\n", "b" * 600 + "\n", prose(60_000) + "x🙂" * 9000
     texts = [a + b, b + a, a + b, a + a, a, None, "", " ", "Ab", "ab", long, long + ".", long]
-    found = exact_duplicates(corpus(texts), digest).select("doc_id", "keep_id", "group_size", "kept")
+    found = exact_duplicates(corpus(texts), digest).select(
+        "doc_id", "keep_id", "group_size", "kept"
+    )
     groups = [[n for n, other in enumerate(texts) if (other or "") == (t or "")] for t in texts]
     expected = [(n, max(ids), len(ids), n == max(ids)) for n, ids in enumerate(groups)]
     assert sorted(map(tuple, found.collect())) == expected

@@ -38,9 +38,13 @@ def site(prose):
         tags = chance.choices(["<p>{}</p>", "<p><b>{}</b>", "<h2>{}</h2>"], k=len(lines))
         html = LAYOUTS[layout].format(
             title=escape(title),
-            body="".join(t.format(escape(line).replace(" ", " \n")) for t, line in zip(tags, lines)),
+            body="".join(
+                t.format(escape(line).replace(" ", " \n")) for t, line in zip(tags, lines)
+            ),
             menu=" ".join(f'<a href="/a>b">{prose(2)}</a>' for _ in range(chance.randint(3, 9))),
-            comments="".join(comment.format(prose(1), prose(40)) for _ in range(chance.randrange(6))),
+            comments="".join(
+                comment.format(prose(1), prose(40)) for _ in range(chance.randrange(6))
+            ),
             advert=chance.choice(adverts),
             notice=notice,
         )

@@ -16,7 +16,9 @@ SIZE = 40
 def plain_profile(texts):
     runs = (groupby((text or "").lower(), str.isalpha) for text in texts)
     words = [f" {''.join(run)} " for own in runs for is_word, run in own if is_word]
-    grams = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(
+        w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1)
+    )
     ranked = sorted(set(grams) - {" "}, key=lambda gram: (-grams[gram], len(gram), gram))
     return {gram: rank for rank, gram in enumerate(ranked[:SIZE])}
 

@@ -1,4 +1,4 @@
-"""Notices are recognized, and files inherit from the nearest license file. The files are made up."""
+"""Notices are recognized, and inherited from the nearest license file. The files are made up."""
 
 import math
 from collections import Counter

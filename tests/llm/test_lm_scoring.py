@@ -38,7 +38,9 @@ def plain_scores(texts, training, depth):
         split = sum(map(weighted, children[node] - {onward}))
         return np.logaddexp(own, split + (weighted(onward, path, bit) if path else 0)) - math.log(2)
 
-    steps = ([weighted(p[:1], p, b) - weighted(p[:1]) for p, b in decisions(t, depth)] for t in texts)
+    steps = (
+        [weighted(p[:1], p, b) - weighted(p[:1]) for p, b in decisions(t, depth)] for t in texts
+    )
     return [sum(logs) / math.log(10) for logs in steps]
 
 

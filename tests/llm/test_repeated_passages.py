@@ -19,15 +19,21 @@ def plain_removal(texts, width):
             if seen[window] > 1:
                 stays[start : start + width] = [False] * width
         runs = [list(run) for kept, run in groupby(range(len(text)), stays.__getitem__) if not kept]
-        yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], bytes(compress(text, stays))
+        yield doc_id, len(text), [(run[0], run[-1] + 1) for run in runs], bytes(
+            compress(text, stays)
+        )
 
 
 @pytest.mark.parametrize(("width", "group_rows"), [(400, 20_000), (13, 2)])
 def test_removal_matches_brute_force(corpus, prose, width, group_rows):
     chance = random.Random(width)
     source, long = prose(900, "ka lo mi stu ven th or"), prose(25_000)
-    texts = [prose(200), None, "", "short", "short", source, long, long[60_000:70_000], prose(90) * 2]
-    texts += ["\0" * (width + 1), "y" * width, "ab" * width, "é" * width, source[:900], source[:900]]
+    texts = [
+        prose(200), None, "", "short", "short", source, long, long[60_000:70_000], prose(90) * 2
+    ]
+    texts += [
+        "\0" * (width + 1), "y" * width, "ab" * width, "é" * width, source[:900], source[:900]
+    ]
     for size in [width - 1, width, width + 1, *chance.choices(range(width, 3 * width), k=30)]:
         start, own = chance.randrange(len(source) - size), prose(size, "xu zo wy")[:size]
         texts += [f"{prose(3)}<{source[start : start + size]}>{own}[", f"]{own}"]
