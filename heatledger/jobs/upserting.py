@@ -44,7 +44,9 @@ class TableUpserts:
         incoming = as_stored(staged)
         lots = incoming.lots.withColumn("lote", F.col("lote_id"))
         held = lot_holdings(store.tables, lots, store.spans).select("lote", *upserts.HELD_SPAN)
-        judged = lots.join(held, "lote", "left").withColumn("reason", upserts.header_fault(LOT_FIELDS))
+        judged = lots.join(held, "lote", "left").withColumn(
+            "reason", upserts.header_fault(LOT_FIELDS)
+        )
         self._store, self._readings = store, incoming.readings
         self._lots = stash(judged.drop("lote_id", *upserts.HELD_SPAN))
 
@@ -77,11 +79,13 @@ class TableUpserts:
     def readings(self) -> None:
         """Merge the usable lots' readings that lie inside their stored cycle.
 
-        Merged lots are listed in ``upserted_lots`` and skipped from then on. Otherwise a rerun could
-        let an older value win, since the readings now stored make some of those lots unusable.
+        Merged lots are listed in ``upserted_lots`` and skipped from then on. A rerun could
+        otherwise let an older value win, since the new readings make some of those lots unusable.
         """
         stored, done = self._store.tables, self._store.read("upserted_lots")
-        cycles = stored.cycles.join(stored.named_lots, "lote_id").select("lote", "ciclo_id", *INTERVAL)
+        cycles = stored.cycles.join(stored.named_lots, "lote_id").select(
+            "lote", "ciclo_id", *INTERVAL
+        )
         lots, readings = (
             rows.join(done, list(LOT_KEY), "left_anti") for rows in (self._lots, self._readings)
         )
@@ -92,7 +96,8 @@ class TableUpserts:
             "unknown_cycle": F.isnull("ciclo_id"),
             "outside_cycle": F.expr("fecha_hora < inicio OR fecha_hora > fin"),
         }
-        judged = stash(_judged_further(linked.withColumn("reason", store_fault(READING_FIELDS)), rules))
+        checked = linked.withColumn("reason", store_fault(READING_FIELDS))
+        judged = stash(_judged_further(checked, rules))
         sound, key = judged.filter("reason IS NULL"), list(STORED_READING_KEY)
         sent = latest(sound, key, READING_KEY, [*MEASURES, "batch_id"])
         rows = self._with_ids(sent, self._store.matching("lectura", sound), key, "lectura_id")

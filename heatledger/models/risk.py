@@ -94,8 +94,12 @@ def forecast_approval_rates(store: StoreTables, cutoff: datetime) -> DataFrame:
     lots = store.autoclaves.join(judged, "autoclave_id", "left")
     lots = stash(lots.select("codigo", "inicio", "approved"))
     trials = _forecasts(lots.filter(F.col("inicio") < cutoff), cutoff - BACKTEST)
-    error = "later_approved * pow(1 - forecast, 2) + (later_lots - later_approved) * pow(forecast, 2)"
-    errors = trials.groupBy("half_life", "prior_lots").agg(F.expr(f"round(sum({error}), 6) AS error"))
+    error = (
+        "later_approved * pow(1 - forecast, 2) + (later_lots - later_approved) * pow(forecast, 2)"
+    )
+    errors = trials.groupBy("half_life", "prior_lots").agg(
+        F.expr(f"round(sum({error}), 6) AS error")
+    )
     best = errors.orderBy("error", F.desc("half_life"), "prior_lots").first()
     half_life, prior_lots = best[:2] if best else (HALF_LIVES_DAYS[-1], PRIOR_LOTS[0])
     return _forecasts(lots, cutoff, [half_life], [prior_lots]).select(
@@ -124,7 +128,9 @@ def _forecasts(
     machines = aged.groupBy("codigo", "half_life").agg(*named(counts))
     share = F.expr("double(try_divide(sum(approved_weight), sum(weight)))")
     fleet = dict(machines.groupBy("half_life").agg(share).dropna().collect())
-    rates = F.map_from_arrays(F.lit(half_lives), F.lit([fleet.get(h, EVEN_ODDS) for h in half_lives]))
+    rates = F.map_from_arrays(
+        F.lit(half_lives), F.lit([fleet.get(h, EVEN_ODDS) for h in half_lives])
+    )
     prior = F.col("prior_lots") * rates[F.col("half_life")]
     return machines.withColumn("prior_lots", F.explode(F.lit(prior_lots))).withColumn(
         "forecast", (F.col("approved_weight") + prior) / F.expr("weight + prior_lots")

@@ -59,7 +59,7 @@ def total_offset() -> Column:
 
 
 def reading_spans(readings: DataFrame, cycles: DataFrame | None = None) -> DataFrame:
-    """Per ``ciclo_id``, or for some ``cycles`` only: its readings' count, first and last instant."""
+    """Per ``ciclo_id``, or for some ``cycles``: its readings' count, first and last instant."""
     own = readings if cycles is None else readings.join(cycles, "ciclo_id", "left_semi")
     return own.groupBy("ciclo_id").agg(
         F.count("*").alias("held_readings"),

@@ -51,7 +51,9 @@ def check_unique_keys(store: StoreTables) -> DataFrame:
             "highest_id": F.max(rows.columns[0]),
         }
         labels = {"table_name": F.lit(name), "key_kind": F.lit(kind)}
-        counted = rows.dropna(subset=key).groupBy(*key).agg(*named(totals)).filter("occurrences > 1")
+        counted = rows.dropna(subset=key).groupBy(*key).agg(*named(totals)).filter(
+            "occurrences > 1"
+        )
         return counted.select(*named(labels), F.concat_ws("/", *parts).alias("key_value"), *totals)
 
     checks = (

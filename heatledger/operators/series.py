@@ -116,7 +116,9 @@ def cycle_records(
     by_slice = "OVER (PARTITION BY ciclo_id ORDER BY slice)"
 
     def measured(previous: str, this: str) -> Values:
-        return measure(*({n: F.expr(s.format(n)) for n in ("at", *values)} for s in (previous, this)))
+        return measure(
+            *({n: F.expr(s.format(n)) for n in ("at", *values)} for s in (previous, this))
+        )
 
     inner = measured(f"lag({{}}) {in_slice}", "{}")
     bridges = measured(f"lag(last_{{}}) {by_slice}", "first_{}")

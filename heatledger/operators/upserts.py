@@ -78,7 +78,7 @@ def header_fault(fields: Sequence[str]) -> Column:
 
 
 def upsert_cycles(staged: Batches, stored: DataFrame, store: StoreTables) -> Upsert:
-    """Give each lot the latest machine, interval and limits that cover its readings in ``store``."""
+    """Give each lot the latest machine, interval and limits that cover its stored readings."""
     lots = as_stored(staged).lots.withColumn("lote", F.col("lote_id"))
     held = lots.join(lot_holdings(store, lots).select("lote", *HELD_SPAN), "lote", "left")
     usable, set_aside = _split(held, header_fault(["lote_id", *CYCLE_VALUES]))
@@ -99,7 +99,9 @@ def upsert_readings(staged: Batches, stored: DataFrame) -> Upsert:
     )
     sent = latest(usable.withColumnRenamed("lote_id", "lote"), key, READING_KEY, MEASURES)
     codes = incoming.lots.selectExpr("lote_id AS lote").distinct()
-    touched, others = (join_totals(stored, codes, "lote", how) for how in ("left_semi", "left_anti"))
+    touched, others = (
+        join_totals(stored, codes, "lote", how) for how in ("left_semi", "left_anti")
+    )
     merged = _merge(touched, sent, key).unionByName(others.withColumn("action", F.lit("kept")))
     return Upsert(merged, set_aside)
 

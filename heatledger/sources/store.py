@@ -59,7 +59,7 @@ class Store(TableSet):
 
     @property
     def spans(self) -> DataFrame | None:
-        """The spans of the cycles' readings, which are kept from the first change of readings on."""
+        """The spans of the cycles' readings, kept from the first change of readings on."""
         return self.read(SPANS) if self.has(SPANS) else None
 
     def create(self, *names: str) -> None:
@@ -74,14 +74,16 @@ class Store(TableSet):
         self.commit(replace={**tables, **spans}, notes={"last_ids": None})
 
     def detach_months(self, months: list[str]) -> None:
-        """Take months of readings out. Their ids stay taken, and intervals must still cover them."""
+        """Take months of readings out. Their ids stay taken, and intervals must cover them."""
         self.last_ids()
         spans = {} if self.has(SPANS) else {SPANS: reading_spans(self.read("lectura"))}
         self.commit(detach={"lectura": months}, replace=spans)
 
     def readings_between(self, start: datetime, end: datetime) -> DataFrame:
         """Readings from ``start`` up to, not including, ``end``, read from those months only."""
-        edges = (month_start(F.lit(edge), PLANT_ZONE) for edge in (start, end - timedelta.resolution))
+        edges = (
+            month_start(F.lit(edge), PLANT_ZONE) for edge in (start, end - timedelta.resolution)
+        )
         readings = self.scan("lectura").filter(F.col("month").between(*edges)).drop("month")
         return readings.filter((F.col("fecha_hora") >= start) & (F.col("fecha_hora") < end))
 
@@ -118,8 +120,12 @@ class Store(TableSet):
             stored, rows = self.read(name, partitions), upsert.pop(name)
             kept = stored.join(rows, list(LAYOUTS[name].key), "left_anti")
             append[name] = kept.unionByName(rows, allowMissingColumns=True)
-        notes = {**(notes or {}), "last_ids": {c: max(last, used[c]) for c, last in last_ids.items()}}
-        self.commit(upsert=upsert | spans, append=append, detach=detach, replace=replace, notes=notes)
+        notes = {
+            **(notes or {}), "last_ids": {c: max(last, used[c]) for c, last in last_ids.items()}
+        }
+        self.commit(
+            upsert=upsert | spans, append=append, detach=detach, replace=replace, notes=notes
+        )
 
     def _changed_partitions(self, name: str, rows: DataFrame) -> list[str]:
         id_column = ID_COLUMNS[STORE_TABLES.index(name)]

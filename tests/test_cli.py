@@ -44,7 +44,9 @@ def test_every_file_gets_an_outcome_and_no_report_outlives_its_file(spark, tmp_p
         (tmp_path / "in" / name).write_text(document())
 
     def reports(exit_code):
-        assert main(["report", str(tmp_path / "in"), "--output", str(tmp_path / "out")]) == exit_code
+        assert main(
+            ["report", str(tmp_path / "in"), "--output", str(tmp_path / "out")]
+        ) == exit_code
         folder = published(spark, tmp_path / "out")
         return {str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file()}
 

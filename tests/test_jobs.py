@@ -115,7 +115,9 @@ def test_no_file_is_written_outside_its_folder(spark, tmp_path):
 def test_a_lot_of_any_length_has_one_report_with_all_its_alerts(spark, tmp_path):
     positions = [*range(lot_reports.READINGS_PER_RUN + 5), 10**12]
     temperatures = {0: {n: 200 + n % 7 if n % 5 == 0 else 120 for n in positions}, 1: {0: 120}}
-    readings = [(1, lot, n, minute(9), t, 1.5) for lot in (0, 1) for n, t in temperatures[lot].items()]
+    readings = [
+        (1, lot, n, minute(9), t, 1.5) for lot in (0, 1) for n, t in temperatures[lot].items()
+    ]
     lots = [(1, lot, *HEADER) for lot in temperatures]
     folder = write_tables(tmp_path, batch_lots=lots, batch_readings=readings[::-1])
     assert len(rows_of(report_staged_batches(spark, folder, str(tmp_path / "out")))) == 2
@@ -143,7 +145,9 @@ def load_lot(spark, tmp_path):
 
     def load(code, first_day, days):
         batch = store.version
-        lot = (batch, 0, code, "Atún", "RT-1", minute(first_day * day), minute(99 * day), *HEADER[5:])
+        lot = (
+            batch, 0, code, "Atún", "RT-1", minute(first_day * day), minute(99 * day), *HEADER[5:]
+        )
         readings = [(batch, 0, n, minute(at * day), 120 + batch, 1.5) for n, at in enumerate(days)]
         folder = write_tables(tmp_path / str(batch), batch_lots=[lot], batch_readings=readings)
         return max(load_staged(store, Dataset(spark, folder).staged).collect()).outcome
@@ -162,7 +166,9 @@ def test_a_load_touches_only_the_months_it_must(load_lot, tmp_path):
     after = load_lot.store.partitions("lectura")
     assert after["2026-07-01"][:-1] == before["2026-07-01"]
     assert after["2026-09-01"] == before["2026-09-01"]
-    assert [row.temperatura for row in load_lot.store.read("lectura", ["2026-08-01"]).collect()] == [122]
+    assert [
+        row.temperatura for row in load_lot.store.read("lectura", ["2026-08-01"]).collect()
+    ] == [122]
 
 
 def test_an_interval_must_cover_archived_readings(spark, load_lot):

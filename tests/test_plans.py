@@ -26,7 +26,8 @@ def test_a_file_is_parsed_once_and_reported_without_a_shuffle(spark, awkward_dir
     files = Dataset(spark, awkward_dir).table("batch_files")
     plan = plan_of(lot_reports.report_documents(intake.inspect_files(files)))
     assert plan.count("parseJson(concat(") == 1
-    assert re.search(r"cut\(CASE WHEN .*isnull\(_document", plan), "only refused bodies reach Python"
+    # Only bodies that the parser refuses are handed to Python.
+    assert re.search(r"cut\(CASE WHEN .*isnull\(_document", plan)
     assert not re.search(f"Exchange|{UNWANTED}", plan.replace("ArrowEvalPython", ""))
 
 
@@ -56,11 +57,15 @@ def test_unused_totals_cost_no_column(spark, awkward_dir, plan_of):
 
 
 def test_release_holds_scan_the_readings_once(spark, awkward_dir, plan_of):
-    assert plan_of(named_queries()["release_holds"](spark, awkward_dir)).count("lectura.parquet") == 1
+    assert plan_of(named_queries()["release_holds"](spark, awkward_dir)).count(
+        "lectura.parquet"
+    ) == 1
 
 
 @pytest.mark.parametrize(("name", "stashes"), [("report_files", 0), ("triage_files", 1)])
-def test_a_job_keeps_only_the_scratch_data_that_it_returns(spark, awkward_dir, tmp_path, name, stashes):
+def test_a_job_keeps_only_the_scratch_data_that_it_returns(
+    spark, awkward_dir, tmp_path, name, stashes
+):
     scratch = Folder(spark, shared_folder(spark))
     before = set(scratch.names())
     assert named_queries()[name](spark, awkward_dir, str(tmp_path)).count()
