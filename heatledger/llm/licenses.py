@@ -1,6 +1,5 @@
 """License scans: sparse TF-IDF cosine to templates, then inheritance along directories."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window

@@ -103,7 +103,7 @@ def test_sites_and_odd_pages_together(table, site, prose):
         (None, "", ""),
         ("not a url", "1 < 2 &amp; <i>so</i><!-- cut off", "1 < 2 & so"),
         ("//deep.example", "<div>" * 5000 + long, long),
-        ("//one.example", "<p>kept<button>Like</button> whole<br>next<a href='", "kept whole\nnext"),
+        ("//a.example", "<p>kept<button>Like</button> whole<br>next<a href='", "kept whole\nnext"),
         *[("//same.example", "<nav>Menu</nav><p>One text</p>", "One text")] * 5,
     ]
     rows = [(n, *case) for n, case in enumerate(cases)]
