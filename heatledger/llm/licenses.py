@@ -71,11 +71,21 @@ def _passages(texts: DataFrame) -> DataFrame:
 
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
-    """``(*key, term, tf)`` over words and pairs of words, with logarithmic frequencies."""
+    """``(*key, term, tf)`` over words and pairs of words, with logarithmic frequencies.
+
+    Terms are counted within their row, as runs of a sorted array, so none of them is shuffled.
+    """
     words = F.regexp_extract_all(F.lower("passage"), F.lit(WORD), 0).alias("words")
-    terms = "concat(words, transform(words, (word, n) -> word || ' ' || get(words, n + 1)))"
-    uses = passages.select(*key, words).selectExpr(*key, f"explode({terms}) AS term").dropna()
-    return uses.groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    pairs = "array_compact(transform(words, (word, n) -> word || ' ' || get(words, n + 1)))"
+    runs = "array_compact(transform(terms, (term, n) -> IF(term = get(terms, n - 1), NULL, n)))"
+    frequency = "1 + ln(coalesce(get(runs, n + 1), size(terms)) - start)"
+    counted = f"inline(transform(runs, (start, n) -> struct(terms[start], {frequency})))"
+    return (
+        passages.select(*key, words)
+        .selectExpr(*key, f"sort_array(concat(words, {pairs})) AS terms")
+        .selectExpr("*", f"{runs} AS runs")
+        .selectExpr(*key, f"{counted} AS (term, tf)")
+    )
 
 
 def _template_vectors(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
