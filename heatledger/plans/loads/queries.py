@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatledger.functions.instants import month_label, month_start
+from heatledger.jobs.corrections import number_cycles, reload_lots
 from heatledger.jobs.feed import LiveMetrics, merge_delivery
 from heatledger.jobs.loading import load_staged
 from heatledger.jobs.upserting import upsert_all
-from heatledger.operators import feed, fleet, upserts
+from heatledger.operators import feed, fleet, reprocessing, upserts
 from heatledger.operators.cycles import coded_cycles
 from heatledger.schemas import INTERVAL, MEASURES, READING_FIELDS
 from heatledger.session import frees_scratch
@@ -41,6 +42,25 @@ def resume_interrupted_load(
     return outcomes.drop("reason")
 
 
+def reload_stored_lots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff_month: str = "2026-02"
+) -> DataFrame:
+    """Reload corrected lots singly into a store with an archive; give the verdict after each."""
+    data = Dataset(spark, data_dir)
+    live = Store(spark, output_dir and f"{output_dir}/live", data.store)
+    archive = Store(spark, output_dir and f"{output_dir}/archive")
+    return reload_lots(live, archive, data.staged, cutoff_month)
+
+
+def migrate_to_reprocessing(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Number each lot's cycles, so that one sterilized again keeps every run and its verdict."""
+    data = Dataset(spark, data_dir)
+    written = number_cycles(data.store, data.staged, output_dir)
+    return reprocessing.run_verdicts(written.read("cycles"), written.read("readings"))
+
+
 def upsert_autoclaves(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
