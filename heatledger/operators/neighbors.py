@@ -3,6 +3,8 @@
 Space is cut into cells of similar population at the medians of a bounded sample. A first pass
 searches each query's own cell, which bounds the distance to its neighbors. A second pass sends the
 query to just the cells within that distance. Inside a task, a cell is cut again in the same way.
+The number of cells is bounded, so cells that outgrow a task are dealt into shards, and each shard
+of a cell's queries meets each shard of its points.
 """
 
 import math
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from heatledger.operators.skew import join_totals
 from heatledger.session import checkpoint
 
-POINTS_PER_CELL = 100_000
+POINTS_PER_SHARD = 100_000
 POINTS_PER_LEAF = 192
 MOST_CELLS = 2**14
 SAMPLE_PER_CELL = 32
@@ -31,7 +33,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def nearest_neighbors(
-    points: DataFrame, queries: DataFrame, axes: Sequence[str], count: int
+    points: DataFrame,
+    queries: DataFrame,
+    axes: Sequence[str],
+    count: int,
+    points_per_shard: int = POINTS_PER_SHARD,
+    most_cells: int = MOST_CELLS,
 ) -> DataFrame:
     """For each query, the ``count`` nearest other points: ``id``, ``place``, ``neighbor_id`` and
     ``distance``. Both frames have an ``id`` and the axes, and ties go to the lower id."""
@@ -40,7 +47,7 @@ def nearest_neighbors(
     copy = F.row_number().over(Window.partitionBy(*axes).orderBy("id"))
     copies = points.select("id", *axes, copy.alias("copy"))
     candidates = checkpoint(copies.filter(F.col("copy") <= wanted))
-    cells = _cells_for(candidates, axes)
+    cells, shards = _cells_for(candidates, axes, points_per_shard, most_cells)
 
     @F.pandas_udf("bigint")
     def home(coordinates: pd.DataFrame) -> pd.Series:
@@ -64,17 +71,19 @@ def nearest_neighbors(
         return visitors[axes].iloc[rows].assign(neighbor_id=ids, distance=distance)
 
     sites = queries.select(*axes).distinct().selectExpr("0L AS id", *axes, "true AS is_query")
+    shard = F.pmod(F.xxhash64("id", *axes), F.lit(shards))
     placed = checkpoint(
         sites.union(candidates.selectExpr("id", *axes, "false")).withColumns(
-            {"cell": home(F.struct(*axes)), "radius": F.lit(0.0)}
+            {"cell": home(F.struct(*axes)), "shard": shard, "radius": F.lit(0.0)}
         )
     )
     position = ", ".join(f"{axis} double" for axis in axes)
     found = (
-        placed.groupBy("cell")
+        placed.groupBy("cell", "shard")
         .applyInPandas(route, placed.schema)
         .union(placed.filter("NOT is_query"))
-        .groupBy("cell")
+        .withColumn("other", F.explode(F.lit(list(range(shards)))))
+        .groupBy("cell", F.expr("IF(is_query, shard, other)"), F.expr("IF(is_query, other, shard)"))
         .applyInPandas(search, f"{position}, neighbor_id bigint, distance double")
     )
     pairs = join_totals(queries.select("id", *axes), _closest(found, axes, wanted), axes, "inner")
@@ -123,12 +132,16 @@ class Cells:
         return rows, nodes
 
 
-def _cells_for(candidates: DataFrame, axes: list[str]) -> Cells:
+def _cells_for(
+    candidates: DataFrame, axes: list[str], points_per_shard: int, most_cells: int
+) -> tuple[Cells, int]:
+    """The cells, and into how many shards each is dealt."""
     size = max(candidates.count(), 1)
     cores = min(candidates.sparkSession.sparkContext.defaultParallelism, size / POINTS_PER_LEAF)
-    wanted = min(max(size / POINTS_PER_CELL, cores), MOST_CELLS)
+    wanted = min(max(size / points_per_shard, cores), most_cells)
     sample = candidates.select(axes).sample(min(1.0, wanted * SAMPLE_PER_CELL / size), seed=0)
-    return Cells(np.array(sample.collect(), float).reshape(-1, len(axes)), wanted)
+    cells = Cells(np.array(sample.collect(), float).reshape(-1, len(axes)), wanted)
+    return cells, math.ceil(size / points_per_shard / 2**cells.depth)
 
 
 def _closest(pairs: DataFrame, key: list[str], count: int) -> DataFrame:

@@ -5,10 +5,10 @@ the widest power-of-two cell that is no longer than itself. It then touches at m
 whether it lasts a second or a year, and reaches an edge of each of them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatledger.functions.instants import DAY_US, HOUR_US, micros_between, time_slot
+from heatledger.functions.instants import DAY_US, micros_between, time_slot
 from heatledger.functions.limits import inside_cycle
 from heatledger.functions.numbers import floor_divide
 from heatledger.operators.skew import join_totals, sorted_blocks, with_preceding
@@ -39,7 +39,7 @@ def reassign_strays(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     """For each message outside its cycle, the closed cycles of that machine that hold its instant.
 
     Messages are not paired with cycles. Within a cell, a cycle that starts there holds all later
-    instants and any other holds all up to its end, so two running aggregates give the answer.
+    instants and any other holds all up to its end, so a sweep each way gives the answer.
     """
     strays = checkpoint(
         messages.join(cycles, "ciclo_id")
@@ -49,22 +49,24 @@ def reassign_strays(messages: DataFrame, cycles: DataFrame) -> DataFrame:
     )
     timed = cycles.filter("fin >= inicio")
     starts_here = time_slot("inicio", F.col("width")) == F.col("cell")
-    candidate = F.struct("inicio", "ciclo_id")
     edges = _cells_touched(timed).select(
         *CELL,
+        F.when(starts_here, 1).otherwise(-1).alias("direction"),
         F.when(starts_here, F.col("inicio")).otherwise(F.col("fin")).alias("fecha_hora"),
-        F.when(starts_here, candidate).alias("starting"),
-        F.when(~starts_here, candidate).alias("running"),
+        F.struct("inicio", "ciclo_id").alias("cycle"),
     )
     points = _cells_at(strays.drop("ciclo_id"), "fecha_hora", timed)
-    up_to_here = Window.partitionBy(*CELL).orderBy("fecha_hora")
-    from_here = Window.partitionBy(*CELL).orderBy(F.desc("fecha_hora"))
-    holding = F.count("starting").over(up_to_here) + F.count("running").over(from_here)
-    best = F.greatest(F.max("starting").over(up_to_here), F.max("running").over(from_here))
+    both_ways = points.withColumn("direction", F.explode(F.lit([1, -1])))
+    events = edges.unionByName(both_ways, allowMissingColumns=True)
+    sweep, position = [*CELL, "direction"], F.expr("direction * unix_micros(fecha_hora)")
+    swept = with_preceding(
+        sorted_blocks(events, *sweep, position, F.asc_nulls_first("message_id"), "cycle"),
+        sweep,
+        holding=(F.sum, F.isnotnull("cycle").cast("int")),
+        best=(F.max, "cycle"),
+    )
     found = (
-        edges.unionByName(points, allowMissingColumns=True)
-        .select("message_id", holding.alias("holding"), best.alias("best"))
-        .filter("message_id IS NOT NULL")
+        swept.filter("message_id IS NOT NULL")
         .groupBy("message_id")
         .agg(
             F.sum("holding").alias("candidates"),
@@ -78,20 +80,15 @@ def reassign_strays(messages: DataFrame, cycles: DataFrame) -> DataFrame:
 def daily_use(cycles: DataFrame) -> DataFrame:
     """Per machine and UTC day, the time covered by closed cycles; overlaps count once."""
     spans = cycles.filter("fin > inicio").selectExpr(
-        "autoclave_id", "unix_micros(inicio) AS start", "unix_micros(fin) AS stop"
-    )
-    days = _cut(spans, "day", DAY_US).withColumn("entered", F.col("start"))
-    hours = _cut(days, "hour", HOUR_US)
-    earlier = (
-        Window.partitionBy("autoclave_id", "hour")
-        .orderBy("start", "stop")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        "autoclave_id", "ciclo_id", "unix_micros(inicio) AS start", "unix_micros(fin) AS stop"
     )
-    uncovered = F.col("stop") - F.greatest("start", F.max("stop").over(earlier))
+    day = ["autoclave_id", "day"]
+    blocks = sorted_blocks(_cut_at_midnight(spans), *day, "start", "ciclo_id")
+    uncovered = F.expr("greatest(stop - greatest(start, reach), 0)")
     return (
-        hours.withColumn("added", F.greatest(uncovered, F.lit(0)))
+        with_preceding(blocks, day, reach=(F.max, "stop"))
         .groupBy("autoclave_id", F.expr("date_from_unix_date(int(day)) AS day"))
-        .agg(F.sum("added").alias("busy_us"), F.expr("count_if(start = entered) AS cycles"))
+        .agg(F.sum(uncovered).alias("busy_us"), F.count("*").alias("cycles"))
     )
 
 
@@ -150,10 +147,10 @@ def _cells_at(points: DataFrame, instant: str, cycles: DataFrame) -> DataFrame:
     return placed.withColumn("cell", time_slot(instant, F.col("width")))
 
 
-def _cut(spans: DataFrame, name: str, width_us: int) -> DataFrame:
-    """Split half-open spans of microseconds at every multiple of a width."""
-    first, last = floor_divide(F.col("start"), width_us), floor_divide(F.col("stop") - 1, width_us)
-    edge = F.col(name) * width_us
-    return spans.withColumn(name, F.explode(F.sequence(first, last))).withColumns(
-        {"start": F.greatest("start", edge), "stop": F.least("stop", edge + width_us)}
+def _cut_at_midnight(spans: DataFrame) -> DataFrame:
+    """Split half-open spans of microseconds into one for each UTC ``day`` that they touch."""
+    first, last = floor_divide(F.col("start"), DAY_US), floor_divide(F.col("stop") - 1, DAY_US)
+    midnight = F.col("day") * DAY_US
+    return spans.withColumn("day", F.explode(F.sequence(first, last))).withColumns(
+        {"start": F.greatest("start", midnight), "stop": F.least("stop", midnight + DAY_US)}
     )

@@ -1,5 +1,6 @@
 """Work on a hot key is split across tasks, and splitting it changes no result."""
 
+import math
 import random
 from itertools import accumulate
 
@@ -10,6 +11,7 @@ from heatledger.functions.instants import DAY_US, MINUTE_US
 from heatledger.operators import admission, series, skew
 from heatledger.operators.components import connected_components
 from heatledger.operators.cycles import cycle_totals
+from heatledger.operators.neighbors import nearest_neighbors
 from heatledger.operators.staging import check_batches
 from heatledger.plans.statements import statement
 from heatledger.schemas import LIMITS
@@ -116,6 +118,18 @@ def test_components_of_a_long_chain_and_a_hub(spark, many_partitions):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_crowded_cells_are_searched_in_shards(spark):
+    chance = random.Random(3)
+    rows = [(n, float(chance.randrange(25)), float(chance.randrange(25))) for n in range(400)]
+    points = spark.createDataFrame(rows, "id bigint, x double, y double")
+    found = nearest_neighbors(points, points, ["x", "y"], 3, points_per_shard=50, most_cells=2)
+    expected = []
+    for n, x, y in rows:
+        others = sorted((math.sqrt((x - a) ** 2 + (y - b) ** 2), m) for m, a, b in rows if m != n)
+        expected += [(n, place, m, far) for place, (far, m) in enumerate(others[:3], start=1)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def refused_batches(spark, data_dir, turns):
     data = Dataset(spark, data_dir)
     located = admission.locate(check_batches(data.staged).valid.lots, data.store).checkpoint()
