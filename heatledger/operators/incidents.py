@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.functions.instants import HOUR_US, MINUTE_US, micros_between, time_slot
-from heatledger.operators.skew import join_totals
+from heatledger.operators.skew import join_totals, sorted_blocks, with_preceding
 
 INCIDENT_GAP_US = 10 * MINUTE_US
 GRACE_US = HOUR_US
@@ -83,25 +83,33 @@ def requests_affected(events: DataFrame, news: DataFrame) -> DataFrame:
 def readings_after_close(requests: DataFrame, events: DataFrame) -> DataFrame:
     """Each request that has messages, among distinct events, in the grace period after it.
 
-    Those are its own slot's messages after its ``phase``, the time within the slot, and the next
-    slot's up to that phase. Two running aggregates thus replace pairing requests with messages.
+    Those are its own slot's messages after its phase, the time within the slot, and the next slot's
+    up to that phase. A sweep backward through the one and forward through the other thus replaces
+    pairing requests with messages, and a crowded slot is swept in several blocks.
     """
     asked = requests.select("ciclo_id", "slot").distinct()
     messages = shifted_slots(events.filter("kind = 'message'"), 0, -1)
-    slot = Window.partitionBy("ciclo_id", "slot")
-    later = slot.orderBy(F.desc("phase")).rangeBetween(Window.unboundedPreceding, -1)
-    up_to = slot.orderBy("phase")
-    own, following = (F.when(F.col("shift") == shift, F.col("instant")) for shift in (0, -1))
-    matches = {
-        "messages": F.count(own).over(later) + F.count(following).over(up_to),
-        "first_reading": F.least(F.min(own).over(later), F.min(following).over(up_to)),
-        "last_reading": F.greatest(F.max(own).over(later), F.max(following).over(up_to)),
-    }
+    both = join_totals(messages, asked, asked.columns, "left_semi").unionByName(
+        requests.withColumn("shift", F.explode(F.lit([0, -1])))
+    )
+    phase = F.pmod(F.unix_micros("instant"), F.lit(GRACE_US))
+    backward, is_message = F.col("shift") == 0, F.col("kind") == "message"
+    sweep, position = ["ciclo_id", "slot", "shift"], F.when(backward, -phase).otherwise(phase)
+    last_in_a_tie = is_message == backward
+    reading = F.when(is_message, F.col("instant"))
+    swept = with_preceding(
+        sorted_blocks(both, *sweep, position, last_in_a_tie, "id"),
+        sweep,
+        messages=(F.sum, is_message.cast("int")),
+        first_reading=(F.min, reading),
+        last_reading=(F.max, reading),
+    )
     return (
-        join_totals(messages, asked, asked.columns, "left_semi")
-        .unionByName(requests, allowMissingColumns=True)
-        .withColumn("phase", F.pmod(F.unix_micros("instant"), F.lit(GRACE_US)))
-        .withColumns(matches)
-        .filter("kind = 'request' AND messages > 0")
-        .select(F.col("id").alias("request_id"), "ciclo_id", "slot", *matches)
+        swept.filter("kind = 'request' AND messages > 0")
+        .groupBy(F.col("id").alias("request_id"), "ciclo_id", "slot")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.min("first_reading").alias("first_reading"),
+            F.max("last_reading").alias("last_reading"),
+        )
     )
