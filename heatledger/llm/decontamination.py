@@ -8,7 +8,8 @@
    by at most ``radius // BLOCKS`` bits, and the index lists all such variants, so none is missed.
    See Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
 3. Each hit proposes a span of exactly the item's length, which is verified by the weighted Jaccard
-   similarity of its word shingles. Shingles that many items share weigh less.
+   similarity of its word shingles. Shingles that many items share weigh less. Most hits are chance,
+   so an upper bound of that similarity is applied first, within the scan and before any shuffle.
 """
 
 import math
@@ -29,6 +30,8 @@ STRIDING_SIZE, STRIDE = 11, 4
 WORDS_PER_STEP = 8
 BLOCKS = 4
 BLOCK_BITS = 16
+# A longer item gets so many hits that verifying its span once is cheaper than bounding each hit.
+LONGEST_BOUNDED = 256
 
 
 @frees_scratch
@@ -71,8 +74,16 @@ def benchmark_matches(
     worded = named.select("item_id", _words()).distinct().withColumn("length", F.size("words"))
     items = stash(worded.filter("length > 0").withColumn("item", F.xxhash64("item_id", "words")))
     texts = doc_texts(docs)
-    spans = stash(_candidate_spans(texts, items, radius, index_rows))
-    verified = _similarities(_span_words(texts, spans), items, shingle_words)
+    held = items.select("item", "item_id", F.explode(_shingles(shingle_words)).alias("shingle"))
+    weights = stash(held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight")))
+    by_item = held.join(weights, "shingle").groupBy("item", "item_id")
+    wholes = stash(by_item.agg(F.sum("weight").alias("whole")))
+    hits = _hits(texts, items, radius, index_rows)
+    spans = stash(_promising(hits, items.join(wholes, "item"), shingle_words, min_similarity))
+    compared = _overlaps(_span_words(texts, spans), held, weights, shingle_words)
+    # Rounding keeps the order of summation from deciding a similarity at the threshold.
+    similarity = F.expr("round(shared / (whole + extra), 9)")
+    verified = join_totals(compared, wholes, "item", "inner").withColumn("similarity", similarity)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("lead"))).alias("best")
     return (
         verified.filter(F.col("similarity") >= min_similarity)
@@ -86,27 +97,62 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
 
 
+def _shingles(size: int) -> Column:
+    """The distinct shingles of ``words``; fewer words than ``size`` are one shingle."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
+    return F.array_distinct(
+        F.transform(firsts, lambda first: F.array_join(F.slice("words", first, size), " "))
+    )
+
+
 def _stride(size: Column) -> Column:
     return F.when(size >= STRIDING_SIZE, STRIDE).otherwise(1)
 
 
-def _candidate_spans(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """``(doc_id, item, start, length)`` wherever a window is within ``radius`` of an item's."""
+def _hits(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """``(doc_id, item, start, length, words)`` wherever a window is within ``radius`` of an item's.
+
+    ``words`` are those of the span, or none if the item is longer than ``LONGEST_BOUNDED``.
+    """
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + _stride(n) - 1 <= F.col("length"))
     items = items.select("item", "length", "words", F.array_max(fitting).alias("size"))
     sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [1]
     index = stash(_multi_index(items, sizes, radius))
     stride = STRIDE if sizes[0] >= STRIDING_SIZE else 1
-    windows = window_fingerprints(texts.select("doc_id", _words()), sizes, stride)
+    worded = texts.select("doc_id", _words()).withColumn("all_words", F.col("words"))
+    windows = window_fingerprints(worded, sizes, stride)
     due = windows.filter(F.col("place") % _stride(F.col("size")) == 0)
-    probes = due.select("doc_id", "place", "fingerprint", _block_keys())
+    probes = due.select("doc_id", "all_words", "place", "fingerprint", _block_keys())
     parts = max(1, math.ceil(index.count() / index_rows))
     part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
     hits = (probes.join(F.broadcast(index.filter(part == n)), "key") for n in range(parts))
     close = reduce(DataFrame.union, hits).filter(
         F.expr("bit_count(fingerprint ^ sought)") <= radius
     )
-    return close.selectExpr("doc_id", "item", "place - offset AS start", "length").distinct()
+    taken = f"IF(length > {LONGEST_BOUNDED}, 0, length + least(start, 0))"
+    words = f"slice(all_words, greatest(start, 0) + 1, {taken}) AS words"
+    placed = close.withColumn("start", F.expr("place - offset"))
+    return placed.selectExpr("doc_id", "item", "start", "length", words)
+
+
+def _promising(
+    hits: DataFrame, items: DataFrame, shingle_words: int, min_similarity: float
+) -> DataFrame:
+    """The distinct spans that may reach ``min_similarity``; none that does is left out.
+
+    No shingle weighs more than 1, so the similarity is at most the number of shared shingles over
+    the item's ``whole`` weight.
+    """
+    bounded = items.filter(F.col("length") <= LONGEST_BOUNDED)
+    sought = bounded.select("item", "whole", _shingles(shingle_words).alias("sought"))
+    size = 16 * F.size("sought") + F.octet_length(F.array_join("sought", ""))
+    shared = F.size(F.array_intersect(_shingles(shingle_words), "sought"))
+    return (
+        hits.join(small_side(sought, size), "item", "left")
+        .filter(F.isnull("whole") | (F.round(shared / F.col("whole"), 9) >= min_similarity))
+        .select("doc_id", "item", "start", "length")
+        .distinct()
+    )
 
 
 def _multi_index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
@@ -197,21 +243,13 @@ def _span_words(texts: DataFrame, spans: DataFrame) -> DataFrame:
     return worded.dropDuplicates(["doc_id", "item", "start"])
 
 
-def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    """Weigh the shingles that a span shares with its item against those that either has."""
-    shingle = F.expr(
-        f"""explode(array_distinct(transform(
-            sequence(1, greatest(size(words) - {shingle_words - 1}, 1)),
-            first -> array_join(slice(words, first, {shingle_words}), ' '))))"""
-    ).alias("shingle")
-    held = items.select("item", "item_id", shingle)
-    weights = stash(held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight")))
-    wholes = held.join(weights, "shingle").groupBy("item", "item_id").agg(
-        F.sum("weight").alias("w")
-    )
+def _overlaps(
+    spans: DataFrame, held: DataFrame, weights: DataFrame, shingle_words: int
+) -> DataFrame:
+    """The weight of each span's shingles: those ``shared`` with its item, and the ``extra``."""
     weight = F.coalesce("weight", F.lit(1.0))
-    compared = (
-        spans.select("doc_id", "item", "start", shingle)
+    return (
+        spans.withColumn("shingle", F.explode(_shingles(shingle_words)))
         .join(small_side(weights, 16 + F.octet_length("shingle")), "shingle", "left")
         .join(small_side(held, 24 + F.octet_length("shingle")), ["item", "shingle"], "left")
         .groupBy("doc_id", "item", "start")
@@ -220,6 +258,3 @@ def _similarities(spans: DataFrame, items: DataFrame, shingle_words: int) -> Dat
             F.sum(F.when(F.col("item_id").isNull(), weight).otherwise(0)).alias("extra"),
         )
     )
-    # Rounding keeps the order of summation from deciding a similarity at the threshold.
-    similarity = F.expr("round(shared / (w + extra), 9)")
-    return join_totals(compared, wholes, "item", "inner").withColumn("similarity", similarity)

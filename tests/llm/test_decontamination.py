@@ -51,6 +51,18 @@ def test_the_blocks_find_every_edited_item_within_the_radius(corpus, table):
     assert 30 < sum(close) < 60
 
 
+def test_the_bound_discards_nothing_that_reaches_the_threshold(corpus, table):
+    item = [f"w{n}" for n in range(40)]
+    edited = [[f"new{n}" if at in (n, 2 * n) else item[at] for at in range(40)] for n in range(41)]
+    docs = corpus(list(map(" ".join, edited)))
+    benchmark = table([(0, " ".join(item)), (1, " ".join(item[:30] + ["else"] * 10))], ITEMS)
+    unbounded = benchmark_matches(docs, benchmark, min_similarity=0).collect()
+    threshold = sorted(row.similarity for row in unbounded)[len(unbounded) // 2]
+    found = benchmark_matches(docs, benchmark, min_similarity=threshold).collect()
+    assert sorted(found) == sorted(row for row in unbounded if row.similarity >= threshold)
+    assert 0 < len(found) < len(unbounded)
+
+
 def test_no_items_and_no_documents(corpus, table):
     clean = contamination(corpus(["some words", None]), table([], ITEMS)).collect()
     assert sorted(map(tuple, clean)) == [(n, False, [], 0.0) for n in (0, 0, 1)]
