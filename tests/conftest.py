@@ -9,8 +9,7 @@ from heatledger.session import build_session
 from tests.support.awkward import MANY_PARTITIONS, write_awkward_tables
 
 
-@pytest.fixture(scope="session")
-def spark():
+def start_session():
     """A session whose time zone is far from UTC, since no result may depend on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
@@ -24,6 +23,11 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def spark():
+    return start_session()
+
+
 @pytest.fixture
 def settings(spark):
     """Change SQL settings for one test."""
