@@ -1,6 +1,7 @@
 """Building blocks that stay parallel when one key holds a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,9 @@ from heatledger.session import checkpoint
 
 BLOCK = "_block"
 OFFSET = "_offset"
+LANE = "_lane"
+LANES = "_lanes"
+SALT_LANES = 2**12
 ID_LANES = 2**16
 MOST_PARTITIONS = 2**24
 ROWS_PER_PARTITION = 250_000
@@ -17,6 +21,36 @@ ROWS_PER_PARTITION = 250_000
 Aggregate = Callable[[Column | str], Column]
 
 
+@dataclass(frozen=True)
+class SaltedKey:
+    """A join key whose rows are dealt into ``SALT_LANES`` lanes by the SQL expressions ``salt``.
+
+    The other side has one row per key, which is copied only to the lanes in which that key has
+    rows. So rare keys cost nothing more, hot ones need not be known beforehand, and the split does
+    not depend on adaptive execution, which judges by compressed bytes.
+    """
+
+    key: str
+    salt: str
+
+    def lanes(self) -> Column:
+        """The aggregate ``LANES``: the lanes in which a key has rows."""
+        return F.collect_set(self._lane()).alias(LANES)
+
+    def with_lanes(self, totals: DataFrame, rows: DataFrame) -> DataFrame:
+        """Those ``totals`` whose key occurs in ``rows``, with its ``LANES`` there."""
+        return totals.join(rows.groupBy(self.key).agg(self.lanes()), self.key)
+
+    def join(self, rows: DataFrame, totals: DataFrame, how: str) -> DataFrame:
+        """An inner, left, semi or anti join. Totals that bring their ``LANES`` save a pass."""
+        laned = totals if LANES in totals.columns else self.with_lanes(totals, rows)
+        copies = laned.withColumn(LANE, F.explode(LANES)).drop(LANES)
+        return rows.withColumn(LANE, self._lane()).join(copies, [self.key, LANE], how).drop(LANE)
+
+    def _lane(self) -> Column:
+        return F.expr(f"pmod(hash({self.salt}), {SALT_LANES})")
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join rows to an aggregate that has one row per key.
 

@@ -10,7 +10,7 @@ from heatledger.functions.limits import excludes, lot_rules, reading_class, read
 from heatledger.functions.numbers import finite_or_null, is_finite, to_stored
 from heatledger.functions.rules import Rules, all_broken, all_of, first_broken
 from heatledger.functions.text import strip_text
-from heatledger.operators.skew import join_totals
+from heatledger.operators.skew import SaltedKey
 from heatledger.schemas import (
     AUTOCLAVE_CODE_LENGTH,
     INTERVAL,
@@ -26,6 +26,10 @@ from heatledger.schemas import (
 )
 from heatledger.session import stash
 
+# Neighboring rows share a lane, so that only a long batch takes up several.
+LOTS_BY_BATCH = SaltedKey("batch_id", "lot_pos DIV 32")
+READINGS_BY_BATCH = SaltedKey("batch_id", "lot_pos DIV 32, reading_pos DIV 1024")
+
 
 @dataclass(frozen=True)
 class CheckedBatches:
@@ -84,7 +88,8 @@ def check_batches(batches: Batches) -> CheckedBatches:
             F.expr("min_by(concat('lotes.', lot_pos, ': ', fault), lot_pos)").alias("reason"),
         )
     )
-    valid = join_totals(lots.drop("fault"), rejected, "batch_id", "left_anti")
+    faults = lots.groupBy("batch_id").agg(F.count("fault").alias("faults"), LOTS_BY_BATCH.lanes())
+    valid = LOTS_BY_BATCH.join(lots.drop("fault"), faults.filter("faults > 0"), "left_anti")
     return CheckedBatches(Batches(valid, batches.readings), rejected)
 
 

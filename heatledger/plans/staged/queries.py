@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from heatledger.jobs.reporting import report_staged
 from heatledger.operators import lot_reports, previews, repeats, staging
-from heatledger.operators.skew import join_totals
 from heatledger.session import frees_scratch, stash
 from heatledger.sources.dataset import Dataset
 from heatledger.sources.table_set import publish
@@ -32,9 +31,12 @@ def quarantine_staged_batches(
     faults = stash(staging.value_faults(staged))
     faulty = faults.select("batch_id").distinct()
     parts = {
-        f"{part}_{name}": join_totals(rows, faulty, "batch_id", how)
+        f"{part}_{name}": by_batch.join(rows, faulty, how)
         for part, how in (("quarantined", "left_semi"), ("clean", "left_anti"))
-        for name, rows in (("lots", staged.lots), ("readings", staged.readings))
+        for name, rows, by_batch in (
+            ("lots", staged.lots, staging.LOTS_BY_BATCH),
+            ("readings", staged.readings, staging.READINGS_BY_BATCH),
+        )
     }
     return publish(spark, output_dir, faults=faults, **parts).read("faults")
 

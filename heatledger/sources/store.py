@@ -120,9 +120,8 @@ class Store(TableSet):
             stored, rows = self.read(name, partitions), upsert.pop(name)
             kept = stored.join(rows, list(LAYOUTS[name].key), "left_anti")
             append[name] = kept.unionByName(rows, allowMissingColumns=True)
-        notes = {
-            **(notes or {}), "last_ids": {c: max(last, used[c]) for c, last in last_ids.items()}
-        }
+        highest = {column: max(last, used[column]) for column, last in last_ids.items()}
+        notes = {**(notes or {}), "last_ids": highest}
         self.commit(
             upsert=upsert | spans, append=append, detach=detach, replace=replace, notes=notes
         )

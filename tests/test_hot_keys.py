@@ -12,7 +12,7 @@ from heatledger.operators import admission, series, skew
 from heatledger.operators.components import connected_components
 from heatledger.operators.cycles import cycle_totals
 from heatledger.operators.neighbors import nearest_neighbors
-from heatledger.operators.staging import check_batches
+from heatledger.operators.staging import READINGS_BY_BATCH, check_batches
 from heatledger.plans.statements import statement
 from heatledger.schemas import LIMITS
 from heatledger.sources.dataset import Dataset
@@ -39,6 +39,18 @@ def large_joins(settings):
     )
 
 
+@pytest.fixture
+def fixed_plans(large_joins, settings):
+    """Large joins that get no help from adaptive execution."""
+    settings({"spark.sql.adaptive.enabled": "false"})
+
+
+def largest_share(frame):
+    """The share of all rows that the busiest task of the last stage puts out."""
+    sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def final_plan(frame, capsys):
     frame.collect()
     frame.explain()
@@ -62,6 +74,36 @@ def test_a_join_to_totals_is_split(lopsided, large_joins, capsys):
     assert "skew=true" in final_plan(joined, capsys)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_the_plain_one(spark, fixed_plans, how):
+    rows = spark.range(500).selectExpr("nullif(id % 5, 0) AS key", "nullif(id % 70, 1) AS salt")
+    totals = spark.range(2, 8).selectExpr("nullif(id, 7) AS key", "id AS total")
+    salted = skew.SaltedKey("key", "salt").join(rows, totals, how)
+    assert_same_rows(salted, rows_of(rows.join(totals, "key", how)))
+
+
+def test_a_salted_join_is_even_where_the_plain_one_is_not(lopsided, fixed_plans):
+    by_key = skew.SaltedKey("key", "id")
+    totals = lopsided.groupBy("key").agg(F.count("*"), by_key.lanes())
+    assert largest_share(lopsided.join(totals, "key")) > 0.33
+    assert largest_share(by_key.join(lopsided, totals, "inner")) < 0.04
+
+
+def test_a_hot_batch_is_checked_in_several_tasks(spark, tmp_path, fixed_plans):
+    keys = [(0, n) for n in range(3000)] + [(n, 0) for n in range(1, 6000)]
+    lots = [(*key, "L", "Atún", "RT-1", minute(0), minute(60), 118, 122, 1, 2) for key in keys]
+    readings = [(*key, 0, minute(1), 120, 1.5) for key in keys[:-1]]
+    folder = write_tables(tmp_path, batch_lots=lots, batch_readings=readings)
+    valid = check_batches(Dataset(spark, folder).staged).valid.lots
+    assert valid.count() == len(readings) and largest_share(valid) < 0.08
+
+
+def test_the_readings_of_a_hot_lot_meet_their_batch_in_several_tasks(spark, lopsided, fixed_plans):
+    readings = lopsided.selectExpr("key AS batch_id", "0 AS lot_pos", "id AS reading_pos")
+    pending = READINGS_BY_BATCH.join(readings, spark.range(1, 9).toDF("batch_id"), "left_anti")
+    assert largest_share(pending) < 0.08
+
+
 def test_blocks_stay_even(lopsided, many_partitions):
     blocks = skew.sorted_blocks(lopsided, "key", "id")
     assert max(size for _, size in blocks.groupBy(skew.BLOCK).count().collect()) < 12_000

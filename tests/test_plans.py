@@ -57,9 +57,8 @@ def test_unused_totals_cost_no_column(spark, awkward_dir, plan_of):
 
 
 def test_release_holds_scan_the_readings_once(spark, awkward_dir, plan_of):
-    assert plan_of(named_queries()["release_holds"](spark, awkward_dir)).count(
-        "lectura.parquet"
-    ) == 1
+    plan = plan_of(named_queries()["release_holds"](spark, awkward_dir))
+    assert plan.count("lectura.parquet") == 1
 
 
 @pytest.mark.parametrize(("name", "stashes"), [("report_files", 0), ("triage_files", 1)])
