@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heatledger.operators.skew import SaltedKey
 from heatledger.session import configure, stash
 from heatledger.sources.folders import Folder
 
@@ -45,8 +46,19 @@ def doc_texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 def small_side(table: DataFrame, row_bytes: Column | int = 8) -> DataFrame:
     """Compute one side of a join, and broadcast it only if its measured size allows."""
     table = stash(table)
-    size = table.select(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if _fits_broadcast(table, row_bytes) else table
+
+
+def look_up(rows: DataFrame, table: DataFrame, by: SaltedKey, row_bytes: Column) -> DataFrame:
+    """Left-join a table with one row per key: by broadcast if its size allows, else with a salt."""
+    table = stash(table)
+    if _fits_broadcast(table, row_bytes):
+        return rows.join(F.broadcast(table), by.key, "left")
+    return by.join(rows, table, "left")
+
+
+def _fits_broadcast(table: DataFrame, row_bytes: Column | int) -> bool:
+    return (table.select(F.sum(F.lit(row_bytes))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Texts are cut into chunks, each distinct chunk gets a verified identifier, and two documents are
 equal if their ordered lists of identifiers are. A chunk crosses the network once per task that
-holds it, to be verified; after that only identifiers move.
+holds it, to be verified; after that only identifiers move. Groups are counted before the shuffle
+and joined back with a salt, so no task gets all copies of a text.
 """
 
 from collections.abc import Callable
@@ -11,11 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.llm.corpus import among, doc_texts, small_side, without
-from heatledger.operators.skew import join_totals
+from heatledger.operators.skew import SaltedKey
 from heatledger.session import frees_scratch, stash
 
 # A chunk ends at the first line break after 512 characters, else at a full stop, else at 8,192.
 CHUNK = r"(?s).{512,8191}?\n|.{512,8191}?\.|.{1,8192}"
+BY_RECIPE = SaltedKey("recipe", "doc_id")
 
 Digest = Callable[[str], Column]
 
@@ -30,9 +32,9 @@ def exact_duplicates(docs: DataFrame, digest: Digest = F.xxhash64) -> DataFrame:
     """
     recipes = stash(chunk_recipes(docs, digest))
     groups = recipes.groupBy("recipe").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"), BY_RECIPE.lanes()
     )
-    return join_totals(recipes, groups, "recipe", "inner").selectExpr(
+    return BY_RECIPE.join(recipes, groups, "inner").selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256", "n_rows"
     )
 

@@ -16,14 +16,17 @@ from pyspark.sql import functions as F
 
 from heatledger.llm import wrappers
 from heatledger.llm.batches import Columns, map_batches, map_slices
-from heatledger.llm.corpus import small_side, whole_text
+from heatledger.llm.corpus import look_up, whole_text
 from heatledger.llm.main_slots import main_text
 from heatledger.llm.markup import read_page
+from heatledger.operators.skew import SaltedKey
 from heatledger.session import configure
 
 PARTIAL_WRAPPERS = "host string, part bigint, wrapper string"
 SHARES_PER_HOST = 64
 WRAPPERS_PER_BATCH = 256
+# A wrapper is large and is copied to every lane of its host, so a host gets few lanes.
+BY_HOST = SaltedKey("host", "pmod(hash(page_id, url), 256)")
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -43,8 +46,8 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None)
     host has no wrapper, is judged by its own markup.
     """
     known = infer_wrappers(pages) if site_wrappers is None else site_wrappers
-    known = small_side(known.select("host", "wrapper"), F.octet_length("wrapper"))
-    matched = _with_hosts(pages).join(known, "host", "left")
+    size = F.octet_length("wrapper")
+    matched = look_up(_with_hosts(pages), known.select("host", "wrapper"), BY_HOST, size)
     return map_slices(matched, _extract, "page_id bigint, url string, text string", by="html")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from heatledger.llm.corpus import doc_texts
 from heatledger.llm.license_templates import RESERVED, TEMPLATES
-from heatledger.operators.skew import join_totals
+from heatledger.operators.skew import SaltedKey, join_totals
 from heatledger.session import frees_scratch, stash
 
 UNRECOGNIZED = "NOASSERTION"
@@ -17,6 +17,8 @@ CUES = ("licen", "rights", "copyright", "permission", "redistribut", "released",
 WORD = r"\p{L}+|\d+(?:\.\d+)?"
 COMMENT_HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%)[^\n]*+))*+"
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*+\n"
+BY_PASSAGE = SaltedKey("digest", "doc_id")
+BY_DIRECTORY = SaltedKey("directory", "doc_id")
 
 
 @frees_scratch
@@ -45,7 +47,7 @@ def scan_licenses(
     unmatched = F.when(F.col("governs"), UNRECOGNIZED)
     judged = texts.drop("text").join(matches, "doc_id", "left")
     judged = stash(judged.withColumn("license", F.coalesce("license", unmatched)))
-    return join_totals(judged, _inherited(judged), "directory", "left").selectExpr(
+    return BY_DIRECTORY.join(judged, _inherited(judged), "left").selectExpr(
         "doc_id",
         "path",
         "coalesce(license, above.license) AS license",
@@ -128,7 +130,7 @@ def _best_matches(
         .groupBy("digest")
         .agg(F.expr("min_by(struct(license, cosine, matched), struct(-cosine, license)) AS best"))
     )
-    found = join_totals(passages, closest, "digest", "inner").select("doc_id", "best.*")
+    found = BY_PASSAGE.join(passages, closest, "inner").select("doc_id", "best.*")
     order = F.struct(F.col("license") == RESERVED, -F.col("matched"), "license", -F.col("cosine"))
     best = F.min_by(F.struct("license", "cosine"), order).alias("best")
     return found.groupBy("doc_id").agg(best).select("doc_id", "best.*")

@@ -32,9 +32,8 @@ def count_keys(docs: DataFrame, training: Column, split: Splitter, key_type: str
         keys = lists.flatten().dictionary_encode()
         codes, size = keys.indices.to_numpy(), len(keys.dictionary)
         trains = np.repeat(rows["trains"], lists.value_lengths())
-        return keys.dictionary, np.bincount(codes, None, size), np.bincount(
-            codes[trains], None, size
-        )
+        uses, trained = (np.bincount(seen, minlength=size) for seen in (codes, codes[trains]))
+        return keys.dictionary, uses, trained
 
     texts = doc_texts(docs, F.coalesce(training, F.lit(False)).alias("trains"))
     return stash(count_slices(texts, count, f"key {key_type}", "uses bigint, trained bigint"))

@@ -17,11 +17,13 @@ from xxhash import xxh64_intdigest
 from heatledger.llm.batches import Columns, map_slices, utf8
 from heatledger.llm.corpus import doc_texts, without
 from heatledger.operators.components import connected_components
+from heatledger.operators.skew import LANES, SaltedKey
 from heatledger.session import frees_scratch, stash
 
 BITS = 64
 SEED = 42
 SHINGLES_AT_ONCE = 65_536
+BY_FINGERPRINT = SaltedKey("fingerprint", "doc_id")
 
 
 @frees_scratch
@@ -32,15 +34,18 @@ def near_duplicates(
 
     Returns ``(doc_id, fingerprint, component_id)`` for every row, repeated ones included. A
     component is named by its smallest id. Texts without words have fingerprint zero and are linked
-    like any other. Equal fingerprints are reduced to one before pairs are sought.
+    like any other. Equal fingerprints are reduced to one before pairs are sought, and their
+    documents get the result through a salted join.
     """
     marked = stash(fingerprints(docs, shingle_words))
-    distinct = stash(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    node = F.min("doc_id").alias("node")
+    distinct = stash(marked.groupBy("fingerprint").agg(node, BY_FINGERPRINT.lanes()))
     roots = connected_components(close_pairs(distinct, max_distance, segments))
     components = distinct.join(roots, F.col("node") == F.col("high"), "left").select(
-        "fingerprint", F.coalesce("low", "node").alias("component_id")
+        "fingerprint", LANES, F.coalesce("low", "node").alias("component_id")
     )
-    return marked.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    grouped = BY_FINGERPRINT.join(marked, components, "inner")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 @frees_scratch
