@@ -13,6 +13,7 @@
 """
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, pairwise
 
@@ -68,7 +69,8 @@ def benchmark_matches(
     ``benchmark`` has ``(item_id, text)``. Words are runs of letters and digits in lower case, and
     ``start`` counts them from 0; of equally good spans the first is given. An unchanged item is
     always found. Texts without words, and items without an id, match nothing. Repeated rows count
-    once. The documents are scanned once for each part of about ``index_rows`` of the index.
+    once. The index is broadcast in parts of about ``index_rows``, one after another, and the
+    documents are scanned once for each part.
     """
     named = benchmark.filter("item_id IS NOT NULL").select("item_id", whole_text("text"))
     worded = named.select("item_id", _words()).distinct().withColumn("length", F.size("words"))
@@ -78,8 +80,12 @@ def benchmark_matches(
     weights = stash(held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight")))
     by_item = held.join(weights, "shingle").groupBy("item", "item_id")
     wholes = stash(by_item.agg(F.sum("weight").alias("whole")))
-    hits = _hits(texts, items, radius, index_rows)
-    spans = stash(_promising(hits, items.join(wholes, "item"), shingle_words, min_similarity))
+    sought = _bounded_items(items.join(wholes, "item"), shingle_words)
+    parts = [
+        stash(_promising(hits, sought, shingle_words, min_similarity))
+        for hits in _hits(texts, items, radius, index_rows)
+    ]
+    spans = reduce(DataFrame.union, parts)
     compared = _overlaps(_span_words(texts, spans), held, weights, shingle_words)
     # Rounding keeps the order of summation from deciding a similarity at the threshold.
     similarity = F.expr("round(shared / (whole + extra), 9)")
@@ -109,10 +115,11 @@ def _stride(size: Column) -> Column:
     return F.when(size >= STRIDING_SIZE, STRIDE).otherwise(1)
 
 
-def _hits(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+def _hits(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> Iterator[DataFrame]:
     """``(doc_id, item, start, length, words)`` wherever a window is within ``radius`` of an item's.
 
-    ``words`` are those of the span, or none if the item is longer than ``LONGEST_BOUNDED``.
+    Yields a frame for each part of the index. ``words`` are those of the span, or none if the item
+    is longer than ``LONGEST_BOUNDED``.
     """
     fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + _stride(n) - 1 <= F.col("length"))
     items = items.select("item", "length", "words", F.array_max(fitting).alias("size"))
@@ -125,30 +132,33 @@ def _hits(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> D
     probes = due.select("doc_id", "all_words", "place", "fingerprint", _block_keys())
     parts = max(1, math.ceil(index.count() / index_rows))
     part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
-    hits = (probes.join(F.broadcast(index.filter(part == n)), "key") for n in range(parts))
-    close = reduce(DataFrame.union, hits).filter(
-        F.expr("bit_count(fingerprint ^ sought)") <= radius
-    )
+    is_close = F.expr("bit_count(fingerprint ^ sought)") <= radius
     taken = f"IF(length > {LONGEST_BOUNDED}, 0, length + least(start, 0))"
     words = f"slice(all_words, greatest(start, 0) + 1, {taken}) AS words"
-    placed = close.withColumn("start", F.expr("place - offset"))
-    return placed.selectExpr("doc_id", "item", "start", "length", words)
+    for number in range(parts):
+        close = probes.join(F.broadcast(index.filter(part == number)), "key").filter(is_close)
+        placed = close.withColumn("start", F.expr("place - offset"))
+        yield placed.selectExpr("doc_id", "item", "start", "length", words)
+
+
+def _bounded_items(items: DataFrame, shingle_words: int) -> DataFrame:
+    """``(item, whole, sought)``: the weight and the shingles of items up to ``LONGEST_BOUNDED``."""
+    bounded = items.filter(F.col("length") <= LONGEST_BOUNDED)
+    sought = bounded.select("item", "whole", _shingles(shingle_words).alias("sought"))
+    return small_side(sought, 16 * F.size("sought") + F.octet_length(F.array_join("sought", "")))
 
 
 def _promising(
-    hits: DataFrame, items: DataFrame, shingle_words: int, min_similarity: float
+    hits: DataFrame, sought: DataFrame, shingle_words: int, min_similarity: float
 ) -> DataFrame:
     """The distinct spans that may reach ``min_similarity``; none that does is left out.
 
     No shingle weighs more than 1, so the similarity is at most the number of shared shingles over
     the item's ``whole`` weight.
     """
-    bounded = items.filter(F.col("length") <= LONGEST_BOUNDED)
-    sought = bounded.select("item", "whole", _shingles(shingle_words).alias("sought"))
-    size = 16 * F.size("sought") + F.octet_length(F.array_join("sought", ""))
     shared = F.size(F.array_intersect(_shingles(shingle_words), "sought"))
     return (
-        hits.join(small_side(sought, size), "item", "left")
+        hits.join(sought, "item", "left")
         .filter(F.isnull("whole") | (F.round(shared / F.col("whole"), 9) >= min_similarity))
         .select("doc_id", "item", "start", "length")
         .distinct()
@@ -232,7 +242,7 @@ def _exceeds(planes: list[str], limit: int) -> Column:
 
 def _span_words(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """The words of each span, as far as it lies inside its document."""
-    listed = spans.groupBy("doc_id").agg(F.expr("collect_list(struct(item, start, length)) spans"))
+    listed = spans.groupBy("doc_id").agg(F.expr("collect_set(struct(item, start, length)) spans"))
     suspects = texts.join(small_side(listed, 32 * F.size("spans")), "doc_id")
     worded = suspects.select("doc_id", "spans", _words()).selectExpr(
         "doc_id",
