@@ -20,6 +20,8 @@ from heatledger.session import frees_scratch, stash
 
 FOLDS = 5
 FULL_EDITION = FOLDS
+# A text votes for a term with each different spelling that has it, up to this many times.
+MOST_VOTES = 4
 # The weight of the uncalibrated probability, which orders texts that calibration makes equal.
 TIE_BREAK = 0.001
 
@@ -97,19 +99,19 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
     """The terms whose texts are most surely toxic: without each fold in turn, then with all."""
     cells = ", ".join(f"clean_{fold} bigint, toxic_{fold} bigint" for fold in range(FOLDS))
-    counts = count_slices(sample, _count_texts, "term string", cells)
+    counts = count_slices(sample, _count_votes, "term string", cells)
 
-    def texts(kind: str, edition: int) -> Column:
+    def votes(kind: str, edition: int) -> Column:
         return sum(F.col(f"{kind}_{fold}") for fold in range(FOLDS) if fold != edition)
 
     def weight(seen: Column) -> Column:
         return (_least_share(seen.toxic, seen.clean) - base_rate) / (1 - base_rate)
 
     editions = (
-        F.struct(texts("toxic", edition).alias("toxic"), texts("clean", edition).alias("clean"))
+        F.struct(votes("toxic", edition).alias("toxic"), votes("clean", edition).alias("clean"))
         for edition in range(FULL_EDITION + 1)
     )
-    weighted = counts.filter(texts("toxic", FULL_EDITION) > 1).select(
+    weighted = counts.filter(votes("toxic", FULL_EDITION) > 1).select(
         "term", F.transform(F.array(*editions), weight).alias("weights")
     )
     best, least = F.array_max("weights"), min(TIERS.values())
@@ -118,17 +120,22 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexic
     return Lexicon(pa.array([row.term for row in found], pa.string()), weights * (weights >= least))
 
 
-def _count_texts(rows: pa.RecordBatch) -> Columns:
-    """For each term, the texts of each fold and label that hold it."""
+def _count_votes(rows: pa.RecordBatch) -> Columns:
+    """For each term, the votes of the texts of each fold and label."""
     words = split_words(rows["text"])
     kinds = words.terms()
     terms = pa.concat_arrays(kinds).dictionary_encode()
     codes = terms.indices.to_numpy().astype(np.int64).reshape(len(kinds), -1)
-    pairs, _ = np.unique(codes[:, words.code] * len(rows) + words.row, return_counts=True)
+    # The longer stems of a short word are all the same one.
+    is_new = np.diff(codes, axis=0, prepend=-1) != 0
+    held, _ = np.unique(words.code.astype(np.int64) * len(rows) + words.row, return_counts=True)
+    form, holder = np.divmod(held, len(rows))
+    ballots = (codes[:, form] * len(rows) + holder)[is_new[:, form]]
+    pairs, votes = np.unique(ballots, return_counts=True)
     term, row = np.divmod(pairs, len(rows))
     cell = 2 * rows["fold"].to_numpy() + rows["label"].to_numpy()
     counts = np.zeros((2 * FOLDS, len(terms.dictionary)), np.int64)
-    np.add.at(counts, (cell[row], term), 1)
+    np.add.at(counts, (cell[row], term), np.minimum(votes, MOST_VOTES))
     return terms.dictionary, *counts
 
 
@@ -147,6 +154,5 @@ def _examples(sample: DataFrame, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
 
     schema = "doc_id bigint, label int, fold int, features array<double>"
     table = map_slices(sample, describe, schema).toArrow().sort_by("doc_id")
-    return np.stack(
-        table["features"].to_numpy()
-    ), table["label"].to_numpy(), table["fold"].to_numpy()
+    features, label, fold = (table[name].to_numpy() for name in ("features", "label", "fold"))
+    return np.stack(features), label, fold

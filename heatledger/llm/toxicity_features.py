@@ -23,7 +23,7 @@ SECOND_PERSON = (
 DISGUISES = str.maketrans("013457@$!", "oieastasi", "*._-#")
 DISGUISED = r"\pL[0-9@$!*._#-]+\pL|^[013457]\pL\pL"
 EDGES = string.punctuation + "¡¿«»‘’“”„…"
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 8)
 NEARBY_WORDS = 4
 # How surely a learned term must mark toxic texts to count in each tier.
 TIERS = {"suspect": 0.25, "likely": 0.5, "sure": 0.75}

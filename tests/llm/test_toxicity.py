@@ -47,6 +47,14 @@ def test_unknown_insults_are_learned_from_a_bounded_sample(corpus, table, prose)
     assert [row.predicted for row in sorted(rows)[401:]] == [*toxic[400:], 0, 0, 0]
 
 
+def test_a_family_of_words_is_learned_from_two_texts(corpus, table, prose):
+    texts = ["grakel grakon graku", "grakish grakest graky", *(prose(30) for _ in range(10))]
+    labels = table([(n, int(n < 2)) for n in range(12)], LABELS)
+    lexicon = fit_toxicity(corpus(texts), labels).lexicon
+    weights = dict(zip(lexicon.terms.to_pylist(), lexicon.weights[:, -1]))
+    assert weights.keys() == {"gra*", "grak*"} and weights["grak*"] > 0.5
+
+
 def test_held_out_documents_are_judged_well(spark, sample_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
     rows = toxicity_scores(spark, sample_dir).filter("held_out").collect()
