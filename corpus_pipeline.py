@@ -19,28 +19,44 @@ from heatledger.session import frees_scratch, stash
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from the labelled ones, rejects."""
+    """Drop the documents that a classifier, learned from the labelled ones, rejects.
+
+    Null and empty texts are scored like any other, and repeated rows stay or go together. If none
+    of the documents has a label, all stay.
+    """
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return without(docs, model.score(docs).filter("predicted = 1"))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of identical texts, keep the one with the largest id."""
+    """Of identical texts, keep the one with the largest id.
+
+    A null text equals an empty one, and a repeated row stays once.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts linked by close SimHash fingerprints, keep the one with the smallest id."""
+    """Of texts linked by close SimHash fingerprints, keep the one with the smallest id.
+
+    Texts without words are all linked, and repeated rows stay or go together.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, anywhere in their text.
+
+    Texts without words stay, and repeated rows stay or go together.
+    """
     return without(docs, benchmark_matches(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 2,048 tokens."""
+    """Place every piece of every document in a sequence of at most 2,048 tokens.
+
+    A null or empty text is just its end token, and a repeated row is packed again.
+    """
     return packing_manifest(docs, tokenizer_file())
 
 
