@@ -2,11 +2,56 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
-from heatledger.session import shared_folder
+from heatledger.session import shared_folder, stash
 from heatledger.sources.folders import Folder
 
+STAGES = dict(corpus_pipeline.STAGES)
+ITEM = " ".join(f"question{n}" for n in range(20))
+
+
+@pytest.fixture
+def side_tables(tmp_path):
+    """A folder with one benchmark item and with no usable label."""
+    tables = {
+        "labels": {"doc_id": [None, 0, 99], "toxic": [1, None, 1]},
+        "benchmark": {"item_id": [1, 1, 2, None], "text": [ITEM, ITEM, None, "first"]},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("toxicity", [0, 0, 1, 2, 3, 4, 5]),
+        ("exact_dedup", [0, 2, 3, 5]),
+        ("simhash_near_dedup", [0, 0, 1, 4]),
+        ("benchmark_decontamination", [0, 0, 1, 2, 3]),
+    ],
+)
+def test_a_filter_passes_odd_rows_on_unchanged(spark, corpus, prose, side_tables, name, kept):
+    long = f"{prose(30_000)} {ITEM}"
+    docs = corpus(["the first text", None, "", " \n", long, long])
+    rows = {row.doc_id: row for row in docs.collect()}
+    result = stash(STAGES[name](spark, docs, side_tables))
+    assert result.dtypes == docs.dtypes
+    assert result.orderBy("doc_id").collect() == [rows[doc_id] for doc_id in kept]
+
+
+def test_odd_rows_are_packed(spark, corpus, side_tables):
+    pieces = STAGES["best_fit_packing"](spark, corpus(["a", None, ""]), side_tables).collect()
+    assert sorted((row.doc_id, row.length) for row in pieces) == [(0, 2), (0, 2), (1, 1), (2, 1)]
+    assert sorted(row.offset for row in pieces) == [0, 2, 4, 5]
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_no_documents(spark, corpus, side_tables, name):
+    assert stash(STAGES[name](spark, corpus([]), side_tables)).collect() == []
+
 
 def test_each_stage_drops_its_own_cases(spark, tmp_path, prose):
     item, long = prose(30), prose(20_000)
