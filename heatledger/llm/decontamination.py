@@ -1,23 +1,23 @@
 """Finding benchmark items inside documents, in built-in functions only.
 
-1. SimHash fingerprints are taken of item-sized windows that slide over each document. Item lengths
-   are rounded down to ``WINDOW_SIZES``, and an item is indexed by all its windows of that size. It
-   has at least ``STRIDE`` of them, so a document's windows can advance by that many words and one
-   of them still lies wholly inside any occurrence.
-2. Fingerprints are cut into ``BLOCKS`` blocks. Two within ``radius`` bits have a block that differs
-   by at most ``radius // BLOCKS`` bits, and the index lists all such variants, so none is missed.
-   See Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012).
-3. Each hit proposes a span of exactly the item's length, which is verified by the weighted Jaccard
-   similarity of its word shingles. Shingles that many items share weigh less. Most hits are chance,
-   so an upper bound of that similarity is applied first, within the scan and before any shuffle.
+A span is a run of as many words as the item has, as far as it lies inside its document. It is held
+against the item by the weighted Jaccard similarity of their word shingles; shingles that many items
+share weigh less. The result is that of comparing every span with every item.
+
+1. An item is indexed by its heaviest shingles, until the rest weigh too little to reach the
+   threshold. Every similar span thus holds an indexed one. See Chaudhuri et al., "A Primitive
+   Operator for Similarity Joins in Data Cleaning" (2006).
+2. Each shingle of a document is looked up, and a hit proposes a stretch of three times the item's
+   length that holds all spans around it. Many hits are chance, so an upper bound of the similarity
+   is applied first, within the scan and before any shuffle.
+3. One sweep over a stretch gives the similarity of all its spans.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatledger.llm.corpus import doc_texts, small_side, whole_text
@@ -25,14 +25,10 @@ from heatledger.operators.skew import join_totals
 from heatledger.session import frees_scratch, stash
 
 WORD = r"[\p{L}\p{N}\p{M}]+"
-WINDOW_SIZES = (1, 2, 3, 4, 6, 8, 11, 16, 24, 32, 40, 48, 56, 64, 96, 128)
-# Windows of at least this many words advance by the stride, and shorter ones word by word.
-STRIDING_SIZE, STRIDE = 11, 4
-WORDS_PER_STEP = 8
-BLOCKS = 4
-BLOCK_BITS = 16
-# A longer item gets so many hits that verifying its span once is cheaper than bounding each hit.
+# A longer item gets so many hits that sweeping its stretch once is cheaper than bounding each hit.
 LONGEST_BOUNDED = 256
+# Similarities are rounded to nine places, so a bound leaves this much room below the threshold.
+ROUNDING = 1e-9
 
 
 @frees_scratch
@@ -59,7 +55,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
-    radius: int = 7,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
     index_rows: int = 1_000_000,
@@ -67,26 +62,28 @@ def benchmark_matches(
     """``(doc_id, item_id, start, similarity)``: the best span for each item found in a document.
 
     ``benchmark`` has ``(item_id, text)``. Words are runs of letters and digits in lower case, and
-    ``start`` counts them from 0; of equally good spans the first is given. An unchanged item is
-    always found. Texts without words, and items without an id, match nothing. Repeated rows count
-    once. The index is broadcast in parts of about ``index_rows``, one after another, and the
-    documents are scanned once for each part.
+    ``start`` counts them from 0; of equally good spans the first is given. An item is found
+    whenever a span shares a shingle with it and reaches ``min_similarity``. Texts without words,
+    and items without an id, match nothing. Repeated rows count once. The index is broadcast in
+    parts of about ``index_rows``, one after another, and the documents are scanned once for each.
     """
     named = benchmark.filter("item_id IS NOT NULL").select("item_id", whole_text("text"))
     worded = named.select("item_id", _words()).distinct().withColumn("length", F.size("words"))
     items = stash(worded.filter("length > 0").withColumn("item", F.xxhash64("item_id", "words")))
     texts = doc_texts(docs)
-    held = items.select("item", "item_id", F.explode(_shingles(shingle_words)).alias("shingle"))
+    shingle = F.explode(F.array_distinct(_shingles(shingle_words))).alias("shingle")
+    held = items.select("item", "item_id", "length", shingle)
     weights = stash(held.groupBy("shingle").agg((1 / (1 + F.log(F.count("*")))).alias("weight")))
     by_item = held.join(weights, "shingle").groupBy("item", "item_id")
     wholes = stash(by_item.agg(F.sum("weight").alias("whole")))
     sought = _bounded_items(items.join(wholes, "item"), shingle_words)
+    index = stash(_index(held.join(weights, "shingle"), min_similarity))
     parts = [
         stash(_promising(hits, sought, shingle_words, min_similarity))
-        for hits in _hits(texts, items, radius, index_rows)
+        for hits in _hits(texts, index, index_rows)
     ]
-    spans = reduce(DataFrame.union, parts)
-    compared = _overlaps(_span_words(texts, spans), held, weights, shingle_words)
+    stretches = _stretch_words(texts, reduce(DataFrame.union, parts))
+    compared = _overlaps(stretches, held.drop("length"), weights, shingle_words)
     # Rounding keeps the order of summation from deciding a similarity at the threshold.
     similarity = F.expr("round(shared / (whole + extra), 9)")
     verified = join_totals(compared, wholes, "item", "inner").withColumn("similarity", similarity)
@@ -103,42 +100,58 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0).alias("words")
 
 
-def _shingles(size: int) -> Column:
-    """The distinct shingles of ``words``; fewer words than ``size`` are one shingle."""
+def _shingles(size: Column | int) -> Column:
+    """The shingles of ``words`` in order; fewer words than ``size`` are one shingle."""
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - size + 1, F.lit(1)))
-    return F.array_distinct(
-        F.transform(firsts, lambda first: F.array_join(F.slice("words", first, size), " "))
-    )
+    return F.transform(firsts, lambda first: F.array_join(F.slice("words", first, size), " "))
 
 
-def _stride(size: Column) -> Column:
-    return F.when(size >= STRIDING_SIZE, STRIDE).otherwise(1)
+def _index(weighted: DataFrame, min_similarity: float) -> DataFrame:
+    """``(key, size, item, length)``: the shingles of which a similar span must have one.
 
+    The similarity is at most the shared part of the item's weight. Of equally heavy shingles the
+    longest come first, since long words are rare in documents.
+    """
+    item = Window.partitionBy("item")
+    lighter = F.sum("weight").over(item.orderBy("weight", F.length("shingle"), "shingle"))
+    words = F.split("shingle", " ")
+    return (
+        weighted.withColumn("share", lighter / F.sum("weight").over(item))
+        .filter(F.col("share") >= min_similarity - ROUNDING)
+        .select(F.xxhash64(words).alias("key"), F.size(words).alias("size"), "item", "length")
+    )
 
-def _hits(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> Iterator[DataFrame]:
-    """``(doc_id, item, start, length, words)`` wherever a window is within ``radius`` of an item's.
 
-    Yields a frame for each part of the index. ``words`` are those of the span, or none if the item
-    is longer than ``LONGEST_BOUNDED``.
+def _hits(texts: DataFrame, index: DataFrame, index_rows: int) -> Iterator[DataFrame]:
+    """``(doc_id, item, first, length, words)``: the stretch around each indexed shingle of a text.
+
+    Yields a frame for each part of the index. Stretches begin at multiples of the item's length, so
+    nearby hits propose the same one. ``words`` are null for items beyond ``LONGEST_BOUNDED``.
     """
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda n: n + _stride(n) - 1 <= F.col("length"))
-    items = items.select("item", "length", "words", F.array_max(fitting).alias("size"))
-    sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [1]
-    index = stash(_multi_index(items, sizes, radius))
-    stride = STRIDE if sizes[0] >= STRIDING_SIZE else 1
-    worded = texts.select("doc_id", _words()).withColumn("all_words", F.col("words"))
-    windows = window_fingerprints(worded, sizes, stride)
-    due = windows.filter(F.col("place") % _stride(F.col("size")) == 0)
-    probes = due.select("doc_id", "all_words", "place", "fingerprint", _block_keys())
+    sizes = sorted(row.size for row in index.select("size").distinct().collect()) or [1]
+    probes = (
+        texts.select("doc_id", _words())
+        .withColumn("size", F.explode(F.lit(sizes)))
+        .selectExpr("*", "explode(sequence(0, greatest(size(words) - size, 0))) AS place")
+        .selectExpr("doc_id", "words", "place", "xxhash64(slice(words, place + 1, size)) AS key")
+    )
     parts = max(1, math.ceil(index.count() / index_rows))
-    part = F.pmod(F.xxhash64("item", "offset", "key"), F.lit(parts))
-    is_close = F.expr("bit_count(fingerprint ^ sought)") <= radius
-    taken = f"IF(length > {LONGEST_BOUNDED}, 0, length + least(start, 0))"
-    words = f"slice(all_words, greatest(start, 0) + 1, {taken}) AS words"
+    part = F.pmod(F.xxhash64("item", "key"), F.lit(parts))
+    words = F.when(F.col("length") <= LONGEST_BOUNDED, _stretch(F.col("first"), F.col("length")))
     for number in range(parts):
-        close = probes.join(F.broadcast(index.filter(part == number)), "key").filter(is_close)
-        placed = close.withColumn("start", F.expr("place - offset"))
-        yield placed.selectExpr("doc_id", "item", "start", "length", words)
+        hits = probes.join(F.broadcast(index.filter(part == number)), "key")
+        placed = hits.withColumn("first", F.expr("place - place % length - length"))
+        yield placed.select("doc_id", "item", "first", "length", words.alias("words"))
+
+
+def _stretch(first: Column, length: Column) -> Column:
+    """The ``words`` of a stretch, as far as it lies inside its document."""
+    return F.slice("words", F.greatest(first, F.lit(0)) + 1, 3 * length + F.least(first, F.lit(0)))
+
+
+def _stretch_shingles(shingle_words: int) -> Column:
+    """The shingles of a stretch's spans, which are no longer than its item."""
+    return _shingles(F.least("length", F.lit(shingle_words)))
 
 
 def _bounded_items(items: DataFrame, shingle_words: int) -> DataFrame:
@@ -151,120 +164,57 @@ def _bounded_items(items: DataFrame, shingle_words: int) -> DataFrame:
 def _promising(
     hits: DataFrame, sought: DataFrame, shingle_words: int, min_similarity: float
 ) -> DataFrame:
-    """The distinct spans that may reach ``min_similarity``; none that does is left out.
+    """The distinct stretches in which a span may reach ``min_similarity``; none is left out.
 
     No shingle weighs more than 1, so the similarity is at most the number of shared shingles over
     the item's ``whole`` weight.
     """
-    shared = F.size(F.array_intersect(_shingles(shingle_words), "sought"))
+    shared = F.size(F.array_intersect(_stretch_shingles(shingle_words), "sought"))
     return (
         hits.join(sought, "item", "left")
-        .filter(F.isnull("whole") | (F.round(shared / F.col("whole"), 9) >= min_similarity))
-        .select("doc_id", "item", "start", "length")
+        .filter(F.isnull("whole") | (shared / F.col("whole") >= min_similarity - ROUNDING))
+        .select("doc_id", "item", "first", "length")
         .distinct()
     )
 
 
-def _multi_index(items: DataFrame, sizes: list[int], radius: int) -> DataFrame:
-    """The items' windows, under every block key that a close fingerprint must have one of."""
-    flips = [
-        sum(1 << bit for bit in bits)
-        for count in range(radius // BLOCKS + 1)
-        for bits in combinations(range(BLOCK_BITS), count)
-    ]
-    windows = window_fingerprints(items.withColumnRenamed("size", "own_size"), sizes)
-    keyed = windows.filter("size = own_size").select("*", _block_keys())
-    return keyed.withColumn("flip", F.explode(F.lit(flips))).selectExpr(
-        "key ^ flip AS key", "fingerprint AS sought", "item", "place AS offset", "length"
-    )
-
-
-def _block_keys() -> Column:
-    """A row for each block, whose key holds the window's size, the block's number and its bits."""
-    keys = (
-        f"shiftleft(size * {BLOCKS} + {block}, {BLOCK_BITS})"
-        f" | (shiftright(fingerprint, {block * BLOCK_BITS}) & {2**BLOCK_BITS - 1})"
-        for block in range(BLOCKS)
-    )
-    return F.explode(F.array(*map(F.expr, keys))).alias("key")
-
-
-def window_fingerprints(rows: DataFrame, sizes: list[int], stride: int = 1) -> DataFrame:
-    """Replace ``words`` by ``(place, size, fingerprint)`` for the windows of the given sizes.
-
-    A fingerprint has the bits that are set in over half of the window's word hashes. All 64 counts
-    advance at once, as bit planes: the column ``plane_k`` holds binary digit k of each. A longer
-    window continues the count of the shorter one at its place.
-    """
-    carried = [name for name in rows.columns if name != "words"]
-    hashed = rows.select(*carried, F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-    places = f"sequence(0, greatest(size(hashes) - {min(sizes)}, 0), {stride})"
-    counted = hashed.selectExpr("*", f"explode({places}) AS place")
-    planes: list[str] = []
-    for first, end in pairwise(sorted({*range(0, max(sizes), WORDS_PER_STEP), *sizes})):
-        counted, planes = _count_words(counted, planes, range(first, end))
-        if end in sizes:
-            counted = counted.withColumn(f"majority_{end}", _exceeds(planes, end // 2))
-    cases = " ".join(f"WHEN {size} THEN majority_{size}" for size in sizes)
+def _stretch_words(texts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Each stretch once, with its ``words``."""
+    listed = stretches.groupBy("doc_id").agg(F.expr("collect_set(struct(item, first, length)) own"))
+    suspects = texts.join(small_side(listed, 32 * F.size("own")), "doc_id")
     return (
-        counted.withColumn("size", F.explode(F.lit(sizes)))
-        .filter("place + size <= size(hashes)")
-        .selectExpr(*carried, "place", "size", f"CASE size {cases} ELSE 0 END AS fingerprint")
+        suspects.select("doc_id", "own", _words())
+        .select("doc_id", "words", F.inline("own"))
+        .withColumn("words", _stretch(F.col("first"), F.col("length")))
+        .dropDuplicates(["doc_id", "item", "first"])
     )
 
 
-def _count_words(rows: DataFrame, planes: list[str], ahead: range) -> tuple[DataFrame, list[str]]:
-    """Add the hashes at some distances ``ahead`` to the bit planes, with carry-save adders."""
-    kept = [name for name in rows.columns if name not in planes]
-    carries = {f"word_{n}": f"coalesce(get(hashes, place + {n}), 0L)" for n in ahead}
-    digits: list[str] = []
-    for digit in range(ahead.stop.bit_length()):
-        rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, value in carries.items()))
-        total, *addends = [*planes[digit : digit + 1], *carries]
-        carries = {}
-        for a, b in zip(addends[::2], [*addends[1::2], "0L"]):
-            carries[f"carry_{digit}_{len(carries)}"] = f"({a} & {b}) | ({total} & ({a} ^ {b}))"
-            total = f"({total} ^ ({a} ^ {b}))"
-        digits.append(total)
-    planes = [f"plane_{digit}" for digit in range(len(digits))]
-    # A generator of one row starts a new generated method; the JVM won't compile one long method.
-    step = f"inline(array(struct({', '.join(digits)}))) AS ({', '.join(planes)})"
-    return rows.selectExpr(*kept, step), planes
-
-
-def _exceeds(planes: list[str], limit: int) -> Column:
-    """The bits whose count, written across ``planes``, is above ``limit``."""
-    above = F.lit(0).cast("bigint")
-    for digit, plane in enumerate(map(F.col, planes)):
-        above = plane.bitwiseAND(above) if limit >> digit & 1 else plane.bitwiseOR(above)
-    return above
-
-
-def _span_words(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The words of each span, as far as it lies inside its document."""
-    listed = spans.groupBy("doc_id").agg(F.expr("collect_set(struct(item, start, length)) spans"))
-    suspects = texts.join(small_side(listed, 32 * F.size("spans")), "doc_id")
-    worded = suspects.select("doc_id", "spans", _words()).selectExpr(
-        "doc_id",
-        """inline(transform(spans, s -> struct(
-            s.item, s.start, slice(words, greatest(s.start, 0) + 1, s.length + least(s.start, 0))
-        ))) AS (item, start, words)""",
-    )
-    return worded.dropDuplicates(["doc_id", "item", "start"])
-
-
 def _overlaps(
-    spans: DataFrame, held: DataFrame, weights: DataFrame, shingle_words: int
+    stretches: DataFrame, held: DataFrame, weights: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """The weight of each span's shingles: those ``shared`` with its item, and the ``extra``."""
-    weight = F.coalesce("weight", F.lit(1.0))
+    """The weight of each span's shingles: those ``shared`` with its item, and the ``extra``.
+
+    As the span slides, a shingle counts from when it enters, or its previous occurrence leaves,
+    until it leaves itself. A span that has the shingles of the one before may get no row.
+    """
+    key = ["doc_id", "item", "first", "length"]
+    stretch = Window.partitionBy(*key)
+    reached = F.col("place") - F.greatest(F.col("length") - shingle_words, F.lit(0))
+    ordered = stretch.orderBy("shingle", "place")
+    is_repeat = F.lag("shingle").over(ordered) == F.col("shingle")
+    enters = F.greatest("first", reached, F.when(is_repeat, F.lag("place").over(ordered) + 1))
+    so_far = stretch.orderBy("start")
+    shingles = F.posexplode(_stretch_shingles(shingle_words)).alias("place", "shingle")
     return (
-        spans.withColumn("shingle", F.explode(_shingles(shingle_words)))
+        stretches.select(*key, shingles)
+        .withColumn("place", F.expr("place + greatest(first, 0)"))
         .join(small_side(weights, 16 + F.octet_length("shingle")), "shingle", "left")
         .join(small_side(held, 24 + F.octet_length("shingle")), ["item", "shingle"], "left")
-        .groupBy("doc_id", "item", "start")
-        .agg(
-            F.sum(F.when(F.col("item_id").isNotNull(), weight).otherwise(0)).alias("shared"),
-            F.sum(F.when(F.col("item_id").isNull(), weight).otherwise(0)).alias("extra"),
-        )
+        .withColumns({"enters": enters, "weight": F.coalesce("weight", F.lit(1.0))})
+        .selectExpr("*", "stack(2, enters, weight, place + 1, -weight) AS (start, change)")
+        .withColumn("shared", F.sum(F.expr("nvl2(item_id, change, 0)")).over(so_far))
+        .withColumn("extra", F.sum(F.expr("nvl2(item_id, 0, change)")).over(so_far))
+        .filter("start <= first + 2 * length AND round(shared, 9) > 0")
+        .select("doc_id", "item", "start", "shared", "extra")
     )

@@ -1,26 +1,49 @@
 """Planted items are found wherever they lie, and clean documents are left alone."""
 
 import math
+import random
+from collections import Counter
+from itertools import product
 
 import pytest
-from xxhash import xxh64_intdigest
 
-from heatledger.llm.decontamination import benchmark_matches, contamination, window_fingerprints
+from heatledger.llm.decontamination import benchmark_matches, contamination
 
 ITEMS = "item_id bigint, text string"
 
 
-def plain_fingerprint(words):
-    hashes = [xxh64_intdigest(word.encode(), 42) for word in words]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
-def test_window_fingerprints_match_brute_force(table, prose):
-    words, sizes = prose(70).split(), [1, 3, 11, 16, 40]
-    rows = table([(words,), ([],)], "words array<string>").select("words")
-    found = {(at, n): mark % 2**64 for at, n, mark in window_fingerprints(rows, sizes).collect()}
-    windows = ((at, n) for n in sizes for at in range(len(words) - n + 1))
-    assert found == {(at, n): plain_fingerprint(words[at : at + n]) for at, n in windows}
+def plain_matches(texts, items, threshold):
+    def shingles(words):
+        return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+
+    def weight(some):
+        return sum(1 / (1 + math.log(holders[shingle] or 1)) for shingle in some)
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    for (doc_id, words), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        sought, scored = shingles(item), []
+        for start in range(-len(item), len(words)):
+            span = shingles(words[max(start, 0) : start + len(item)])
+            scored.append((round(weight(span & sought) / weight(span | sought), 9), -start))
+        similarity, lead = max(scored)
+        if similarity >= threshold:
+            yield doc_id, item_id, max(-lead, 0), pytest.approx(similarity)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.4])
+def test_matches_equal_a_scan_of_every_span(corpus, table, prose, threshold):
+    # The items and their corrupted copies are made up for the test.
+    chance, texts = random.Random(3), []
+    items = [prose(size).lower().split() for size in (3, 5, 14, 27, 43, 59, 260)]
+    items += [items[5][:30] + items[3], items[2] * 3]
+    for item, _ in product(items, range(12)):
+        words, at = list(item), chance.choice([0, len(item) - 1, chance.randrange(len(item))])
+        words[at : at + chance.randrange(3)] = ["edit"] * chance.randrange(3)
+        before, after = (prose(chance.choice([0, 1, 2, 35])).lower().split() for _ in range(2))
+        texts.append(before + words + after)
+    docs, benchmark = corpus(list(map(" ".join, texts))), list(enumerate(map(" ".join, items)))
+    found = benchmark_matches(docs, table(benchmark, ITEMS), min_similarity=threshold).collect()
+    assert sorted(map(tuple, found)) == list(plain_matches(texts, items, threshold))
 
 
 def test_unchanged_items_of_any_length_are_found_at_any_offset(corpus, table, prose):
@@ -34,21 +57,16 @@ def test_unchanged_items_of_any_length_are_found_at_any_offset(corpus, table, pr
     assert found == [(n, *place, 1.0) for n, place in enumerate([*planted, (5, 30_000)])]
 
 
-def test_the_blocks_find_every_edited_item_within_the_radius(corpus, table):
+def test_every_edited_item_at_the_threshold_is_found(corpus, table):
     item = [f"w{n}" for n in range(59)]
     edited = [[*item[:20], f"new{n}", f"old{n}", *item[22:]] for n in range(60)]
-    sought = plain_fingerprint(item[:56])
-    close = [(plain_fingerprint(words[:56]) ^ sought).bit_count() <= 7 for words in edited]
     benchmark = table([(0, " ".join(item)), (1, " ".join(item[:5] + ["else"] * 9))], ITEMS)
     rows = benchmark_matches(
         corpus(list(map(" ".join, edited))), benchmark, index_rows=300
     ).collect()
-    assert sorted(row.doc_id for row in rows) == [n for n in range(60) if close[n]]
+    assert sorted(row.doc_id for row in rows) == list(range(60))
     whole = 54 + 1 / (1 + math.log(2))
-    assert [row.similarity for row in rows] == pytest.approx(
-        [(whole - 6) / (whole + 6)] * sum(close)
-    )
-    assert 30 < sum(close) < 60
+    assert [row.similarity for row in rows] == pytest.approx([(whole - 6) / (whole + 6)] * 60)
 
 
 def test_the_bound_discards_nothing_that_reaches_the_threshold(corpus, table):
