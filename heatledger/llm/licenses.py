@@ -1,10 +1,16 @@
 """License scans: sparse TF-IDF cosine to templates, then inheritance along directories."""
 
+import json
+import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heatledger.llm.batches import Columns, map_slices
 from heatledger.llm.corpus import doc_texts
 from heatledger.llm.license_templates import RESERVED, TEMPLATES
 from heatledger.operators.skew import SaltedKey, join_totals
@@ -12,11 +18,11 @@ from heatledger.session import frees_scratch, stash
 
 UNRECOGNIZED = "NOASSERTION"
 LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*|\.(?:txt|md|rst|lesser))?$"
-# A passage is about licensing if it has one of these.
-CUES = ("licen", "rights", "copyright", "permission", "redistribut", "released", "public domain")
 WORD = r"\p{L}+|\d+(?:\.\d+)?"
 COMMENT_HEADER = r"\A(?:\s*+(?:/\*(?s:.*?)\*/|<!--(?s:.*?)-->|(?:#|//|--|;|%)[^\n]*+))*+"
 PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*+\n"
+# Cosines are rounded to six places, so a bound leaves this much room below the threshold.
+ROUNDING = 1e-6
 BY_PASSAGE = SaltedKey("digest", "doc_id")
 BY_DIRECTORY = SaltedKey("directory", "doc_id")
 
@@ -43,7 +49,9 @@ def scan_licenses(
     directory = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
     texts = doc_texts(files, "path", directory.alias("directory"), is_license_file.alias("governs"))
 
-    matches = _best_matches(_passages(texts), templates, min_cosine)
+    index = stash(_template_vectors(files.sparkSession, templates))
+    passages = _close_passages(_passages(texts, index, min_cosine), index, min_cosine)
+    matches = _best_matches(passages, index, min_cosine)
     unmatched = F.when(F.col("governs"), UNRECOGNIZED)
     judged = texts.drop("text").join(matches, "doc_id", "left")
     judged = stash(judged.withColumn("license", F.coalesce("license", unmatched)))
@@ -57,19 +65,75 @@ def scan_licenses(
     )
 
 
-def _passages(texts: DataFrame) -> DataFrame:
-    """``(doc_id, passage)`` for the parts of each file that are about licensing."""
+def _word_shares(index: DataFrame) -> Column:
+    """A map from each word to its share of each template's squared weights.
 
-    def has_cue(text: Column) -> Column:
-        return F.greatest(*(text.contains(cue) for cue in CUES))
+    A passage has a pair only if it has both words, so a pair counts towards its rarer word.
+    """
+    terms = index.collect()
+    rarity = {term: (len(term) * idf, term) for term, idf, _ in terms}
+    last = max((posting.template for row in terms for posting in row.postings), default=0)
+    shares: dict[str, list[float]] = {}
+    for term, _, postings in terms:
+        own = shares.setdefault(max(term.split(), key=rarity.get), [0.0] * (last + 1))
+        for posting in postings:
+            own[posting.template] += posting.weight**2
+    return F.from_json(F.lit(json.dumps(shares)), "map<string, array<double>>")
+
+
+def _passages(texts: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
+    """``(doc_id, passage)``: headers, license files, and the lines and paragraphs that may match.
+
+    By the Cauchy-Schwarz inequality, a cosine is at most the norm of the template's weights on the
+    terms that the passage has, so none that reaches ``min_cosine`` is left out.
+    """
+    shares = _word_shares(index)
+
+    def add(sums: Column, word: Column) -> Column:
+        return F.zip_with(sums, shares[word], lambda total, share: F.coalesce(total + share, share))
+
+    def may_match(text: Column) -> Column:
+        known = F.array_intersect(_words(text), F.map_keys(shares))
+        sums = F.aggregate(known, F.array().cast("array<double>"), add)
+        return F.sqrt(F.array_max(sums)) >= min_cosine - ROUNDING
 
     wholes = F.array(
         F.regexp_extract("text", COMMENT_HEADER, 0), F.when(F.col("governs"), F.col("text"))
     )
-    parts = F.concat(F.split("text", "\n"), F.split("text", PARAGRAPH_BREAK), wholes)
-    telling = F.when(has_cue(F.col("text")), F.array_distinct(F.filter(parts, has_cue)))
+    parts = F.array_union(F.split("text", "\n"), F.split("text", PARAGRAPH_BREAK))
+    telling = F.when(may_match(F.col("text")), F.filter(parts, may_match)).otherwise(F.array())
+    passages = F.array_union(telling, F.filter(wholes, lambda whole: whole != ""))
     lowered = texts.withColumn("text", F.lower("text"))
-    return lowered.select("doc_id", F.explode(telling).alias("passage"))
+    return lowered.select("doc_id", F.explode(passages).alias("passage"))
+
+
+def _close_passages(passages: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
+    """The passages that reach ``min_cosine``, found within the scan so that no others are stored."""
+    known = {
+        tuple(term.split()): (idf, [(posting.template, posting.weight) for posting in postings])
+        for term, idf, postings in index.collect()
+    }
+
+    def is_close(words: list[str]) -> bool:
+        counts, products = Counter([*zip(words), *pairwise(words)]), {}
+        square = sum(n * (1 + math.log(count)) ** 2 for count, n in Counter(counts.values()).items())
+        for term in counts.keys() & known.keys():
+            tf, (idf, postings) = 1 + math.log(counts[term]), known[term]
+            square += tf**2 * (idf**2 - 1)
+            for template, weight in postings:
+                products[template] = products.get(template, 0) + tf * idf * weight
+        return max(products.values(), default=0) >= (min_cosine - ROUNDING) * math.sqrt(square)
+
+    def sift(rows: pa.RecordBatch) -> Columns:
+        close = [is_close(words.split()) for words in rows["words"].to_pylist()]
+        return rows.filter(pa.array(close, pa.bool_())).columns[:2]
+
+    worded = passages.withColumn("words", F.array_join(_words(F.col("passage")), " "))
+    return map_slices(worded, sift, "doc_id bigint, passage string", by="passage")
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
@@ -77,7 +141,7 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
 
     Terms are counted within their row, as runs of a sorted array, so none of them is shuffled.
     """
-    words = F.regexp_extract_all(F.lower("passage"), F.lit(WORD), 0).alias("words")
+    words = _words(F.col("passage")).alias("words")
     pairs = "array_compact(transform(words, (word, n) -> word || ' ' || get(words, n + 1)))"
     runs = "array_compact(transform(terms, (term, n) -> IF(term = get(terms, n - 1), NULL, n)))"
     frequency = "1 + ln(coalesce(get(runs, n + 1), size(terms)) - start)"
@@ -90,8 +154,13 @@ def _term_frequencies(passages: DataFrame, *key: str) -> DataFrame:
     )
 
 
-def _template_vectors(spark: SparkSession, texts: list[tuple[str, str]]) -> DataFrame:
+def _template_vectors(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """``(term, idf, postings)``: the templates' unit vectors as an inverted index."""
+    texts = [
+        (name, text)
+        for name, own in templates.items()
+        for text in (*own, f"SPDX-License-Identifier: {name}")
+    ]
     rows = [(number, *entry) for number, entry in enumerate(texts)]
     passages = spark.createDataFrame(rows, "template int, license string, passage string")
     holders = F.count("*").over(Window.partitionBy("term"))
@@ -105,16 +174,9 @@ def _template_vectors(spark: SparkSession, texts: list[tuple[str, str]]) -> Data
     )
 
 
-def _best_matches(
-    passages: DataFrame, templates: Mapping[str, Sequence[str]], min_cosine: float
-) -> DataFrame:
+def _best_matches(passages: DataFrame, index: DataFrame, min_cosine: float) -> DataFrame:
     """``(doc_id, license, cosine)``. Each distinct passage is compared once."""
-    texts = [
-        (name, text)
-        for name, own in templates.items()
-        for text in (*own, f"SPDX-License-Identifier: {name}")
-    ]
-    index = F.broadcast(stash(_template_vectors(passages.sparkSession, texts)))
+    index = F.broadcast(index)
     passages = stash(passages.withColumn("digest", F.unhex(F.sha2("passage", 256))))
     terms = _term_frequencies(passages.select("digest", "passage").distinct(), "digest")
     # A term of no template, such as a holder's name, weighs as little as a term can.

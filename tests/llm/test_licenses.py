@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 from textwrap import fill
 
 import pytest
@@ -58,5 +58,28 @@ def test_the_cosine_matches_brute_force(table):
     assert (row.license, row.cosine) == ("x", pytest.approx(cosine, abs=1e-6))
 
 
+def test_a_notice_may_be_just_the_name_of_its_license(table):
+    files = [
+        ("LICENSE", header("MIT", ""), ("MIT", "own")),
+        ("a.md", "A photo of a kettle\nCC BY-NC 4.0\nTaken at noon", ("CC-BY-NC-4.0", "own")),
+        ("b/LICENSE", "Creative Commons Attribution 4.0 International", ("CC-BY-4.0", "own")),
+        ("b/c.txt", "", ("CC-BY-4.0", "inherited")),
+    ]
+    rows = [(n, path, text) for n, (path, text, _) in enumerate(files)]
+    found = sorted(scan_licenses(table(rows, FILES)).collect())
+    assert [(row.license, row.origin) for row in found] == [verdict for *_, verdict in files]
+
+
+def test_the_bound_discards_no_line_that_reaches_the_threshold(table):
+    texts = [text.split() for own in TEMPLATES.values() for text in own]
+    lines = {" ".join(t[at : at + n]) for t in texts for at in range(len(t)) for n in (2, 4, 25)}
+    # A license file is scored whatever its words are, so each line is also given as one.
+    named = enumerate(product(sorted(lines), ("plain/{}", "{}/LICENSE")))
+    rows = [(n, path.format(n), line) for n, (line, path) in named]
+    cosines = [row.cosine for row in sorted(scan_licenses(table(rows, FILES)).collect())]
+    assert cosines[::2] == cosines[1::2]
+    assert 0 < cosines.count(None) < len(cosines)
+
+
 def test_no_files(table):
     assert scan_licenses(table([], FILES)).collect() == []
