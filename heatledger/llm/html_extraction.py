@@ -3,6 +3,7 @@
 Every page takes part in the inference. Pages of one host and shape are merged in the task that
 reads them, and three shuffles then merge these partial wrappers: by shape, by a share of a host's
 shapes, and by host. No task holds more than a few wrappers of a host, however many pages it has.
+Each page is then aligned with its host's wrapper, and Spark counts what the slots hold.
 """
 
 from collections.abc import Iterator
@@ -17,26 +18,32 @@ from pyspark.sql import functions as F
 from heatledger.llm import wrappers
 from heatledger.llm.batches import Columns, map_batches, map_slices
 from heatledger.llm.corpus import look_up, whole_text
-from heatledger.llm.main_slots import main_text
+from heatledger.llm.main_slots import main_text, slot_contents
 from heatledger.llm.markup import read_page
 from heatledger.operators.skew import SaltedKey
-from heatledger.session import configure
+from heatledger.session import configure, frees_scratch, stash
 
 PARTIAL_WRAPPERS = "host string, part bigint, wrapper string"
+SLOT_CONTENTS = "host string, slot int, content binary, page binary, article binary, core boolean"
 SHARES_PER_HOST = 64
 WRAPPERS_PER_BATCH = 256
 # A wrapper is large and is copied to every lane of its host, so a host gets few lanes.
 BY_HOST = SaltedKey("host", "pmod(hash(page_id, url), 256)")
 
 
+@frees_scratch
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)`` from ``(page_id, url, html)``; see ``wrappers.from_json``."""
     partial = map_slices(_with_hosts(pages), _merge_shapes, PARTIAL_WRAPPERS, by="html")
     for part in (F.col("part"), F.col("part") % SHARES_PER_HOST, F.col("part") * 0):
         partial = _merge_parts(partial, part)
-    return partial.drop("part")
+    sites = stash(partial.drop("part"))
+    filled = stash(map_slices(_with_wrappers(pages, sites), _fill_slots, SLOT_CONTENTS, by="html"))
+    counted = sites.join(_slot_counts(filled), "host", "left")
+    return map_slices(counted, _enter_counts, "host string, wrapper string", by="wrapper")
 
 
+@frees_scratch
 def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None) -> DataFrame:
     """``(page_id, url, text)`` for every row, repeated ones and those without an id included.
 
@@ -46,8 +53,7 @@ def extract_main_text(pages: DataFrame, site_wrappers: DataFrame | None = None)
     host has no wrapper, is judged by its own markup.
     """
     known = infer_wrappers(pages) if site_wrappers is None else site_wrappers
-    size = F.octet_length("wrapper")
-    matched = look_up(_with_hosts(pages), known.select("host", "wrapper"), BY_HOST, size)
+    matched = _with_wrappers(pages, known)
     return map_slices(matched, _extract, "page_id bigint, url string, text string", by="html")
 
 
@@ -58,6 +64,11 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("bigint"), "url", whole_text("html"), named)
 
 
+def _with_wrappers(pages: DataFrame, sites: DataFrame) -> DataFrame:
+    size = F.octet_length("wrapper")
+    return look_up(_with_hosts(pages), sites.select("host", "wrapper"), BY_HOST, size)
+
+
 def _merge_shapes(rows: pa.RecordBatch) -> Columns:
     merged: dict[tuple[str, int], wrappers.Term] = {}
     for host, html in zip(rows["host"].to_pylist(), rows["html"].to_pylist()):
@@ -89,6 +100,45 @@ def _merge_parts(partial: DataFrame, new_part: Column) -> DataFrame:
     )
 
 
+def _fill_slots(rows: pa.RecordBatch) -> Columns:
+    @lru_cache(maxsize=WRAPPERS_PER_BATCH)
+    def numbered(text: str) -> tuple[wrappers.Term, dict[int, int]]:
+        site = wrappers.from_json(text)
+        return site, {id(term): number for number, term in enumerate(site.walk())}
+
+    filled = []
+    for host, html, text in zip(rows["host"].to_pylist(), rows["html"], rows["wrapper"]):
+        if text.is_valid:
+            site, numbers = numbered(text.as_py())
+            contents = slot_contents(wrappers.page_wrapper(read_page(html.as_py())), site)
+            filled += [(host, numbers[id(slot)], *fields) for slot, *fields in contents]
+    return list(zip(*filled)) or [[] for _ in SLOT_CONTENTS.split(",")]
+
+
+def _slot_counts(filled: DataFrame) -> DataFrame:
+    """``(host, counts)``: the counts of ``wrappers.Evidence`` for each slot of a host."""
+    slot = ["host", "slot"]
+    pages = F.expr("IF(min(content) = max(content), 1, count(DISTINCT page)) AS pages")
+    by_article = filled.groupBy(*slot, "article").agg(pages)
+    original = F.expr("max(core) AND min(article) = max(article) AS original")
+    by_content = filled.groupBy(*slot, "content").agg(original)
+    counts = F.expr("array(slot, count(content), sum(pages), count_if(original)) AS counts")
+    by_slot = by_article.unionByName(by_content, allowMissingColumns=True).groupBy(*slot)
+    return by_slot.agg(counts).groupBy("host").agg(F.collect_list("counts").alias("counts"))
+
+
+def _enter_counts(rows: pa.RecordBatch) -> Columns:
+    texts = []
+    for row in rows.to_pylist():
+        terms = list(wrappers.from_json(row["wrapper"]).walk())
+        for slot, contents, sources, originals in row["counts"] or ():
+            terms[slot].evidence = terms[slot].evidence._replace(
+                contents=contents, sources=sources, originals=originals
+            )
+        texts.append(wrappers.to_json(terms[0]))
+    return rows["host"], texts
+
+
 def _extract(rows: pa.RecordBatch) -> Columns:
     site_wrapper, texts = lru_cache(maxsize=WRAPPERS_PER_BATCH)(wrappers.from_json), []
     for html, site in zip(rows["html"].to_pylist(), rows["wrapper"]):

@@ -3,8 +3,10 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
+from xxhash import xxh3_128_digest
+
 from heatledger.llm.markup import CONTAINER_TAGS, Block
-from heatledger.llm.wrappers import GROUP, TEXT, Term, align, distinct, text_hash
+from heatledger.llm.wrappers import GROUP, TEXT, Term, align, text_hash
 
 # A text is part of the template once this many different pages all had it.
 TEMPLATE_PAGES = 3
@@ -37,6 +39,41 @@ def main_text(page: Term, site: Term) -> str:
     return "\n".join(block.text for block in blocks)
 
 
+def slot_contents(page: Term, site: Term) -> Iterator[tuple[Term, bytes, bytes, bytes, bool]]:
+    """``(slot, content, page, article, is_core)`` for each of the site's slots that a page fills.
+
+    Contents, pages and articles are given as digests. The core of a page is its headline and its
+    longest other text, template text aside. Pages with a headline and the same core copy one
+    article, whatever their menus and adverts.
+    """
+    slots, contents, headlines, texts = [], [], [], []
+    for own, slot, in_headline in _filled_slots(page, site):
+        literals = set(slot.evidence.literals) if slot.pages > 1 else set()
+        if blocks := [block for block in own.blocks if text_hash(block.text) not in literals]:
+            chars = sum(len(block.text) - block.link_chars for block in blocks)
+            (headlines if in_headline else texts).append((chars, len(slots)))
+        slots.append(None if slot is own else slot)
+        contents.append(xxh3_128_digest("\n".join(block.text for block in own.blocks).encode()))
+    core = [number for _, number in headlines + sorted(texts)[-1:]]
+    whole = xxh3_128_digest(b"".join(contents))
+    article = xxh3_128_digest(b"".join(contents[n] for n in core)) if headlines else whole
+    for number, slot in enumerate(slots):
+        if slot:
+            yield slot, contents[number], whole, article, number in core
+
+
+def _filled_slots(
+    own: Term, site: Term, in_headline: bool = False
+) -> Iterator[tuple[Term, Term, bool]]:
+    """A page's slots outside furniture, each beside the site's, or itself if the site lacks it."""
+    if own.label.tag == TEXT:
+        yield own, site, in_headline
+    elif not own.label.furniture:
+        for theirs, ours in align(site.body, own.body):
+            if ours:
+                yield from _filled_slots(ours, theirs or ours, in_headline or own.label.tag == "h1")
+
+
 def _match(own: Term, site: Term) -> Match:
     """Terms that the wrapper lacks are judged by the page alone."""
     if own.label.furniture:
@@ -53,9 +90,14 @@ def _match(own: Term, site: Term) -> Match:
 
 
 def _is_fresh(slot: Term) -> bool:
-    """Whether a slot changes from page to page, unlike template text and stock adverts."""
-    pages, contents = distinct(slot.evidence.sources), distinct(slot.evidence.contents)
-    return pages < TEMPLATE_PAGES or contents > max(1, STOCK_SHARE * pages)
+    """Whether a slot changes from page to page, unlike template text and stock adverts.
+
+    A slot whose contents are mostly originals does so, however often the others are copied.
+    """
+    seen = slot.evidence
+    varies = seen.contents > max(1, STOCK_SHARE * seen.sources)
+    is_original = seen.originals >= TEMPLATE_PAGES and 2 * seen.originals > seen.contents
+    return seen.sources < TEMPLATE_PAGES or varies or is_original
 
 
 def _is_record(term: Term) -> bool:
@@ -88,7 +130,7 @@ def _content(match: Match, whole: float, in_prose: bool = False) -> Iterator[Blo
     if match.own.label.tag == TEXT:
         seen = match.site.evidence
         if match.weight and (in_prose or 2 * seen.link_chars <= seen.chars):
-            literals = set(seen.literals) if distinct(seen.sources) >= TEMPLATE_PAGES else set()
+            literals = set(seen.literals) if seen.sources >= TEMPLATE_PAGES else set()
             fresh = [block for block in match.own.blocks if text_hash(block.text) not in literals]
             # If most of a changing slot is the same everywhere, the pages are near copies.
             chars = sum(len(block.text) for block in set(match.own.blocks).difference(fresh))

@@ -15,7 +15,6 @@ from heatledger.llm.markup import PROSE_TAGS, Block, Element
 
 TEXT, GROUP = "#text", "#group"
 LONGEST_GROUP = 4
-SKETCH_SIZE = 16
 MOST_TERMS = 2000
 
 
@@ -30,15 +29,18 @@ class Label(NamedTuple):
 class Evidence(NamedTuple):
     """What the pages put into a slot.
 
-    ``literals`` are hashes of the texts that every page had there. ``contents`` and ``sources``
-    are the smallest hashes of the slot's contents and of their pages, to estimate how many differ.
+    ``literals`` are hashes of the texts that every page had there. The last three fields are exact
+    counts over all pages of the host, filled in once its wrapper is complete: the different
+    ``contents``, the pages as ``sources``, where copies of an article that agree in the slot count
+    once, and the ``originals``, contents that are the headline or longest text of just one article.
     """
 
     chars: int = 0
     link_chars: int = 0
     literals: Iterable[int] = ()
-    contents: Iterable[int] = ()
-    sources: Iterable[int] = ()
+    contents: int = 0
+    sources: int = 0
+    originals: int = 0
 
     def merged(self, other: "Evidence") -> "Evidence":
         """The evidence of the pages of both."""
@@ -46,8 +48,6 @@ class Evidence(NamedTuple):
             self.chars + other.chars,
             self.link_chars + other.link_chars,
             sorted(set(self.literals).intersection(other.literals)),
-            sorted({*self.contents, *other.contents})[:SKETCH_SIZE],
-            sorted({*self.sources, *other.sources})[:SKETCH_SIZE],
         )
 
 
@@ -83,23 +83,15 @@ def text_hash(text: str) -> int:
     return crc32(text.encode())
 
 
-def distinct(sketch: list[int]) -> float:
-    """The estimated number of different hashes, from the smallest of them."""
-    return len(sketch) if len(sketch) < SKETCH_SIZE else (SKETCH_SIZE - 1) * 2**32 / sketch[-1]
-
-
 def page_wrapper(page: Element) -> Term:
     """The wrapper of one page. Its slots hold the page's ``blocks``."""
     wrapper = _term(page)
-    terms = list(wrapper.walk())
-    hashes = [[text_hash(block.text) for block in term.blocks] for term in terms]
-    source = text_hash(str(hashes))
-    for term, own in zip(terms, hashes):
+    for term in wrapper.walk():
         term.pages = 1
-        if own:
+        if own := [text_hash(block.text) for block in term.blocks]:
             chars = sum(len(block.text) for block in term.blocks)
             link_chars = sum(block.link_chars for block in term.blocks)
-            term.evidence = Evidence(chars, link_chars, own, [text_hash(str(own))], [source])
+            term.evidence = Evidence(chars, link_chars, own)
     return wrapper
 
 

@@ -7,7 +7,7 @@ from html import escape
 import pytest
 
 from heatledger.llm import wrappers
-from heatledger.llm.html_extraction import extract_main_text
+from heatledger.llm.html_extraction import extract_main_text, infer_wrappers
 from heatledger.llm.main_slots import main_text
 from heatledger.llm.markup import read_page
 
@@ -57,6 +57,14 @@ def wrapper_of(*pages):
     return reduce(wrappers.generalize, (wrappers.page_wrapper(read_page(page)) for page in pages))
 
 
+def on_one_host(table, pages):
+    return table([(n, f"//one.example/{n}", page) for n, page in enumerate(pages)], PAGES)
+
+
+def inferred_wrapper(table, pages):
+    return wrappers.from_json(infer_wrappers(on_one_host(table, pages)).collect()[0].wrapper)
+
+
 def test_mismatches_become_optional_and_repeated_groups():
     first = "<h1>a</h1><ul><li>b<li>c</ul><dl><dt>d<dd>e<dt>f<dd>g</dl>"
     second = "<ul><li>h</ul><dl><dt>i<dd>j</dl><p>k<p>l"
@@ -89,12 +97,30 @@ def test_a_wrapper_stays_bounded_and_loses_no_text():
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_a_wrapper_finds_the_articles_of_its_site(site, layout):
+def test_a_wrapper_finds_the_articles_of_its_site(table, site, layout):
     pages, articles = zip(*site(layout))
-    wrapper = wrappers.from_json(wrappers.to_json(wrapper_of(*pages)))
+    wrapper = inferred_wrapper(table, pages)
     assert [main_text(wrapper_of(page), wrapper) for page in pages] == list(articles)
 
 
+@pytest.mark.parametrize("retitled", [False, True])
+def test_articles_survive_on_a_host_that_mostly_copies_one(table, prose, retitled):
+    adverts, copied = [prose(8) for _ in range(10)], prose(60)
+    articles = [(f"Story {n}", prose(60)) for n in range(20)]
+    articles += [(f"Copy {n * retitled}", copied) for n in range(400)]
+    pages = [
+        f'<div class="k"><a href="/">Menu {n}</a></div><div class="z"><h1>{title}</h1>'
+        f'<p>{body}</p><div class="t">{adverts[n % 10]}</div></div>'
+        for n, (title, body) in enumerate(articles)
+    ]
+    wrapper = inferred_wrapper(table, pages)
+    texts = [main_text(wrapper_of(page), wrapper) for page in pages]
+    assert texts == list(map("\n".join, articles))
+    *_, body, advert = (term.evidence for term in wrapper.walk() if term.evidence.chars)
+    assert (body.contents, body.sources) == (21, len(set(articles)))
+    assert (advert.contents, advert.sources) == (10, 420)
+
+
 def test_sites_and_odd_pages_together(table, site, prose):
     cases = [(f"https://{name}.example/x", *page) for name in LAYOUTS for page in site(name)]
     long = prose(100_000)
