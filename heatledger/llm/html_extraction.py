@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from heatledger.llm import wrappers
 from heatledger.llm.batches import Columns, map_batches, map_slices
 from heatledger.llm.corpus import look_up, whole_text
-from heatledger.llm.main_slots import main_text, slot_contents
+from heatledger.llm.main_slots import TEMPLATE_PAGES, main_text, slot_contents
 from heatledger.llm.markup import read_page
 from heatledger.operators.skew import SaltedKey
 from heatledger.session import configure, frees_scratch, stash
@@ -29,13 +29,15 @@ SHARES_PER_HOST = 64
 WRAPPERS_PER_BATCH = 256
 # A wrapper is large and is copied to every lane of its host, so a host gets few lanes.
 BY_HOST = SaltedKey("host", "pmod(hash(page_id, url), 256)")
+BY_PATH = SaltedKey("host_path", "part")
 
 
 @frees_scratch
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """``(host, wrapper)`` from ``(page_id, url, html)``; see ``wrappers.from_json``."""
     partial = map_slices(_with_hosts(pages), _merge_shapes, PARTIAL_WRAPPERS, by="html")
-    for part in (F.col("part"), F.col("part") % SHARES_PER_HOST, F.col("part") * 0):
+    partial = _without_rare_terms(stash(_merge_parts(partial, F.col("part"))))
+    for part in (F.col("part") % SHARES_PER_HOST, F.col("part") * 0):
         partial = _merge_parts(partial, part)
     sites = stash(partial.drop("part"))
     filled = stash(map_slices(_with_wrappers(pages, sites), _fill_slots, SLOT_CONTENTS, by="html"))
@@ -76,20 +78,20 @@ def _merge_shapes(rows: pa.RecordBatch) -> Columns:
             page = wrappers.page_wrapper(read_page(html))
             key = host, wrappers.text_hash(str(page))
             merged[key] = wrappers.generalize(merged[key], page) if key in merged else page
-    texts = [wrappers.to_json(wrappers.bounded(wrapper)) for wrapper in merged.values()]
+    texts = [wrappers.to_json(wrapper) for wrapper in merged.values()]
     return [host for host, _ in merged], [shape for _, shape in merged], texts
 
 
 def _merge_parts(partial: DataFrame, new_part: Column) -> DataFrame:
     """Align the wrappers of each host and new part one after another, as they stream by."""
 
-    def widen(wrapper: wrappers.Term, other: wrappers.Term) -> wrappers.Term:
-        return wrappers.bounded(wrappers.generalize(wrapper, other))
+    def widen(run: Iterator[dict]) -> wrappers.Term:
+        return reduce(wrappers.generalize, (wrappers.from_json(row["wrapper"]) for row in run))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in batches for row in batch.to_pylist())
         merged = (
-            (*key, wrappers.to_json(reduce(widen, (wrappers.from_json(r["wrapper"]) for r in run))))
+            (*key, wrappers.to_json(widen(run)))
             for key, run in groupby(rows, itemgetter("host", "new_part"))
         )
         return (list(zip(*some)) for some in batched(merged, WRAPPERS_PER_BATCH))
@@ -100,6 +102,32 @@ def _merge_parts(partial: DataFrame, new_part: Column) -> DataFrame:
     )
 
 
+def _without_rare_terms(shapes: DataFrame) -> DataFrame:
+    """Drop the terms that too few pages of the whole host have to be template text or adverts."""
+
+    def list_paths(rows: pa.RecordBatch) -> Columns:
+        own = list(map(wrappers.from_json, rows["wrapper"].to_pylist()))
+        paths = [list(set(wrappers.term_paths(wrapper))) for wrapper in own]
+        return rows["host"], rows["part"], [wrapper.pages for wrapper in own], paths
+
+    def prune(rows: pa.RecordBatch) -> Columns:
+        texts = [
+            wrappers.to_json(wrappers.pruned(wrappers.from_json(text), set(rare))) if rare else text
+            for text, rare in zip(rows["wrapper"].to_pylist(), rows["rare"].to_pylist())
+        ]
+        return rows["host"], rows["part"], texts
+
+    schema = "host string, part bigint, pages bigint, paths array<bigint>"
+    listed = map_slices(shapes, list_paths, schema, by="wrapper")
+    paths = listed.selectExpr("host", "part", "pages", "explode(paths) AS path")
+    paths = stash(paths.withColumn("host_path", F.xxhash64("host", "path")))
+    totals = paths.groupBy("host_path").agg(F.sum("pages").alias("total"))
+    rare = BY_PATH.join(paths, totals.filter(F.col("total") < TEMPLATE_PAGES), "inner")
+    by_shape = rare.groupBy("host", "part").agg(F.collect_list("path").alias("rare"))
+    marked = shapes.join(by_shape, ["host", "part"], "left")
+    return map_slices(marked, prune, PARTIAL_WRAPPERS, by="wrapper")
+
+
 def _fill_slots(rows: pa.RecordBatch) -> Columns:
     @lru_cache(maxsize=WRAPPERS_PER_BATCH)
     def numbered(text: str) -> tuple[wrappers.Term, dict[int, int]]:

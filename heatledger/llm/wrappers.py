@@ -15,7 +15,6 @@ from heatledger.llm.markup import PROSE_TAGS, Block, Element
 
 TEXT, GROUP = "#text", "#group"
 LONGEST_GROUP = 4
-MOST_TERMS = 2000
 
 
 class Label(NamedTuple):
@@ -112,13 +111,24 @@ def generalize(wrapper: Term, other: Term) -> Term:
     return wrapper
 
 
-def bounded(wrapper: Term) -> Term:
-    """Leave out the rarest terms beyond ``MOST_TERMS``; pages then supply those themselves."""
-    least = 1
-    while len(terms := list(wrapper.walk())) > MOST_TERMS:
-        least *= 2
-        for term in terms:
-            term.body = [inner for inner in term.body if inner.pages >= least]
+def term_paths(wrapper: Term, path: int = 0) -> Iterator[int]:
+    """For each term within, a hash of the labels that lead to it. Groups are passed over."""
+    for term in wrapper.body:
+        if term.label.tag != GROUP:
+            yield _path(term, path)
+        yield from term_paths(term, _path(term, path))
+
+
+def pruned(wrapper: Term, rare: set[int], path: int = 0) -> Term:
+    """Leave out the terms whose ``term_paths`` are ``rare``, and the groups made with them."""
+
+    def is_rare(term: Term) -> bool:
+        if term.label.tag == GROUP:
+            return any(map(is_rare, term.body))
+        return _path(term, path) in rare
+
+    kept = (term for term in wrapper.body if not is_rare(term))
+    wrapper.body = [pruned(term, rare, _path(term, path)) for term in kept]
     return wrapper
 
 
@@ -167,6 +177,10 @@ def from_json(text: str) -> Term:
     return build(*json.loads(text))
 
 
+def _path(term: Term, outer: int) -> int:
+    return outer if term.label.tag == GROUP else crc32(str(term.label[:2]).encode(), outer)
+
+
 def _term(node: Element | Block) -> Term:
     if isinstance(node, Block):
         return Term(Label(TEXT), blocks=[node])

@@ -89,13 +89,22 @@ def test_an_alignment_keeps_both_sides_and_matches_as_many_as_possible(seed):
     assert [a.label == b.label for a, b in pairs if a and b] == [True] * best[-1]
 
 
-def test_a_wrapper_stays_bounded_and_loses_no_text():
+def test_a_wrapper_stays_bounded_and_loses_no_text(table):
     page = "<article>" + "".join(f'<p class="c{n}">line {n}' for n in range(3000))
-    site = wrappers.bounded(wrapper_of(page))
-    assert len(list(site.walk())) <= wrappers.MOST_TERMS
+    site = inferred_wrapper(table, [page])
+    assert len(list(site.walk())) == 1
     assert len(main_text(wrapper_of(page), site).splitlines()) == 3000
 
 
+def test_a_large_template_is_kept_whole_and_only_rare_terms_go(table):
+    template = "".join(f'<p class="c{n}">stock line {n}' for n in range(1100))
+    pages = [f'<article><p>Story {n}{template}<p class="own{n}">End {n}' for n in range(3)]
+    wrapper = inferred_wrapper(table, pages)
+    texts = [main_text(wrapper_of(page), wrapper) for page in pages]
+    assert texts == [f"Story {n}\nEnd {n}" for n in range(3)]
+    assert "own" not in str(wrapper)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_a_wrapper_finds_the_articles_of_its_site(table, site, layout):
     pages, articles = zip(*site(layout))
