@@ -1,6 +1,7 @@
 """Reading HTML, however broken, into a balanced stream of block tags and texts."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -15,6 +16,7 @@ TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Deeper elements are laid side by side, so that a page's tree can be walked by recursion.
 MOST_LEVELS = 64
 
 PROSE_TAGS = frozenset("p h2 h3 h4 h5 h6 blockquote pre".split())
@@ -78,9 +80,25 @@ def read_page(html: str) -> Element:
         elif tag:
             reader.open(tag.lower(), attributes)
     reader.end_block()
+    for element in reader.deepest:
+        element.children = list(_flattened(element))
     return reader.path[0]
 
 
+def _flattened(outer: Element) -> Iterator[Element | Block]:
+    """The texts within, each in its innermost element, which is furniture if one around it is."""
+    waiting = [(outer, child) for child in reversed(outer.children)]
+    while waiting:
+        parent, node = waiting.pop()
+        if isinstance(node, Element):
+            node.furniture |= parent.furniture
+            waiting += [(node, child) for child in reversed(node.children)]
+        elif parent is outer:
+            yield node
+        else:
+            yield Element(parent.tag, parent.name, parent.furniture, [node])
+
+
 def _tokens(html: str) -> Iterator[tuple[str, ...]]:
     """Each tag with the text before it."""
     done = 0
@@ -93,6 +111,10 @@ def _tokens(html: str) -> Iterator[tuple[str, ...]]:
 class _Reader:
     def __init__(self) -> None:
         self.path = [Element("body")]
+        self.deepest: list[Element] = []
+        self._open_tags: Counter[str] = Counter()
+        # The levels of the path that are already known to hold a headline.
+        self._headed = 0
         self._texts: list[str] = []
         self._blocks = self._link_chars = 0
         self._in_link = False
@@ -120,17 +142,25 @@ class _Reader:
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_block()
         while self.path[-1].tag == "p" or self.path[-1].tag in IMPLIED_ENDS.get(tag, ()):
-            self.path.pop()
-        if len(self.path) == MOST_LEVELS:
-            return
+            self._leave()
         if tag in ("h1", "main"):
-            for outer in self.path:
+            for outer in self.path[self._headed :]:
                 outer.furniture &= outer.tag in FURNITURE_TAGS and outer.tag != "form"
+            self._headed = len(self.path)
         name, marked = _describe(attributes)
-        heads_article = tag == "header" and any(e.tag in ("article", "main") for e in self.path)
+        heads_article = tag == "header" and any(self._open_tags[t] for t in ("article", "main"))
         element = Element(tag, name, marked or tag in FURNITURE_TAGS and not heads_article)
         self.path[-1].children.append(element)
         self.path.append(element)
+        self._open_tags[tag] += 1
+        if len(self.path) == MOST_LEVELS:
+            self.deepest.append(element)
+
+    def _leave(self) -> str:
+        tag = self.path.pop().tag
+        self._open_tags[tag] -= 1
+        self._headed = min(self._headed, len(self.path))
+        return tag
 
     def close(self, tag: str) -> None:
         if tag in self._muted:
@@ -140,9 +170,9 @@ class _Reader:
             self._in_link = False
         elif tag in BLOCK_TAGS:
             self.end_block()
-            level = next((n for n in range(len(self.path))[::-1] if self.path[n].tag == tag), None)
-            if level:
-                del self.path[level:]
+            if self._open_tags[tag]:
+                while self._leave() != tag:
+                    continue
                 self._muted, self._in_link = [], False
 
     def end_block(self) -> None:

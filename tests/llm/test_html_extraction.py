@@ -148,5 +148,19 @@ def test_sites_and_odd_pages_together(table, site, prose):
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("depth", [1, 61, 62, 63, 64, 5000])
+def test_furniture_stays_out_at_any_depth(depth):
+    page = wrapper_of(
+        "<div>" * depth + "<nav><ul><li>Menu</ul></nav><h1>Title</h1><p>First</p>"
+        '<div class="ad"><div>Buy</div>now</div><p>Second</p><footer>Imprint</footer>'
+    )
+    assert main_text(page, page) == "Title\nFirst\nSecond"
+
+
+def test_deep_end_tags_close_their_own_elements():
+    page = wrapper_of('<div class="ad">' + "<div>" * 99 + "</div>" * 99 + "Buy</div><p>Story")
+    assert main_text(page, page) == "Story"
+
+
 def test_no_pages(table):
     assert extract_main_text(table([], PAGES)).collect() == []
