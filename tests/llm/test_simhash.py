@@ -7,6 +7,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from heatledger.llm.simhash import close_pairs, near_duplicates
+from heatledger.session import stash
 
 
 def plain_fingerprint(text):
@@ -47,3 +48,11 @@ def test_the_grid_loses_no_pair(table, distance, segments):
 
 def test_no_documents(corpus):
     assert near_duplicates(corpus([])).collect() == []
+
+
+def test_the_cells_of_a_small_table_are_not_broadcast(spark, capsys):
+    nodes = stash(spark.range(1000).selectExpr("id AS node", "xxhash64(id DIV 2) AS fingerprint"))
+    pairs = close_pairs(nodes, 2)
+    assert set(map(tuple, pairs.collect())) == {(n + 1, n) for n in range(0, 1000, 2)}
+    pairs.explain()
+    assert "Broadcast" not in capsys.readouterr().out
