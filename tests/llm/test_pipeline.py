@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from heatledger.operators.components import connected_components
 from heatledger.session import shared_folder, stash
 from heatledger.sources.folders import Folder
 
@@ -42,6 +43,18 @@ def test_a_filter_passes_odd_rows_on_unchanged(spark, corpus, prose, side_tables
     assert result.orderBy("doc_id").collect() == [rows[doc_id] for doc_id in kept]
 
 
+def test_near_copies_are_sought_without_broadcast(spark, corpus, side_tables, monkeypatch, capsys):
+    def explained(pairs):
+        pairs.explain()
+        return connected_components(pairs)
+
+    monkeypatch.setattr("heatledger.llm.simhash.connected_components", explained)
+    kept = STAGES["simhash_near_dedup"](spark, corpus(["a b c", "x y z", "X Y Z"]), side_tables)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 0, 1]
+
+
 def test_odd_rows_are_packed(spark, corpus, side_tables):
     pieces = STAGES["best_fit_packing"](spark, corpus(["a", None, ""]), side_tables).collect()
     assert sorted((row.doc_id, row.length) for row in pieces) == [(0, 2), (0, 2), (1, 1), (2, 1)]
