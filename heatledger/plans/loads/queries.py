@@ -10,6 +10,7 @@ from heatledger.jobs.loading import load_staged
 from heatledger.jobs.upserting import upsert_all
 from heatledger.operators import feed, fleet, reprocessing, upserts
 from heatledger.operators.cycles import coded_cycles
+from heatledger.operators.sparse import sparse_join
 from heatledger.schemas import INTERVAL, MEASURES, READING_FIELDS
 from heatledger.session import frees_scratch
 from heatledger.sources.dataset import Dataset
@@ -122,9 +123,10 @@ def merge_late_readings_by_month(
 
     merged = store.read("lectura").withColumn("mes", month_start("fecha_hora", PLANT_ZONE))
     original = data.readings.select("lectura_id", F.struct(*MEASURES).alias("original"))
+    fed = merged.filter("message_id IS NOT NULL")
+    displaced = sparse_join(original, fed, ["lectura_id"], "left_semi")
     effects = (
-        merged.filter("message_id IS NOT NULL")
-        .join(original, "lectura_id", "left")
+        fed.join(displaced, "lectura_id", "left")
         .groupBy("mes")
         .agg(
             F.count_if(F.isnull("original")).alias("inserted"),
