@@ -73,3 +73,11 @@ def test_a_sparse_join_equals_the_plain_one(spark, monkeypatch, how, words):
 
 def test_stored_rows_are_matched_in_place(store, delivery, assert_sparse):
     assert_sparse(store.matching("lectura", delivery), 200)
+
+
+def test_stored_rows_are_displaced_in_place(store, delivery, assert_sparse, monkeypatch):
+    written, write = {}, store._write
+    monkeypatch.setattr(store, "_write", lambda n, rows: write(n, written.setdefault(n, rows)))
+    store.merge({"lectura": delivery})
+    assert_sparse(written["lectura"], STORED)
+    assert store.read("lectura").filter("presion = 2").count() == 200
