@@ -81,3 +81,7 @@ def test_stored_rows_are_displaced_in_place(store, delivery, assert_sparse, monk
     store.merge({"lectura": delivery})
     assert_sparse(written["lectura"], STORED)
     assert store.read("lectura").filter("presion = 2").count() == 200
+
+
+def test_spans_are_taken_before_the_readings_are_shuffled(spark, readings, assert_sparse):
+    assert_sparse(reading_spans(readings, spark.range(50).toDF("ciclo_id")), 50)
