@@ -7,6 +7,7 @@ from heatledger.functions.instants import DAY_US, in_slots, month_start, time_sl
 from heatledger.functions.limits import is_alert, verdict
 from heatledger.operators import feed, fleet
 from heatledger.operators.skew import fresh_id
+from heatledger.operators.sparse import sparse_join
 from heatledger.schemas import INTERVAL, MEASURES, STORED_NUMBER, STORED_READING_KEY, StoreTables
 from heatledger.session import concurrently, frees_scratch, stash
 from heatledger.sources.store import Store
@@ -32,9 +33,10 @@ def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None
     Refused messages go to the table ``refused_messages`` with their reason.
     """
     cycles = store.read("ciclo_esterilizacion")
+    winners = feed.winning_messages(messages, cycles.select("ciclo_id", *INTERVAL))
     newest, refused, last_ids = concurrently(
         store.spark,
-        lambda: stash(feed.winning_messages(messages, cycles.select("ciclo_id", *INTERVAL))),
+        lambda: stash(winners.drop(*INTERVAL)),
         lambda: stash(feed.refused_messages(messages, cycles)),
         store.last_ids,
     )
@@ -42,7 +44,7 @@ def merge_delivery(store: Store, messages: DataFrame, notes: Notes | None = None
     changes = stash(
         feed.reading_changes(newest, store.matching("lectura", newest))
         .withColumn("lectura_id", F.coalesce("previous.lectura_id", new_id))
-        .drop("previous", *INTERVAL)
+        .drop("previous")
     )
     store.merge({"lectura": changes, "refused_messages": refused}, notes=notes)
 
@@ -79,9 +81,9 @@ class LiveVerdicts(TableSet):
             self._stored.readings.select(*STORED_READING_KEY, *MEASURES)
             .unionByName(corrections, allowMissingColumns=True)
             .filter(in_slots("fecha_hora", sorted(days), DAY_US))
-            .join(keys, list(STORED_READING_KEY), "left_semi")
         )
-        return feed.newest_values(versions)
+        asked = sparse_join(versions, keys, list(STORED_READING_KEY), "left_semi")
+        return feed.newest_values(asked)
 
     def _derived(self, totals: DataFrame) -> dict[str, DataFrame]:
         return {"cycle_verdicts": totals.withColumn("estado", verdict(F.col("alerts")))}

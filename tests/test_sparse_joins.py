@@ -85,3 +85,7 @@ def test_stored_rows_are_displaced_in_place(store, delivery, assert_sparse, monk
 
 def test_spans_are_taken_before_the_readings_are_shuffled(spark, readings, assert_sparse):
     assert_sparse(reading_spans(readings, spark.range(50).toDF("ciclo_id")), 50)
+
+
+def test_live_totals_look_readings_up_in_place(spark, store, delivery, assert_sparse):
+    assert_sparse(LiveVerdicts(spark, None, store.tables)._current_readings(delivery), 200)
