@@ -89,3 +89,13 @@ def test_spans_are_taken_before_the_readings_are_shuffled(spark, readings, asser
 
 def test_live_totals_look_readings_up_in_place(spark, store, delivery, assert_sparse):
     assert_sparse(LiveVerdicts(spark, None, store.tables)._current_readings(delivery), 200)
+
+
+def test_ids_are_kept_and_given_in_one_join(spark, capsys):
+    rows = spark.range(3000).toDF("key")
+    stored = spark.range(0, 3000, 2).selectExpr("id AS key", "id")
+    numbered = skew.with_ids(rows, stored, ["key"], "id", 3000)
+    numbered.explain()
+    assert capsys.readouterr().out.count("Join") == 1
+    new = rows.filter("key % 2 = 1").withColumn("id", skew.fresh_id(3000, "key"))
+    assert sorted(numbered.collect()) == sorted(stored.union(new).collect())
