@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.limits import is_alert, reading_class
 from heatledger.functions.rules import any_of, first_broken
+from heatledger.operators.sparse import sparse_join
 from heatledger.schemas import MEASURES, STORED_READING_KEY
+from heatledger.session import stash
 
 
 def is_incomplete() -> Column:
@@ -56,8 +58,8 @@ def reading_changes(newest: DataFrame, current: DataFrame) -> DataFrame:
     ``current`` holds readings with the ``message_id`` that set them, if any. A message that was
     applied or overtaken before sets nothing, so neither order nor repetition matters.
     """
-    previous = current.select(*STORED_READING_KEY, F.struct("*").alias("previous"))
-    return newest.join(previous, list(STORED_READING_KEY), "left").filter(
+    previous = stash(current).select(*STORED_READING_KEY, F.struct("*").alias("previous"))
+    return sparse_join(newest, previous, list(STORED_READING_KEY), "left").filter(
         "previous.message_id IS NULL OR message_id > previous.message_id"
     )
 

@@ -99,3 +99,7 @@ def test_ids_are_kept_and_given_in_one_join(spark, capsys):
     assert capsys.readouterr().out.count("Join") == 1
     new = rows.filter("key % 2 = 1").withColumn("id", skew.fresh_id(3000, "key"))
     assert sorted(numbered.collect()) == sorted(stored.union(new).collect())
+
+
+def test_new_readings_skip_the_join_with_previous_ones(readings, delivery, assert_sparse):
+    assert_sparse(feed.reading_changes(readings, delivery), STORED - 200)
