@@ -56,3 +56,12 @@ def test_the_cells_of_a_small_table_are_not_broadcast(spark, capsys):
     assert set(map(tuple, pairs.collect())) == {(n + 1, n) for n in range(0, 1000, 2)}
     pairs.explain()
     assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_the_documents_fingerprints_are_not_broadcast(corpus, capsys):
+    groups = near_duplicates(corpus(["a b c", "x y z", "X Y Z"]))
+    found = sorted((row.doc_id, row.component_id) for row in groups.collect())
+    assert found == [(0, 0), (0, 0), (1, 1), (2, 1)]
+    groups.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [fingerprint" in plan and "BroadcastHashJoin [fingerprint" not in plan
