@@ -168,12 +168,13 @@ def cycle_records(
 
 
 def _sliced(readings: DataFrame, values: Values, slice_us: int) -> DataFrame:
+    """Deal the readings out by slice; after a join, Spark would leave a cycle's in one task."""
     return readings.select(
         "ciclo_id",
         time_slot("fecha_hora", slice_us).alias("slice"),
         F.unix_micros("fecha_hora").alias("at"),
         *(value.alias(name) for name, value in values.items()),
-    )
+    ).repartition("ciclo_id", "slice")
 
 
 def _edges(names: list[str]) -> list[Column]:
