@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from heatledger.functions.limits import is_alert, verdict
 from heatledger.functions.numbers import round_as_written
-from heatledger.operators.skew import join_totals, latest, sorted_blocks, with_preceding
+from heatledger.operators.skew import (
+    join_parents,
+    join_totals,
+    latest,
+    sorted_blocks,
+    with_preceding,
+)
 from heatledger.schemas import INTERVAL, LIMITS, LOT_KEY, MEASURES, READING_KEY, StoreTables
 from heatledger.session import stash
 
@@ -65,9 +71,9 @@ def numbered_cycles(entries: DataFrame) -> DataFrame:
 
 def numbered_readings(entries: DataFrame, stored: DataFrame, staged: DataFrame) -> DataFrame:
     """Each run's readings, one per instant: that of the last entry, and its highest position."""
-    old = stored.join(entries.select("ciclo_id", *RUN_KEY), "ciclo_id")
+    old = join_parents(stored, entries.select("ciclo_id", *RUN_KEY), "ciclo_id")
     rounded = staged.withColumns({name: round_as_written(F.col(name)) for name in MEASURES})
-    new = rounded.join(entries.select(*LOT_KEY, *RUN_KEY), list(LOT_KEY))
+    new = join_parents(rounded, entries.select(*LOT_KEY, *RUN_KEY), list(LOT_KEY))
     both = new.unionByName(old, allowMissingColumns=True)
     return latest(both, [*RUN_KEY, "fecha_hora"], READING_KEY, MEASURES)
 
@@ -76,7 +82,7 @@ def orphans(store: StoreTables) -> DataFrame:
     """``(table_name, id)`` of the stored cycles and readings whose ids lead to no lot."""
     owned = store.cycles.join(store.lots, "lote_id", "left_semi")
     cycles = store.cycles.join(store.lots, "lote_id", "left_anti")
-    readings = store.readings.join(owned, "ciclo_id", "left_anti")
+    readings = join_parents(store.readings, owned, "ciclo_id", "left_anti")
     return cycles.selectExpr("'ciclo_esterilizacion' AS table_name", "ciclo_id AS id").union(
         readings.selectExpr("'lectura'", "lectura_id")
     )
@@ -85,7 +91,7 @@ def orphans(store: StoreTables) -> DataFrame:
 def run_verdicts(cycles: DataFrame, readings: DataFrame) -> DataFrame:
     """Each run's counts and verdict. Without readings, the counts are 0 and the verdict null."""
     counts = (
-        readings.join(cycles, RUN_KEY)
+        join_parents(readings, cycles, RUN_KEY)
         .groupBy(*RUN_KEY)
         .agg(F.count("*").alias("readings"), F.count_if(is_alert()).alias("alerts"))
     )
