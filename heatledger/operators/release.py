@@ -7,6 +7,7 @@ from heatledger.functions.limits import APPROVED, inside_cycle, verdict
 from heatledger.functions.rules import all_broken
 from heatledger.operators import series
 from heatledger.operators.cycles import closed, with_cycle
+from heatledger.operators.skew import join_parents
 from heatledger.schemas import StoreTables
 
 # The customary least heat dose for low-acid canned food, in minutes at 121.1 degrees Celsius.
@@ -28,11 +29,11 @@ def release_holds(
         "logger_gap": F.col("long_gaps") > 0,
         "stuck_probe": F.col("longest_flat_run") >= series.STUCK_READINGS,
     }
+    records = series.cycle_records(readings, values, measure, slice_us=slice_us)
+    approved = records.filter(verdict(F.col("alerts")) == APPROVED)
+    cycles = join_parents(approved, store.cycles, "ciclo_id")
     return (
-        series.cycle_records(readings, values, measure, slice_us=slice_us)
-        .filter(verdict(F.col("alerts")) == APPROVED)
-        .join(store.cycles, "ciclo_id")
+        join_parents(cycles, store.named_lots, "lote_id")
         .withColumn("reason", F.explode(all_broken(reasons)))
-        .join(store.named_lots, "lote_id")
         .select("ciclo_id", "lote", "reason", "readings", "f0_minutes")
     )
