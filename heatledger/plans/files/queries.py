@@ -13,7 +13,7 @@ from heatledger.operators import file_faults, fleet, intake, lot_reports
 from heatledger.schemas import LOT_FIELDS, LOT_KEY, MEASURES, READING_KEY
 from heatledger.session import frees_scratch, stash, working_folder
 from heatledger.sources.dataset import Dataset
-from heatledger.sources.json_files import export_folder, read_folder
+from heatledger.sources.json_files import export_folder, read_folder, temporary_export
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import publish
 
@@ -49,7 +49,8 @@ def bootstrap_store_from_files(
 @frees_scratch
 def triage_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Sort the files into JSON, missing and malformed, and write the list of unusable ones."""
-    triaged = stash(intake.triage(read_folder(spark, _as_folder(spark, data_dir))))
+    with temporary_export(Dataset(spark, data_dir).files) as folder:
+        triaged = stash(intake.triage(read_folder(spark, folder)))
     publish(spark, output_dir, unusable=triaged.filter(~intake.has_status(intake.OK)))
     return triaged
 
