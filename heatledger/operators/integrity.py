@@ -10,6 +10,7 @@ from heatledger.functions.limits import inside_cycle, lot_rules, reading_rules
 from heatledger.functions.nested import named
 from heatledger.functions.rules import Rules, all_broken, first_broken
 from heatledger.operators.cycles import reading_spans
+from heatledger.operators.skew import join_parents
 from heatledger.schemas import (
     AUTOCLAVE_CODE_LENGTH,
     INTERVAL,
@@ -181,4 +182,4 @@ def _with_parents(cycles: DataFrame, lots: DataFrame, autoclaves: DataFrame) ->
 
 
 def _with_interval(readings: DataFrame, cycles: DataFrame) -> DataFrame:
-    return readings.join(cycles.select("ciclo_id", *INTERVAL), "ciclo_id", "left")
+    return join_parents(readings, cycles.select("ciclo_id", *INTERVAL), "ciclo_id", "left")
