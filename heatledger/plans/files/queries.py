@@ -11,9 +11,9 @@ from heatledger.jobs.loading import load_batches
 from heatledger.jobs.reporting import report_folder
 from heatledger.operators import file_faults, fleet, intake, lot_reports
 from heatledger.schemas import LOT_FIELDS, LOT_KEY, MEASURES, READING_KEY
-from heatledger.session import frees_scratch, stash, working_folder
+from heatledger.session import frees_scratch, stash
 from heatledger.sources.dataset import Dataset
-from heatledger.sources.json_files import export_folder, read_folder, temporary_export
+from heatledger.sources.json_files import read_folder, temporary_export
 from heatledger.sources.store import Store
 from heatledger.sources.table_set import publish
 
@@ -21,7 +21,8 @@ from heatledger.sources.table_set import publish
 @frees_scratch
 def report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a JSON report for each valid file; return its lots' verdicts and summaries."""
-    return report_folder(spark, _as_folder(spark, data_dir), output_dir).lots()
+    with temporary_export(Dataset(spark, data_dir).files) as folder:
+        return report_folder(spark, folder, output_dir).lots()
 
 
 @frees_scratch
@@ -29,8 +30,10 @@ def report_and_persist_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge each valid file into the store, then report it; return every file's exit code."""
-    store = Store(spark, output_dir and f"{output_dir}/store", Dataset(spark, data_dir).store)
-    return report_folder(spark, _as_folder(spark, data_dir), output_dir, store).outcomes()
+    data = Dataset(spark, data_dir)
+    store = Store(spark, output_dir and f"{output_dir}/store", data.store)
+    with temporary_export(data.files) as folder:
+        return report_folder(spark, folder, output_dir, store).outcomes()
 
 
 @frees_scratch
@@ -40,8 +43,8 @@ def bootstrap_store_from_files(
     """Create an empty store, load all files into it, and ask it which lots have alerts."""
     store = Store(spark, output_dir)
     store.create()
-    folder = _as_folder(spark, data_dir)
-    files = stash(intake.inspect_files(read_folder(spark, folder)))
+    with temporary_export(Dataset(spark, data_dir).files) as folder:
+        files = stash(intake.inspect_files(read_folder(spark, folder)))
     load_batches(store, intake.loadable_batches(files), file_faults.rejected_files(files), folder)
     return fleet.alerted_lots(store.tables)
 
@@ -106,9 +109,3 @@ def daily_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _inspected(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.inspect_files(Dataset(spark, data_dir).files)
-
-
-def _as_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = working_folder(spark, "files")
-    export_folder(Dataset(spark, data_dir).files, folder)
-    return folder
