@@ -61,3 +61,10 @@ def run_in_small_scans(spark, monkeypatch, history_dir):
 def test_risks_come_from_small_scans(run_in_small_scans):
     risks = run_in_small_scans("predict_lot_rejection")
     assert sorted(row[:2] for row in risks) == [(n, True) for n in range(CYCLES)]
+
+
+def test_unusual_cycles_come_from_small_scans(run_in_small_scans):
+    scores = run_in_small_scans("unusual_cycles")
+    assert sorted(row.ciclo_id for row in scores) == list(range(CYCLES))
+    # Under the sample covariance, squared distances add up to n - 1 for each dimension.
+    assert sum(row.score for row in scores) == pytest.approx(5 * (CYCLES - 1))
