@@ -68,3 +68,8 @@ def test_unusual_cycles_come_from_small_scans(run_in_small_scans):
     assert sorted(row.ciclo_id for row in scores) == list(range(CYCLES))
     # Under the sample covariance, squared distances add up to n - 1 for each dimension.
     assert sum(row.score for row in scores) == pytest.approx(5 * (CYCLES - 1))
+
+
+def test_alerted_lot_counts_come_from_small_scans(run_in_small_scans):
+    [day] = run_in_small_scans("approx_alerted_lot_counts")
+    assert (day.alerts, day.lots_day, day.lots_30d) == (READINGS, CYCLES, CYCLES)
