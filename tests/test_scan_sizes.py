@@ -73,3 +73,8 @@ def test_unusual_cycles_come_from_small_scans(run_in_small_scans):
 def test_alerted_lot_counts_come_from_small_scans(run_in_small_scans):
     [day] = run_in_small_scans("approx_alerted_lot_counts")
     assert (day.alerts, day.lots_day, day.lots_30d) == (READINGS, CYCLES, CYCLES)
+
+
+def test_the_rolling_alert_rate_comes_from_small_scans(run_in_small_scans):
+    [day] = run_in_small_scans("rolling_alert_rate")
+    assert (day.readings_7d, day.alerts_7d, day.alert_rate_7d) == (READINGS, READINGS, 1.0)
