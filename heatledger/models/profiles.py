@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from heatledger.functions.instants import cycle_part
 from heatledger.functions.limits import ALERTS_TO_REJECT, inside_cycle, midpoint
 from heatledger.functions.numbers import stored_sum
-from heatledger.operators.cycles import with_cycle
+from heatledger.operators.cycles import with_cycle_and_lane
 from heatledger.operators.neighbors import nearest_neighbors
-from heatledger.operators.skew import fixed_layout
+from heatledger.operators.skew import add_up, fixed_layout
 from heatledger.session import checkpoint
 
 PHASES = [f"phase_{number}" for number in range(5)]
@@ -35,24 +35,28 @@ class Clustering:
 def cycle_profiles(readings: DataFrame, cycles: DataFrame) -> DataFrame:
     """Per closed cycle, the mean distance from mid-band in each fifth of its time, and whether it
     is ``rejected``. A cycle with an empty fifth has no profile. The result is materialized."""
-    in_phase = [F.when(F.col("phase") == n, F.col("temperatura")) for n in range(len(PHASES))]
-    middle = F.any_value(midpoint("temperatura"))
-
-    def offset(temperatures: Column) -> Column:
-        mean = F.try_divide(stored_sum(temperatures), F.count(temperatures))
-        return (mean - middle).cast("double")
-
+    cycles = cycles.filter("fin > inicio")
+    phased = with_cycle_and_lane(readings, cycles).withColumn(
+        "phase", F.when(inside_cycle(), cycle_part(len(PHASES)))
+    )
+    totals = {
+        "middle": (F.any_value(midpoint("temperatura")), F.any_value),
+        "alerts": (F.count_if("tiene_alerta"), F.sum),
+    }
+    for number, name in enumerate(PHASES):
+        temperatures = F.when(F.col("phase") == number, F.col("temperatura"))
+        totals[f"{name}_sum"] = (stored_sum(temperatures), F.sum)
+        totals[f"{name}_count"] = (F.count(temperatures), F.sum)
+
+    def offset(name: str) -> Column:
+        mean = F.try_divide(f"{name}_sum", f"{name}_count")
+        return (mean - F.col("middle")).cast("double").alias(name)
+
+    rejected = F.col("alerts") >= ALERTS_TO_REJECT
     return checkpoint(
-        with_cycle(readings, cycles.filter("fin > inicio"))
-        .withColumn("phase", F.when(inside_cycle(), cycle_part(len(PHASES))))
-        .groupBy("ciclo_id")
-        .agg(
-            *(offset(values).alias(name) for name, values in zip(PHASES, in_phase)),
-            (F.count_if("tiene_alerta") >= ALERTS_TO_REJECT).alias("rejected"),
-            F.least(*map(F.count, in_phase)).alias("fewest"),
-        )
-        .filter("fewest > 0")
-        .drop("fewest")
+        add_up(phased, cycles, "ciclo_id", **totals)
+        .filter(F.least(*(f"{name}_count" for name in PHASES)) > 0)
+        .select("ciclo_id", *map(offset, PHASES), rejected.alias("rejected"))
     )
 
 
