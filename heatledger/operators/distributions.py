@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from heatledger.functions.instants import cycle_part, utc_day
 from heatledger.functions.limits import inside_cycle, midpoint
 from heatledger.functions.numbers import stored_sum
-from heatledger.operators.cycles import mean_temperature, with_cycle
+from heatledger.operators.cycles import mean_temperature, with_cycle, with_cycle_and_lane
+from heatledger.operators.skew import lane_key
 from heatledger.schemas import MEASURES, STORED_NUMBER, StoreTables
 
 # The quantile sketch's rank is off by at most 1/QUANTILE_ACCURACY of the values.
@@ -66,11 +67,14 @@ def measurement_quantiles(
 
 
 def alerted_lot_counts(store: StoreTables, days: int = 30) -> DataFrame:
-    """Per day with alerts, estimates of the distinct cycles alerting then and in the last days."""
+    """Per day with alerts, estimates of the distinct cycles alerting then and in the last days.
+
+    A sketch counts a cycle once however many lanes bring it, so each task of the join sketches its
+    own cycles.
+    """
+    alerts = with_cycle_and_lane(store.readings, store.cycles).filter("tiene_alerta")
     sketches = (
-        with_cycle(store.readings, store.cycles)
-        .filter("tiene_alerta")
-        .groupBy("ciclo_id", utc_day("fecha_hora").alias("alert_day"))
+        alerts.groupBy(*lane_key(alerts, "ciclo_id"), utc_day("fecha_hora").alias("alert_day"))
         .count()
         .groupBy("alert_day")
         .agg(

@@ -1,10 +1,12 @@
 """A task holds a bounded share of the cycles, however few partitions the session asks for."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from heatledger.models import profiles
-from heatledger.operators import skew
+from heatledger.operators import distributions, skew
 from heatledger.operators.cycles import with_cycle
 from heatledger.schemas import LIMITS, STORED_NUMBER, StoreTables
 from heatledger.sources.dataset import Dataset
@@ -81,3 +83,17 @@ def test_a_task_holds_few_profiles(store):
 
 def test_more_tasks_change_no_profile(compare_layouts):
     compare_layouts(lambda store: profiles.cycle_profiles(store.readings, store.cycles))
+
+
+def test_alerted_cycles_are_sketched_in_the_tasks_of_the_join(store, extra, capsys):
+    counts = distributions.alerted_lot_counts(store)
+    counts.explain()
+    shuffles = re.findall(r"hashpartitioning\(ciclo_id.*?, (\d+)\), ", capsys.readouterr().out)
+    assert len(shuffles) == 2 and all(CYCLES / int(tasks) <= MOST_IN_A_TASK for tasks in shuffles)
+    [day] = counts.collect()
+    assert day.alerts == 5 * CYCLES + extra
+    assert [day.lots_day, day.lots_30d] == pytest.approx([CYCLES] * 2, rel=0.05)
+
+
+def test_more_tasks_count_no_alerted_cycle_twice(compare_layouts):
+    compare_layouts(distributions.alerted_lot_counts)
