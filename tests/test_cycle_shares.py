@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatledger.models import profiles
-from heatledger.operators import distributions, skew
+from heatledger.operators import distributions, fleet, skew
 from heatledger.operators.cycles import with_cycle
 from heatledger.schemas import LIMITS, STORED_NUMBER, StoreTables
 from heatledger.sources.dataset import Dataset
@@ -97,3 +97,14 @@ def test_alerted_cycles_are_sketched_in_the_tasks_of_the_join(store, extra, caps
 
 def test_more_tasks_count_no_alerted_cycle_twice(compare_layouts):
     compare_layouts(distributions.alerted_lot_counts)
+
+
+def test_a_task_holds_few_days_of_machines(store, extra):
+    tasks = fleet.rolling_alert_rate(store).groupBy(F.spark_partition_id())
+    _, days, alerts = zip(*tasks.agg(F.count("*"), F.sum("alerts_7d")).collect())
+    assert sum(days) == CYCLES and max(days) <= MOST_IN_A_TASK
+    assert sum(alerts) == 5 * CYCLES + extra
+
+
+def test_more_tasks_change_no_alert_rate(compare_layouts):
+    compare_layouts(fleet.rolling_alert_rate)
